@@ -19,9 +19,12 @@ def key_names(keys: Keys) -> list[str]:
 
 def column(name: Column | str) -> Column:
     """The column called exactly ``name``, dots and all. A Column passes through."""
-    if isinstance(name, Column):
-        return name
-    return F.col("`" + name.replace("`", "``") + "`")
+    return name if isinstance(name, Column) else F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """``name`` as an identifier in Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

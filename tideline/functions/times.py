@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +21,16 @@ def micros(duration: str) -> int:
 
 def interval(duration: str) -> Column:
     """A duration as an interval literal."""
-    return F.expr(f"INTERVAL '{timedelta(microseconds=micros(duration)).total_seconds():f}' SECOND")
+    return F.expr(f"INTERVAL '{micros(duration) / 1e6:f}' SECOND")
 
 
 def parse_time(text: Column | str) -> Column:
     """Text in ``TIME_FORMAT`` as an instant, cut to microseconds; null unless it is a real time."""
     text = column(text)
-    return F.when(text.rlike(TIME_FORMAT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Reading a zone doubles the cost of the cast, so it is spelled out only where it matters.
+    in_utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text)
+    in_utc = in_utc.otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(TIME_FORMAT), in_utc.try_cast("timestamp"))
 
 
 def to_instant(clock: Column | str) -> Column:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.functions.times import to_clock
-from tideline.jobs.feeds import person_records, right_records, timed_records
-from tideline.jobs.lookups import with_ages
+from tideline.jobs.feeds import person_records, right_records, timed_records, with_ages
 from tideline.operators.words import reverse_words
 from tideline.sinks.base import PerBatch
 from tideline.sinks.batch_log import BatchLog

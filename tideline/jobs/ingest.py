@@ -82,7 +82,7 @@ def validate_feed(
 def log_batch_volumes(
     lines: DataFrame, output: str, checkpoint: str, feed: str = "person_lines"
 ) -> StreamJob:
-    """Log a feed's records, and for each batch when it started, what it took in and what it emitted.
+    """Log a feed's records, and for each batch its start, its input and what it emitted.
 
     The records go to ``<output>/records`` and the figures to ``<output>/batches``.
     """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tideline.functions.columns import Keys, key_names
 from tideline.functions.windows import WINDOW_SIZE, Windows
 from tideline.jobs.feeds import LEFT_DELAY, RIGHT_DELAY, left_records, right_records
-from tideline.operators.counts import window_aggregate, with_event_time
+from tideline.operators.counts import window_aggregate
 from tideline.operators.joins import (
     ANSWER_TIME,
     interval_join,
@@ -29,8 +29,11 @@ from tideline.sinks.base import FanOut, PerBatch
 from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink
 from tideline.streaming.choices import hot_keys_at_start
+from tideline.streaming.event_times import with_lasting_event_time
 from tideline.streaming.runner import StreamJob
 
+Sides = tuple[DataFrame, DataFrame]
+
 PAIR_COLUMNS = ["left_id", "right_id", "name", "sex", "timestamp1", "age", "timestamp2"]
 
 
@@ -48,7 +51,10 @@ def join_feeds(left: DataFrame, right: DataFrame, output: str, checkpoint: str)
 
     Nothing is dropped and nothing leaves the state; ``measure_join`` tells what that will cost.
     """
-    return _log_all_pairs(*_sides(left, right), output, checkpoint)
+    sides = _sides(left, right)
+    hot_keys = hot_keys_at_start(sides, "name", checkpoint)
+    pairs = join_streams(*sides, "name", *hot_keys).select(*PAIR_COLUMNS)
+    return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
 
 
 def join_timely_feeds(
@@ -63,8 +69,11 @@ def join_timely_feeds(
 
     A record that is kept never expires, and pairs with partners however distant in time.
     """
-    timing = Timing(left_delay=left_delay, right_delay=right_delay)
-    return _log_all_pairs(*_watermarked_sides(left, right, timing), output, checkpoint)
+    sides = _sides(left, right)
+    hot_keys = hot_keys_at_start(sides, "name", checkpoint)
+    sides = _watermarked(*sides, Timing(left_delay=left_delay, right_delay=right_delay), checkpoint)
+    pairs = join_streams(*sides, "name", *hot_keys).select(*PAIR_COLUMNS)
+    return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
 
 
 def log_answers(
@@ -79,7 +88,7 @@ def log_answers(
 
     A left join also logs an unanswered record, once no answer can come any more.
     """
-    pairs = _answers(left, right, how, timing, checkpoint).select(*PAIR_COLUMNS)
+    pairs = _answers(_sides(left, right), how, timing, checkpoint).select(*PAIR_COLUMNS)
     return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
 
 
@@ -87,11 +96,10 @@ def reconcile_feeds(
     left: DataFrame, right: DataFrame, output: str, checkpoint: str, timing: Timing = Timing()
 ) -> StreamJob:
     """Log the ids of records that answer one another, and of those on either side left alone."""
-    left, right = _watermarked_sides(left, right, timing)
+    left, right = _sides(left, right)
     [hot] = hot_keys_at_start([left], "name", checkpoint)
     matches = match_both_sides(
-        left.select("left_id", "name", "timestamp1"),
-        right.select("right_id", "name", "timestamp2"),
+        *_watermarked(left.drop("sex"), right.drop("age"), timing, checkpoint),
         "name",
         "timestamp1",
         "timestamp2",
@@ -111,9 +119,10 @@ def find_age_conflicts(
     timing: Timing = Timing(),
 ) -> StreamJob:
     """Store the answers whose age differs from one that the lookup table lists for the name."""
-    pairs = _answers(left, right, "inner", timing, checkpoint)
+    sides = _sides(left, right)
+    pairs = _answers(sides, "inner", timing, checkpoint)
     listed = people.select("name", F.col("age").alias("listed_age")).dropna().distinct()
-    hot_left, hot_right = hot_keys_at_start(_sides(left, right), "name", checkpoint)
+    hot_left, hot_right = hot_keys_at_start(sides, "name", checkpoint)
     conflicts = (
         enrich(pairs, listed, "name", hot_keys={**hot_right, **hot_left})
         .withColumnRenamed("age", "reported_age")
@@ -133,7 +142,7 @@ def summarise_answers(
 ) -> StreamJob:
     """Store for each finished period its pairs, its unanswered records and the mean wait."""
     wait = (F.unix_micros("timestamp2") - F.unix_micros("timestamp1")).alias("wait_micros")
-    waits = _answers(left, right, "left", timing, checkpoint).select("timestamp1", wait)
+    waits = _answers(_sides(left, right), "left", timing, checkpoint).select("timestamp1", wait)
     periods = window_aggregate(
         waits,
         "timestamp1",
@@ -164,7 +173,8 @@ def match_clicks_to_purchases(
     def of_type(rows: DataFrame, kind: str, time_col: str, delay: str) -> DataFrame:
         rows = rows.where((F.col("event_type") == kind) & F.col(time_col).isNotNull())
         named = F.col("event_id").alias(f"{kind}_id"), F.col(time_col).alias(f"{kind}_ts")
-        return with_event_time(rows.select(*key_names(keys), *named), f"{kind}_ts", delay)
+        rows = rows.select(*key_names(keys), *named)
+        return with_lasting_event_time(rows, f"{kind}_ts", delay, checkpoint)
 
     clicks = of_type(events, "click", click_time, timing.left_delay)
     purchases = events if purchases is None else purchases
@@ -189,37 +199,25 @@ def attach_latest_ages(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.select("left_id", "name", "timestamp1", "right_id", "age", "timestamp2")
 
 
-def _sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sides(left: DataFrame, right: DataFrame) -> Sides:
+    line_id = F.col("line_id")
     return (
-        left_records(left).select(F.col("line_id").alias("left_id"), "name", "sex", "timestamp1"),
-        right_records(right).select(F.col("line_id").alias("right_id"), "name", "age", "timestamp2"),
+        left_records(left).select(line_id.alias("left_id"), "name", "sex", "timestamp1"),
+        right_records(right).select(line_id.alias("right_id"), "name", "age", "timestamp2"),
     )
 
 
-def _watermarked_sides(
-    left: DataFrame, right: DataFrame, timing: Timing
-) -> tuple[DataFrame, DataFrame]:
-    left, right = _sides(left, right)
+def _watermarked(left: DataFrame, right: DataFrame, timing: Timing, checkpoint: str) -> Sides:
     return (
-        with_event_time(left, "timestamp1", timing.left_delay),
-        with_event_time(right, "timestamp2", timing.right_delay),
+        with_lasting_event_time(left, "timestamp1", timing.left_delay, checkpoint),
+        with_lasting_event_time(right, "timestamp2", timing.right_delay, checkpoint),
     )
 
 
-def _log_all_pairs(left: DataFrame, right: DataFrame, output: str, checkpoint: str) -> StreamJob:
-    hot_left, hot_right = hot_keys_at_start([left, right], "name", checkpoint)
-    pairs = join_streams(left, right, "name", hot_left, hot_right).select(*PAIR_COLUMNS)
-    return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
-
-
-def _answers(
-    left: DataFrame, right: DataFrame, how: str, timing: Timing, checkpoint: str
-) -> DataFrame:
-    left, right = _watermarked_sides(left, right, timing)
-    hot_left, hot_right = hot_keys_at_start([left, right], "name", checkpoint)
+def _answers(sides: Sides, how: str, timing: Timing, checkpoint: str) -> DataFrame:
+    hot_left, hot_right = hot_keys_at_start(sides, "name", checkpoint)
     return interval_join(
-        left,
-        right,
+        *_watermarked(*sides, timing, checkpoint),
         "name",
         "timestamp1",
         "timestamp2",

@@ -71,7 +71,8 @@ def capture_late_records(
 
     records = timed_records(lines).select("line_id", "delivery", "timestamp", "name")
     log = BatchLog(lines.sparkSession, output, LATE_FOR_WINDOWS)
-    return StreamJob(records, WithWatermark({"timestamp": delay}, late, log, checkpoint), checkpoint)
+    sink = WithWatermark({"timestamp": delay}, late, log, checkpoint)
+    return StreamJob(records, sink, checkpoint)
 
 
 def capture_late_join_records(

@@ -9,30 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.windows import ALLOWED_DELAY, Windows
-from tideline.jobs.feeds import person_records, right_records, watermarked_records
+from tideline.jobs.feeds import person_records, right_records, watermarked_records, with_ages
 from tideline.operators.counts import count_by, window_aggregate
-from tideline.operators.lookups import audit_lookup, enrich
+from tideline.operators.lookups import audit_lookup
 from tideline.sinks.base import BatchSink, PerBatch, cached
 from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink
 from tideline.sinks.keyed_table import KeyedTable
 from tideline.sinks.lookup_table import LookupTable
-from tideline.streaming.choices import hot_keys_at_start
 from tideline.streaming.runner import StreamJob
 
 ENRICHED_RECORDS = "line_id BIGINT, name STRING, sex STRING, age INT"
 
 
-def with_ages(records: DataFrame, people: DataFrame, how: str, checkpoint: str) -> DataFrame:
-    """Join a stream with ``people`` on the name, salting hot names if the table is large."""
-    return enrich(
-        records, people, "name", how, lambda: hot_keys_at_start([records], "name", checkpoint)[0]
-    )
-
-
 def audit_people(people: DataFrame) -> DataFrame:
     """List the names of the lookup table that would multiply rows or give no age in a join."""
-    return audit_lookup(people, "name", "age").toDF("name", "row_count", "distinct_ages", "null_ages")
+    suspects = audit_lookup(people, "name", "age")
+    return suspects.toDF("name", "row_count", "distinct_ages", "null_ages")
 
 
 def log_records_with_ages(
@@ -79,7 +72,7 @@ def count_age_windows(
 def count_unknown_names(
     lines: DataFrame, people: DataFrame, output: str, checkpoint: str
 ) -> StreamJob:
-    """Keep a list of the names that the lookup table lacks: how often they occur, and since when."""
+    """List the names that the lookup table lacks, with how often and since when they occur."""
 
     def additions(records: DataFrame) -> DataFrame:
         seen = records.groupBy("name").agg(
@@ -111,7 +104,7 @@ def count_events_by_segment(
 
 
 def update_ages(lines: DataFrame, people: DataFrame, output: str, checkpoint: str) -> StreamJob:
-    """Keep a copy of the lookup table in which each name's newest reported age replaces its rows."""
+    """Keep a copy of the lookup table in which a name's newest reported age replaces its rows."""
     reports = _age_reports(lines)
     return StreamJob(reports, _age_table(people, reports, output), checkpoint)
 

@@ -34,6 +34,7 @@ from tideline.sinks.files import FileSink, FileSnapshot
 from tideline.sinks.keyed_table import KeyedTable
 from tideline.sinks.topics import open_topic
 from tideline.storage import materialize
+from tideline.streaming.event_times import with_lasting_event_time
 from tideline.streaming.runner import EVERY_TWO_SECONDS, StreamJob
 
 WINDOW_AND_NAME = ["window_start", "window_end", "name"]
@@ -116,8 +117,9 @@ def count_merged_feeds(
     """Count two feeds side by side per name and window; the slower feed closes the windows."""
 
     def side(records: DataFrame, time_col: str, delay: str, is_left: bool) -> DataFrame:
-        rows = records.select("name", F.col(time_col).alias("time"), F.lit(is_left).alias("is_left"))
-        return with_event_time(rows, "time", delay)
+        rows = records.select("name", time_col)
+        rows = with_lasting_event_time(rows, time_col, delay, checkpoint)
+        return rows.toDF("name", "time").withColumn("is_left", F.lit(is_left))
 
     merged = side(left_records(left), "timestamp1", left_delay, True).union(
         side(right_records(right), "timestamp2", right_delay, False)

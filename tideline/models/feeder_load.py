@@ -20,6 +20,9 @@ BASE_SPAN = 5
 # ... and learns how far to lean towards the means of these.
 OTHER_SPANS = (1, 15)
 
+# How many examples the belief weighs that the plain average needs no correction.
+PRIOR_EXAMPLES = 300
+
 _SPANS = (BASE_SPAN, *OTHER_SPANS)
 
 
@@ -47,7 +50,7 @@ class FeederLoadModel:
     weights: tuple[float, ...] = (0.0,) * len(OTHER_SPANS)
 
     @classmethod
-    def fit(cls, history: DataFrame, penalty: float = 0.1) -> FeederLoadModel:
+    def fit(cls, history: DataFrame) -> FeederLoadModel:
         """Learn from rows of ``load_history`` whose means do not reach back before the first."""
         first = history.agg(F.min("period")).scalar()
         # Counts vary more the greater they are. Unweighted, one busy feeder would decide the fit.
@@ -57,18 +60,25 @@ class FeederLoadModel:
             weight.alias("weight"),
             *(lean.alias(f"lean_{span}") for span, lean in zip(OTHER_SPANS, _leans())),
         )
-        if examples.isEmpty():
+        count = examples.count()
+        if not count:
             return cls()
         features = VectorAssembler(inputCols=examples.columns[2:], outputCol="features")
         ridge = LinearRegression(
-            weightCol="weight", regParam=penalty, fitIntercept=False, solver="normal"
+            weightCol="weight", regParam=PRIOR_EXAMPLES / count, fitIntercept=False, solver="normal"
         )
         return cls(tuple(ridge.fit(features.transform(examples)).coefficients.tolist()))
 
     def predict(self, history: DataFrame) -> DataFrame:
-        """Add ``forecast`` to rows of ``load_history``, from their means alone."""
-        correction = sum(weight * lean for weight, lean in zip(self.weights, _leans()))
-        forecast = F.greatest(F.col(f"mean_{BASE_SPAN}") + correction, F.lit(0.0))
+        """Add ``forecast`` to rows of ``load_history``, from their means alone.
+
+        The regression may move the average only within its sampling error. Where the means differ
+        by more, the level has really changed, as in an outage, and older loads would mislead.
+        """
+        average = F.col(f"mean_{BASE_SPAN}")
+        error = F.sqrt(average / BASE_SPAN)
+        learned = average + sum(weight * lean for weight, lean in zip(self.weights, _leans()))
+        forecast = F.greatest(F.least(learned, average + error), average - error, F.lit(0.0))
         return history.withColumn("forecast", forecast)
 
     def save(self, spark: SparkSession, path: str) -> None:

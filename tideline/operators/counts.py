@@ -22,10 +22,14 @@ def with_event_time(rows: DataFrame, col: str, delay: str = ALLOWED_DELAY) -> Da
     Text and ``timestamp_ntz`` are read as UTC. A watermark drops nothing by itself; it lets
     later aggregations and joins ignore late rows and release state.
     """
+    return as_instants(rows, col).withWatermark(col, delay)
+
+
+def as_instants(rows: DataFrame, col: str) -> DataFrame:
+    """Turn ``col`` into a ``timestamp`` if it holds clock readings in UTC."""
     convert = {TimestampNTZType(): to_instant, StringType(): parse_time}
-    if to_timestamp := convert.get(rows.schema[col].dataType):
-        rows = rows.withColumn(col, to_timestamp(col))
-    return rows.withWatermark(col, delay)
+    to_timestamp = convert.get(rows.schema[col].dataType)
+    return rows.withColumn(col, to_timestamp(col)) if to_timestamp else rows
 
 
 def window_aggregate(

@@ -16,7 +16,10 @@ from tideline.functions.times import period_index
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first ``limit`` rows in ``order``, with their ``rank`` from 1. Only these are numbered."""
+    """The first ``limit`` rows in ``order``, with their ``rank`` from 1.
+
+    Only these few rows meet in the one task that numbers them.
+    """
     leaders = rows.orderBy(*order).limit(limit)
     return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 

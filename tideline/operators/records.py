@@ -26,20 +26,22 @@ def check_lines(lines: DataFrame, schema: Schema, sep: str = ",", col: str = "va
     schema are ignored.
     """
     fields = as_struct(schema).fields
-    texts = leading_fields(col, len(fields), sep)
-    values = [_typed(F.get(texts, position), field) for position, field in enumerate(fields)]
-    fault = F.when(column(col).isNull(), "null_line")
-    fault = fault.when(F.size(texts) < len(fields), "missing_field")
-    # Filters are not pushed through a generator. Without it every later filter on a field would
-    # split and parse the line again.
-    parsed = F.struct(*(v.alias(f.name) for v, f in zip(values, fields)), fault.alias(FAULT))
+    texts = F.col("_texts")
+    values = [_typed(F.get(texts, i), field).alias(field.name) for i, field in enumerate(fields)]
+    fault = F.when(texts.isNull(), "null_line").when(F.size(texts) < len(fields), "missing_field")
     bad_values = [
         F.when(column(field.name).isNull(), _bad_value(field))
         for field in fields
         if not isinstance(field.dataType, StringType)
     ]
-    checked = lines.select("*", F.inline(F.array(parsed)))
-    return checked.withColumn(FAULT, F.coalesce(FAULT, *bad_values))
+    # Filters are not pushed through a generator. Without it every later filter on a field would
+    # split and parse the line again.
+    parsed = F.inline(F.array(F.struct(*values, fault.alias(FAULT))))
+    return (
+        lines.withColumn("_texts", leading_fields(col, len(fields), sep))
+        .select(*map(column, lines.columns), parsed)
+        .withColumn(FAULT, F.coalesce(FAULT, *bad_values))
+    )
 
 
 def parse_records(

@@ -32,6 +32,6 @@ def name_frequency_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary_growth_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery its words, and estimates of the distinct ones in it and up to it."""
-    replay = Recording(spark, data_dir).replay("text_lines")
-    log = replay.with_delivery(replay.run(estimates.track_vocabulary).result())
-    return present(log, "delivery", "occurrences", "distinct_words", "distinct_so_far")
+    with Recording(spark, data_dir).replay("text_lines") as replay:
+        log = replay.with_delivery(replay.run(estimates.track_vocabulary).result())
+        return present(log, "delivery", "occurrences", "distinct_words", "distinct_so_far")

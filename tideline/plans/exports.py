@@ -12,12 +12,12 @@ from tideline.sinks.files import FileFolder
 
 def reversed_words_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON export of words and their reversals, after a restart behind the first delivery."""
-    replay = Recording(spark, data_dir).replay("text_lines")
-    job = replay.declare(exports.export_reversed_words)
-    replay.step(job)
-    replay.land_rest()
-    replay.step(job)
-    return job.result().toDF("word", "reversed")
+    with Recording(spark, data_dir).replay("text_lines") as replay:
+        job = replay.declare(exports.export_reversed_words)
+        replay.step(job)
+        replay.land_rest()
+        replay.step(job)
+        return job.result().toDF("word", "reversed")
 
 
 REVERSED_WORDS_JSON_SQL = f"WITH {WORDS} SELECT word, reverse(word) AS reversed FROM words"
@@ -25,8 +25,9 @@ REVERSED_WORDS_JSON_SQL = f"WITH {WORDS} SELECT word, reverse(word) AS reversed
 
 def timed_records_orc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ORC archive of the timed records, by event date."""
-    job = Recording(spark, data_dir).replay("timed_lines").run(exports.archive_timed_records)
-    return present(job.result())
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        job = replay.run(exports.archive_timed_records)
+        return present(job.result())
 
 
 TIMED_RECORDS_ORC_ARCHIVE_SQL = f"""
@@ -49,16 +50,16 @@ SELECT line_id, t AS timestamp, name, sex, age FROM timed LEFT JOIN people USING
 
 def sink_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person records' JSON export, compacted after the first delivery and after the last."""
-    replay = Recording(spark, data_dir).replay("person_lines")
-    export = replay.declare(exports.export_person_records)
-    replay.step(export)
-    compaction = exports.compact_export(
-        spark, replay.output, f"{replay.folder}/compacted", f"{replay.folder}/compaction"
-    )
-    compaction.run()
-    replay.play_rest(export)
-    compaction.run()
-    return present(compaction.result(), "line_id", "name", "sex")
+    with Recording(spark, data_dir).replay("person_lines") as replay:
+        export = replay.declare(exports.export_person_records)
+        replay.step(export)
+        compaction = exports.compact_export(
+            spark, replay.output, f"{replay.folder}/compacted", f"{replay.folder}/compaction"
+        )
+        compaction.run()
+        replay.play_rest(export)
+        compaction.run()
+        return present(compaction.result(), "line_id", "name", "sex")
 
 
 SINK_FILE_COMPACTION_SQL = f"WITH {PERSONS} SELECT line_id, name, sex FROM persons"
@@ -66,10 +67,10 @@ SINK_FILE_COMPACTION_SQL = f"WITH {PERSONS} SELECT line_id, name, sex FROM perso
 
 def row_writer_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a row writer has stored of the right feed after being offered the last batch twice."""
-    replay = Recording(spark, data_dir).replay("right_lines")
-    job = replay.run(exports.deliver_rows)
-    replay.repeat_last_batch(job)
-    return FileFolder(spark, replay.output, job.stream.schema, "parquet").read()
+    with Recording(spark, data_dir).replay("right_lines") as replay:
+        job = replay.run(exports.deliver_rows)
+        replay.repeat_last_batch(job)
+        return FileFolder(spark, replay.output, job.stream.schema, "parquet").read()
 
 
 ROW_WRITER_DELIVERY_SQL = f"WITH {RIGHTS} SELECT line_id, name, age, t AS timestamp2 FROM rights"

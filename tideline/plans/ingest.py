@@ -30,9 +30,9 @@ PERSON_RECORDS_APPEND_SQL = f"WITH {PERSONS} SELECT line_id, name, sex FROM pers
 
 def person_records_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name,sex records, each with the delivery whose batch emitted it in update mode."""
-    replay = Recording(spark, data_dir).replay("person_lines")
-    log = replay.run(ingest.log_person_records, mode="update").result()
-    return present(replay.with_delivery(log), "delivery", "line_id", "name", "sex")
+    with Recording(spark, data_dir).replay("person_lines") as replay:
+        log = replay.run(ingest.log_person_records, mode="update").result()
+        return present(replay.with_delivery(log), "delivery", "line_id", "name", "sex")
 
 
 PERSON_RECORDS_UPDATE_SQL = f"WITH {PERSONS} SELECT delivery, line_id, name, sex FROM persons"
@@ -49,9 +49,9 @@ TIMED_RECORDS_APPEND_SQL = f"WITH {TIMED} SELECT line_id, t AS timestamp, name,
 
 def timed_records_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time,name,sex records, each with the delivery whose batch emitted it in update mode."""
-    replay = Recording(spark, data_dir).replay("timed_lines")
-    log = replay.run(ingest.log_timed_records, mode="update").result()
-    return present(replay.with_delivery(log), "delivery", "line_id", "timestamp", "name", "sex")
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        log = replay.run(ingest.log_timed_records, mode="update").result()
+        return present(replay.with_delivery(log), "delivery", "line_id", "timestamp", "name", "sex")
 
 
 TIMED_RECORDS_UPDATE_SQL = f"""
@@ -61,16 +61,16 @@ WITH {TIMED} SELECT delivery, line_id, t AS timestamp, name, sex FROM timed
 
 def strict_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a strict ingest of the right feed has committed when a malformed line stops it."""
-    replay = Recording(spark, data_dir).replay("right_lines")
-    job = replay.declare(ingest.ingest_strictly, feed="right_lines")
-    try:
-        replay.play(job)
-    except StreamingQueryException as error:
-        culprit = malformed_line_in(error)
-        if culprit is None:
-            raise
-        logger.warning("strict ingest stopped: %s", culprit)
-    return present(job.result())
+    with Recording(spark, data_dir).replay("right_lines") as replay:
+        job = replay.declare(ingest.ingest_strictly, feed="right_lines")
+        try:
+            replay.play(job)
+        except StreamingQueryException as error:
+            culprit = malformed_line_in(error)
+            if culprit is None:
+                raise
+            logger.warning("strict ingest stopped: %s", culprit)
+        return present(job.result())
 
 
 STRICT_RECORD_INGEST_SQL = f"""
@@ -97,10 +97,10 @@ WITH {CHECKED_LINES} SELECT feed, line_id, value, reason FROM checked WHERE reas
 
 def timed_trigger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each batch took in and emitted while the person feed ran live, every two seconds."""
-    replay = Recording(spark, data_dir).replay("person_lines")
-    job = replay.play_live(replay.declare(ingest.log_batch_volumes, feed="person_lines"))
-    figures = "input_lines", "malformed_lines", "emitted_records"
-    return present(job.result(), "batch_id", "first_delivery", "last_delivery", *figures)
+    with Recording(spark, data_dir).replay("person_lines") as replay:
+        job = replay.play_live(replay.declare(ingest.log_batch_volumes, feed="person_lines"))
+        figures = "input_lines", "malformed_lines", "emitted_records"
+        return present(job.result(), "batch_id", "first_delivery", "last_delivery", *figures)
 
 
 TIMED_TRIGGER_BATCHES_SQL = f"""
@@ -114,8 +114,9 @@ FROM checked WHERE feed = 'person_lines' GROUP BY delivery
 
 def resent_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct timed record that came in time, with the first delivery that brought it."""
-    job = Recording(spark, data_dir).replay("timed_lines").run(ingest.drop_resent_records)
-    return present(job.result(), "timestamp", "name", "sex", "delivery")
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        job = replay.run(ingest.drop_resent_records)
+        return present(job.result(), "timestamp", "name", "sex", "delivery")
 
 
 RESENT_RECORD_DEDUP_SQL = f"""

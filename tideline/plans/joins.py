@@ -31,8 +31,9 @@ FROM lefts l JOIN rights r USING (name)
 
 def stream_join_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of same-name records that both arrived ahead of the watermark."""
-    job = Recording(spark, data_dir).replay(*BOTH_FEEDS).run(joins.join_timely_feeds)
-    return present(job.result(), *PAIR_COLUMNS)
+    with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
+        job = replay.run(joins.join_timely_feeds)
+        return present(job.result(), *PAIR_COLUMNS)
 
 
 STREAM_JOIN_WATERMARKED_SQL = f"""
@@ -45,8 +46,9 @@ FROM kept_lefts l JOIN kept_rights r USING (name)
 
 def interval_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each left record with its answers."""
-    job = Recording(spark, data_dir).replay(*BOTH_FEEDS).run(joins.log_answers, how="inner")
-    return present(job.result(), *PAIR_COLUMNS)
+    with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
+        job = replay.run(joins.log_answers, how="inner")
+        return present(job.result(), *PAIR_COLUMNS)
 
 
 INTERVAL_JOIN_INNER_SQL = f"WITH {JOINED} SELECT * EXCLUDE (delivery) FROM pairs"
@@ -54,8 +56,9 @@ INTERVAL_JOIN_INNER_SQL = f"WITH {JOINED} SELECT * EXCLUDE (delivery) FROM pairs
 
 def interval_join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each left record with its answers, or with nulls once it is certain to get none."""
-    job = Recording(spark, data_dir).replay(*BOTH_FEEDS).run(joins.log_answers, how="left")
-    return present(job.result(), *PAIR_COLUMNS)
+    with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
+        job = replay.run(joins.log_answers, how="left")
+        return present(job.result(), *PAIR_COLUMNS)
 
 
 INTERVAL_JOIN_LEFT_SQL = f"""
@@ -68,8 +71,9 @@ FROM unanswered WHERE timestamp1 + INTERVAL 60001 MILLISECOND <= (FROM final_wat
 
 def interval_join_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of all pairs, and of the records on either side that are certain to stay alone."""
-    job = Recording(spark, data_dir).replay(*BOTH_FEEDS).run(joins.reconcile_feeds)
-    return present(job.result(), "left_id", "right_id", "name")
+    with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
+        job = replay.run(joins.reconcile_feeds)
+        return present(job.result(), "left_id", "right_id", "name")
 
 
 INTERVAL_JOIN_FULL_SQL = f"""
@@ -87,9 +91,9 @@ WHERE line_id NOT IN (SELECT right_id FROM pairs)
 
 def interval_join_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a join that stops after every delivery, each with the run that emitted it."""
-    replay = Recording(spark, data_dir).replay(*BOTH_FEEDS)
-    log = replay.run(joins.log_answers, how="inner").result()
-    return present(replay.with_delivery(log), "left_id", "right_id", "name", "delivery")
+    with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
+        log = replay.run(joins.log_answers, how="inner").result()
+        return present(replay.with_delivery(log), "left_id", "right_id", "name", "delivery")
 
 
 INTERVAL_JOIN_RESTART_SQL = f"WITH {JOINED} SELECT left_id, right_id, name, delivery FROM pairs"
@@ -98,7 +102,8 @@ INTERVAL_JOIN_RESTART_SQL = f"WITH {JOINED} SELECT left_id, right_id, name, deli
 def interval_join_age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers whose age differs from a listed one, once per such listed age."""
     data = Recording(spark, data_dir)
-    return data.replay(*BOTH_FEEDS).run(joins.find_age_conflicts, data.table("people")).result()
+    with data.replay(*BOTH_FEEDS) as replay:
+        return replay.run(joins.find_age_conflicts, data.table("people")).result()
 
 
 INTERVAL_JOIN_AGE_CONFLICTS_SQL = f"""
@@ -110,8 +115,9 @@ FROM pairs JOIN people USING (name) WHERE pairs.age <> people.age
 
 def interval_join_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs, unanswered records and the mean wait for every finished ten minutes."""
-    job = Recording(spark, data_dir).replay(*BOTH_FEEDS).run(joins.summarise_answers)
-    return present(job.result(), "window_start", "pairs", "unanswered", "mean_wait_seconds")
+    with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
+        job = replay.run(joins.summarise_answers)
+        return present(job.result(), "window_start", "pairs", "unanswered", "mean_wait_seconds")
 
 
 INTERVAL_JOIN_WINDOW_STATS_SQL = f"""

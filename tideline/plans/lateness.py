@@ -11,10 +11,10 @@ from tideline.plans.sql_parts import JOINED, WINDOWED
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery its records, its watermark, and how many records came too late."""
-    replay = Recording(spark, data_dir).replay("timed_lines")
-    log = replay.with_delivery(replay.run(lateness.log_watermark_progress).result())
-    losses = "late_records", "dropped_records"
-    return present(log, "delivery", "records", "max_time", "watermark", *losses)
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        log = replay.with_delivery(replay.run(lateness.log_watermark_progress).result())
+        losses = "late_records", "dropped_records"
+        return present(log, "delivery", "records", "max_time", "watermark", *losses)
 
 
 WATERMARK_PROGRESS_SQL = f"""
@@ -29,8 +29,9 @@ FROM batches LEFT JOIN misses USING (delivery) GROUP BY delivery, reached
 
 def late_records_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timed records that miss some of their windows, and how many."""
-    job = Recording(spark, data_dir).replay("timed_lines").run(lateness.capture_late_records)
-    return present(job.result().drop("batch_id"))
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        job = replay.run(lateness.capture_late_records)
+        return present(job.result().drop("batch_id"))
 
 
 LATE_RECORDS_SIDE_OUTPUT_SQL = f"""
@@ -42,8 +43,8 @@ FROM windowed WHERE missed GROUP BY ALL
 
 def join_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left and right records that arrive at or behind the watermark of the joins."""
-    replay = Recording(spark, data_dir).replay("left_lines", "right_lines")
-    return present(replay.run(lateness.capture_late_join_records).result().drop("batch_id"))
+    with Recording(spark, data_dir).replay("left_lines", "right_lines") as replay:
+        return present(replay.run(lateness.capture_late_join_records).result().drop("batch_id"))
 
 
 JOIN_LATE_RECORDS_SQL = f"""

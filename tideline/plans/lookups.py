@@ -59,8 +59,9 @@ SELECT sex, age, count(*) AS count FROM persons LEFT JOIN people USING (name) GR
 def enriched_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of timed records by listed age in every closed window."""
     data = Recording(spark, data_dir)
-    job = data.replay("timed_lines").run(lookups.count_age_windows, data.table("people"))
-    return present(job.result())
+    with data.replay("timed_lines") as replay:
+        job = replay.run(lookups.count_age_windows, data.table("people"))
+        return present(job.result())
 
 
 ENRICHED_WINDOW_COUNTS_SQL = f"""
@@ -100,8 +101,9 @@ FROM events LEFT JOIN customer ON user_id = c_custkey GROUP BY ALL
 def people_age_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup table after the right feed's newest ages have been merged into it."""
     data = Recording(spark, data_dir)
-    job = data.replay("right_lines").run(lookups.update_ages, data.table("people"))
-    return present(job.result(), "name", "age", "as_of")
+    with data.replay("right_lines") as replay:
+        job = replay.run(lookups.update_ages, data.table("people"))
+        return present(job.result(), "name", "age", "as_of")
 
 
 PEOPLE_AGE_UPSERT_SQL = f"""
@@ -115,9 +117,9 @@ SELECT name, age, NULL FROM people ANTI JOIN rights USING (name)
 def lookup_join_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person records with their ages as known before their delivery."""
     data = Recording(spark, data_dir)
-    replay = data.replay("person_lines", "right_lines")
-    job = replay.run(lookups.enrich_from_updated_ages, data.table("people"))
-    return present(job.result(), *ENRICHED_RECORD)
+    with data.replay("person_lines", "right_lines") as replay:
+        job = replay.run(lookups.enrich_from_updated_ages, data.table("people"))
+        return present(job.result(), *ENRICHED_RECORD)
 
 
 LOOKUP_JOIN_REFRESHED_SQL = f"""

@@ -17,8 +17,9 @@ _READABLE = """readable AS (
 
 def word_count_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word,count messages published for the counts that each delivery changed."""
-    job = Recording(spark, data_dir).replay("text_lines").run(messages.publish_word_counts)
-    return job.result().distinct()
+    with Recording(spark, data_dir).replay("text_lines") as replay:
+        job = replay.run(messages.publish_word_counts)
+        return job.result().distinct()
 
 
 WORD_COUNT_MESSAGES_SQL = f"""

@@ -16,9 +16,9 @@ from tideline.sinks.base import BatchSink, FanOut
 
 def name_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery, the running counts of the names that it changed."""
-    replay = Recording(spark, data_dir).replay("person_lines")
-    log = replay.run(names.count_names, mode="update").result()
-    return present(replay.with_delivery(log), "delivery", "name", "count")
+    with Recording(spark, data_dir).replay("person_lines") as replay:
+        log = replay.run(names.count_names, mode="update").result()
+        return present(replay.with_delivery(log), "delivery", "name", "count")
 
 
 NAME_COUNTS_UPDATE_SQL = f"""
@@ -30,9 +30,9 @@ FROM persons GROUP BY delivery, name
 
 def name_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery, the running counts of all names seen so far."""
-    replay = Recording(spark, data_dir).replay("person_lines")
-    log = replay.run(names.count_names, mode="complete").result()
-    return present(replay.with_delivery(log), "delivery", "name", "count")
+    with Recording(spark, data_dir).replay("person_lines") as replay:
+        log = replay.run(names.count_names, mode="complete").result()
+        return present(replay.with_delivery(log), "delivery", "name", "count")
 
 
 NAME_COUNTS_COMPLETE_SQL = f"""
@@ -48,8 +48,8 @@ def name_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Recording(spark, data_dir)
     lines = data.table("person_lines")
     is_newest = in_newest_delivery(lines)
-    replay = data.replay("person_lines", where=is_newest)
-    return replay.run(names.continue_name_counts, lines.where(~is_newest)).result()
+    with data.replay("person_lines", where=is_newest) as replay:
+        return replay.run(names.continue_name_counts, lines.where(~is_newest)).result()
 
 
 NAME_COUNTS_BACKFILL_SQL = f"""
@@ -65,16 +65,16 @@ def fan_out_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table is out of service in the last batch, when the folder has already been replaced.
     """
-    replay = Recording(spark, data_dir).replay("person_lines")
-    job = replay.declare(names.snapshot_name_counts)
-    folder, table = job.sink.sinks
-    outage = _Outage(batch_id=len(replay.waiting))
-    try:
-        replay.play(replace(job, sink=FanOut(folder, outage, table)))
-    except StreamingQueryException:
-        if not outage.has_struck:
-            raise
-        job.run()
+    with Recording(spark, data_dir).replay("person_lines") as replay:
+        job = replay.declare(names.snapshot_name_counts)
+        folder, table = job.sink.sinks
+        outage = _Outage(batch_id=len(replay.waiting))
+        try:
+            replay.play(replace(job, sink=FanOut(folder, outage, table)))
+        except StreamingQueryException:
+            if not outage.has_struck:
+                raise
+            job.run()
     in_folder = folder.read().withColumnRenamed("count", "file_count")
     return in_folder.join(table.read().withColumnRenamed("count", "table_count"), "name", "full")
 

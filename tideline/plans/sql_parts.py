@@ -55,7 +55,8 @@ CHECKED_LINES = f"""checked AS ({_checked("person_lines", 2)}
     UNION ALL {_checked("right_lines", 3, age=_age("f[2]"), time=_time("f[3]"))})"""
 
 WORDS = split_words()
-PLAIN_WORDS = r"words AS (SELECT *, unnest(regexp_extract_all(value, '\w+')) AS word FROM text_lines)"
+PLAIN_WORDS = r"""words AS (
+    SELECT *, unnest(regexp_extract_all(value, '\w+')) AS word FROM text_lines)"""
 TOKENS = """tokens AS (
     SELECT unnest(string_split(rtrim(value, ' '), ' ')) AS value
     FROM text_lines WHERE value = '' OR rtrim(value, ' ') <> '')"""
@@ -65,7 +66,8 @@ WINDOWED = f"""{TIMED},
 batches AS (
     SELECT delivery, (SELECT max(t) FROM timed WHERE delivery < d.delivery) AS reached
     FROM (SELECT DISTINCT delivery FROM timed_lines) d),
-marked AS (SELECT *, reached - INTERVAL 2 MINUTE AS watermark FROM timed JOIN batches USING (delivery)),
+marked AS (
+    SELECT *, reached - INTERVAL 2 MINUTE AS watermark FROM timed JOIN batches USING (delivery)),
 windowed AS (
     SELECT *, coalesce(window_end <= watermark, false) AS missed FROM {in_windows("marked", "t")}),
 final_watermark AS (SELECT max(t) - INTERVAL 2 MINUTE FROM timed),
@@ -82,7 +84,8 @@ ends AS (
     FROM (SELECT delivery FROM left_lines UNION SELECT delivery FROM right_lines
           UNION SELECT 4294967296) d),
 batches AS (
-    SELECT delivery, date_trunc('millisecond', CASE WHEN l < r THEN l WHEN r <= l THEN r END) AS watermark
+    SELECT delivery,
+           date_trunc('millisecond', CASE WHEN l < r THEN l WHEN r <= l THEN r END) AS watermark
     FROM ends),
 final_watermark AS (SELECT watermark FROM batches ORDER BY delivery DESC LIMIT 1),
 kept_lefts AS (FROM lefts JOIN batches USING (delivery) WHERE coalesce(t > watermark, true)),

@@ -28,8 +28,9 @@ WHERE window_end <= (SELECT max(ts) - INTERVAL 2 MINUTE FROM events) GROUP BY AL
 
 def window_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of each name in every closed window, as logged in append mode."""
-    replay = Recording(spark, data_dir).replay("timed_lines")
-    return present(replay.run(windows.count_name_windows, mode="append").result(), *WINDOW_COUNT)
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        log = replay.run(windows.count_name_windows, mode="append").result()
+        return present(log, *WINDOW_COUNT)
 
 
 WINDOW_COUNTS_APPEND_SQL = f"WITH {WINDOWED} FROM closed"
@@ -37,9 +38,9 @@ WINDOW_COUNTS_APPEND_SQL = f"WITH {WINDOWED} FROM closed"
 
 def window_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery, the new counts of the open windows that it changed."""
-    replay = Recording(spark, data_dir).replay("timed_lines")
-    log = replay.run(windows.count_name_windows, mode="update").result()
-    return present(replay.with_delivery(log), "delivery", *WINDOW_COUNT)
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        log = replay.run(windows.count_name_windows, mode="update").result()
+        return present(replay.with_delivery(log), "delivery", *WINDOW_COUNT)
 
 
 WINDOW_COUNTS_UPDATE_SQL = f"""
@@ -63,14 +64,14 @@ WITH {WINDOWED} SELECT window_start, window_end, name, count(*) AS count FROM wi
 
 def window_counts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed windows of a job scheduled once per delivery, each with the run that closed it."""
-    replay = Recording(spark, data_dir).replay("timed_lines")
-    job = replay.declare(windows.count_name_windows, mode="append")
-    replay.step(job, flush=True)
-    while replay.waiting:
-        replay.land()
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        job = replay.declare(windows.count_name_windows, mode="append")
         replay.step(job, flush=True)
-    log = replay.with_delivery(job.result()).withColumnRenamed("delivery", "closed_by")
-    return present(log, "window_start", "name", "count", "closed_by")
+        while replay.waiting:
+            replay.land()
+            replay.step(job, flush=True)
+        log = replay.with_delivery(job.result()).withColumnRenamed("delivery", "closed_by")
+        return present(log, "window_start", "name", "count", "closed_by")
 
 
 WINDOW_COUNTS_RESTART_SQL = f"""
@@ -83,10 +84,10 @@ FROM closed JOIN advances ON window_end <= watermark GROUP BY ALL
 
 def window_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of window counts, open windows included, after its last batch came twice."""
-    replay = Recording(spark, data_dir).replay("timed_lines")
-    job = replay.run(windows.upsert_name_windows)
-    replay.repeat_last_batch(job)
-    return present(job.result())
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        job = replay.run(windows.upsert_name_windows)
+        replay.repeat_last_batch(job)
+        return present(job.result())
 
 
 WINDOW_COUNTS_UPSERT_SQL = f"""
@@ -98,10 +99,10 @@ SELECT window_start, window_end, name, count(*) AS count FROM windowed WHERE NOT
 def window_counts_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that a full recount merges into the streamed window counts."""
     data = Recording(spark, data_dir)
-    replay = data.replay("timed_lines")
-    replay.run(windows.upsert_name_windows)
-    corrections = windows.repair_name_windows(data.table("timed_lines"), replay.output)
-    return present(corrections, "window_start", "name", "streamed", "corrected")
+    with data.replay("timed_lines") as replay:
+        replay.run(windows.upsert_name_windows)
+        corrections = windows.repair_name_windows(data.table("timed_lines"), replay.output)
+        return present(corrections, "window_start", "name", "streamed", "corrected")
 
 
 WINDOW_COUNTS_LATE_REPAIR_SQL = f"""
@@ -113,9 +114,9 @@ FROM windowed GROUP BY ALL HAVING bool_or(missed)
 
 def merged_feed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left and the right records of each name in every window that both feeds have closed."""
-    replay = Recording(spark, data_dir).replay("left_lines", "right_lines")
-    counts = replay.run(windows.count_merged_feeds).result()
-    return present(counts, "window_start", "name", "left_count", "right_count")
+    with Recording(spark, data_dir).replay("left_lines", "right_lines") as replay:
+        counts = replay.run(windows.count_merged_feeds).result()
+        return present(counts, "window_start", "name", "left_count", "right_count")
 
 
 MERGED_FEED_WINDOW_COUNTS_SQL = f"""
@@ -133,8 +134,9 @@ WHERE coalesce(window_end > watermark, true) AND window_end <= (FROM final_water
 
 def hourly_name_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's total, busiest ten minutes and active ten minutes in every closed hour."""
-    job = Recording(spark, data_dir).replay("timed_lines").run(windows.roll_up_name_windows)
-    return present(job.result().withColumnRenamed("period_start", "hour_start"))
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        job = replay.run(windows.roll_up_name_windows)
+        return present(job.result().withColumnRenamed("period_start", "hour_start"))
 
 
 HOURLY_NAME_ROLLUP_SQL = f"""
@@ -150,8 +152,9 @@ FROM tens WHERE hour_start + INTERVAL 1 HOUR <= (FROM final_watermark) GROUP BY
 
 def window_top_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent names of every closed window."""
-    job = Recording(spark, data_dir).replay("timed_lines").run(windows.rank_names_per_window)
-    return present(job.result(), "window_start", "rank", "name", "count")
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        job = replay.run(windows.rank_names_per_window)
+        return present(job.result(), "window_start", "rank", "name", "count")
 
 
 WINDOW_TOP_NAMES_SQL = f"""
@@ -165,8 +168,9 @@ FROM closed QUALIFY rank <= 10
 
 def burst_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts published for closed windows in which a name occurred at least ten times."""
-    job = Recording(spark, data_dir).replay("timed_lines").run(windows.publish_burst_alerts)
-    return job.result().distinct()
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        job = replay.run(windows.publish_burst_alerts)
+        return job.result().distinct()
 
 
 BURST_ALERT_MESSAGES_SQL = f"""

@@ -19,7 +19,7 @@ def space_tokens_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(job.result(), "value")
 
 
-SPACE_TOKENS_SQL_SQL = f"WITH {TOKENS} FROM tokens"
+SPACE_TOKENS_SQL = f"WITH {TOKENS} FROM tokens"
 
 
 def space_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,9 @@ WITH {WORDS} SELECT word AS value, count(*) AS count FROM words GROUP BY word
 
 def top_words_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery, the hundred most frequent words so far."""
-    replay = Recording(spark, data_dir).replay("text_lines")
-    rankings = replay.run(words.rank_live_words).result()
-    return present(replay.with_delivery(rankings), "delivery", "rank", "value", "count")
+    with Recording(spark, data_dir).replay("text_lines") as replay:
+        rankings = replay.run(words.rank_live_words).result()
+        return present(replay.with_delivery(rankings), "delivery", "rank", "value", "count")
 
 
 TOP_WORDS_LIVE_SQL = f"""
@@ -90,10 +90,11 @@ GROUP BY d.delivery, word QUALIFY rank <= 100
 
 def word_counts_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts as the JSON folder and the table each hold them in the end."""
-    job = Recording(spark, data_dir).replay("text_lines").run(words.snapshot_word_counts)
-    folder, table = job.sink.sinks
-    in_folder = folder.read().select(F.lit("json").alias("target"), "*")
-    return in_folder.union(table.read().select(F.lit("table"), "*"))
+    with Recording(spark, data_dir).replay("text_lines") as replay:
+        job = replay.run(words.snapshot_word_counts)
+        folder, table = job.sink.sinks
+        in_folder = folder.read().select(F.lit("json").alias("target"), "*")
+        return in_folder.union(table.read().select(F.lit("table"), "*"))
 
 
 WORD_COUNTS_FAN_OUT_SQL = f"""
@@ -106,10 +107,10 @@ FROM words GROUP BY word
 def word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored words with the stream's totals upserted, after the last batch came twice."""
     data = Recording(spark, data_dir)
-    replay = data.replay("text_lines")
-    job = replay.run(words.upsert_word_counts, stored_words=data.table("stored_words"))
-    replay.repeat_last_batch(job)
-    return job.result()
+    with data.replay("text_lines") as replay:
+        job = replay.run(words.upsert_word_counts, stored_words=data.table("stored_words"))
+        replay.repeat_last_batch(job)
+        return job.result()
 
 
 WORD_COUNTS_UPSERT_SQL = f"""
@@ -123,10 +124,10 @@ SELECT word, count FROM stored_words ANTI JOIN words USING (word)
 def word_counts_additive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored words with the stream's counts added on, after the last batch came twice."""
     data = Recording(spark, data_dir)
-    replay = data.replay("text_lines")
-    job = replay.run(words.add_word_counts, stored_words=data.table("stored_words"))
-    replay.repeat_last_batch(job)
-    return job.result()
+    with data.replay("text_lines") as replay:
+        job = replay.run(words.add_word_counts, stored_words=data.table("stored_words"))
+        replay.repeat_last_batch(job)
+        return job.result()
 
 
 WORD_COUNTS_ADDITIVE_MERGE_SQL = f"""
@@ -141,13 +142,13 @@ def word_counts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first finds one delivery, the second all that piled up since, and the third nothing new.
     """
-    replay = Recording(spark, data_dir).replay("text_lines")
-    job = replay.declare(words.log_word_counts)
-    runs = [job.run()]
-    replay.land_rest()
-    runs += [job.run(), job.run()]
-    run_of_batch = [run for run, batches in enumerate(runs, start=1) for _ in batches]
-    return present(label_batches(job.result(), "run", run_of_batch), "run", "value", "count")
+    with Recording(spark, data_dir).replay("text_lines") as replay:
+        job = replay.declare(words.log_word_counts)
+        runs = [job.run()]
+        replay.land_rest()
+        runs += [job.run(), job.run()]
+        run_of_batch = [run for run, batches in enumerate(runs, start=1) for _ in batches]
+        return present(label_batches(job.result(), "run", run_of_batch), "run", "value", "count")
 
 
 WORD_COUNTS_RESTART_SQL = f"""

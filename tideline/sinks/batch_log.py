@@ -34,7 +34,7 @@ class BatchLog(BatchSink):
         return cls(rows.sparkSession, path, rows.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._folder(batch_id))
+        batch.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self.folder(batch_id))
         self._written.add(batch_id)
 
     def batch_ids(self) -> list[int]:
@@ -44,7 +44,7 @@ class BatchLog(BatchSink):
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         ids = self.batch_ids() if batch_ids is None else batch_ids
-        folders = [escape_glob(self._folder(batch_id)) for batch_id in ids]
+        folders = [escape_glob(self.folder(batch_id)) for batch_id in ids]
         schema = StructType([*self.schema, StructField(self.id_column, LongType())])
         if not folders:
             return empty_table(self.spark, schema)
@@ -53,10 +53,11 @@ class BatchLog(BatchSink):
     def discard_own(self, before: int) -> None:
         """Remove the batches below an id that this very object wrote. All others stay."""
         for batch_id in [written for written in self._written if written < before]:
-            Location(self.spark, self._folder(batch_id)).remove()
+            Location(self.spark, self.folder(batch_id)).remove()
             self._written.remove(batch_id)
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
+        """Where a batch's files lie."""
         return f"{self.path}/{self.id_column}={batch_id}"
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -54,10 +54,18 @@ class Database:
         writer = rows.write.options(numPartitions=self.connections, batchsize=self.rows_per_insert)
         writer.options(**options).jdbc(self.url, table, mode, dict(self.properties))
 
-    def execute(self, spark: SparkSession, sql: str) -> None:
-        """Run one statement inside the database."""
-        with self._statement(spark) as statement:
-            statement.execute(sql)
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements inside the database, as one transaction."""
+        with closing(self._connect(spark)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as cursor:
+                    for statement in statements:
+                        cursor.execute(statement)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
         try:
@@ -68,36 +76,34 @@ class Database:
             return False
         return True
 
-    def upsert_statement(
+    def upsert_statements(
         self, target: str, source: str, keys: Sequence[str], columns: Sequence[str]
-    ) -> str:
-        """The statement that inserts the rows of ``source`` or replaces those with their keys."""
+    ) -> list[str]:
+        """SQL that inserts the rows of ``source``, or replaces those that have their keys.
+
+        ``source`` may hold a row twice, as it does when a task is retried after its commit.
+        """
         values = [self.quote(name) for name in columns if name not in keys]
         keys, columns = [self.quote(name) for name in keys], [self.quote(name) for name in columns]
-        listed, new_row = ", ".join(columns), ", ".join(f"s.{name}" for name in columns)
-        insert = f"INSERT INTO {target} ({listed}) SELECT {new_row} FROM {source} s"
+        insert = f"INSERT INTO {target} ({', '.join(columns)})"
+        new_rows = f"{', '.join(f's.{name}' for name in columns)} FROM {source} s"
+        if self.is_mysql:
+            update = ", ".join(f"{name} = s.{name}" for name in values)
+            return [f"{insert} SELECT {new_rows} ON DUPLICATE KEY UPDATE {update}"]
+        insert = f"{insert} SELECT DISTINCT {new_rows}"
         if self.url.startswith("jdbc:postgresql:"):
             update = ", ".join(f"{name} = EXCLUDED.{name}" for name in values)
-            return f"{insert} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {update}"
-        update = ", ".join(f"{name} = s.{name}" for name in values)
-        if self.is_mysql:
-            return f"{insert} ON DUPLICATE KEY UPDATE {update}"
-        same_key = " AND ".join(f"t.{name} = s.{name}" for name in keys)
-        return (
-            f"MERGE INTO {target} t USING {source} s ON ({same_key})"
-            f" WHEN MATCHED THEN UPDATE SET {update}"
-            f" WHEN NOT MATCHED THEN INSERT ({listed}) VALUES ({new_row})"
-        )
+            return [f"{insert} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {update}"]
+        same_key = " AND ".join(f"{target}.{name} = s.{name}" for name in keys)
+        replaced = f"EXISTS (SELECT 1 FROM {source} s WHERE {same_key})"
+        return [f"DELETE FROM {target} WHERE {replaced}", insert]
 
-    @contextmanager
-    def _statement(self, spark: SparkSession) -> Iterator[Any]:
+    def _connect(self, spark: SparkSession) -> Any:
         java = spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            with closing(connection.createStatement()) as statement:
-                yield statement
+        return java.sql.DriverManager.getConnection(self.url, properties)
 
 
 class JdbcSnapshot(BatchSink):
@@ -122,7 +128,7 @@ class JdbcSnapshot(BatchSink):
 class JdbcUpsert(BatchSink):
     """Inserts a batch's rows into a keyed table, replacing those with the same ``keys``.
 
-    Executors fill the table ``<table>_staging`` in parallel and one statement merges it in, so
+    Executors fill the table ``<table>_staging`` in parallel and one transaction merges it in, so
     readers see all of a batch or none, and a replay changes nothing.
     """
 
@@ -156,10 +162,8 @@ class JdbcUpsert(BatchSink):
 
     def _merge(self, rows: DataFrame) -> None:
         self._store(rows, self.staging, "overwrite")
-        # A task that is retried after its commit has staged its rows twice.
-        staged = f"(SELECT DISTINCT * FROM {self.staging})"
-        statement = self.database.upsert_statement(self.table, staged, self.keys, rows.columns)
-        self.database.execute(self.spark, statement)
+        upsert = self.database.upsert_statements(self.table, self.staging, self.keys, rows.columns)
+        self.database.execute(self.spark, *upsert)
 
     def _create_if_missing(self, rows: DataFrame) -> None:
         if not self.database.has_table(self.spark, self.table):

@@ -75,13 +75,16 @@ class KeyedTable(BatchSink):
         self.changes.write(self._own_columns(rows), max(self.changes.batch_ids(), default=0) + 1)
 
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table, or the table as a batch found it; all of it, or ``only`` the given keys."""
+        """The table, or the table as a batch found it.
+
+        ``only`` has some of the key columns, and limits the merging to the keys that it lists.
+        """
         fold, changes = self._parts(before_batch)
         rows = self.changes.read(changes)
         if fold:
             rows = rows.unionByName(self.folds.read(fold))
         if only is not None:
-            wanted = all_of(rows[key].eqNullSafe(only[key]) for key in self.keys)
+            wanted = all_of(rows[key].eqNullSafe(only[key]) for key in only.columns)
             rows = rows.join(only, wanted, "left_semi")
         if len(fold + changes) > 1:
             merged = [rule(column(name)).alias(name) for name, rule in self.merge.items()]

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.functions.columns import quoted
 from tideline.sinks.base import BatchSink
-from tideline.sources.tables import Schema, as_struct, empty_table
-from tideline.storage import Location
+from tideline.sinks.batch_log import BatchLog
+from tideline.sources.tables import Schema, empty_table
 
 
 class LiveTable(BatchSink):
     """Publishes the latest batch, in complete mode the whole result, as the view ``name``.
 
-    Batches take turns among ``slots`` folders, and the view moves on only when a folder is whole.
-    A query therefore needs no refresh and never sees part of a result, provided that it ends
-    within ``slots - 1`` batches. The view belongs to the session, or with ``shared`` to the
-    catalog, where other applications find it.
+    Each batch has its own folder, and the view moves on only when that is whole. A query thus
+    needs no refresh and never sees part of a result, provided that it ends within ``kept``
+    batches. The view belongs to the session, or with ``shared`` to the catalog, where other
+    applications find it.
     """
 
     def __init__(
@@ -25,39 +26,29 @@ class LiveTable(BatchSink):
         schema: Schema,
         name: str,
         shared: bool = False,
-        slots: int = 4,
+        kept: int = 3,
     ):
         self.spark = spark
-        self.path = path
-        self.schema = as_struct(schema)
         self.name = name
         self.shared = shared
-        self.slots = slots
-        self._pointer = Location(spark, f"{path}/_current.json")
-        self._slot = self._pointer.read_json() if self._pointer.exists() else None
-        self._publish()
+        self.kept = kept
+        self.results = BatchLog(spark, path, schema)
+        if shared and not self.results.batch_ids():
+            # A view in the catalog must have files to point to.
+            self.results.write(empty_table(spark, schema), batch_id=-1)
+        self._publish(self.results.batch_ids()[-1:])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        slot = 0 if self._slot is None else (self._slot + 1) % self.slots
-        batch.write.mode("overwrite").parquet(self._folder(slot))
-        self._pointer.write_json(slot)
-        self._slot = slot
-        self._publish()
+        self.results.write(batch, batch_id)
+        self._publish([batch_id])
+        self.results.discard_own(before=batch_id - self.kept)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _publish(self) -> None:
-        if self._slot is None and self.shared:
-            self.write(empty_table(self.spark, self.schema), batch_id=-1)
-        elif self._slot is None:
-            empty_table(self.spark, self.schema).createOrReplaceTempView(self.name)
-        elif self.shared:
-            folder = self._folder(self._slot).replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM parquet.`{folder}`")
+    def _publish(self, newest: list[int]) -> None:
+        if self.shared:
+            files = quoted(self.results.folder(newest[0]))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM parquet.{files}")
         else:
-            rows = self.spark.read.schema(self.schema).parquet(self._folder(self._slot))
-            rows.createOrReplaceTempView(self.name)
-
-    def _folder(self, slot: int) -> str:
-        return f"{self.path}/slot-{slot}"
+            self.results.read(newest).drop("batch_id").createOrReplaceTempView(self.name)

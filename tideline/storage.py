@@ -74,6 +74,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder that every executor can reach, inside ``spark.checkpoint.dir``.
 
@@ -81,7 +86,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_single_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="tideline-")
         spark.sparkContext.setCheckpointDir(shared)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.functions.columns import Keys
 from tideline.operators.skew import HotKeys, summarise_keys, tagged_keys
 from tideline.sinks.base import BatchSink
-from tideline.storage import Location, scratch_folder
+from tideline.storage import Location
 from tideline.streaming.runner import write_stream
 
 Choice = TypeVar("Choice")
@@ -25,7 +26,9 @@ def remembered(
     """
     file = Location(spark, f"{checkpoint}/choices/{name}.json")
     if not file.exists():
-        file.write_json(choose())
+        draft = Location(spark, f"{file.path}.draft")
+        draft.write_json(choose())
+        draft.move_to(file)
     return file.read_json()
 
 
@@ -38,8 +41,8 @@ def hot_keys_at_start(streams: Sequence[DataFrame], keys: Keys, checkpoint: str)
 
     def profile() -> list[HotKeys]:
         first_batch = _KeyProfile()
-        query = write_stream(tagged_keys(streams, keys), first_batch, scratch_folder(spark))
-        query.awaitTermination()
+        own_checkpoint = f"{checkpoint}/choices/profile-{uuid.uuid4().hex}"
+        write_stream(tagged_keys(streams, keys), first_batch, own_checkpoint).awaitTermination()
         return [first_batch.hot.get(number, {}) for number in range(len(streams))]
 
     return remembered(spark, checkpoint, "hot_keys", profile)

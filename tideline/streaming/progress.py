@@ -3,37 +3,52 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tideline.operators.records import SKIPPED_METRIC
+from tideline.streaming.event_times import REACHED_METRIC
 
 logger = logging.getLogger(__name__)
 
+SECONDS_BETWEEN_REPORTS = 5
+
 
 @dataclass(frozen=True)
 class BatchReport:
-    """The figures of one finished batch. ``skipped`` counts the malformed lines of each input."""
+    """The figures of one finished batch.
+
+    ``skipped`` counts the malformed lines of each input. ``reached`` has the greatest value, in
+    microseconds, of each event time column of a job with several.
+    """
 
     batch_id: int
     started_at: str
     milliseconds: int
     input_rows: int
     skipped: dict[str, int]
+    reached: dict[str, int]
     state_rows: int
     late_rows: int
 
     @classmethod
     def of(cls, progress: StreamingQueryProgress) -> BatchReport:
-        metrics = progress.observedMetrics.items()
+        def observed(metric: str) -> dict[str, int]:
+            rows = progress.observedMetrics.items()
+            return {name: row[metric] for name, row in rows if row.asDict().get(metric) is not None}
+
         return cls(
             batch_id=progress.batchId,
             started_at=progress.timestamp,
             milliseconds=progress.batchDuration,
             input_rows=progress.numInputRows,
-            skipped={name: row[SKIPPED_METRIC] for name, row in metrics if SKIPPED_METRIC in row},
+            skipped=observed(SKIPPED_METRIC),
+            reached=observed(REACHED_METRIC),
             state_rows=sum(state.numRowsTotal for state in progress.stateOperators),
             late_rows=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
         )
@@ -52,3 +67,16 @@ def finished_batches(query: StreamingQuery, after: int = -1) -> list[BatchReport
         for progress in query.recentProgress
         if progress.batchId > after and "addBatch" in progress.durationMs
     ]
+
+
+def batches_until_end(query: StreamingQuery) -> Iterator[BatchReport]:
+    """A report on each batch soon after it finishes. A failed query raises its error at the end."""
+    newest, active = -1, True
+    while active:
+        with suppress(StreamingQueryException):
+            query.awaitTermination(SECONDS_BETWEEN_REPORTS)
+        active = query.isActive
+        for report in finished_batches(query, after=newest):
+            newest = report.batch_id
+            yield report
+    query.awaitTermination()

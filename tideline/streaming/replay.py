@@ -21,8 +21,10 @@ from tideline.storage import Location, scratch_folder
 from tideline.streaming.runner import StreamJob
 from tideline.streaming.settings import Settings
 
-# Small row groups let many tasks share the files of one delivery.
-STAGED_ROW_GROUP_BYTES = 4 * 2**20
+# Enough staged files to give every core work in each batch, but no tiny ones.
+FILES_PER_CORE = 8
+MIN_ROWS_PER_FILE = 16_000
+
 POLL_SECONDS = 0.05
 
 
@@ -57,15 +59,16 @@ class Trial:
 class Replay(Trial):
     """A trial whose input lands delivery by delivery, lowest first, in watched folders.
 
-    One pass splits the ``recordings`` by their column ``delivery``; landing is then a rename.
-    Equal numbers land together, and the lowest has landed from the start.
+    One pass copies the ``recordings`` into a folder per ``delivery``; landing is then a rename.
+    Equal numbers land together, and the lowest has landed from the start. Use it in a ``with``
+    block, at whose end it removes that copy; the job's output stays.
     """
 
     def __init__(self, *recordings: DataFrame, settings: Settings | None = None):
         self._spark = recordings[0].sparkSession
-        folder = Location(self._spark, scratch_folder(self._spark))
-        self._staged = folder / "staged"
-        self._inboxes = [folder / f"inbox-{number}" for number in range(len(recordings))]
+        self._copy = Location(self._spark, scratch_folder(self._spark))
+        self._staged = self._copy / "staged"
+        self._inboxes = [self._copy / f"inbox-{number}" for number in range(len(recordings))]
         streams = []
         for inbox, recording in zip(self._inboxes, recordings):
             inbox.make_folder()
@@ -76,6 +79,12 @@ class Replay(Trial):
         self._delivery_of_batch: dict[int, int | None] = {}
         self.land()
 
+    def __enter__(self) -> Replay:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._copy.remove()
+
     def play(self, job: StreamJob) -> StreamJob:
         """Run the job once per delivery, each run resuming from the checkpoint of the last."""
         self.step(job)
@@ -125,7 +134,7 @@ class Replay(Trial):
             self._delivery_of_batch[report.batch_id] = self._newest
 
     def repeat_last_batch(self, job: StreamJob) -> None:
-        """Have Spark run the last batch again, as after a crash between its write and its commit."""
+        """Have Spark run the last batch again, as after a crash between write and commit."""
         if self._delivery_of_batch:
             self._commit(max(self._delivery_of_batch)).remove()
             self.step(job)
@@ -140,8 +149,11 @@ class Replay(Trial):
             recording.withColumns({"feed": F.lit(number), "part": F.col("delivery")})
             for number, recording in enumerate(recordings)
         ]
-        writer = reduce(DataFrame.unionByName, parts).write.partitionBy("feed", "part")
-        writer.option("parquet.block.size", STAGED_ROW_GROUP_BYTES).parquet(self._staged.path)
+        rows = reduce(DataFrame.unionByName, parts)
+        files = FILES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        rows_per_file = max(MIN_ROWS_PER_FILE, rows.count() // files)
+        writer = rows.write.partitionBy("feed", "part").option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self._staged.path)
         return sorted({int(path.rpartition("=")[2]) for path in self._staged.find("*/part=*")})
 
     def _commit(self, batch_id: int) -> Location:

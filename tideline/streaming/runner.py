@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.sinks.base import Sink
-from tideline.streaming.progress import BatchReport, finished_batches
+from tideline.streaming.event_times import leave_reminder
+from tideline.streaming.progress import BatchReport, batches_until_end
 from tideline.streaming.settings import (
     CHAINED_STATE,
     IDLE_BATCHES,
@@ -22,7 +23,6 @@ from tideline.streaming.settings import (
 BACK_TO_BACK = "0 seconds"
 EVERY_TWO_SECONDS = "2 seconds"
 
-SECONDS_BETWEEN_REPORTS = 5
 REPORTS_KEPT = 1000
 
 
@@ -84,7 +84,23 @@ class StreamJob:
 
     def run(self, live: bool = False, more_to_come: bool = False) -> list[BatchReport]:
         """Start the job and follow it to its end."""
-        return follow(self.start(live, more_to_come))
+        return self.follow(self.start(live, more_to_come))
+
+    def follow(self, query: StreamingQuery) -> list[BatchReport]:
+        """Wait for the started job to end, logging each batch, and return the latest reports."""
+        reports: deque[BatchReport] = deque(maxlen=REPORTS_KEPT)
+        reached: dict[str, int] = {}
+        try:
+            for report in batches_until_end(query):
+                report.log()
+                reports.append(report)
+                for col, time in report.reached.items():
+                    reached[col] = max(time, reached.get(col, time))
+        finally:
+            if query.isActive:
+                query.stop()
+            leave_reminder(self.stream.sparkSession, self.checkpoint, reached)
+        return list(reports)
 
     def result(self) -> DataFrame:
         """What the job has stored so far."""
@@ -98,21 +114,5 @@ def run_together(*jobs: StreamJob) -> None:
         for job in jobs:
             queries.append(job.start())
             running.callback(queries[-1].stop)
-        for query in queries:
-            follow(query)
-
-
-def follow(query: StreamingQuery) -> list[BatchReport]:
-    """Wait for a query to end, logging each batch, and return the latest reports."""
-    reports: deque[BatchReport] = deque(maxlen=REPORTS_KEPT)
-    ended = False
-    try:
-        while not ended:
-            ended = query.awaitTermination(SECONDS_BETWEEN_REPORTS)
-            for report in finished_batches(query, after=reports[-1].batch_id if reports else -1):
-                report.log()
-                reports.append(report)
-    finally:
-        if query.isActive:
-            query.stop()
-    return list(reports)
+        for job, query in zip(jobs, queries):
+            job.follow(query)

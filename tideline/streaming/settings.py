@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tideline.storage import Location
+from tideline.storage import Location, is_single_machine
 
 Settings = Mapping[str, str]
 
@@ -21,8 +21,10 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_ON_DISK = f"{_STREAMING}.state.RocksDBStateStoreProvider"
 STATE_ON_HEAP = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
 
-# State takes some tens of times the compressed size of the input that it comes from.
-HEAP_STATE_INPUT_BYTES_PER_CORE = 2 * 2**20
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+
+# On the heap, state takes some tens of times the compressed size of its input. This leaves room.
+STATE_BYTES_PER_INPUT_BYTE = 150
 
 _session_settings = threading.RLock()
 
@@ -32,7 +34,7 @@ def default_settings(spark: SparkSession, checkpoint: str, live: bool) -> Settin
     settings = {
         STATE_STORE: STATE_ON_DISK,
         # Change logs make commits quick and restarts slow, which suits a stream that stays up.
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(live),
+        f"{_ROCKSDB}.changelogCheckpointing.enabled": str(live),
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     if Location(spark, checkpoint).scheme == "file":
@@ -44,17 +46,20 @@ def default_settings(spark: SparkSession, checkpoint: str, live: bool) -> Settin
 
 
 def settings_for_input(spark: SparkSession, input_bytes: int) -> Settings:
-    """Lighter settings for a stream whose whole input is known to be small; otherwise none."""
-    cores = spark.sparkContext.defaultParallelism
-    if input_bytes > cores * HEAP_STATE_INPUT_BYTES_PER_CORE:
-        return {}
-    partitions = min(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    """Faster settings for a stream whose whole input is known to have this size.
+
+    State stays on the heap, with one store per core, only if a single executor could hold it all.
+    """
+    if input_bytes * STATE_BYTES_PER_INPUT_BYTE > _executor_heap_bytes(spark):
+        # Counting its rows would make RocksDB read before every write.
+        return _not_set(spark, {f"{_ROCKSDB}.trackTotalNumberOfRows": "false"})
+    partitions = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     return {SHUFFLE_PARTITIONS: str(partitions), **_not_set(spark, {STATE_STORE: STATE_ON_HEAP})}
 
 
 @contextmanager
 def applied(spark: SparkSession, settings: Settings) -> Iterator[None]:
-    """Change the session's settings for the length of a block. A stream started in it keeps them."""
+    """Change the session's settings for one block. A stream started in it keeps them."""
     with _session_settings:
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
@@ -69,6 +74,12 @@ def applied(spark: SparkSession, settings: Settings) -> Iterator[None]:
                     spark.conf.set(name, value)
 
 
+def _executor_heap_bytes(spark: SparkSession) -> int:
+    if is_single_machine(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return spark._jsc.sc().executorMemory() * 2**20
+
+
 def _not_set(spark: SparkSession, settings: Settings) -> Settings:
     with _session_settings:
         return {k: value for k, value in settings.items() if spark.conf.get(k, None) is None}
