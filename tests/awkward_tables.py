@@ -8,7 +8,7 @@ watermark or the end of a join's range. They span a change to summer time in the
 from __future__ import annotations
 
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -56,9 +56,11 @@ BROKEN_MESSAGES = [None, "", "12", "a,", "a,-1", "a, 1", "a,1\n", "a," + "9" * 1
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
-    """Write every table of a recording into ``folder``."""
+    """Write every table of a recording into ``folder``, each as three files."""
     for name, rows in _Inventor(seed).tables().items():
-        write_table(folder / f"{name}.parquet", TABLES[name], rows)
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            write_table(folder / f"{name}.parquet/{part}.parquet", TABLES[name], rows[part::3])
     return str(folder)
 
 

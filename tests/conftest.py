@@ -29,9 +29,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["recorded_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["recorded_dir", "awkward_dir"])
+def data_dir(request):
+    """Each of the two folders, with backlogs cut into one batch per file."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tideline.plans.recording.MAX_BATCH_BYTES", 1)
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -105,7 +105,8 @@ def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
     """Run a statement over a folder of recorded tables."""
     with duckdb.connect() as database:
         for table in TABLES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+            path = Path(data_dir, f"{table}.parquet")
+            database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
         return database.sql(sql).to_arrow_table()
 
 

@@ -31,9 +31,9 @@ def test_a_scheduled_count_of_text_files(spark, tmp_path, output, checkpoint):
     for number, text in enumerate(["né, ebb\n", "né\n"]):
         (tmp_path / "text" / f"{number}.txt").write_text(text, encoding="utf-8")
         command = r"count-words --input-format text --pattern \p{L}+ --no-gaps"
-        run(spark, command, input=tmp_path / "text", output=output, checkpoint=checkpoint)
-    changes = spark.read.parquet(f"{output}/changes")
-    assert bag(changes, "value", "count") == bag([("né", 1), ("ebb", 1), ("né", 2)])
+        folders = {"output": output, "checkpoint": checkpoint, "result": f"{tmp_path}/{number}"}
+        run(spark, command, input=tmp_path / "text", **folders)
+    assert bag(spark.read.parquet(folders["result"])) == bag([("ebb", 1), ("né", 2)])
 
 
 def test_windows_over_events_with_other_columns(spark, tmp_path, output, checkpoint):

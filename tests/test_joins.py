@@ -58,10 +58,10 @@ def sides(spark):
 @pytest.mark.parametrize(("how", "unknown"), [("inner", []), ("left", [("cy", "f", None)])])
 def test_lookup_join(spark, inbox, output, checkpoint, settings, how, unknown):
     people = static_table(spark, [("ana", 20), ("ana", 21), ("bo", None), (None, 5)], PEOPLE)
-    inbox.send(*["ana,f"] * 30, "bo,m", "cy,f")
+    inbox.send(*["ana,f"] * 90, "bo,m", "cy,f")
     with applied(spark, settings):
         job = log_records_with_ages(inbox.stream, people, output, checkpoint, how)
-    known = [("ana", "f", 20), ("ana", "f", 21)] * 30 + [("bo", "m", None)]
+    known = [("ana", "f", 20), ("ana", "f", 21)] * 90 + [("bo", "m", None)]
     assert emitted(job, "name", "sex", "age") == bag(known + unknown)
 
 

@@ -8,6 +8,7 @@ from tideline.jobs.lookups import update_ages
 from tideline.jobs.names import continue_name_counts
 from tideline.jobs.windows import repair_name_windows, upsert_name_windows
 from tideline.jobs.words import upsert_word_counts
+from tideline.sinks.batch_log import BatchLog, ForeignOutput
 from tideline.sinks.keyed_table import KeyedTable, latest
 from tideline.sources.schemas import FEED, PEOPLE, STORED_WORDS
 from tideline.sources.tables import static_table
@@ -43,6 +44,16 @@ def test_folding_keeps_the_contents_and_bounds_what_is_read(spark, output):
     assert table.changes.batch_ids() == [0, 4000, 5000, 6000, 7000]
 
 
+def test_a_stream_that_starts_over_does_not_overwrite_earlier_output(spark, output):
+    log = BatchLog(spark, f"{output}/log", STORED_WORDS)
+    log.store(words(spark, {"a": 1}), 1)
+    table = KeyedTable(spark, f"{output}/table", STORED_WORDS, "word")
+    table.write(words(spark, {"a": 1}), 1)
+    for sink in (table, BatchLog(spark, log.path, STORED_WORDS)):
+        with pytest.raises(ForeignOutput):
+            sink.write(words(spark, {"b": 1}), 0)
+
+
 def test_an_upsert_writes_only_the_words_that_changed(spark, inbox, output, checkpoint):
     stored = words(spark, {"ebb": 100, "still": 3})
     job = upsert_word_counts(inbox.stream, output, checkpoint, stored)

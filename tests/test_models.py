@@ -1,4 +1,4 @@
-"""The models, judged on data that they were not trained on."""
+"""The models, measured on data that they were not trained on."""
 
 from collections import Counter, defaultdict
 from datetime import timedelta

@@ -1,6 +1,7 @@
 """Every named query with an exact result, against the SQL that stands beside it."""
 
-import sys
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,12 +23,21 @@ INEXACT = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in INEXACT])
-def test_query_equals_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    sql = getattr(sys.modules[query.__module__], name.upper().removesuffix("_SQL") + "_SQL")
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries, run side by side in one session, which they must leave as it was."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     settings = spark.conf.getAll
-
-    assert_same_table(query(spark, data_dir), ask_duckdb(data_dir, sql))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in selected}
+        pool.shutdown(cancel_futures=True)
     assert spark.conf.getAll == settings
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in INEXACT])
+def test_query_equals_its_sql(results, data_dir, name):
+    module = inspect.getmodule(QUERIES[name])
+    sql = getattr(module, name.upper().removesuffix("_SQL") + "_SQL")
+    assert_same_table(results[name].result(), ask_duckdb(data_dir, sql))

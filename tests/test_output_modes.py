@@ -93,7 +93,7 @@ def test_complete_mode_keeps_every_window(inbox, output, checkpoint):
 def test_a_new_watermark_applies_without_an_idle_batch(inbox, output, checkpoint):
     job = count_name_windows(inbox.stream, output, checkpoint, "update")
     inbox.send(*timed([70]))
-    assert len(job.run(more_to_come=True)) == 1
+    assert len(job.run(flush=False)) == 1
     inbox.send(*timed([60]))
     assert emitted(job, "window_end", "count") == ending(70, 70, count=1)
 

@@ -1,5 +1,7 @@
 """Watched folders and stored tables."""
 
+import os
+
 import pytest
 
 from tests.support import bag, write_table
@@ -11,16 +13,17 @@ from tideline.sources.tables import SchemaMismatch, static_table
 from tideline.streaming.runner import StreamJob
 
 
-def test_a_restart_takes_in_only_new_text_files(spark, tmp_path, output, checkpoint):
-    def land(name, text):
+def test_a_restart_takes_in_new_text_files_only(spark, tmp_path, output, checkpoint):
+    def land(name, text, written):
         file = tmp_path / "watched" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(text, encoding="utf-8")
+        os.utime(file, (written, written))
         job = store_lines(read_feed(spark, str(tmp_path / "watched"), "text"), output, checkpoint)
         return job, job.run()
 
-    land("delivery=7/a.txt", " né \n\nsame\nsame\n")
-    job, [report] = land("loose.txt", "no line end")
+    land("delivery=7/a.txt", " né \n\nsame\nsame\n", written=1.7e9)
+    job, [report] = land("loose.txt", "no line end", written=1.6e9)
     assert report.input_rows == 1
     assert bag(job.result()) == bag(
         [(7, " né "), (7, ""), (7, "same"), (7, "same"), (None, "no line end")]

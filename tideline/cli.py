@@ -96,6 +96,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--every", help="the time between live batches, such as '2 seconds'")
         command.add_argument("--input-format", default="parquet", help="or text, json, orc")
         command.add_argument("--batch-bytes", type=int, help="the most input that a batch takes")
+        command.add_argument("--result", help="a new folder for a plain copy of the result")
     elif "output" not in parameters:
         command.add_argument("--output", required=True, help="a new folder for the result")
 
@@ -125,6 +126,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     outcome = args.job(**given)
     if isinstance(outcome, StreamJob):
         dataclasses.replace(outcome, every=args.every or outcome.every).run(args.live)
+        if args.result:
+            outcome.result().write.parquet(args.result)
     elif isinstance(outcome, DataFrame):
         outcome.write.parquet(args.output)
 

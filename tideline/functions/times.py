@@ -38,6 +38,11 @@ def to_instant(clock: Column | str) -> Column:
     return F.timestamp_seconds((column(clock) - F.expr(_EPOCH)).cast("decimal(18, 6)"))
 
 
+def clock_micros(clock: Column | str) -> Column:
+    """Microseconds from the epoch to a ``timestamp_ntz`` in UTC."""
+    return F.unix_micros(to_instant(clock))
+
+
 def to_clock(instant: Column | str) -> Column:
     """A ``timestamp`` as the ``timestamp_ntz`` that a clock in UTC shows."""
     return F.expr(_EPOCH) + interval("1 microsecond") * F.unix_micros(column(instant))

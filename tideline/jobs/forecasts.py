@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import micros, period_index, to_instant
+from tideline.functions.times import clock_micros, micros, period_index, to_instant
 from tideline.functions.windows import ALLOWED_DELAY, WINDOW_SLIDE, Windows
 from tideline.jobs.feeds import in_newest_delivery, timed_records
 from tideline.models.feeder_load import FeederLoadModel, load_history
@@ -20,7 +20,8 @@ def score_late_arrivals(lines: DataFrame, model: str, delay: str = ALLOWED_DELAY
     Gives ``(line_id, late, probability)``, the truth beside the prediction.
     """
     is_newest = in_newest_delivery(lines)
-    LateArrivalModel.fit(timed_records(lines.where(~is_newest)), delay).save(model)
+    past = lines.where(~is_newest)
+    LateArrivalModel.fit(past, timed_records(past), delay).save(model)
     newest = timed_records(lines.where(is_newest))
     scored = LateArrivalModel.load(lines.sparkSession, model).score(newest)
     return scored.select("line_id", is_late(delay).alias("late"), "probability")
@@ -65,8 +66,8 @@ def nowcast_window_totals(
     Newest are those that run, or ended less than ``horizon`` ago, when the last line is received.
     """
     spark = lines.sparkSession
-    span = [F.unix_micros(to_instant(edge("received_at"))) for edge in (F.min, F.max)]
-    since, now = (edge or 0 for edge in lines.agg(*span).first())
+    span = lines.agg(clock_micros(F.min("received_at")), clock_micros(F.max("received_at")))
+    since, now = span.toDF("since", "now").fillna(0).first()
     triangle = arrival_triangle(timed_records(lines), windows, since, now)
     CompletenessCurve.fit(triangle, windows, horizon).save(spark, model)
     return CompletenessCurve.load(spark, model).predict(triangle)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import Keys, key_names
@@ -28,12 +28,14 @@ from tideline.operators.ordered import asof_join
 from tideline.sinks.base import FanOut, PerBatch
 from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink
+from tideline.sources.state import read_join_state
 from tideline.streaming.choices import hot_keys_at_start
 from tideline.streaming.event_times import with_lasting_event_time
 from tideline.streaming.runner import StreamJob
 
 Sides = tuple[DataFrame, DataFrame]
 
+LEFT_RECORD = "left_id BIGINT, name STRING, sex STRING, timestamp1 TIMESTAMP"
 PAIR_COLUMNS = ["left_id", "right_id", "name", "sex", "timestamp1", "age", "timestamp2"]
 
 
@@ -92,6 +94,11 @@ def log_answers(
     return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
 
 
+def list_waiting_records(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Show the left records that log_answers still holds, since an answer may yet come."""
+    return read_join_state(spark, checkpoint, LEFT_RECORD, "left")
+
+
 def reconcile_feeds(
     left: DataFrame, right: DataFrame, output: str, checkpoint: str, timing: Timing = Timing()
 ) -> StreamJob:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import to_instant
+from tideline.functions.times import clock_micros
 from tideline.functions.windows import ALLOWED_DELAY, Windows
 from tideline.jobs.feeds import LEFT_DELAY, RIGHT_DELAY, left_records, right_records, timed_records
 from tideline.operators.lateness import loss_by_delay
@@ -110,7 +110,7 @@ def compare_delays(
 
 def estimate_arrival_lags(lines: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Estimate per feeder how long after their time records arrive, in microseconds."""
-    lag = F.unix_micros(to_instant("received_at")) - F.unix_micros("timestamp")
+    lag = clock_micros("received_at") - F.unix_micros("timestamp")
     lags = approx_quantiles(lag, [percentile / 100 for percentile in percentiles])
     per_feeder = timed_records(lines).groupBy("feeder")
     named = [F.col("lags")[i].alias(f"p{p}_micros") for i, p in enumerate(percentiles)]

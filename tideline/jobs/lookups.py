@@ -12,11 +12,12 @@ from tideline.functions.windows import ALLOWED_DELAY, Windows
 from tideline.jobs.feeds import person_records, right_records, watermarked_records, with_ages
 from tideline.operators.counts import count_by, window_aggregate
 from tideline.operators.lookups import audit_lookup
-from tideline.sinks.base import BatchSink, PerBatch, cached
+from tideline.sinks.base import BatchSink, PerBatch
 from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink
 from tideline.sinks.keyed_table import KeyedTable
 from tideline.sinks.lookup_table import LookupTable
+from tideline.storage import cached
 from tideline.streaming.runner import StreamJob
 
 ENRICHED_RECORDS = "line_id BIGINT, name STRING, sex STRING, age INT"

@@ -6,7 +6,7 @@ Records that come later no longer count in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import Keys
@@ -33,11 +33,13 @@ from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink, FileSnapshot
 from tideline.sinks.keyed_table import KeyedTable
 from tideline.sinks.topics import open_topic
+from tideline.sources.state import read_aggregate_state
 from tideline.storage import materialize
 from tideline.streaming.event_times import with_lasting_event_time
 from tideline.streaming.runner import EVERY_TWO_SECONDS, StreamJob
 
 WINDOW_AND_NAME = ["window_start", "window_end", "name"]
+NAME_WINDOW_STATE = "window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, name STRING, count BIGINT"
 WINDOW_RANKING = "window_start TIMESTAMP, rank INT, name STRING, count BIGINT"
 
 
@@ -75,6 +77,12 @@ def count_name_windows(
     return StreamJob(counts, sink, checkpoint, mode, EVERY_TWO_SECONDS)
 
 
+def list_open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Show the counts so far of the windows that a count of names has not yet closed."""
+    state = read_aggregate_state(spark, checkpoint, NAME_WINDOW_STATE)
+    return state.select("window.*", "name", "count").toDF(*WINDOW_AND_NAME, "count")
+
+
 def upsert_name_windows(
     lines: DataFrame,
     output: str,

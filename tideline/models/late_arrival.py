@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.times import micros, to_instant
+from tideline.functions.times import clock_micros, micros
 from tideline.operators.lateness import greatest_before
 from tideline.storage import Location, materialize
 
@@ -19,7 +19,7 @@ PRIOR_WEIGHT = 1.0
 
 def is_late(delay: str) -> Column:
     """Whether a record was received more than ``delay`` after its ``timestamp``."""
-    return _older_than(delay, F.unix_micros(to_instant("received_at")))
+    return _older_than(delay, clock_micros("received_at"))
 
 
 @dataclass(frozen=True)
@@ -37,17 +37,16 @@ class LateArrivalModel:
     overdue_rate: float | None
 
     @classmethod
-    def fit(cls, records: DataFrame, delay: str) -> LateArrivalModel:
-        """Learn from records ``(delivery, feeder, received_at, timestamp)``."""
-        records = records.withColumn("received", F.unix_micros(to_instant("received_at")))
-        closings = greatest_before(records, "delivery", "received", into="closed_at")
+    def fit(cls, lines: DataFrame, records: DataFrame, delay: str) -> LateArrivalModel:
+        """Learn from the ``records`` of a feed, whose ``lines`` tell when each delivery closed."""
+        closings = greatest_before(lines, "delivery", "received_at", into="closed_at")
         cells = materialize(
             records.join(closings, "delivery")
-            .groupBy("feeder", _older_than(delay, F.col("closed_at")).alias("overdue"))
+            .groupBy("feeder", _older_than(delay, clock_micros("closed_at")).alias("overdue"))
             .agg(
                 F.count("*").alias("records"),
                 F.count_if(is_late(delay)).alias("late"),
-                F.max("received").alias("received"),
+                clock_micros(F.max("received_at")).alias("received"),
             )
         )
         overdue = F.col("overdue")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.times import floor_div, micros, to_instant
+from tideline.functions.times import clock_micros, floor_div, micros
 from tideline.functions.windows import Windows
 from tideline.operators.counts import window_aggregate
 from tideline.storage import Location, materialize
@@ -26,7 +26,7 @@ def arrival_triangle(records: DataFrame, windows: Windows, since: int, now: int)
     ``since``, are left out, as only their stragglers were seen. Both times are in microseconds.
     """
     slide = micros(windows.slide)
-    slides_ago = floor_div(now - F.unix_micros(to_instant("received_at")), slide)
+    slides_ago = floor_div(now - clock_micros("received_at"), slide)
     known = records.select("timestamp", slides_ago.alias("slides_ago")).where("slides_ago >= 0")
     total = F.count("*").alias("records")
     counts = window_aggregate(known, "timestamp", "slides_ago", windows, total)

@@ -37,7 +37,7 @@ def window_aggregate(
 ) -> DataFrame:
     """``(window_start, window_end, *keys, *aggregates)`` for every window that holds a row.
 
-    Under a watermark lateness is judged per window: an old row still counts in those of its
+    Under a watermark lateness is decided per window: an old row still counts in those of its
     windows that end after the watermark.
     """
     grouped = rows.groupBy(windows.of(time_col), *map(column, key_names(keys))).agg(*aggregates)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.operators.skew import HotKeys, find_hot_keys, spread
-from tideline.storage import materialize
+from tideline.operators.skew import HotKeys, find_hot_keys, into_all_lanes, into_one_lane
+from tideline.storage import cached, materialize
 
 ITERATIONS_PER_SAVE = 5
 
@@ -18,13 +18,18 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     """
     arcs = materialize(_in_both_directions(links))
     hubs = find_hot_keys(arcs, "node")
-    # Scores average 1 while iterating, so that the number of nodes is needed only at the end.
-    scores = arcs.groupBy("node").agg(F.lit(1.0).alias("score"), F.sum("weight").alias("strength"))
-    for done in range(iterations):
-        if done and done % ITERATIONS_PER_SAVE == 0:
-            scores = materialize(scores)
-        scores = _pass_scores_on(scores, arcs, hubs, damping)
-    scores = materialize(scores.select("node", "score"))
+    # The arcs are shuffled and sorted once. After that only scores move.
+    partitions = max(len(arcs.inputFiles()), links.sparkSession.sparkContext.defaultParallelism)
+    arcs = into_one_lane(arcs, "node", hubs, "lane").repartition(partitions, "node", "lane")
+    with cached(arcs.sortWithinPartitions("node", "lane")) as arcs:
+        # Scores average 1 while iterating, so that the number of nodes is needed only at the end.
+        strength = F.sum("weight").alias("strength")
+        scores = arcs.groupBy("node").agg(F.lit(1.0).alias("score"), strength)
+        for done in range(iterations):
+            if done and done % ITERATIONS_PER_SAVE == 0:
+                scores = materialize(scores)
+            scores = _pass_scores_on(scores, arcs, hubs, damping)
+        scores = materialize(scores.select("node", "score"))
     return scores.withColumn("score", F.col("score") / scores.agg(F.count("*")).scalar())
 
 
@@ -36,11 +41,11 @@ def _in_both_directions(links: DataFrame) -> DataFrame:
 
 def _pass_scores_on(scores: DataFrame, arcs: DataFrame, hubs: HotKeys, damping: float) -> DataFrame:
     offers = scores.select("node", (F.col("score") / F.col("strength")).alias("per_weight"))
-    arcs, offers, lanes = spread(arcs, offers, "node", hubs)
+    offers = into_all_lanes(offers, "node", hubs, "lane")
     received = F.sum(F.col("per_weight") * F.col("weight"))
     # What flows into a node weighs as much as what flows out, which saves a join for its strength.
     return (
-        arcs.join(offers, ["node", *lanes])
+        arcs.join(offers.hint("merge"), ["node", "lane"])
         .groupBy(F.col("neighbour").alias("node"))
         .agg((1 - damping + damping * received).alias("score"), F.sum("weight").alias("strength"))
     )

@@ -20,7 +20,11 @@ from tideline.functions.columns import Keys, column, key_names
 # The number of lanes by key. Keys are given as text, the columns of one joined by commas.
 HotKeys = Mapping[str, int]
 
+# A lane takes a quarter of an even partition's share. A handful of rows proves no key hot.
 LANES_PER_PARTITION = 4
+MIN_ROWS_PER_LANE = 32
+
+# Keys beyond the most frequent keep their one lane; each has under 0.4% of the rows.
 MAX_HOT_KEYS = 256
 TRACKED_KEYS = 4096
 
@@ -47,7 +51,7 @@ def summarise_keys(tagged: DataFrame) -> dict[int, HotKeys]:
     )
     hot = {}
     for number, rows, top in tagged.groupBy("input").agg(F.count("*"), frequent).collect():
-        rows_per_lane = max(1, rows / (partitions * LANES_PER_PARTITION))
+        rows_per_lane = max(MIN_ROWS_PER_LANE, rows / (partitions * LANES_PER_PARTITION))
         hot[number] = {key: math.ceil(n / rows_per_lane) for key, n in top if n > rows_per_lane}
     return hot
 
@@ -67,13 +71,26 @@ def spread(
     lanes = []
     if hot_left:
         lanes.append("_left_lane")
-        left, right = _add_lane(left, right, "_left_lane", lane_count(keys, hot_left))
+        left = into_one_lane(left, keys, hot_left, "_left_lane")
+        right = into_all_lanes(right, keys, hot_left, "_left_lane")
     if hot_right:
         lanes.append("_right_lane")
-        right, left = _add_lane(right, left, "_right_lane", lane_count(keys, hot_right))
+        right = into_one_lane(right, keys, hot_right, "_right_lane")
+        left = into_all_lanes(left, keys, hot_right, "_right_lane")
     return left, right, lanes
 
 
+def into_one_lane(rows: DataFrame, keys: Keys, hot: HotKeys, lane: str) -> DataFrame:
+    """Give each row one of its key's lanes, by a hash, so that a retried task chooses alike."""
+    hashable = [column(c) for c, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
+    return rows.withColumn(lane, F.pmod(F.hash(*hashable), lane_count(keys, hot)))
+
+
+def into_all_lanes(rows: DataFrame, keys: Keys, hot: HotKeys, lane: str) -> DataFrame:
+    """Copy each row into every lane of its key."""
+    return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), lane_count(keys, hot) - 1)))
+
+
 def lane_count(keys: Keys, hot: HotKeys | None) -> Column:
     """The number of lanes that a row's key has."""
     if not hot:
@@ -82,16 +99,5 @@ def lane_count(keys: Keys, hot: HotKeys | None) -> Column:
     return F.coalesce(F.try_element_at(lanes, _key_text(keys)), F.lit(1))
 
 
-def _add_lane(
-    crowded: DataFrame, other: DataFrame, name: str, lanes: Column
-) -> tuple[DataFrame, DataFrame]:
-    # A hash rather than a random number, so that a retried task sends each row the same way.
-    hashable = [column(c) for c, kind in crowded.dtypes if "map<" not in kind and kind != "variant"]
-    return (
-        crowded.withColumn(name, F.pmod(F.hash(*hashable), lanes)),
-        other.withColumn(name, F.explode(F.sequence(F.lit(0), lanes - 1))),
-    )
-
-
 def _key_text(keys: Keys) -> Column:
     return F.concat_ws(",", *(column(key).cast("string") for key in key_names(keys)))

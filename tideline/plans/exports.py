@@ -24,9 +24,10 @@ REVERSED_WORDS_JSON_SQL = f"WITH {WORDS} SELECT word, reverse(word) AS reversed
 
 
 def timed_records_orc_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ORC archive of the timed records, by event date."""
+    """The ORC archive of the timed records by event date, after one more run without input."""
     with Recording(spark, data_dir).replay("timed_lines") as replay:
         job = replay.run(exports.archive_timed_records)
+        job.run()
         return present(job.result())
 
 

@@ -69,6 +69,20 @@ FROM unanswered WHERE timestamp1 + INTERVAL 60001 MILLISECOND <= (FROM final_wat
 """
 
 
+def interval_join_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The left records that the left join still holds when the recording ends."""
+    with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
+        replay.run(joins.log_answers, how="left")
+        return present(joins.list_waiting_records(spark, replay.checkpoint))
+
+
+INTERVAL_JOIN_WAITING_SQL = f"""
+WITH {JOINED}
+SELECT line_id AS left_id, name, sex, t AS timestamp1 FROM kept_lefts
+WHERE coalesce(t + INTERVAL 60001 MILLISECOND > (FROM final_watermark), true)
+"""
+
+
 def interval_join_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of all pairs, and of the records on either side that are certain to stay alone."""
     with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
@@ -134,7 +148,7 @@ def click_purchase_interval_join(spark: SparkSession, data_dir: str) -> DataFram
     """Each click with its user's purchases of the next six hours, or alone if it led to none."""
     data = Recording(spark, data_dir)
     purchases = data.stream("events")
-    job = data.backlog("events").run(joins.match_clicks_to_purchases, purchases=purchases)
+    job = data.one_batch("events").run(joins.match_clicks_to_purchases, purchases=purchases)
     return present(job.result())
 
 

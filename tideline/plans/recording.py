@@ -29,22 +29,28 @@ class Recording:
         """A table, after checking it against its declared schema."""
         return static_table(self.spark, self._path(name), TABLES[name])
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream."""
-        path = self._path(name)
-        return read_stream(self.spark, path, TABLES[name], maxBytesPerTrigger=str(MAX_BATCH_BYTES))
+    def stream(self, name: str, **options: str) -> DataFrame:
+        """A table as a stream, by default of a single batch."""
+        return read_stream(self.spark, self._path(name), TABLES[name], **options)
 
     def backlog(self, *names: str) -> Trial:
-        """Stream tables in place. For jobs whose result does not depend on the batches."""
-        return Trial(*map(self.stream, names), settings=self.settings(*names))
+        """Stream tables in place, cut by size. For jobs whose result the cuts do not affect."""
+        streams = [self.stream(name, maxBytesPerTrigger=str(MAX_BATCH_BYTES)) for name in names]
+        return Trial(*streams, settings=self.settings(*names))
 
-    def replay(self, *feeds: str, where: Column | None = None) -> Replay:
+    def one_batch(self, name: str) -> Trial:
+        """Stream a table in place and all at once, so that none of its rows is late."""
+        return Trial(self.stream(name), settings=self.settings(name))
+
+    def replay(
+        self, *feeds: str, where: Column | None = None, flush_each_run: bool = False
+    ) -> Replay:
         """Stream the lines of feeds, or those ``where`` says, one delivery per batch."""
         lines = [self.spark.read.schema(TABLES[feed]).parquet(self._path(feed)) for feed in feeds]
         if where is not None:
             lines = [feed.where(where) for feed in lines]
         recordings = [feed.select(*REPLAYED_COLUMNS) for feed in lines]
-        return Replay(*recordings, settings=self.settings(*feeds))
+        return Replay(*recordings, settings=self.settings(*feeds), flush_each_run=flush_each_run)
 
     def settings(self, *names: str) -> Settings:
         """Stream settings that suit the size of these tables."""

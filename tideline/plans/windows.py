@@ -16,7 +16,7 @@ WINDOW_COUNT = "window_start", "window_end", "name", "count"
 
 def event_type_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events of each type in every closed window."""
-    job = Recording(spark, data_dir).backlog("events").run(windows.count_event_windows)
+    job = Recording(spark, data_dir).one_batch("events").run(windows.count_event_windows)
     return present(job.result())
 
 
@@ -36,6 +36,20 @@ def window_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_COUNTS_APPEND_SQL = f"WITH {WINDOWED} FROM closed"
 
 
+def open_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that append mode still holds back when the recording ends."""
+    with Recording(spark, data_dir).replay("timed_lines") as replay:
+        replay.run(windows.count_name_windows, mode="append")
+        return present(windows.list_open_windows(spark, replay.checkpoint))
+
+
+OPEN_WINDOW_COUNTS_SQL = f"""
+WITH {WINDOWED}
+SELECT window_start, window_end, name, count(*) AS count FROM windowed
+WHERE window_end > (FROM final_watermark) GROUP BY ALL
+"""
+
+
 def window_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each delivery, the new counts of the open windows that it changed."""
     with Recording(spark, data_dir).replay("timed_lines") as replay:
@@ -64,12 +78,8 @@ WITH {WINDOWED} SELECT window_start, window_end, name, count(*) AS count FROM wi
 
 def window_counts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed windows of a job scheduled once per delivery, each with the run that closed it."""
-    with Recording(spark, data_dir).replay("timed_lines") as replay:
-        job = replay.declare(windows.count_name_windows, mode="append")
-        replay.step(job, flush=True)
-        while replay.waiting:
-            replay.land()
-            replay.step(job, flush=True)
+    with Recording(spark, data_dir).replay("timed_lines", flush_each_run=True) as replay:
+        job = replay.run(windows.count_name_windows, mode="append")
         log = replay.with_delivery(job.result()).withColumnRenamed("delivery", "closed_by")
         return present(log, "window_start", "name", "count", "closed_by")
 

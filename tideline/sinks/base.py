@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tideline.storage import cached
+
 
 class Sink(ABC):
     """The destination of a stream."""
@@ -67,13 +68,3 @@ class FanOut(BatchSink):
 
     def read(self) -> DataFrame:
         return self.sinks[-1].read()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -15,6 +15,10 @@ from tideline.storage import Location, escape_glob
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+class ForeignOutput(RuntimeError):
+    """An output folder holds batches that the stream's checkpoint knows nothing of."""
+
+
 class BatchLog(BatchSink):
     """A Parquet table with one partition per batch, which a replay of the batch replaces.
 
@@ -34,6 +38,17 @@ class BatchLog(BatchSink):
         return cls(rows.sparkSession, path, rows.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._written:
+            self.require_none_from(batch_id + 1)
+        self.store(batch, batch_id)
+
+    def require_none_from(self, batch_id: int) -> None:
+        """Refuse to go on if the log is ahead of its stream, which would then overwrite it."""
+        if any(stored >= batch_id for stored in self.batch_ids()):
+            raise ForeignOutput(f"{self.path} was written under another checkpoint")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Write a batch without looking at the others."""
         batch.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self.folder(batch_id))
         self._written.add(batch_id)
 

@@ -64,15 +64,16 @@ class KeyedTable(BatchSink):
     def load(self, rows: DataFrame) -> None:
         """Give the table its initial contents. Does nothing to a table that is already in use."""
         if self.is_unused():
-            self.changes.write(self._own_columns(rows), 0)
+            self.changes.store(self._own_columns(rows), 0)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.changes.require_none_from(_version(batch_id + 1))
         self._fold_if_due(batch_id)
-        self.changes.write(self._own_columns(batch), _version(batch_id))
+        self.changes.store(self._own_columns(batch), _version(batch_id))
 
     def correct(self, rows: DataFrame) -> None:
         """Merge in rows that do not come from the stream. Call it while the stream is stopped."""
-        self.changes.write(self._own_columns(rows), max(self.changes.batch_ids(), default=0) + 1)
+        self.changes.store(self._own_columns(rows), max(self.changes.batch_ids(), default=0) + 1)
 
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table, or the table as a batch found it.
@@ -84,7 +85,7 @@ class KeyedTable(BatchSink):
         if fold:
             rows = rows.unionByName(self.folds.read(fold))
         if only is not None:
-            wanted = all_of(rows[key].eqNullSafe(only[key]) for key in only.columns)
+            wanted = all_of(rows[k].eqNullSafe(only[k]) for k in self.keys if k in only.columns)
             rows = rows.join(only, wanted, "left_semi")
         if len(fold + changes) > 1:
             merged = [rule(column(name)).alias(name) for name, rule in self.merge.items()]
@@ -107,7 +108,7 @@ class KeyedTable(BatchSink):
         fold, changes = self._parts(batch_id)
         if len(changes) < self.fold_every:
             return
-        self.folds.write(self.read(batch_id), changes[-1])
+        self.folds.store(self.read(batch_id), changes[-1])
         # A reader may still be at work on the previous fold, so only what precedes that goes.
         for previous in fold:
             self.folds.discard_own(before=previous)

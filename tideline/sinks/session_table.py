@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.operators.sessions import activity_spans, merge_spans
-from tideline.sinks.base import BatchSink, cached
+from tideline.sinks.base import BatchSink
 from tideline.sinks.keyed_table import KeyedTable
+from tideline.storage import cached
 
 
 class SessionTable(BatchSink):

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tideline.functions.times import to_clock
 from tideline.sources import schemas
-from tideline.sources.tables import Schema
+from tideline.sources.tables import Schema, as_struct
 from tideline.storage import Location, escape_glob
 
+# Left alone, Spark ignores a file that was written a week before the newest one it has seen.
+_FILE_SOURCE_DEFAULTS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: Schema, format: str = "parquet", **options: str
@@ -26,8 +29,8 @@ def read_stream(
         # The file source takes a folder or a pattern, but not the plain name of a file.
         folder, slash, name = escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.format(format).schema(schema).option("recursiveFileLookup", True)
-    return reader.options(**options).load(path)
+    options = {**_FILE_SOURCE_DEFAULTS, **options}
+    return spark.readStream.load(path, format, schema, **options)
 
 
 def read_lines(spark: SparkSession, path: str, format: str = "text", **options: str) -> DataFrame:
@@ -44,10 +47,16 @@ def read_feed(spark: SparkSession, path: str, format: str = "parquet", **options
     if format != "text":
         return read_stream(spark, path, schemas.FEED, format, **options)
     delivery = F.regexp_extract("_metadata.file_path", r".*/delivery=(-?\d+)/", 1)
-    return read_lines(spark, path, **options).select(
-        F.lit(None).cast("bigint").alias("line_id"),
+    lines = read_lines(spark, path, **options).select(
         delivery.try_cast("int").alias("delivery"),
         to_clock(F.col("_metadata.file_modification_time")).alias("received_at"),
-        F.lit(None).cast("string").alias("feeder"),
         "value",
     )
+    return as_feed(lines)
+
+
+def as_feed(lines: DataFrame) -> DataFrame:
+    """Lines from any source, such as Kafka, as a feed. The columns they lack are null."""
+    feed = as_struct(schemas.FEED)
+    lines = lines.withColumns({c: F.lit(None) for c in feed.names if c not in lines.columns})
+    return lines.select(*(F.col(field.name).cast(field.dataType) for field in feed))

@@ -1,4 +1,4 @@
-"""Folders and small files on whatever file system Spark is configured to reach."""
+"""Folders, small files and intermediate results, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +73,7 @@ class Location:
 
 def escape_glob(path: str) -> str:
     """``path`` as a glob pattern that matches only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -98,3 +100,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` cached for one block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -33,7 +33,7 @@ def remembered(
 
 
 def hot_keys_at_start(streams: Sequence[DataFrame], keys: Keys, checkpoint: str) -> list[HotKeys]:
-    """The hot keys of each stream, judged by the first batch that waits at the first start.
+    """The hot keys of each stream, found in the first batch that waits at the first start.
 
     Rows in a join's state stay in their lanes, so the answer is kept for all later starts.
     """

@@ -62,9 +62,15 @@ class Replay(Trial):
     One pass copies the ``recordings`` into a folder per ``delivery``; landing is then a rename.
     Equal numbers land together, and the lowest has landed from the start. Use it in a ``with``
     block, at whose end it removes that copy; the job's output stays.
+
+    Rows that a delivery's watermark makes final come out with the next delivery, which saves a
+    batch, or with ``flush_each_run`` in that delivery's own run.
     """
 
-    def __init__(self, *recordings: DataFrame, settings: Settings | None = None):
+    def __init__(
+        self, *recordings: DataFrame, settings: Settings | None = None, flush_each_run: bool = False
+    ):
+        self.flush_each_run = flush_each_run
         self._spark = recordings[0].sparkSession
         self._copy = Location(self._spark, scratch_folder(self._spark))
         self._staged = self._copy / "staged"
@@ -124,13 +130,10 @@ class Replay(Trial):
         """Let all waiting deliveries arrive at once, as they pile up while a job is down."""
         self.land(len(self.waiting))
 
-    def step(self, job: StreamJob, flush: bool = False) -> None:
-        """Run the job over what has landed, and let it stop.
-
-        What the new watermark makes final is left to the next run, if there is one, unless told
-        to ``flush`` it now.
-        """
-        for report in job.run(more_to_come=bool(self.waiting) and not flush):
+    def step(self, job: StreamJob) -> None:
+        """Run the job over what has landed, and let it stop."""
+        flush = job.mode == "append" and (self.flush_each_run or not self.waiting)
+        for report in job.run(flush=flush):
             self._delivery_of_batch[report.batch_id] = self._newest
 
     def repeat_last_batch(self, job: StreamJob) -> None:

@@ -68,23 +68,23 @@ class StreamJob:
     chained: bool = False
     settings: Settings = field(default_factory=dict)
 
-    def start(self, live: bool = False, more_to_come: bool = False) -> StreamingQuery:
+    def start(self, live: bool = False, flush: bool = True) -> StreamingQuery:
         """Start the job in the background: for good if ``live``, else until the input is used up.
 
-        When input runs out, one more batch emits what the last watermark has made final. If
-        ``more_to_come``, that is left to the first batch of the next run.
+        When input runs out, one more batch emits and releases what the last watermark has made
+        final. Without ``flush`` that is left to the batch that brings the next input.
         """
         settings = dict(self.settings)
-        if more_to_come and not self.chained:
+        if not flush and not self.chained:
             settings[IDLE_BATCHES] = "false"
         every = self.every if live else None
         return write_stream(
             self.stream, self.sink, self.checkpoint, self.mode, every, self.chained, settings
         )
 
-    def run(self, live: bool = False, more_to_come: bool = False) -> list[BatchReport]:
+    def run(self, live: bool = False, flush: bool = True) -> list[BatchReport]:
         """Start the job and follow it to its end."""
-        return self.follow(self.start(live, more_to_come))
+        return self.follow(self.start(live, flush))
 
     def follow(self, query: StreamingQuery) -> list[BatchReport]:
         """Wait for the started job to end, logging each batch, and return the latest reports."""

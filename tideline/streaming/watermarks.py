@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.times import micros
-from tideline.sinks.base import BatchSink, cached
-from tideline.storage import Location
+from tideline.sinks.base import BatchSink
+from tideline.storage import Location, cached
 
 
 class WithWatermark(BatchSink):
