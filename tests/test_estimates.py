@@ -96,7 +96,8 @@ def test_the_bounds_hold_when_the_sketches_overflow(spark):
     counts = dict(tuples(rows.groupBy("n").count().toArrow()))
 
     heavy = HeavyHitters()
-    assert_heavy_hitters(dict(heavy.report(heavy.summarise(rows, "n")).collect()), counts)
+    report = heavy.report(heavy.summarise(rows, "n")).select("value", "estimate")
+    assert_heavy_hitters(dict(report.collect()), counts)
 
     sketch = CountMin()
     counters = sketch.summarise(rows, "n")

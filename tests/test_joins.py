@@ -11,15 +11,9 @@ from tests.support import at, bag, emitted, plan_of
 from tideline.jobs import joins
 from tideline.jobs.feeds import left_records, right_records
 from tideline.jobs.lookups import log_records_with_ages
-from tideline.operators.joins import (
-    interval_join,
-    join_fanout,
-    join_streams,
-    match_both_sides,
-    settle_matches,
-)
+from tideline.operators.joins import interval_join, join_fanout, join_streams
 from tideline.operators.lookups import enrich, fits_broadcast
-from tideline.operators.skew import find_hot_keys, spread
+from tideline.operators.skew import find_hot_keys, spread, summarise_keys, tagged_keys
 from tideline.sinks.batch_log import BatchLog
 from tideline.sources.schemas import PEOPLE
 from tideline.sources.tables import static_table
@@ -42,12 +36,13 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @pytest.fixture(scope="module")
 def sides(spark):
-    """Two tables with a hot key, null keys, null times and many equal times."""
+    """Two tables with a hot key, null keys, null times, equal times and repeated rows."""
     chance = random.Random(3)
 
     def side(name):
         keys, seconds = ["hot"] * 4 + ["a", "b", "", None], [None, *range(-900, 900, 15)]
         rows = [(n, chance.choice(keys), chance.choice(seconds)) for n in range(120)]
+        rows += rows[:20] * 2
         table = spark.createDataFrame(rows, f"{name}_id INT, key STRING, {name}_time INT")
         return table.withColumn(f"{name}_time", F.timestamp_seconds(f"{name}_time")).cache()
 
@@ -107,19 +102,18 @@ def test_stream_joins_refuse_what_they_cannot_finish(new_inbox, output, checkpoi
     for pairs, mode in [(without_watermarks, "append"), (unbounded, "update")]:
         with pytest.raises(AnalysisException):
             write_stream(pairs, BatchLog.of(pairs, output), checkpoint, mode)
+    with pytest.raises(ValueError, match="settle_later"):
+        interval_join(left, right, "name", "timestamp1", "timestamp2", how="full")
 
 
-@pytest.mark.parametrize(("lower", "upper"), [(0, 60), (-45, 30), (30, 30)])
+@pytest.mark.parametrize(
+    ("lower", "upper", "hot_right"), [(0, 60, {"hot": 2, "a": 4}), (-45, 30, {}), (30, 30, {"": 3})]
+)
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
-def test_slices_and_lanes_do_not_change_an_interval_join(sides, how, lower, upper):
+def test_slices_and_lanes_do_not_change_an_interval_join(sides, how, lower, upper, hot_right):
     left, right = sides
     times = "left_time", "right_time", f"{lower} seconds", f"{upper} seconds"
-    hot = {"hot": 3, "": 2}
-    if how == "full":
-        joined = settle_matches(match_both_sides(left, right, "key", *times, hot_left=hot))
-    else:
-        hot_right = {"hot": 2, "a": 4} if how == "inner" else None
-        joined = interval_join(left, right, "key", *times, how, hot, hot_right)
+    joined = interval_join(left, right, "key", *times, how, {"hot": 3, "": 2}, hot_right)
 
     wait = F.unix_seconds("right_time") - F.unix_seconds("left_time")
     plain = left.join(right, (left.key == right.key) & wait.between(lower, upper), how)
@@ -134,15 +128,21 @@ def test_lanes_do_not_change_a_plain_join_and_fanout_foretells_its_size(sides):
     assert join_fanout(left, right, "key").agg(F.sum("pairs")).first()[0] == salted.count()
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_and_only_it_is_copied(spark):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+def test_copies_that_make_a_third_of_the_rows_are_spread_at_no_cost_to_other_keys(spark):
+    rows = spark.range(30_000, numPartitions=100).selectExpr("if(id % 3 = 0, 0, id) AS key")
     hot = find_hot_keys(rows, "key")
     crowded, other, lanes = spread(rows, spark.range(10).toDF("key"), "key", hot)
     assert list(hot) == ["0"]
-    assert crowded.groupBy("key", *lanes).count().agg(F.max("count")).first()[0] < 2000
+    assert crowded.where("key = 0").select(*lanes).distinct().count() == hot["0"] > 4
     assert bag(other, "key") == Counter({(key,): 1 for key in range(1, 10)} | {(0,): hot["0"]})
 
 
+def test_a_key_that_is_hot_on_both_sides_gets_a_grid_of_lanes(spark):
+    rows = spark.range(10_000).selectExpr("'hot' AS key")
+    assert find_hot_keys(rows, "key") == {"hot": 16}
+    assert summarise_keys(tagged_keys([rows, rows], "key")) == {0: {"hot": 4}, 1: {"hot": 4}}
+
+
 def test_hot_keys_stay_fixed_so_that_stored_rows_are_found(new_inbox, output, checkpoint):
     left, right = new_inbox(), new_inbox()
     left.send(*[f"ana,f,{at(0)}"] * 40)

@@ -61,7 +61,8 @@ def estimate_heavy_words(
     spark: SparkSession, summary: str, sketch: HeavyHitters = HeavyHitters()
 ) -> DataFrame:
     """List the words above a share of all words from the output of sketch_heavy_words."""
-    return sketch.report(FileSnapshot(spark, summary, HEAVY_WORD_SKETCHES, "parquet").read())
+    shards = FileSnapshot(spark, summary, HEAVY_WORD_SKETCHES, "parquet").read()
+    return sketch.report(shards).drop("total")
 
 
 def sketch_name_counts(

@@ -1,7 +1,7 @@
 """Joining two streams.
 
 Under watermarks the slower stream decides: a record at or behind the smaller of the two
-watermarks is dropped. Keys that crowd the input at the first start are salted.
+watermarks is dropped. Keys that crowd either input at the first start are salted.
 """
 
 from __future__ import annotations
@@ -12,20 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import Keys, key_names
-from tideline.functions.windows import WINDOW_SIZE, Windows
+from tideline.functions.windows import WINDOW_SIZE
 from tideline.jobs.feeds import LEFT_DELAY, RIGHT_DELAY, left_records, right_records
-from tideline.operators.counts import window_aggregate
 from tideline.operators.joins import (
     ANSWER_TIME,
+    COPY,
     interval_join,
     join_fanout,
     join_streams,
-    match_both_sides,
     settle_matches,
 )
 from tideline.operators.lookups import enrich
 from tideline.operators.ordered import asof_join
-from tideline.sinks.base import FanOut, PerBatch
+from tideline.sinks.base import BatchSink, PerBatch
 from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink
 from tideline.sources.state import read_join_state
@@ -35,37 +34,37 @@ from tideline.streaming.runner import StreamJob
 
 Sides = tuple[DataFrame, DataFrame]
 
+RECORD_TIMES = "timestamp1", "timestamp2"
 LEFT_RECORD = "left_id BIGINT, name STRING, sex STRING, timestamp1 TIMESTAMP"
-PAIR_COLUMNS = ["left_id", "right_id", "name", "sex", "timestamp1", "age", "timestamp2"]
 
 
 @dataclass(frozen=True)
-class Timing:
-    """How soon a right record must follow a left one, and how late either may arrive."""
+class Delays:
+    """How late a left and a right record may arrive."""
 
-    within: str = ANSWER_TIME
     left_delay: str = LEFT_DELAY
     right_delay: str = RIGHT_DELAY
 
 
+@dataclass(frozen=True)
+class Timing(Delays):
+    """The delays, and how soon a right record must follow a left one to answer it."""
+
+    within: str = ANSWER_TIME
+
+
 def join_feeds(left: DataFrame, right: DataFrame, output: str, checkpoint: str) -> StreamJob:
     """Log every pair of same-name records once, when its second record arrives.
 
     Nothing is dropped and nothing leaves the state; ``measure_join`` tells what that will cost.
     """
     sides = _sides(left, right)
-    hot_keys = hot_keys_at_start(sides, "name", checkpoint)
-    pairs = join_streams(*sides, "name", *hot_keys).select(*PAIR_COLUMNS)
+    pairs = join_streams(*sides, "name", *hot_keys_at_start(sides, "name", checkpoint))
     return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
 
 
 def join_timely_feeds(
-    left: DataFrame,
-    right: DataFrame,
-    output: str,
-    checkpoint: str,
-    left_delay: str = LEFT_DELAY,
-    right_delay: str = RIGHT_DELAY,
+    left: DataFrame, right: DataFrame, output: str, checkpoint: str, delays: Delays = Delays()
 ) -> StreamJob:
     """Log every pair of same-name records, leaving out records that arrive behind the watermark.
 
@@ -73,8 +72,7 @@ def join_timely_feeds(
     """
     sides = _sides(left, right)
     hot_keys = hot_keys_at_start(sides, "name", checkpoint)
-    sides = _watermarked(*sides, Timing(left_delay=left_delay, right_delay=right_delay), checkpoint)
-    pairs = join_streams(*sides, "name", *hot_keys).select(*PAIR_COLUMNS)
+    pairs = join_streams(*_watermarked(sides, RECORD_TIMES, delays, checkpoint), "name", *hot_keys)
     return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
 
 
@@ -88,33 +86,16 @@ def log_answers(
 ) -> StreamJob:
     """Log each left record with the same-name right records that follow it in time.
 
-    A left join also logs an unanswered record, once no answer can come any more.
+    A left join also logs an unanswered record, once no answer can come any more, and a full join
+    a right record that answered nothing. An inner join logs only the pairs.
     """
-    pairs = _answers(_sides(left, right), how, timing, checkpoint).select(*PAIR_COLUMNS)
-    return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
+    matches = _answers(_sides(left, right), how, timing, checkpoint)
+    return StreamJob(matches, _settled_log(matches, output), checkpoint)
 
 
 def list_waiting_records(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Show the left records that log_answers still holds, since an answer may yet come."""
-    return read_join_state(spark, checkpoint, LEFT_RECORD, "left")
-
-
-def reconcile_feeds(
-    left: DataFrame, right: DataFrame, output: str, checkpoint: str, timing: Timing = Timing()
-) -> StreamJob:
-    """Log the ids of records that answer one another, and of those on either side left alone."""
-    left, right = _sides(left, right)
-    [hot] = hot_keys_at_start([left], "name", checkpoint)
-    matches = match_both_sides(
-        *_watermarked(left.drop("sex"), right.drop("age"), timing, checkpoint),
-        "name",
-        "timestamp1",
-        "timestamp2",
-        upper=timing.within,
-        hot_left=hot,
-    ).drop("timestamp1", "timestamp2")
-    settled = PerBatch(settle_matches, BatchLog.of(settle_matches(matches), output))
-    return StreamJob(matches, FanOut(settled, skip_empty=False), checkpoint)
+    return read_join_state(spark, checkpoint, LEFT_RECORD, "left").distinct()
 
 
 def find_age_conflicts(
@@ -148,16 +129,22 @@ def summarise_answers(
     timing: Timing = Timing(),
 ) -> StreamJob:
     """Store for each finished period its pairs, its unanswered records and the mean wait."""
-    wait = (F.unix_micros("timestamp2") - F.unix_micros("timestamp1")).alias("wait_micros")
-    waits = _answers(_sides(left, right), "left", timing, checkpoint).select("timestamp1", wait)
-    periods = window_aggregate(
-        waits,
-        "timestamp1",
-        [],
-        Windows(period, period),
-        F.count("wait_micros").alias("pairs"),
-        F.count_if(F.col("wait_micros").isNull()).alias("unanswered"),
-        (F.avg("wait_micros") / 1e6).alias("mean_wait_seconds"),
+    matches = _answers(_sides(left, right), "left", timing, checkpoint)
+    wait = (F.unix_micros("timestamp2") - F.unix_micros("timestamp1")).cast("double")
+    parts = matches.withColumns({"wait": wait, "pairs": wait.isNotNull().cast("bigint")})
+    parts, window = parts.drop("timestamp2"), F.window("timestamp1", period)
+    totals = F.sum("pairs").alias("pairs"), F.sum("wait").alias("wait")
+    if COPY in matches.columns:
+        # Only all copies of a left record together can tell whether it went unanswered.
+        parts = parts.groupBy(window, "left_id").agg(*totals)
+        window = F.window("window", period)
+    unanswered = F.count_if(F.col("pairs") == 0).alias("unanswered")
+    periods = parts.groupBy(window).agg(*totals, unanswered)
+    periods = periods.select(
+        F.col("window.start").alias("window_start"),
+        "pairs",
+        "unanswered",
+        (F.try_divide("wait", "pairs") / 1e6).alias("mean_wait_seconds"),
     )
     return StreamJob(periods, FileSink.of(periods, output), checkpoint, chained=True)
 
@@ -172,25 +159,22 @@ def match_clicks_to_purchases(
     purchase_time: str = "ts",
     timing: Timing = Timing(within="6 hours"),
 ) -> StreamJob:
-    """Store each click with the same user's purchases that follow it, or alone if none does.
+    """Log each click with the same user's purchases that follow it, or alone if none does.
 
     Purchases are taken from ``events`` too, unless they come in a stream of their own.
     """
 
-    def of_type(rows: DataFrame, kind: str, time_col: str, delay: str) -> DataFrame:
+    def of_type(rows: DataFrame, kind: str, time_col: str) -> DataFrame:
         rows = rows.where((F.col("event_type") == kind) & F.col(time_col).isNotNull())
         named = F.col("event_id").alias(f"{kind}_id"), F.col(time_col).alias(f"{kind}_ts")
-        rows = rows.select(*key_names(keys), *named)
-        return with_lasting_event_time(rows, f"{kind}_ts", delay, checkpoint)
-
-    clicks = of_type(events, "click", click_time, timing.left_delay)
-    purchases = events if purchases is None else purchases
-    purchases = of_type(purchases, "purchase", purchase_time, timing.right_delay)
-    [hot] = hot_keys_at_start([clicks], keys, checkpoint)
-    matches = interval_join(
-        clicks, purchases, keys, "click_ts", "purchase_ts", upper=timing.within, hot_left=hot
+        return rows.select(*key_names(keys), *named)
+
+    sides = (
+        of_type(events, "click", click_time),
+        of_type(events if purchases is None else purchases, "purchase", purchase_time),
     )
-    return StreamJob(matches, FileSink.of(matches, output), checkpoint)
+    matches = _answers(sides, "left", timing, checkpoint, keys, ("click_ts", "purchase_ts"))
+    return StreamJob(matches, _settled_log(matches, output), checkpoint)
 
 
 def measure_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -201,8 +185,7 @@ def measure_join(left: DataFrame, right: DataFrame) -> DataFrame:
 def attach_latest_ages(left: DataFrame, right: DataFrame) -> DataFrame:
     """Give each left record the age last reported for its name at its time, however long before."""
     left, right = _sides(left, right)
-    left = left.select("left_id", "name", "timestamp1")
-    joined = asof_join(left, right, "name", "timestamp1", "timestamp2", tie_break="right_id")
+    joined = asof_join(left.drop("sex"), right, "name", *RECORD_TIMES, tie_break="right_id")
     return joined.select("left_id", "name", "timestamp1", "right_id", "age", "timestamp2")
 
 
@@ -214,22 +197,35 @@ def _sides(left: DataFrame, right: DataFrame) -> Sides:
     )
 
 
-def _watermarked(left: DataFrame, right: DataFrame, timing: Timing, checkpoint: str) -> Sides:
+def _watermarked(sides: Sides, times: tuple[str, str], delays: Delays, checkpoint: str) -> Sides:
     return (
-        with_lasting_event_time(left, "timestamp1", timing.left_delay, checkpoint),
-        with_lasting_event_time(right, "timestamp2", timing.right_delay, checkpoint),
+        with_lasting_event_time(sides[0], times[0], delays.left_delay, checkpoint),
+        with_lasting_event_time(sides[1], times[1], delays.right_delay, checkpoint),
     )
 
 
-def _answers(sides: Sides, how: str, timing: Timing, checkpoint: str) -> DataFrame:
-    hot_left, hot_right = hot_keys_at_start(sides, "name", checkpoint)
+def _answers(
+    sides: Sides,
+    how: str,
+    timing: Timing,
+    checkpoint: str,
+    keys: Keys = "name",
+    times: tuple[str, str] = RECORD_TIMES,
+) -> DataFrame:
+    """The interval join of two streams, which may still have to be settled."""
+    hot_left, hot_right = hot_keys_at_start(sides, keys, checkpoint)
     return interval_join(
-        *_watermarked(*sides, timing, checkpoint),
-        "name",
-        "timestamp1",
-        "timestamp2",
+        *_watermarked(sides, times, timing, checkpoint),
+        keys,
+        *times,
         upper=timing.within,
         how=how,
         hot_left=hot_left,
-        hot_right=hot_right if how == "inner" else None,
+        hot_right=hot_right,
+        settle_later=True,
     )
+
+
+def _settled_log(matches: DataFrame, output: str) -> BatchSink:
+    log = BatchLog.of(matches.drop(COPY), output)
+    return PerBatch(settle_matches, log, cache=COPY in matches.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.columns import Keys, all_of, column, key_names
 from tideline.functions.times import floor_div, interval, micros
-from tideline.operators.skew import HotKeys, lane_count, spread
+from tideline.operators.skew import LEFT_LANE, RIGHT_LANE, HotKeys, lane_count, spread
 
 # How long after a left row its partner may come, by default.
 ANSWER_TIME = "1 minute"
@@ -18,6 +18,9 @@ ANSWER_TIME = "1 minute"
 # needed in two slices.
 RANGES_PER_SLICE = 4
 
+# In an unsettled join: null for a pair, else (number, of) to say which copy of a row this is.
+COPY = "_copy"
+
 
 def join_streams(
     left: DataFrame,
@@ -47,57 +50,62 @@ def interval_join(
     how: str = "left",
     hot_left: HotKeys | None = None,
     hot_right: HotKeys | None = None,
+    settle_later: bool = False,
 ) -> DataFrame:
     """Pair rows with equal keys and ``left_time + lower <= right_time <= left_time + upper``.
 
-    Watermarks on both sides release a row once nothing can match it. With ``how="left"`` an
-    unmatched left row then comes out with nulls, and Spark refuses to start without them.
+    Watermarks on both sides release a row once nothing can match it. A ``"left"`` or ``"full"``
+    join then emits it with nulls if it stayed alone, and Spark refuses to start without them.
     Null keys match nothing, but their rows do advance the watermark.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    if how == "left" and hot_right:
-        raise ValueError("a left join cannot salt the keys that are hot on the right")
-    reach = _Reach(left_time, right_time, lower, upper)
-    return _join_in_slices(left, right, key_names(on), reach, how, hot_left, hot_right)
-
-
-def match_both_sides(
-    left: DataFrame,
-    right: DataFrame,
-    on: Keys,
-    left_time: str,
-    right_time: str,
-    lower: str = "0 seconds",
-    upper: str = ANSWER_TIME,
-    hot_left: HotKeys | None = None,
-) -> DataFrame:
-    """The first half of a full outer ``interval_join``; pass each batch to ``settle_matches``.
 
-    A right row is copied into several slices and lanes, each of which knows only whether its
-    own copy found a partner. Right rows must differ from one another, as an id ensures.
+    Rows meet by slice of time and lane as well as by key, so that none is compared with all
+    stored rows of its key. That takes copies of some rows, and a copy knows only whether it
+    found a partner itself. A full join of streams, or a left one with ``hot_right``, must
+    therefore say ``settle_later`` and pass each batch through ``settle_matches``.
     """
-    reach = _Reach(left_time, right_time, lower, upper)
-    copies = F.size(reach.right_slices()) * lane_count(on, hot_left)
-    right = right.withColumn("_copies", copies)
-    left = left.withColumn("_has_left", F.lit(True))
-    return _join_in_slices(left, right, key_names(on), reach, "full", hot_left, None)
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"how must be 'inner', 'left' or 'full', not {how!r}")
+    keys, reach = key_names(on), _Reach(left_time, right_time, lower, upper)
+    payload = [column(name) for name in left.columns + right.columns if name not in keys]
+
+    left, right, lanes = spread(left, right, keys, hot_left, hot_right)
+    right = right.select("*", F.posexplode(reach.right_slices()).alias("_nth_slice", "_slice"))
+    # Plain equality would let Spark filter out null keys before they reach the watermark. So the
+    # keys compare null-safely, and left rows without one wait in odd slots that no right row has.
+    left = left.withColumn("_slot", 2 * reach.left_slice() + (~_has_key(keys)).cast("int"))
+    right = right.withColumn("_slot", 2 * F.col("_slice"))
+
+    if how == "full" or (how == "left" and hot_right):
+        if left.isStreaming and not settle_later:
+            raise ValueError(f"this {how} join of streams needs settle_later")
+        left = left.withColumn("_left_copy", _copy(keys, hot_right, RIGHT_LANE))
+        nth_slice, slices = F.col("_nth_slice"), F.size(reach.right_slices())
+        right = right.withColumn("_right_copy", _copy(keys, hot_left, LEFT_LANE, nth_slice, slices))
+        is_alone = F.col("_left_copy").isNull() | F.col("_right_copy").isNull()
+        payload.append(F.when(is_alone, F.coalesce("_left_copy", "_right_copy")).alias(COPY))
+
+    twins = {name: f"_twin_{name}" for name in [*keys, *lanes, "_slot"]}
+    same = all_of(column(name).eqNullSafe(column(twin)) for name, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), same & reach.holds(), how)
+    either_key = [F.coalesce(column(key), column(twins[key])).alias(key) for key in keys]
+    joined = joined.select(*either_key, *payload)
+    return joined if settle_later else settle_matches(joined)
 
 
 def settle_matches(batch: DataFrame) -> DataFrame:
-    """The second half: keep a right row as unmatched only if all of its copies were.
+    """Finish an ``interval_join``: a row stayed alone only if all of its copies did.
 
     The copies have the same time, so they leave the state in the same batch. The batch is read
-    twice, and should be cached.
+    more than once, and should be cached.
     """
-    unmatched = (
-        batch.where(F.col("_has_left").isNull())
-        .groupBy(*map(column, batch.columns))
-        .agg(F.count("*").alias("_unmatched"))
-        .where(F.col("_unmatched") == F.col("_copies"))
-        .drop("_unmatched")
-    )
-    return batch.where("_has_left").unionByName(unmatched).drop("_has_left", "_copies")
+    if COPY not in batch.columns:
+        return batch
+    number, copies = F.col(f"{COPY}.number"), F.col(f"{COPY}.of")
+    row = F.struct(*map(column, batch.drop(COPY).columns)).alias("row")
+    copied = batch.where(copies > 1).select(row, COPY)
+    verdicts = copied.groupBy("row").agg((F.count_distinct(number) == F.max(copies)).alias("alone"))
+    alone = copied.where(number == 0).join(verdicts.where("alone"), "row", "left_semi")
+    return batch.where(copies.isNull() | (copies == 1)).drop(COPY).union(alone.select("row.*"))
 
 
 def join_fanout(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
@@ -145,31 +153,13 @@ class _Reach:
         return floor_div(F.coalesce(F.unix_micros(column(time)), F.lit(0)) - earlier_by, length)
 
 
-def _join_in_slices(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    reach: _Reach,
-    how: str,
-    hot_left: HotKeys | None,
-    hot_right: HotKeys | None,
-) -> DataFrame:
-    """Join on a slice of time as well as the keys.
-
-    On the keys alone, every row would be compared with all stored rows of its key, in one task.
-    """
-    payload = [column(name) for name in left.columns + right.columns if name not in keys]
-    left, right, lanes = spread(left, right, keys, hot_left, hot_right)
-    # Plain equality would let Spark filter out null keys before they reach the watermark. So the
-    # keys compare null-safely, and left rows without one wait in odd slots that no right row has.
-    left = left.withColumn("_slot", 2 * reach.left_slice() + (~_has_key(keys)).cast("int"))
-    right = right.withColumn("_slot", F.explode(reach.right_slices()))
-    right = right.withColumn("_slot", 2 * F.col("_slot"))
-    twins = {name: f"_right_{name}" for name in [*keys, *lanes, "_slot"]}
-    same = all_of(column(name).eqNullSafe(column(twin)) for name, twin in twins.items())
-    joined = left.join(right.withColumnsRenamed(twins), same & reach.holds(), how)
-    either_key = [F.coalesce(column(key), column(twins[key])).alias(key) for key in keys]
-    return joined.select(*either_key, *payload)
+def _copy(
+    keys: list[str], hot: HotKeys | None, lane: str, nth: Column | int = 0, slices: Column | int = 1
+) -> Column:
+    """Which copy a row is, and of how many, when it is in every lane of each of its slices."""
+    lanes = lane_count(keys, hot)
+    number = lanes * nth + (F.col(lane) if hot else 0)
+    return F.struct(number.alias("number"), (lanes * slices).alias("of"))
 
 
 def _has_key(keys: list[str]) -> Column:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import column
@@ -44,19 +44,21 @@ class HeavyHitters:
     share: float = 0.001
     shards: int = 8
 
-    def summarise(self, rows: DataFrame, col: str) -> DataFrame:
-        """``(shard, total, frequent)``: one sketch per shard. Write a stream in complete mode."""
+    def summarise(self, rows: DataFrame, col: str, *groups: str) -> DataFrame:
+        """``(*groups, shard, total, frequent)``. Write a stream in complete mode."""
         tracked = math.ceil(2 * FREQUENT_ITEMS_ERROR / self.share)
         listed = math.ceil(2 / self.share)
         frequent = F.call_function("approx_top_k", column(col), F.lit(listed), F.lit(tracked))
         shard = F.pmod(F.hash(column(col)), F.lit(self.shards)).alias("shard")
-        return rows.groupBy(shard).agg(F.count("*").alias("total"), frequent.alias("frequent"))
-
-    def report(self, summary: DataFrame) -> DataFrame:
-        """``(value, estimate)`` for the heavy values of a stored summary."""
-        total = summary.agg(F.sum("total")).scalar()
-        estimates = summary.select(F.inline("frequent")).toDF("value", "estimate")
-        return estimates.where(F.col("estimate") / total >= self.share)
+        total = F.count("*").alias("total")
+        return rows.groupBy(*groups, shard).agg(total, frequent.alias("frequent"))
+
+    def report(self, summary: DataFrame, *groups: str) -> DataFrame:
+        """``(*groups, value, estimate, total)`` for the values that are heavy in their group."""
+        total = F.sum("total").over(Window.partitionBy(*groups))
+        items = summary.withColumn("total", total).select(*groups, F.inline("frequent"), "total")
+        estimates = items.toDF(*groups, "value", "estimate", "total")
+        return estimates.where(F.col("estimate") / F.col("total") >= self.share)
 
 
 @dataclass(frozen=True)

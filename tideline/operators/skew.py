@@ -9,13 +9,16 @@ The result never depends on which keys are treated as hot.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import Keys, column, key_names
+from tideline.operators.sketches import HeavyHitters
+from tideline.storage import is_single_machine
 
 # The number of lanes by key. Keys are given as text, the columns of one joined by commas.
 HotKeys = Mapping[str, int]
@@ -24,9 +27,12 @@ HotKeys = Mapping[str, int]
 LANES_PER_PARTITION = 4
 MIN_ROWS_PER_LANE = 32
 
-# Keys beyond the most frequent keep their one lane; each has under 0.4% of the rows.
-MAX_HOT_KEYS = 256
-TRACKED_KEYS = 4096
+# Keys with a smaller share keep their one lane, so that an input has at most 256 hot keys.
+_FREQUENT = HeavyHitters(share=1 / 256)
+
+# The columns that ``spread`` adds for the keys that are hot on the left and on the right.
+LEFT_LANE = "_left_lane"
+RIGHT_LANE = "_right_lane"
 
 
 def find_hot_keys(table: DataFrame, keys: Keys) -> HotKeys:
@@ -44,16 +50,23 @@ def tagged_keys(inputs: Sequence[DataFrame], keys: Keys) -> DataFrame:
 
 
 def summarise_keys(tagged: DataFrame) -> dict[int, HotKeys]:
-    """The hot keys of each input in a table of ``tagged_keys``, with lanes by their share."""
-    partitions = int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = F.call_function(
-        "approx_top_k", F.col("key"), F.lit(MAX_HOT_KEYS), F.lit(TRACKED_KEYS)
-    )
-    hot = {}
-    for number, rows, top in tagged.groupBy("input").agg(F.count("*"), frequent).collect():
-        rows_per_lane = max(MIN_ROWS_PER_LANE, rows / (partitions * LANES_PER_PARTITION))
-        hot[number] = {key: math.ceil(n / rows_per_lane) for key, n in top if n > rows_per_lane}
-    return hot
+    """The hot keys of each input in a table of ``tagged_keys``, with lanes by their share.
+
+    The lanes of a key that is hot on both sides form a grid. They are scaled down until its cells
+    are as many as the hotter side needs, which keeps the copies to about their square root.
+    """
+    all_lanes = LANES_PER_PARTITION * _useful_partitions(tagged.sparkSession)
+    frequent = _FREQUENT.report(_FREQUENT.summarise(tagged, "key", "input"), "input")
+    needed: dict[str, dict[int, float]] = defaultdict(dict)
+    for number, key, count, total in frequent.collect():
+        if (lanes := count / max(MIN_ROWS_PER_LANE, total / all_lanes)) > 1:
+            needed[key][number] = lanes
+    hot: dict[int, dict[str, int]] = defaultdict(dict)
+    for key, by_input in needed.items():
+        shrink = math.sqrt(math.prod(by_input.values()) / max(by_input.values()))
+        for number, lanes in by_input.items():
+            hot[number][key] = math.ceil(lanes / shrink)
+    return dict(hot)
 
 
 def spread(
@@ -65,25 +78,27 @@ def spread(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Add lane columns to both sides, and name them; every pair meets in exactly one lane.
 
-    Keys that are hot on one side copy rows of the other, which therefore cannot be the outer
-    side of the join.
+    Keys that are hot on one side copy rows of the other, which an outer join would pad once each.
     """
-    lanes = []
+    # Rows choose their own lane before they are copied, so that all copies of a row share it.
     if hot_left:
-        lanes.append("_left_lane")
-        left = into_one_lane(left, keys, hot_left, "_left_lane")
-        right = into_all_lanes(right, keys, hot_left, "_left_lane")
+        left = into_one_lane(left, keys, hot_left, LEFT_LANE)
     if hot_right:
-        lanes.append("_right_lane")
-        right = into_one_lane(right, keys, hot_right, "_right_lane")
-        left = into_all_lanes(left, keys, hot_right, "_right_lane")
-    return left, right, lanes
+        right = into_one_lane(right, keys, hot_right, RIGHT_LANE)
+        left = into_all_lanes(left, keys, hot_right, RIGHT_LANE)
+    if hot_left:
+        right = into_all_lanes(right, keys, hot_left, LEFT_LANE)
+    return left, right, [lane for lane in (LEFT_LANE, RIGHT_LANE) if lane in left.columns]
 
 
 def into_one_lane(rows: DataFrame, keys: Keys, hot: HotKeys, lane: str) -> DataFrame:
-    """Give each row one of its key's lanes, by a hash, so that a retried task chooses alike."""
+    """Give each row one of its key's lanes, by a hash, so that a retried task chooses alike.
+
+    The row's partition goes into the hash too, which spreads even a mass of identical rows.
+    """
     hashable = [column(c) for c, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
-    return rows.withColumn(lane, F.pmod(F.hash(*hashable), lane_count(keys, hot)))
+    choice = F.hash(F.spark_partition_id(), *hashable)
+    return rows.withColumn(lane, F.pmod(choice, lane_count(keys, hot)))
 
 
 def into_all_lanes(rows: DataFrame, keys: Keys, hot: HotKeys, lane: str) -> DataFrame:
@@ -99,5 +114,12 @@ def lane_count(keys: Keys, hot: HotKeys | None) -> Column:
     return F.coalesce(F.try_element_at(lanes, _key_text(keys)), F.lit(1))
 
 
+def _useful_partitions(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may yet grow.
+    return min(partitions, cores) if is_single_machine(spark) else partitions
+
+
 def _key_text(keys: Keys) -> Column:
     return F.concat_ws(",", *(column(key).cast("string") for key in key_names(keys)))

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.jobs import joins
-from tideline.jobs.joins import PAIR_COLUMNS
 from tideline.plans.recording import Recording, present
 from tideline.plans.sql_parts import JOINED, LEFTS, RIGHTS
 
 BOTH_FEEDS = "left_lines", "right_lines"
+PAIR_COLUMNS = "left_id", "right_id", "name", "sex", "timestamp1", "age", "timestamp2"
 
 
 def stream_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ WHERE coalesce(t + INTERVAL 60001 MILLISECOND > (FROM final_watermark), true)
 def interval_join_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of all pairs, and of the records on either side that are certain to stay alone."""
     with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
-        job = replay.run(joins.reconcile_feeds)
+        job = replay.run(joins.log_answers, how="full")
         return present(job.result(), "left_id", "right_id", "name")
 
 
@@ -149,7 +149,7 @@ def click_purchase_interval_join(spark: SparkSession, data_dir: str) -> DataFram
     data = Recording(spark, data_dir)
     purchases = data.stream("events")
     job = data.one_batch("events").run(joins.match_clicks_to_purchases, purchases=purchases)
-    return present(job.result())
+    return present(job.result().drop("batch_id"))
 
 
 CLICK_PURCHASE_INTERVAL_JOIN_SQL = """

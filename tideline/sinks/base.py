@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -35,14 +36,24 @@ class BatchSink(Sink):
 
 
 class PerBatch(BatchSink):
-    """Apply ``transform``, which may do anything a table allows, on the way to ``sink``."""
+    """Apply ``transform``, which may do anything a table allows, on the way to ``sink``.
 
-    def __init__(self, transform: Callable[[DataFrame], DataFrame], sink: BatchSink):
+    A transform that reads its batch more than once should ask to ``cache`` it.
+    """
+
+    def __init__(
+        self, transform: Callable[[DataFrame], DataFrame], sink: BatchSink, cache: bool = False
+    ):
         self.transform = transform
         self.sink = sink
+        self.cache = cache
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.sink.write(self.transform(batch), batch_id)
+        with cached(batch) if self.cache else nullcontext():
+            if self.cache:
+                # Readers that start together would each run the batch, and commit its state.
+                batch.count()
+            self.sink.write(self.transform(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self.sink.read()

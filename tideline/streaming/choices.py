@@ -53,5 +53,5 @@ class _KeyProfile(BatchSink):
         self.hot: dict[int, HotKeys] = {}
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.hot:
+        if batch_id == 0:
             self.hot = summarise_keys(batch)

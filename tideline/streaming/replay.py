@@ -10,6 +10,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -73,12 +74,12 @@ class Replay(Trial):
         self.flush_each_run = flush_each_run
         self._spark = recordings[0].sparkSession
         self._copy = Location(self._spark, scratch_folder(self._spark))
-        self._staged = self._copy / "staged"
-        self._inboxes = [self._copy / f"inbox-{number}" for number in range(len(recordings))]
+        self._staged, self._inbox = self._copy / "staged", self._copy / "inbox"
         streams = []
-        for inbox, recording in zip(self._inboxes, recordings):
-            inbox.make_folder()
-            streams.append(read_stream(self._spark, inbox.path, recording.schema))
+        for number, recording in enumerate(recordings):
+            watched = self._inbox / f"feed={number}"
+            watched.make_folder()
+            streams.append(read_stream(self._spark, watched.path, recording.schema))
         super().__init__(*streams, settings=settings)
         self.waiting = self._stage(recordings)
         self._newest: int | None = None
@@ -91,6 +92,13 @@ class Replay(Trial):
     def __exit__(self, *error: object) -> None:
         self._copy.remove()
 
+    def declare(self, job: Callable[..., StreamJob], *tables: Any, **options: Any) -> StreamJob:
+        """Declare a job. Meanwhile it sees all deliveries, in case it looks for hot keys."""
+        self._move(self.waiting, self._staged, self._inbox)
+        declared = super().declare(job, *tables, **options)
+        self._move(self.waiting, self._inbox, self._staged)
+        return declared
+
     def play(self, job: StreamJob) -> StreamJob:
         """Run the job once per delivery, each run resuming from the checkpoint of the last."""
         self.step(job)
@@ -118,13 +126,9 @@ class Replay(Trial):
 
     def land(self, deliveries: int = 1) -> None:
         """Let the next deliveries arrive, as far as any are waiting."""
-        for delivery in self.waiting[:deliveries]:
-            for number, inbox in enumerate(self._inboxes):
-                staged = self._staged / f"feed={number}/part={delivery}"
-                if staged.exists():
-                    staged.move_to(inbox / f"delivery={delivery}")
-            self._newest = delivery
-        del self.waiting[:deliveries]
+        arriving, self.waiting = self.waiting[:deliveries], self.waiting[deliveries:]
+        self._move(arriving, self._staged, self._inbox)
+        self._newest = max(arriving, default=self._newest)
 
     def land_rest(self) -> None:
         """Let all waiting deliveries arrive at once, as they pile up while a job is down."""
@@ -159,5 +163,11 @@ class Replay(Trial):
         writer.parquet(self._staged.path)
         return sorted({int(path.rpartition("=")[2]) for path in self._staged.find("*/part=*")})
 
+    def _move(self, deliveries: Sequence[int], source: Location, target: Location) -> None:
+        for delivery, number in product(deliveries, range(len(self.streams))):
+            folder = f"feed={number}/part={delivery}"
+            if (found := source / folder).exists():
+                found.move_to(target / folder)
+
     def _commit(self, batch_id: int) -> Location:
         return Location(self._spark, f"{self.checkpoint}/commits/{batch_id}")
