@@ -3,9 +3,12 @@
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from tests.support import bag
+from tests.support import ask_duckdb, assert_same_table, bag
 from tideline.jobs.words import snapshot_word_counts, upsert_word_counts
+from tideline.plans.recording import Recording
+from tideline.plans.words import WORD_COUNTS_UPSERT_SQL
 from tideline.sinks.jdbc import Database, JdbcUpsert
 from tideline.sources.schemas import STORED_WORDS
 from tideline.sources.tables import static_table
@@ -38,6 +41,22 @@ def test_upserts_replace_known_words_and_add_new_ones(spark, inbox, output, chec
     )
 
 
+def test_a_recording_upserted_into_a_database_equals_its_sql(spark, recorded_dir, database):
+    data = Recording(spark, recorded_dir)
+    with data.replay("text_lines") as replay:
+        stored = data.table("stored_words")
+        job = replay.run(upsert_word_counts, stored_words=stored, database=database)
+        replay.repeat_last_batch(job)
+    assert_same_table(job.result(), ask_duckdb(recorded_dir, WORD_COUNTS_UPSERT_SQL))
+
+
+def test_a_failed_transaction_leaves_the_table_as_it_was(spark, database):
+    database.write(spark.range(3), "numbers", "append")
+    with pytest.raises(Py4JJavaError):
+        database.execute(spark, "DELETE FROM numbers", "DELETE FROM missing")
+    assert database.read(spark, "numbers").count() == 3
+
+
 def test_replays_and_retried_tasks_change_nothing(spark, database):
     sink = JdbcUpsert(spark, database, "totals", keys=["词", "order"])
     rows = static_table(spark, [("a", 1, 5), ("a", 2, 6)], "`词` STRING, order INT, count BIGINT")

@@ -36,12 +36,21 @@ def test_folding_keeps_the_contents_and_bounds_what_is_read(spark, output):
     earlier_run.load(words(spark, {"gone": 1}))
     table = KeyedTable(spark, output, STORED_WORDS, "word", F.sum, F.col("count") > 0, fold_every=2)
     table.write(words(spark, {"gone": -1}), 0)
-    for batch_id in [1, 2, 3, 3, 4, 5, 5, 6]:
+    for batch_id in [1, 2, 2, 3, 4, 5, 6, 6]:
         table.write(words(spark, {"a": 1}), batch_id)
         assert bag(table.read()) == bag([("a", batch_id)])
         assert len(table.read().inputFiles()) <= 3
     assert len(table.folds.batch_ids()) == 2
-    assert table.changes.batch_ids() == [0, 4000, 5000, 6000, 7000]
+    assert table.changes.batch_ids() == [0, 5000, 6000, 7000]
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, output):
+    table = KeyedTable(spark, output, STORED_WORDS, "word", fold_every=1)
+    table.load(spark.range(20_000).selectExpr("md5(string(id)) AS word", "id AS count"))
+    for batch_id in range(4):
+        table.write(words(spark, {"a": batch_id}), batch_id)
+    assert len(table.folds.batch_ids()) == 1
+    assert table.read().count() == 20_001
 
 
 def test_a_stream_that_starts_over_does_not_overwrite_earlier_output(spark, output):

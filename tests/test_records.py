@@ -51,9 +51,9 @@ def test_each_malformed_line_gets_its_first_fault(spark):
     assert bag(check_lines(lines(spark, *faults), RIGHT), "value", "fault") == bag(faults.items())
 
 
-def test_other_separators_and_types(spark):
+def test_other_separators_types_and_field_names(spark):
     given = lines(spark, "1.5|true|9000000000", "x|true|1", "1|true|")
-    records = parse_records(given, "a DOUBLE, b BOOLEAN, c BIGINT", sep="|", on_error="drop")
+    records = parse_records(given, "value DOUBLE, `b.c` BOOLEAN, d BIGINT", "|", on_error="drop")
     assert bag(records) == bag([(1.5, True, 9_000_000_000)])
 
 

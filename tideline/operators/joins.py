@@ -1,4 +1,7 @@
-"""Joining two streams. Apart from the keys, the two sides need different column names."""
+"""Joining two streams.
+
+Apart from the keys, the two sides need different column names. Times are of type ``timestamp``.
+"""
 
 from __future__ import annotations
 

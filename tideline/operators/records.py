@@ -59,13 +59,15 @@ def parse_records(
     """
     if on_error not in ("fail", "drop"):
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
-    checked = check_lines(lines, schema, sep, col)
+    # The line steps aside, so that a field may have its name.
+    checked = check_lines(lines.withColumnRenamed(col, "_line"), schema, sep, "_line")
     good = F.col(FAULT).isNull()
     if on_error == "drop":
-        return keep_and_report(checked, good, report_as).drop(col, FAULT)
-    line = F.to_json(F.struct(*map(column, lines.columns)), {"ignoreNullFields": "false"})
+        return keep_and_report(checked, good, report_as).drop("_line", FAULT)
+    given = F.struct(*map(column, lines.drop(col).columns), F.col("_line").alias(col))
+    line = F.to_json(given, {"ignoreNullFields": "false"})
     error = F.raise_error(F.format_string(f"{MALFORMED_ERROR} (%s): %s", FAULT, line))
-    return checked.where(F.when(good, True).otherwise(error)).drop(col, FAULT)
+    return checked.where(F.when(good, True).otherwise(error)).drop("_line", FAULT)
 
 
 def malformed_line_in(error: Exception) -> str | None:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tideline.jobs import ingest
 from tideline.operators.records import malformed_line_in
 from tideline.plans.recording import Recording, present
 from tideline.plans.sql_parts import CHECKED_LINES, PERSONS, RIGHTS, TIMED, WINDOWED
 from tideline.sources.schemas import LAYOUTS
-from tideline.streaming.runner import run_together
+from tideline.storage import scratch_folder
+from tideline.streaming.runner import StreamJob, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -83,11 +82,15 @@ WHERE delivery < ALL (
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all record feeds that validation set aside, each with the reason."""
-    data = Recording(spark, data_dir)
-    jobs = {feed: data.backlog(feed).declare(ingest.validate_feed, feed=feed) for feed in LAYOUTS}
-    run_together(*jobs.values())
-    rejected = [job.result().withColumn("feed", F.lit(feed)) for feed, job in jobs.items()]
-    return present(reduce(DataFrame.union, rejected), "feed", "line_id", "value", "reason")
+    data, output = Recording(spark, data_dir), scratch_folder(spark)
+
+    def validation(feed: str) -> StreamJob:
+        backlog = data.backlog(feed)
+        return ingest.validate_feed(*backlog.streams, output, backlog.checkpoint, feed)
+
+    run_together(*map(validation, LAYOUTS))
+    quarantine = spark.read.parquet(f"{output}/quarantine")
+    return quarantine.select("feed", "line_id", "value", "reason")
 
 
 MALFORMED_LINE_QUARANTINE_SQL = f"""

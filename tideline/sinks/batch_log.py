@@ -38,13 +38,13 @@ class BatchLog(BatchSink):
         return cls(rows.sparkSession, path, rows.schema)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._written:
-            self.require_none_from(batch_id + 1)
+        self.require_none_from(batch_id + 1)
         self.store(batch, batch_id)
 
     def require_none_from(self, batch_id: int) -> None:
         """Refuse to go on if the log is ahead of its stream, which would then overwrite it."""
-        if any(stored >= batch_id for stored in self.batch_ids()):
+        # Only the first write has to list the folder.
+        if any(stored >= batch_id for stored in self._written or self.batch_ids()):
             raise ForeignOutput(f"{self.path} was written under another checkpoint")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,6 +65,10 @@ class BatchLog(BatchSink):
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def size(self, batch_ids: Iterable[int]) -> int:
+        """The bytes that these batches take."""
+        return sum(Location(self.spark, self.folder(batch_id)).size() for batch_id in batch_ids)
+
     def discard_own(self, before: int) -> None:
         """Remove the batches below an id that this very object wrote. All others stay."""
         for batch_id in [written for written in self._written if written < before]:

@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from tideline.functions.columns import Keys, key_names
+from tideline.functions.columns import Keys, key_names, quoted
 from tideline.sinks.base import BatchSink
 
 # SQL states for "no such table": ODBC and MySQL, PostgreSQL, Derby (table and schema), DB2.
@@ -99,11 +99,13 @@ class Database:
         return [f"DELETE FROM {target} WHERE {replaced}", insert]
 
     def _connect(self, spark: SparkSession) -> Any:
-        java = spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self.url, properties)
+        """Connect as Spark's own writer does, which also finds libraries given with --packages."""
+        jvm = spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            self.url, "unused", jvm.PythonUtils.toScalaMap(dict(self.properties))
+        )
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.createConnectionFactory(options).apply(-1)
 
 
 class JdbcSnapshot(BatchSink):
@@ -162,22 +164,23 @@ class JdbcUpsert(BatchSink):
 
     def _merge(self, rows: DataFrame) -> None:
         self._store(rows, self.staging, "overwrite")
+        self._index_keys(self.staging, "INDEX")
         upsert = self.database.upsert_statements(self.table, self.staging, self.keys, rows.columns)
         self.database.execute(self.spark, *upsert)
 
     def _create_if_missing(self, rows: DataFrame) -> None:
         if not self.database.has_table(self.spark, self.table):
             self._store(rows.limit(0), self.table, "errorifexists")
-            index = f"{self.table.rpartition('.')[2]}_key"
-            keys = ", ".join(map(self.database.quote, self.keys))
-            self.database.execute(
-                self.spark, f"CREATE UNIQUE INDEX {index} ON {self.table} ({keys})"
-            )
+            self._index_keys(self.table, "UNIQUE INDEX")
+
+    def _index_keys(self, table: str, kind: str) -> None:
+        name, keys = f"{table.rpartition('.')[2]}_key", map(self.database.quote, self.keys)
+        self.database.execute(self.spark, f"CREATE {kind} {name} ON {table} ({', '.join(keys)})")
 
     def _store(self, rows: DataFrame, table: str, mode: str) -> None:
         # Spark would choose large-object types for text, which cannot be compared or indexed.
         text_types = ", ".join(
-            f"`{column.name}` VARCHAR({self.text_width})"
+            f"{quoted(column.name)} VARCHAR({self.text_width})"
             for column in rows.schema
             if isinstance(column.dataType, StringType)
         )

@@ -19,6 +19,8 @@ Merge = Callable[[Column], Column]
 VERSIONS_PER_BATCH = 1000
 _VERSION = "table_version"
 
+MIN_CHANGE_TO_FOLD = 0.1
+
 
 def latest(value: Column) -> Column:
     """The merge rule under which a new value replaces the stored one."""
@@ -31,8 +33,10 @@ class KeyedTable(BatchSink):
     A batch stores only its own rows, in a folder that its replay overwrites, so a write costs
     as much as the change and counts once even when values are added up. Reading merges the
     changes per key with ``merge``: ``latest``, ``F.sum``, ``F.max`` or any associative aggregate,
-    for all columns or by column name. Merged rows that fail ``keep`` are deleted. After
-    ``fold_every`` changes the merged table is stored, and reading starts from there.
+    for all columns or by column name. Merged rows that fail ``keep`` are deleted.
+
+    Every ``fold_every`` batches the merged table is stored, and reading starts from there. This
+    waits while the changes are small beside the table, which bounds the rewriting that they cause.
     """
 
     def __init__(
@@ -68,7 +72,8 @@ class KeyedTable(BatchSink):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.changes.require_none_from(_version(batch_id + 1))
-        self._fold_if_due(batch_id)
+        if batch_id and batch_id % self.fold_every == 0:
+            self._fold(batch_id)
         self.changes.store(self._own_columns(batch), _version(batch_id))
 
     def correct(self, rows: DataFrame) -> None:
@@ -103,10 +108,10 @@ class KeyedTable(BatchSink):
         start = max(fold, default=-1)
         return fold, [version for version in self.changes.batch_ids() if start < version < end]
 
-    def _fold_if_due(self, batch_id: int) -> None:
+    def _fold(self, batch_id: int) -> None:
         """Fold the batches before this one, which the stream will never send again."""
         fold, changes = self._parts(batch_id)
-        if len(changes) < self.fold_every:
+        if self.changes.size(changes) <= MIN_CHANGE_TO_FOLD * self.folds.size(fold):
             return
         self.folds.store(self.read(batch_id), changes[-1])
         # A reader may still be at work on the previous fold, so only what precedes that goes.

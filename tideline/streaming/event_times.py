@@ -3,7 +3,8 @@
 A checkpoint holds the shared watermark, but not how far each input had got. A restarted stream
 would forget that one input is ahead, and hold the watermark back until that input has got there
 again. So a run that ends leaves a reminder of each input's greatest time, which the next run
-passes through the watermark and then discards.
+passes through the watermark and then discards. A run that is killed leaves none; the next one then
+drops less than it might, never more.
 """
 
 from __future__ import annotations

@@ -25,6 +25,7 @@ _ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 
 # On the heap, state takes some tens of times the compressed size of its input. This leaves room.
 STATE_BYTES_PER_INPUT_BYTE = 150
+INPUT_BYTES_PER_STATE_STORE = 64 * 2**20
 
 _session_settings = threading.RLock()
 
@@ -48,13 +49,18 @@ def default_settings(spark: SparkSession, checkpoint: str, live: bool) -> Settin
 def settings_for_input(spark: SparkSession, input_bytes: int) -> Settings:
     """Faster settings for a stream whose whole input is known to have this size.
 
-    State stays on the heap, with one store per core, only if a single executor could hold it all.
+    There are no more state stores than cores or the input calls for, and they stay on the heap
+    only if a single executor could hold them all.
     """
-    if input_bytes * STATE_BYTES_PER_INPUT_BYTE > _executor_heap_bytes(spark):
+    if input_bytes * STATE_BYTES_PER_INPUT_BYTE <= _executor_heap_bytes(spark):
+        state = {STATE_STORE: STATE_ON_HEAP}
+    else:
         # Counting its rows would make RocksDB read before every write.
-        return _not_set(spark, {f"{_ROCKSDB}.trackTotalNumberOfRows": "false"})
-    partitions = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return {SHUFFLE_PARTITIONS: str(partitions), **_not_set(spark, {STATE_STORE: STATE_ON_HEAP})}
+        state = {f"{_ROCKSDB}.trackTotalNumberOfRows": "false"}
+    enough = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_STATE_STORE)
+    with _session_settings:
+        partitions = min(enough, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return {SHUFFLE_PARTITIONS: str(partitions), **_not_set(spark, state)}
 
 
 @contextmanager
