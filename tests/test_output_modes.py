@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from tests.support import at, bag, emitted
 from tideline.jobs.ingest import log_person_records, log_timed_records
 from tideline.jobs.names import count_names
-from tideline.jobs.windows import count_name_windows
+from tideline.jobs.windows import count_name_windows, roll_up_name_windows
 from tideline.sinks.files import FileSink
 from tideline.streaming.progress import finished_batches
 from tideline.streaming.runner import write_stream
@@ -98,6 +98,15 @@ def test_a_new_watermark_applies_without_an_idle_batch(inbox, output, checkpoint
     assert emitted(job, "window_end", "count") == ending(70, 70, count=1)
 
 
+def test_rows_are_not_lost_between_two_stateful_operators(inbox, output, checkpoint):
+    job = roll_up_name_windows(inbox.stream, output, checkpoint)
+    for minutes in [(0, 1, 15, 35), (5, 31, 70)]:
+        inbox.send(*timed(minutes))
+        reports = job.run(flush=False)
+    assert bag(job.result()) == bag([(at(0), "ana", 5, 2, 3)])
+    assert reports[-1].state_rows == 1
+
+
 @pytest.mark.parametrize(
     ("job", "mode"),
     [(log_person_records, "complete"), (log_timed_records, "complete"), (count_names, "append")],

@@ -28,8 +28,8 @@ def parse_time(text: Column | str) -> Column:
     """Text in ``TIME_FORMAT`` as an instant, cut to microseconds; null unless it is a real time."""
     text = column(text)
     # Reading a zone doubles the cost of the cast, so it is spelled out only where it matters.
-    in_utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text)
-    in_utc = in_utc.otherwise(F.concat(text, F.lit("Z")))
+    zone_of_cast = F.date_format(F.timestamp_seconds(F.lit(0)), "VV")
+    in_utc = F.when(zone_of_cast.isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(TIME_FORMAT), in_utc.try_cast("timestamp"))
 
 

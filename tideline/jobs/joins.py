@@ -146,7 +146,7 @@ def summarise_answers(
         "unanswered",
         (F.try_divide("wait", "pairs") / 1e6).alias("mean_wait_seconds"),
     )
-    return StreamJob(periods, FileSink.of(periods, output), checkpoint, chained=True)
+    return StreamJob(periods, FileSink.of(periods, output), checkpoint)
 
 
 def match_clicks_to_purchases(

@@ -148,7 +148,7 @@ def roll_up_name_windows(
 ) -> StreamJob:
     """Count names in tumbling windows, and append each closed hour's total and busiest window."""
     hours = roll_up_windows(watermarked_records(lines, delay), "timestamp", "name", size, period)
-    return StreamJob(hours, FileSink.of(hours, output), checkpoint, chained=True)
+    return StreamJob(hours, FileSink.of(hours, output), checkpoint)
 
 
 def rank_names_per_window(

@@ -12,13 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tideline.sinks.base import Sink
 from tideline.streaming.event_times import leave_reminder
 from tideline.streaming.progress import BatchReport, batches_until_end
-from tideline.streaming.settings import (
-    CHAINED_STATE,
-    IDLE_BATCHES,
-    Settings,
-    applied,
-    default_settings,
-)
+from tideline.streaming.settings import Settings, applied, default_settings, watermark_settings
 
 BACK_TO_BACK = "0 seconds"
 EVERY_TWO_SECONDS = "2 seconds"
@@ -32,7 +26,7 @@ def write_stream(
     checkpoint: str,
     mode: str = "append",
     every: str | None = None,
-    chained: bool = False,
+    flush: bool = True,
     settings: Settings | None = None,
 ) -> StreamingQuery:
     """Start sending ``stream`` to ``sink``, or resume where ``checkpoint`` says it stopped.
@@ -42,14 +36,14 @@ def write_stream(
     cannot honour. A batch starts ``every`` so often, or without that the stream takes in what is
     there and stops.
 
-    A new watermark drops late rows from the very next batch. A query that feeds one stateful
-    operator into another must say ``chained``; there it does so one batch later.
+    When input runs out, one more batch emits and releases what the last watermark has made
+    final. Without ``flush`` that is left to the batch that brings the next input.
     """
     spark = stream.sparkSession
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = sink.attach(stream).outputMode(mode).trigger(**trigger)
     defaults = default_settings(spark, checkpoint, live=every is not None)
-    with applied(spark, {**defaults, CHAINED_STATE: str(chained), **(settings or {})}):
+    with applied(spark, {**defaults, **watermark_settings(stream, flush), **(settings or {})}):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -65,21 +59,13 @@ class StreamJob:
     checkpoint: str
     mode: str = "append"
     every: str = BACK_TO_BACK
-    chained: bool = False
     settings: Settings = field(default_factory=dict)
 
     def start(self, live: bool = False, flush: bool = True) -> StreamingQuery:
-        """Start the job in the background: for good if ``live``, else until the input is used up.
-
-        When input runs out, one more batch emits and releases what the last watermark has made
-        final. Without ``flush`` that is left to the batch that brings the next input.
-        """
-        settings = dict(self.settings)
-        if not flush and not self.chained:
-            settings[IDLE_BATCHES] = "false"
+        """Start the job and return. It runs for good if ``live``, else until input is used up."""
         every = self.every if live else None
         return write_stream(
-            self.stream, self.sink, self.checkpoint, self.mode, every, self.chained, settings
+            self.stream, self.sink, self.checkpoint, self.mode, every, flush, self.settings
         )
 
     def run(self, live: bool = False, flush: bool = True) -> list[BatchReport]:

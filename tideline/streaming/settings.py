@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tideline.storage import Location, is_single_machine
 
@@ -14,8 +16,6 @@ Settings = Mapping[str, str]
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
-IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_ON_DISK = f"{_STREAMING}.state.RocksDBStateStoreProvider"
@@ -27,6 +27,8 @@ _ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 STATE_BYTES_PER_INPUT_BYTE = 150
 INPUT_BYTES_PER_STATE_STORE = 64 * 2**20
 
+_KEEPS_STATE = re.compile("Aggregate|Distinct|Deduplicate|WithState")
+
 _session_settings = threading.RLock()
 
 
@@ -46,6 +48,19 @@ def default_settings(spark: SparkSession, checkpoint: str, live: bool) -> Settin
     return _not_set(spark, settings)
 
 
+def watermark_settings(stream: DataFrame, flush: bool) -> Settings:
+    """Settings under which a new watermark drops late rows from the very next batch.
+
+    Spark otherwise waits one more batch, as it must where one stateful operator feeds another.
+    Such a stream always flushes, and its idle batch takes up the wait whenever input pauses.
+    """
+    chained = _stateful_depth(stream._jdf.queryExecution().analyzed()) > 1
+    return {
+        "spark.sql.streaming.statefulOperator.allowMultiple": str(chained),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(chained or flush),
+    }
+
+
 def settings_for_input(spark: SparkSession, input_bytes: int) -> Settings:
     """Faster settings for a stream whose whole input is known to have this size.
 
@@ -80,6 +95,16 @@ def applied(spark: SparkSession, settings: Settings) -> Iterator[None]:
                     spark.conf.set(name, value)
 
 
+def _stateful_depth(plan: Any) -> int:
+    """The most stateful operators that a row passes in a logical plan."""
+    children = plan.children()
+    inputs = map(children.apply, range(children.size()))
+    streams = [child for child in inputs if child.isStreaming()]
+    name = plan.nodeName()
+    keeps_state = len(streams) == 2 if name == "Join" else bool(_KEEPS_STATE.search(name))
+    return keeps_state + max(map(_stateful_depth, streams), default=0)
+
+
 def _executor_heap_bytes(spark: SparkSession) -> int:
     if is_single_machine(spark):
         return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
