@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from tideline.operators.skew import HotKeys, find_hot_keys, into_all_lanes, into_one_lane
 from tideline.storage import cached, materialize
 
-ITERATIONS_PER_SAVE = 5
-
 
 def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """``(node, score)`` for a table of links ``(a, b, weight)``. The scores sum to 1.
 
     In each iteration a node passes its score to its neighbours in proportion to the weights.
+    Each iteration's scores are stored, so a lost executor costs one iteration at most.
     """
     arcs = materialize(_in_both_directions(links))
     hubs = find_hot_keys(arcs, "node")
@@ -25,12 +24,10 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
         # Scores average 1 while iterating, so that the number of nodes is needed only at the end.
         strength = F.sum("weight").alias("strength")
         scores = arcs.groupBy("node").agg(F.lit(1.0).alias("score"), strength)
-        for done in range(iterations):
-            if done and done % ITERATIONS_PER_SAVE == 0:
-                scores = materialize(scores)
-            scores = _pass_scores_on(scores, arcs, hubs, damping)
-        scores = materialize(scores.select("node", "score"))
-    return scores.withColumn("score", F.col("score") / scores.agg(F.count("*")).scalar())
+        for _ in range(iterations):
+            scores = materialize(_pass_scores_on(scores, arcs, hubs, damping))
+    nodes = scores.agg(F.count("*")).scalar()
+    return scores.select("node", (F.col("score") / nodes).alias("score"))
 
 
 def _in_both_directions(links: DataFrame) -> DataFrame:
