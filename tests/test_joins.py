@@ -13,12 +13,12 @@ from tideline.jobs.feeds import left_records, right_records
 from tideline.jobs.lookups import log_records_with_ages
 from tideline.operators.joins import interval_join, join_fanout, join_streams
 from tideline.operators.lookups import enrich, fits_broadcast
-from tideline.operators.skew import find_hot_keys, spread, summarise_keys, tagged_keys
+from tideline.operators.skew import RIGHT_LANE, find_hot_keys, spread, summarise_keys, tagged_keys
 from tideline.sinks.batch_log import BatchLog
 from tideline.sources.schemas import PEOPLE
 from tideline.sources.tables import static_table
 from tideline.streaming.choices import hot_keys_at_start
-from tideline.streaming.runner import write_stream
+from tideline.streaming.runner import StreamJob, write_stream
 from tideline.streaming.settings import applied
 
 # What the left and the right feed send in each step, as (name, minute).
@@ -60,6 +60,18 @@ def test_lookup_join(spark, inbox, output, checkpoint, settings, how, unknown):
     assert emitted(job, "name", "sex", "age") == bag(known + unknown)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_in_a_large_table_is_split(spark, inbox, output, checkpoint, how):
+    listed = [("", age) for age in range(200)] + [("bo", 1)] + [(None, 2)] * 200
+    inbox.send("", "", "bo", "cy", None)
+    names = inbox.stream.select(F.col("value").alias("name"))
+    rows = enrich(names, static_table(spark, listed, PEOPLE), "name", how, {"": 2}, 0)
+    job = StreamJob(rows, BatchLog.of(rows, output), checkpoint, "update")
+    unmatched = [("cy", None), (None, None)] if how == "left" else []
+    assert RIGHT_LANE in plan_of(rows)
+    assert emitted(job) == bag(listed[:200] * 2 + [("bo", 1)] + unmatched)
+
+
 def test_only_a_table_of_measured_size_is_broadcast(spark, tmp_path, sides):
     repeated = spark.range(20_000).select(F.lit("k").alias("key"), F.repeat(F.lit("x"), 5000))
     repeated.toDF("key", "text").write.parquet(str(tmp_path / "table"))
@@ -94,6 +106,15 @@ def test_stream_joins_step_by_step(new_inbox, output, checkpoint, job, expected,
     assert job.run()[-1].state_rows == state_rows
 
 
+def test_a_range_of_days_ignores_the_change_to_summer_time(new_inbox, output, checkpoint):
+    left, right = new_inbox(), new_inbox()
+    left.send("a,f,2024-03-01 12:00:00", "b,f,2024-03-01 12:00:00", "c,f,2024-06-01 00:00:00")
+    right.send("a,1,2024-03-31 12:00:00", "b,1,2024-03-31 12:00:01", "d,1,2024-06-01 00:00:00")
+    timing = joins.Timing(within="30 days")
+    job = joins.log_answers(left.stream, right.stream, output, checkpoint, timing=timing)
+    assert emitted(job, "name", "age") == bag([("a", 1), ("b", None)])
+
+
 def test_stream_joins_refuse_what_they_cannot_finish(new_inbox, output, checkpoint):
     left = left_records(new_inbox().stream.select("value"))
     right = right_records(new_inbox().stream.select("value"))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -126,10 +127,11 @@ def test_a_live_job_keeps_its_cadence(inbox, output, checkpoint):
     query = count_names(inbox.stream, output, checkpoint).start(live=True)
     try:
         query.processAllAvailable()
-        for line in PEOPLE[:2]:
+        for line in PEOPLE:
             inbox.send(line)
             query.processAllAvailable()
     finally:
         query.stop()
     starts = [datetime.fromisoformat(batch.started_at) for batch in finished_batches(query)]
-    assert [start.second % 2 for start in starts] == [0, 0]
+    gaps = [(later - earlier).total_seconds() for earlier, later in pairwise(starts)]
+    assert len(gaps) == 2 and min(gaps) >= 2

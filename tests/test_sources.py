@@ -7,9 +7,9 @@ import pytest
 from tests.support import bag, write_table
 from tideline.jobs.ingest import store_lines
 from tideline.sinks.batch_log import BatchLog
-from tideline.sources.schemas import PEOPLE
-from tideline.sources.streams import read_feed, read_lines, read_stream
-from tideline.sources.tables import SchemaMismatch, static_table
+from tideline.sources.schemas import FEED, PEOPLE
+from tideline.sources.streams import as_feed, read_feed, read_lines, read_stream
+from tideline.sources.tables import SchemaMismatch, empty_table, static_table
 from tideline.streaming.runner import StreamJob
 
 
@@ -48,6 +48,12 @@ def test_one_file_can_be_streamed_without_its_neighbours(spark, tmp_path, output
     assert bag(job.result()) == bag([("ana", 1)])
 
 
+def test_lines_from_another_source_become_a_feed(spark):
+    lines = as_feed(spark.createDataFrame([(b"ana,f", 3)], "value BINARY, partition INT"))
+    assert lines.dtypes == empty_table(spark, FEED).dtypes
+    assert bag(lines) == bag([(None, None, None, None, "ana,f")])
+
+
 def test_a_static_table_gives_its_declared_columns(spark, tmp_path):
     write_table(tmp_path / "people", "note STRING, age INT, name STRING", [("x", 1, "ana")])
     assert bag(static_table(spark, str(tmp_path / "people"), PEOPLE)) == bag([("ana", 1)])

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.support import bag, emitted
@@ -41,7 +41,9 @@ def test_split_drops_only_trailing_empty_pieces(spark):
 
 
 @pytest.mark.parametrize("pattern", [NON_WORD, SPACE, "a|,"])
-@settings(max_examples=4, deadline=None, derandomize=True)
+@settings(
+    max_examples=4, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
 @given(st.lists(st.text("ab_1 ,.é\n", max_size=8), min_size=100, max_size=100))
 def test_split_agrees_with_a_plain_version(spark, pattern, texts):
     def plain(text):

@@ -61,7 +61,7 @@ def diary_writer(folder):
     return Diary()
 
 
-def test_a_row_writer_is_opened_fed_and_closed(inbox, output, checkpoint, tmp_path):
+def test_a_row_writer_is_opened_fed_and_closed(spark, inbox, output, checkpoint, tmp_path):
     def calls():
         return Counter(c for file in tmp_path.glob("diary-*") for c in file.read_text().split("\n"))
 
@@ -69,7 +69,8 @@ def test_a_row_writer_is_opened_fed_and_closed(inbox, output, checkpoint, tmp_pa
     for name in ("declined", "ana"):
         inbox.send(f"{name},30,{at(0)}.000001")
         job.run()
-    assert calls() == {"open": 8, "close None": 8, f"ana 30 {at(0)}.000001": 1}
+    slices = 2 * spark.sparkContext.defaultParallelism
+    assert calls() == {"open": slices, "close None": slices, f"ana 30 {at(0)}.000001": 1}
 
     inbox.send(f"bad,30,{at(0)}")
     with pytest.raises(StreamingQueryException, match="cannot take it"):
@@ -77,6 +78,13 @@ def test_a_row_writer_is_opened_fed_and_closed(inbox, output, checkpoint, tmp_pa
     assert calls()["close cannot take it"] == 1
 
 
+def test_rows_are_stored_in_the_output_by_default(spark, inbox, tmp_path, checkpoint):
+    output = str(tmp_path / "with a space")
+    inbox.send(f"ana,30,{at(0)}")
+    deliver_rows(inbox.stream, output, checkpoint).run()
+    assert bag(spark.read.parquet(output)) == bag([(1, "ana", 30, at(0))])
+
+
 def test_the_slice_writer_declines_only_finished_slices(spark, tmp_path):
     writer = ParquetSliceWriter(str(tmp_path), as_struct("n BIGINT"), rows_per_group=2)
     for error in (OSError("executor lost"), None):

@@ -12,6 +12,7 @@ from tideline.functions.columns import column
 TIME_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_LONGEST_STEP = 86_399 * 10**6
 
 
 def micros(duration: str) -> int:
@@ -19,9 +20,16 @@ def micros(duration: str) -> int:
     return pd.Timedelta(duration) // pd.Timedelta(microseconds=1)
 
 
-def interval(duration: str) -> Column:
-    """A duration as an interval literal."""
-    return F.expr(f"INTERVAL '{micros(duration) / 1e6:f}' SECOND")
+def shifted(instant: Column | str, duration: str) -> Column:
+    """The instant ``duration`` later, in a form from which Spark can bound a join's state.
+
+    Spark adds whole days by the session's calendar, so a long duration goes in shorter steps.
+    """
+    instant, rest = column(instant), micros(duration)
+    while rest:
+        step = max(-_LONGEST_STEP, min(_LONGEST_STEP, rest))
+        instant, rest = instant + _interval(step), rest - step
+    return instant
 
 
 def parse_time(text: Column | str) -> Column:
@@ -45,7 +53,7 @@ def clock_micros(clock: Column | str) -> Column:
 
 def to_clock(instant: Column | str) -> Column:
     """A ``timestamp`` as the ``timestamp_ntz`` that a clock in UTC shows."""
-    return F.expr(_EPOCH) + interval("1 microsecond") * F.unix_micros(column(instant))
+    return F.expr(_EPOCH) + _interval(1) * F.unix_micros(column(instant))
 
 
 def floor_div(number: Column, divisor: int) -> Column:
@@ -56,3 +64,7 @@ def floor_div(number: Column, divisor: int) -> Column:
 def period_index(instant: Column | str, length: str) -> Column:
     """The number of whole periods of ``length`` between the epoch and ``instant``."""
     return floor_div(F.unix_micros(column(instant)), micros(length))
+
+
+def _interval(microseconds: int) -> Column:
+    return F.expr(f"INTERVAL '{microseconds / 1e6:f}' SECOND")

@@ -40,7 +40,9 @@ def sketch_names_per_window(
 
     records = timed_records(lines).select("timestamp", "name")
     sketches = _window_sketches(lines.sparkSession, output)
-    return StreamJob(records, PerBatch(additions, sketches), checkpoint)
+    # A task that meets more panes than this sorts its input. Their sketches take about 16 MB.
+    settings = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024"}
+    return StreamJob(records, PerBatch(additions, sketches), checkpoint, settings=settings)
 
 
 def estimate_names_per_window(spark: SparkSession, summary: str) -> DataFrame:

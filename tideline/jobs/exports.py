@@ -12,6 +12,7 @@ from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink
 from tideline.sinks.rows import RowSink, RowWriter
 from tideline.sinks.slice_writer import ParquetSliceWriter
+from tideline.storage import Location
 from tideline.streaming.choices import remembered
 from tideline.streaming.runner import StreamJob
 
@@ -88,5 +89,5 @@ def deliver_rows(
     time = to_clock("timestamp2").alias("timestamp2")
     records = right_records(lines).select("line_id", "name", "age", time)
     slices = remembered(spark, checkpoint, "slices", lambda: spark.sparkContext.defaultParallelism)
-    writer = writer or ParquetSliceWriter(output, records.schema)
+    writer = writer or ParquetSliceWriter(Location(spark, output).uri, records.schema)
     return StreamJob(records, RowSink(writer, slices), checkpoint)

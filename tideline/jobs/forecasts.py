@@ -34,24 +34,7 @@ def forecast_feeder_loads(lines: DataFrame, model: str, period: str = WINDOW_SLI
     ``(feeder, period_start, actual, forecast)``, also where a feeder sent nothing.
     """
     spark = lines.sparkSession
-    index = period_index(to_instant("received_at"), period).alias("period")
-    loads = materialize(
-        lines.groupBy("feeder", index).agg(
-            F.count("*").alias("load"), F.max("delivery").alias("delivery")
-        )
-    )
-    newest = loads.where(F.col("delivery") == loads.agg(F.max("delivery")).scalar())
-    tested = newest.select("period").distinct().agg(F.collect_list("period")).scalar()
-    loads = loads.where(F.col("feeder").isNotNull()).drop("delivery")
-    idle = loads.select("feeder").distinct().select("feeder", F.explode(tested), F.lit(0))
-    history = materialize(
-        load_history(loads.union(idle)).withColumns(
-            {
-                "is_past": F.col("period") < F.array_min(tested),
-                "is_tested": F.array_contains(tested, F.col("period")),
-            }
-        )
-    )
+    history = _split_load_history(lines, period)
     FeederLoadModel.fit(history.where("is_past")).save(spark, model)
     forecasts = FeederLoadModel.load(spark, model).predict(history.where("is_tested"))
     start = F.timestamp_micros(F.col("period") * micros(period)).alias("period_start")
@@ -71,3 +54,23 @@ def nowcast_window_totals(
     triangle = arrival_triangle(timed_records(lines), windows, since, now)
     CompletenessCurve.fit(triangle, windows, horizon).save(spark, model)
     return CompletenessCurve.load(spark, model).predict(triangle)
+
+
+def _split_load_history(lines: DataFrame, period: str) -> DataFrame:
+    """``load_history``, with the newest delivery's periods and those before them marked."""
+    index = period_index(to_instant("received_at"), period).alias("period")
+    counted = F.count("*").alias("load"), F.max("delivery").alias("delivery")
+    loads = materialize(lines.groupBy("feeder", index).agg(*counted))
+
+    newest = loads.where(F.col("delivery") == loads.agg(F.max("delivery")).scalar())
+    # As many entries as one delivery has periods, however many lines it holds.
+    tested = newest.agg(F.collect_set("period")).scalar()
+    marks = {
+        "is_past": F.col("period") < F.array_min(tested),
+        "is_tested": F.array_contains(tested, F.col("period")),
+    }
+
+    sent = loads.where(F.col("feeder").isNotNull()).drop("delivery")
+    # A load of zero gives every feeder a row in each tested period, even if it was silent.
+    silent = sent.select("feeder").distinct().select("feeder", F.explode(tested), F.lit(0))
+    return materialize(load_history(sent.union(silent)).withColumns(marks))

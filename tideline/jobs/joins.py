@@ -131,15 +131,17 @@ def summarise_answers(
     """Store for each finished period its pairs, its unanswered records and the mean wait."""
     matches = _answers(_sides(left, right), "left", timing, checkpoint)
     wait = (F.unix_micros("timestamp2") - F.unix_micros("timestamp1")).cast("double")
-    parts = matches.withColumns({"wait": wait, "pairs": wait.isNotNull().cast("bigint")})
-    parts, window = parts.drop("timestamp2"), F.window("timestamp1", period)
+    waits = matches.select(
+        "left_id", "timestamp1", wait.isNotNull().cast("bigint").alias("pairs"), wait.alias("wait")
+    )
+    window = F.window("timestamp1", period)
     totals = F.sum("pairs").alias("pairs"), F.sum("wait").alias("wait")
     if COPY in matches.columns:
         # Only all copies of a left record together can tell whether it went unanswered.
-        parts = parts.groupBy(window, "left_id").agg(*totals)
+        waits = waits.groupBy(window, "left_id").agg(*totals)
         window = F.window("window", period)
     unanswered = F.count_if(F.col("pairs") == 0).alias("unanswered")
-    periods = parts.groupBy(window).agg(*totals, unanswered)
+    periods = waits.groupBy(window).agg(*totals, unanswered)
     periods = periods.select(
         F.col("window.start").alias("window_start"),
         "pairs",

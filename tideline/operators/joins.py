@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import Keys, all_of, column, key_names
-from tideline.functions.times import floor_div, interval, micros
+from tideline.functions.times import floor_div, micros, shifted
 from tideline.operators.skew import LEFT_LANE, RIGHT_LANE, HotKeys, lane_count, spread
 
 # How long after a left row its partner may come, by default.
@@ -137,10 +137,8 @@ class _Reach:
             raise ValueError(f"the range from {self.lower} to {self.upper} is empty")
 
     def holds(self) -> Column:
-        start = column(self.left_time)
-        return column(self.right_time).between(
-            start + interval(self.lower), start + interval(self.upper)
-        )
+        first, last = shifted(self.left_time, self.lower), shifted(self.left_time, self.upper)
+        return column(self.right_time).between(first, last)
 
     def left_slice(self) -> Column:
         return self._slice(self.left_time, 0)

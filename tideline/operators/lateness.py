@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.times import interval
+from tideline.functions.times import shifted
 from tideline.functions.windows import Windows
 from tideline.storage import materialize
 
@@ -45,7 +45,7 @@ def loss_by_delay(
         return F.coalesce(F.sum(F.col("records") * per_record.cast("int")), F.lit(0))
 
     def loss(minutes: int) -> Column:
-        missed = windows.missed("time", F.col("reached") - interval(f"{minutes} minutes"))
+        missed = windows.missed("time", shifted("reached", f"-{minutes} minutes"))
         return F.struct(
             F.lit(minutes).alias("delay_minutes"),
             total(missed > 0).alias("late_records"),

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tideline.functions.columns import Keys, column, key_names
-from tideline.operators.skew import HotKeys, spread
+from tideline.functions.columns import Keys, all_of, column, key_names
+from tideline.operators.skew import HotKeys, find_hot_keys, spread
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
@@ -27,17 +27,27 @@ def enrich(
 
     An unmatched row is dropped (``"inner"``) or comes out at once with nulls (``"left"``). The
     join keeps no state. A table measured to fit ``broadcast_limit`` is broadcast. With a larger
-    one both sides are shuffled and the stream's ``hot_keys`` are salted; these may be given as a
-    function, which is called only in that case.
+    one both sides are shuffled, and the table's hot keys and the stream's ``hot_keys`` are salted.
+    These may be given as a function, which is called only in that case.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     keys = key_names(on)
     if fits_broadcast(table, broadcast_limit):
         return stream.join(F.broadcast(table), keys, how)
-    hot = hot_keys() if callable(hot_keys) else hot_keys
-    stream, table, lanes = spread(stream, table, keys, hot)
-    return stream.join(table.hint("merge"), keys + lanes, how).drop(*lanes)
+    hot_in_stream = hot_keys() if callable(hot_keys) else hot_keys
+
+    def shuffled(rows: DataFrame, how: str, hot_in_rows: HotKeys | None = None) -> DataFrame:
+        left, right, lanes = spread(stream, rows, keys, hot_in_stream, hot_in_rows)
+        return left.join(right.hint("merge"), keys + lanes, how).drop(*lanes)
+
+    table = table.where(all_of(column(key).isNotNull() for key in keys))
+    hot_in_table = find_hot_keys(table, keys)
+    if how == "inner" or not hot_in_table:
+        return shuffled(table, how, hot_in_table)
+    # Copies of a stream row must not each be padded, so the unmatched rows are found apart.
+    unmatched = shuffled(table.select(*keys).distinct(), "left_anti")
+    return shuffled(table, "inner", hot_in_table).unionByName(unmatched, allowMissingColumns=True)
 
 
 def fits_broadcast(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:

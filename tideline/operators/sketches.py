@@ -78,7 +78,8 @@ class CountMin:
 
     def estimate(self, summary: DataFrame, values: DataFrame, col: str) -> DataFrame:
         """``(col, estimate)`` for each distinct value of a table."""
-        cells = values.select(column(col), self._cells(col)).join(summary, "cell", "left")
+        distinct = values.select(column(col)).distinct()
+        cells = distinct.select(column(col), self._cells(col)).join(summary, "cell", "left")
         smallest = F.min(F.coalesce("count", F.lit(0)))
         return cells.groupBy(column(col)).agg(smallest.alias("estimate"))
 

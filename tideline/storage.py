@@ -31,6 +31,10 @@ class Location:
     def scheme(self) -> str:
         return self._files.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
