@@ -6,9 +6,10 @@ watermarks is dropped. Keys that crowd either input at the first start are salte
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import Keys, key_names
@@ -184,6 +185,34 @@ def measure_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return join_fanout(*_sides(left, right), "name")
 
 
+def compare_answer_times(
+    left: DataFrame, right: DataFrame, seconds: Sequence[int] = (0, 10, 30, 60, 120, 300, 600)
+) -> DataFrame:
+    """Show how many left records have an answer within each time, to choose a join's range.
+
+    Only the first answer to each record is looked up, so no pairs are formed.
+    """
+
+    def backwards(rows: DataFrame, time_col: str) -> DataFrame:
+        return rows.withColumn(time_col, F.timestamp_micros(-F.unix_micros(time_col)))
+
+    # With time running backwards, the newest earlier record is the first later one.
+    left, right = map(backwards, _sides(left, right), RECORD_TIMES)
+    first = asof_join(left, right.drop("age"), "name", *RECORD_TIMES, tie_break="right_id")
+    wait = F.unix_micros("timestamp1") - F.unix_micros("timestamp2")
+
+    def outcome(within: int) -> Column:
+        answered = F.count_if(wait <= within * 10**6)
+        return F.struct(
+            F.lit(within).alias("within_seconds"),
+            answered.alias("answered"),
+            (F.count("*") - answered).alias("unanswered"),
+        )
+
+    outcomes = first.agg(F.array(*map(outcome, seconds)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes"))
+
+
 def attach_latest_ages(left: DataFrame, right: DataFrame) -> DataFrame:
     """Give each left record the age last reported for its name at its time, however long before."""
     left, right = _sides(left, right)

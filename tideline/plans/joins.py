@@ -181,6 +181,23 @@ FROM (FROM lefts UNION ALL BY NAME FROM rights) GROUP BY name
 """
 
 
+def answer_range_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many left records have an answer, and how many none, for ranges up to ten minutes."""
+    return joins.compare_answer_times(*map(Recording(spark, data_dir).table, BOTH_FEEDS))
+
+
+ANSWER_RANGE_TRADEOFF_SQL = f"""
+WITH {LEFTS}, {RIGHTS},
+ranges AS (SELECT unnest([0, 10, 30, 60, 120, 300, 600]) AS within_seconds),
+waits AS (
+    SELECT min(epoch_us(r.t) - epoch_us(l.t)) AS wait
+    FROM lefts l JOIN rights r ON l.name = r.name AND r.t >= l.t GROUP BY l.line_id)
+SELECT within_seconds, count(wait) AS answered,
+       (SELECT count(*) FROM lefts) - count(wait) AS unanswered
+FROM ranges LEFT JOIN waits ON wait <= within_seconds * 1000000 GROUP BY within_seconds
+"""
+
+
 def latest_age_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each left record with the age last reported for its name at its time."""
     return present(joins.attach_latest_ages(*map(Recording(spark, data_dir).table, BOTH_FEEDS)))

@@ -2,13 +2,13 @@
 
 A checkpoint holds the shared watermark, but not how far each input had got. A restarted stream
 would forget that one input is ahead, and hold the watermark back until that input has got there
-again. So a run that ends leaves a reminder of each input's greatest time, which the next run
-passes through the watermark and then discards. A run that is killed leaves none; the next one then
-drops less than it might, never more.
+again. So a job notes each input's greatest time as it runs. At the next start the note becomes a
+reminder: a row that passes through the watermark and is then discarded.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
 
@@ -38,12 +38,33 @@ def with_lasting_event_time(stream: DataFrame, col: str, delay: str, checkpoint:
     )
 
 
-def leave_reminder(spark: SparkSession, checkpoint: str, reached: Mapping[str, int]) -> None:
-    """Tell the next run the greatest time in each column, in microseconds."""
+def note_reached(spark: SparkSession, checkpoint: str, reached: Mapping[str, int]) -> None:
+    """Add a finished batch's greatest times, by column and in microseconds, to the note."""
     if reached:
+        before = _read_note(spark, checkpoint)
+        greatest = {col: max(time, before.get(col, time)) for col, time in reached.items()}
+        _note(spark, checkpoint).write_json(before | greatest)
+
+
+def send_reminder(spark: SparkSession, checkpoint: str) -> None:
+    """Put the note, if there is one, where the stream that is about to start will find it."""
+    if reached := _read_note(spark, checkpoint):
         file = f"{_reminder_folder(checkpoint)}/{uuid.uuid4().hex}.json"
         Location(spark, file).write_json(reached)
 
 
+def _read_note(spark: SparkSession, checkpoint: str) -> dict[str, int]:
+    note = _note(spark, checkpoint)
+    try:
+        return note.read_json() if note.exists() else {}
+    except json.JSONDecodeError:
+        # A crash tore it. Without it the stream drops fewer rows for a while, but never more.
+        return {}
+
+
+def _note(spark: SparkSession, checkpoint: str) -> Location:
+    return Location(spark, f"{checkpoint}/reached.json")
+
+
 def _reminder_folder(checkpoint: str) -> str:
     return f"{checkpoint}/reminders"

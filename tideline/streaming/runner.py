@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.sinks.base import Sink
-from tideline.streaming.event_times import leave_reminder
+from tideline.streaming.event_times import note_reached, send_reminder
 from tideline.streaming.progress import BatchReport, batches_until_end
 from tideline.streaming.settings import Settings, applied, default_settings, watermark_settings
 
@@ -63,6 +63,7 @@ class StreamJob:
 
     def start(self, live: bool = False, flush: bool = True) -> StreamingQuery:
         """Start the job and return. It runs for good if ``live``, else until input is used up."""
+        send_reminder(self.stream.sparkSession, self.checkpoint)
         every = self.every if live else None
         return write_stream(
             self.stream, self.sink, self.checkpoint, self.mode, every, flush, self.settings
@@ -75,17 +76,14 @@ class StreamJob:
     def follow(self, query: StreamingQuery) -> list[BatchReport]:
         """Wait for the started job to end, logging each batch, and return the latest reports."""
         reports: deque[BatchReport] = deque(maxlen=REPORTS_KEPT)
-        reached: dict[str, int] = {}
         try:
             for report in batches_until_end(query):
                 report.log()
                 reports.append(report)
-                for col, time in report.reached.items():
-                    reached[col] = max(time, reached.get(col, time))
+                note_reached(self.stream.sparkSession, self.checkpoint, report.reached)
         finally:
             if query.isActive:
                 query.stop()
-            leave_reminder(self.stream.sparkSession, self.checkpoint, reached)
         return list(reports)
 
     def result(self) -> DataFrame:

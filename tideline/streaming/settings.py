@@ -24,7 +24,7 @@ STATE_ON_HEAP = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
 _ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 
 # On the heap, state takes some tens of times the compressed size of its input. This leaves room.
-STATE_BYTES_PER_INPUT_BYTE = 150
+STATE_BYTES_PER_INPUT_BYTE = 250
 INPUT_BYTES_PER_STATE_STORE = 64 * 2**20
 
 _KEEPS_STATE = re.compile("Aggregate|Distinct|Deduplicate|WithState")

@@ -35,7 +35,7 @@ class WithWatermark(BatchSink):
         self.delays = delays
         self.transform = transform
         self.sink = sink
-        self.folder = f"{checkpoint}/event_times"
+        self.folder = f"{checkpoint}/watermarks"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         # Only the latest batch is ever replayed, so two files that take turns are enough.
