@@ -22,7 +22,7 @@ from tideline.streaming.settings import (
 LINES = "line_id BIGINT, delivery INT, value STRING"
 
 
-def test_a_replay_goes_by_delivery_and_leaves_only_the_jobs_own_folders(spark, tmp_path):
+def test_a_replay_goes_by_delivery_and_leaves_only_the_output(spark, tmp_path):
     recording = static_table(spark, [(1, 10, "cy,f"), (2, -1, "ana,f"), (3, 9, "bo,m")], LINES)
     with applied(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with applied(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}), Replay(recording) as replay:
@@ -30,7 +30,7 @@ def test_a_replay_goes_by_delivery_and_leaves_only_the_jobs_own_folders(spark, t
     assert bag(log, "batch_id", "delivery", "name") == bag(
         [(0, -1, "ana"), (1, 9, "bo"), (2, 10, "cy")]
     )
-    assert list(tmp_path.iterdir()) == [Path(replay.folder)]
+    assert list(tmp_path.glob("*/*")) == [Path(replay.output)]
 
 
 def test_an_empty_recording_gives_an_empty_result(spark):

@@ -39,7 +39,8 @@ class LateArrivalModel:
     @classmethod
     def fit(cls, lines: DataFrame, records: DataFrame, delay: str) -> LateArrivalModel:
         """Learn from the ``records`` of a feed, whose ``lines`` tell when each delivery closed."""
-        closings = greatest_before(lines, "delivery", "received_at", into="closed_at")
+        # Stored, so that Spark knows how small it is and does not shuffle the records to join it.
+        closings = materialize(greatest_before(lines, "delivery", "received_at", into="closed_at"))
         cells = materialize(
             records.join(closings, "delivery")
             .groupBy("feeder", _older_than(delay, clock_micros("closed_at")).alias("overdue"))

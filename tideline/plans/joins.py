@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.jobs import joins
 from tideline.plans.recording import Recording, present
 from tideline.plans.sql_parts import JOINED, LEFTS, RIGHTS
+from tideline.storage import materialize
 
 BOTH_FEEDS = "left_lines", "right_lines"
 PAIR_COLUMNS = "left_id", "right_id", "name", "sex", "timestamp1", "age", "timestamp2"
@@ -73,7 +74,7 @@ def interval_join_waiting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left records that the left join still holds when the recording ends."""
     with Recording(spark, data_dir).replay(*BOTH_FEEDS) as replay:
         replay.run(joins.log_answers, how="left")
-        return present(joins.list_waiting_records(spark, replay.checkpoint))
+        return materialize(present(joins.list_waiting_records(spark, replay.checkpoint)))
 
 
 INTERVAL_JOIN_WAITING_SQL = f"""

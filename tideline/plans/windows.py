@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tideline.jobs import windows
 from tideline.plans.recording import Recording, present
 from tideline.plans.sql_parts import JOINED, WINDOWED, in_windows
+from tideline.storage import materialize
 
 WINDOW_COUNT = "window_start", "window_end", "name", "count"
 
@@ -40,7 +41,7 @@ def open_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that append mode still holds back when the recording ends."""
     with Recording(spark, data_dir).replay("timed_lines") as replay:
         replay.run(windows.count_name_windows, mode="append")
-        return present(windows.list_open_windows(spark, replay.checkpoint))
+        return materialize(present(windows.list_open_windows(spark, replay.checkpoint)))
 
 
 OPEN_WINDOW_COUNTS_SQL = f"""

@@ -62,7 +62,7 @@ class Replay(Trial):
 
     One pass copies the ``recordings`` into a folder per ``delivery``; landing is then a rename.
     Equal numbers land together, and the lowest has landed from the start. Use it in a ``with``
-    block, at whose end it removes that copy; the job's output stays.
+    block, at whose end it removes that copy and the checkpoint; the job's output stays.
 
     Rows that a delivery's watermark makes final come out with the next delivery, which saves a
     batch, or with ``flush_each_run`` in that delivery's own run.
@@ -73,14 +73,15 @@ class Replay(Trial):
     ):
         self.flush_each_run = flush_each_run
         self._spark = recordings[0].sparkSession
-        self._copy = Location(self._spark, scratch_folder(self._spark))
-        self._staged, self._inbox = self._copy / "staged", self._copy / "inbox"
+        self._work = Location(self._spark, scratch_folder(self._spark))
+        self._staged, self._inbox = self._work / "staged", self._work / "inbox"
         streams = []
         for number, recording in enumerate(recordings):
             watched = self._inbox / f"feed={number}"
             watched.make_folder()
             streams.append(read_stream(self._spark, watched.path, recording.schema))
         super().__init__(*streams, settings=settings)
+        self.checkpoint = f"{self._work.path}/checkpoint"
         self.waiting = self._stage(recordings)
         self._newest: int | None = None
         self._delivery_of_batch: dict[int, int | None] = {}
@@ -90,7 +91,7 @@ class Replay(Trial):
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._copy.remove()
+        self._work.remove()
 
     def declare(self, job: Callable[..., StreamJob], *tables: Any, **options: Any) -> StreamJob:
         """Declare a job. Meanwhile it sees all deliveries, in case it looks for hot keys."""
