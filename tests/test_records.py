@@ -16,6 +16,7 @@ from tideline.jobs.ingest import (
 from tideline.jobs.messages import collect_topic_totals
 from tideline.operators.records import check_lines, malformed_line_in, parse_records
 from tideline.sources.schemas import LAYOUTS
+from tideline.streaming.settings import applied
 
 PERSON, RIGHT = LAYOUTS["person_lines"], LAYOUTS["right_lines"]
 
@@ -51,6 +52,13 @@ def test_each_malformed_line_gets_its_first_fault(spark):
     assert bag(check_lines(lines(spark, *faults), RIGHT), "value", "fault") == bag(faults.items())
 
 
+@pytest.mark.parametrize("layout", [RIGHT, "name STRING, age INT, time TIMESTAMP"])
+def test_times_are_as_strict_in_a_session_that_defaults_to_clock_readings(spark, layout):
+    given = lines(spark, f"a,1,{at(0)}", *(f"a,1,{time}" for time in BROKEN_TIMES))
+    with applied(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        assert bag(parse_records(given, layout, on_error="drop")) == bag([("a", 1, at(0))])
+
+
 def test_other_separators_types_and_field_names(spark):
     given = lines(spark, "1.5|true|9000000000", "x|true|1", "1|true|")
     records = parse_records(given, "value DOUBLE, `b.c` BOOLEAN, d BIGINT", "|", on_error="drop")

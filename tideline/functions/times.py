@@ -38,7 +38,7 @@ def parse_time(text: Column | str) -> Column:
     # Reading a zone doubles the cost of the cast, so it is spelled out only where it matters.
     zone_of_cast = F.date_format(F.timestamp_seconds(F.lit(0)), "VV")
     in_utc = F.when(zone_of_cast.isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(TIME_FORMAT), in_utc.try_cast("timestamp"))
+    return F.when(text.rlike(TIME_FORMAT), in_utc.try_cast("timestamp_ltz"))
 
 
 def to_instant(clock: Column | str) -> Column:

@@ -19,7 +19,7 @@ from tideline.sinks.files import FileSnapshot
 from tideline.sinks.keyed_table import KeyedTable
 from tideline.streaming.runner import StreamJob
 
-WINDOW_SKETCHES = "window_start TIMESTAMP, records BIGINT, names BINARY"
+WINDOW_SKETCHES = "window_start TIMESTAMP_LTZ, records BIGINT, names BINARY"
 HEAVY_WORD_SKETCHES = "shard INT, total BIGINT, frequent ARRAY<STRUCT<item: STRING, count: BIGINT>>"
 NAME_COUNTERS = "cell BIGINT, count BIGINT"
 VOCABULARY_SKETCHES = "occurrences BIGINT, words BINARY, words_so_far BINARY"

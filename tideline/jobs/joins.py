@@ -36,7 +36,7 @@ from tideline.streaming.runner import StreamJob
 Sides = tuple[DataFrame, DataFrame]
 
 RECORD_TIMES = "timestamp1", "timestamp2"
-LEFT_RECORD = "left_id BIGINT, name STRING, sex STRING, timestamp1 TIMESTAMP"
+LEFT_RECORD = "left_id BIGINT, name STRING, sex STRING, timestamp1 TIMESTAMP_LTZ"
 
 
 @dataclass(frozen=True)

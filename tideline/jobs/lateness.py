@@ -17,15 +17,15 @@ from tideline.streaming.runner import StreamJob
 from tideline.streaming.watermarks import WithWatermark
 
 BATCH_PROGRESS = (
-    "records BIGINT, max_time TIMESTAMP, watermark TIMESTAMP,"
+    "records BIGINT, max_time TIMESTAMP_LTZ, watermark TIMESTAMP_LTZ,"
     " late_records BIGINT, dropped_records BIGINT"
 )
 LATE_FOR_WINDOWS = (
-    "line_id BIGINT, delivery INT, timestamp TIMESTAMP, name STRING, missed_windows INT"
+    "line_id BIGINT, delivery INT, timestamp TIMESTAMP_LTZ, name STRING, missed_windows INT"
 )
 LATE_FOR_JOINS = (
     "side STRING, line_id BIGINT, delivery INT, name STRING,"
-    " event_time TIMESTAMP, watermark TIMESTAMP"
+    " event_time TIMESTAMP_LTZ, watermark TIMESTAMP_LTZ"
 )
 
 

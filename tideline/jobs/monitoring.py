@@ -15,7 +15,7 @@ from tideline.sinks.session_table import SessionTable
 from tideline.sources.schemas import LAYOUTS
 from tideline.streaming.runner import StreamJob
 
-SILENCE_ALERTS = "feeder STRING, silent_from TIMESTAMP, resumed_at TIMESTAMP"
+SILENCE_ALERTS = "feeder STRING, silent_from TIMESTAMP_LTZ, resumed_at TIMESTAMP_LTZ"
 
 
 def report_feed_quality(lines: DataFrame, feed: str = "timed_lines") -> DataFrame:

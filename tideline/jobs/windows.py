@@ -39,8 +39,10 @@ from tideline.streaming.event_times import with_lasting_event_time
 from tideline.streaming.runner import EVERY_TWO_SECONDS, StreamJob
 
 WINDOW_AND_NAME = ["window_start", "window_end", "name"]
-NAME_WINDOW_STATE = "window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, name STRING, count BIGINT"
-WINDOW_RANKING = "window_start TIMESTAMP, rank INT, name STRING, count BIGINT"
+NAME_WINDOW_STATE = (
+    "window STRUCT<start: TIMESTAMP_LTZ, end: TIMESTAMP_LTZ>, name STRING, count BIGINT"
+)
+WINDOW_RANKING = "window_start TIMESTAMP_LTZ, rank INT, name STRING, count BIGINT"
 
 
 def count_event_windows(

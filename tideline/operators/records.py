@@ -6,11 +6,11 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, TimestampType
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampNTZType, TimestampType
 
 from tideline.functions.columns import column
 from tideline.functions.text import leading_fields, parse_integer
-from tideline.functions.times import parse_time
+from tideline.functions.times import parse_time, to_clock
 from tideline.sources.tables import Schema, as_struct
 
 FAULT = "fault"
@@ -86,10 +86,13 @@ def keep_and_report(rows: DataFrame, good: Column, report_as: str | None) -> Dat
 def _typed(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, TimestampType):
         return parse_time(text)
+    if isinstance(field.dataType, TimestampNTZType):
+        return to_clock(parse_time(text))
     if isinstance(field.dataType, IntegralType):
         return parse_integer(text, field.dataType)
     return text.try_cast(field.dataType)
 
 
 def _bad_value(field: StructField) -> str:
-    return "bad_time" if isinstance(field.dataType, TimestampType) else f"bad_{field.name}"
+    is_time = isinstance(field.dataType, (TimestampType, TimestampNTZType))
+    return "bad_time" if is_time else f"bad_{field.name}"

@@ -13,9 +13,9 @@ DOCUMENTS = "doc_id BIGINT, text STRING"
 # The comma-separated fields of each record feed's lines, in order.
 LAYOUTS = {
     "person_lines": "name STRING, sex STRING",
-    "timed_lines": "timestamp TIMESTAMP, name STRING, sex STRING",
-    "left_lines": "name STRING, sex STRING, timestamp1 TIMESTAMP",
-    "right_lines": "name STRING, age INT, timestamp2 TIMESTAMP",
+    "timed_lines": "timestamp TIMESTAMP_LTZ, name STRING, sex STRING",
+    "left_lines": "name STRING, sex STRING, timestamp1 TIMESTAMP_LTZ",
+    "right_lines": "name STRING, age INT, timestamp2 TIMESTAMP_LTZ",
 }
 
 # The tables of a recording, each stored as <name>.parquet.

@@ -54,6 +54,6 @@ class WithWatermark(BatchSink):
 
     def _watermark(self, reached: Mapping[str, int | None]) -> Column:
         if any(reached.get(time) is None for time in self.delays):
-            return F.lit(None).cast("timestamp")
+            return F.lit(None).cast("timestamp_ltz")
         slowest = min(reached[time] - micros(delay) for time, delay in self.delays.items())
         return F.timestamp_millis(F.lit(slowest // 1000))
