@@ -46,19 +46,14 @@ def encode(
     Every input row gives one row, whatever its id. A null or empty text has no tokens. Strings that
     look like special tokens are ordinary text, and invalid UTF-8 reads as U+FFFD.
     """
-    spark = docs.sparkSession
     explode = partial(_explode_words, splitter=vocabulary.splitter())
     blocks = Blocks.store(docs, {"text": column(text).cast("binary")}, [text, ids], explode, _BLOCK)
-    partitions = shuffle_partitions(spark)
+    partitions = shuffle_partitions(docs.sparkSession)
     buckets = max(blocks.total_size() // WORDS_PER_BUCKET, 4 * partitions)
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def encode_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode_distinct(batches, shared.value)
-
     words = blocks.map("words", partial(_deal_words, buckets=buckets), "bucket long, words binary")
     words = words.repartition(partitions, "bucket").sortWithinPartitions("bucket")
-    encoded = words.mapInArrow(encode_buckets, "bucket long, block long, ids binary")
+    merge = partial(_encode_distinct, vocabulary=vocabulary)
+    encoded = words.mapInArrow(merge, "bucket long, block long, ids binary")
     made = f"`{ids}` array<int>"
     return blocks.restore(encoded, partial(_reassemble, buckets=buckets, name=ids), made)
 

@@ -3,16 +3,33 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import bpe
+from tideline.llm.chat import ChatFormat
+from tideline.llm.frames import arrow_schema
+from tideline.llm.labels import is_held_out
+from tideline.llm.mixing import Mix, cyclic_weights
+from tideline.llm.near_duplicates import NearDuplicates
+from tideline.llm.permutation_index import PermutationIndex
+from tideline.llm.quality_classifier import fit_quality_model, score_quality
+from tideline.llm.quality_rules import QualityRules, fit_line_model
+from tideline.llm.secret_scan import RULES, fit_secret_tagger, scan_secrets
 from tideline.llm.substring_dedup import remove_repeated_passages
 from tideline.llm.suffix_dedup import remove_repeated_bytes
 from tideline.llm.vocabulary import Vocabulary
 
+_CHAT_SUMMARY = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    "formatted_chars long"
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -22,6 +39,32 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterned ones."""
+    docs = _texts(spark, folder)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return scan_secrets(docs, fit_secret_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document, when the sources weigh 1, 2 and 3 in turn."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    planned = Mix(cyclic_weights(docs)).plan(docs)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of their decoding."""
     vocabulary = Vocabulary.load()
@@ -42,6 +85,11 @@ def _ids_sha256(ids: str) -> Column:
     return digest(ids)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the smallest id among its exact and near copies."""
+    return NearDuplicates().classes(_texts(spark, folder)).select("doc_id", "class_id")
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when all repeated strings of 200 bytes are cut out."""
     return remove_repeated_bytes(_texts(spark, folder), length=200).select(
@@ -53,6 +101,62 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text that their ids read back as."""
+    chat = ChatFormat(Vocabulary.load())
+    parts = chat.read_back(chat.format(turns)).select(
+        F.col("conv_id").cast("long"), "part", "turns", "loss_text", F.length("formatted").alias("size")
+    )
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    fields = arrow_schema(_CHAT_SUMMARY)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        summaries = (_digest_parts(*group) for group in groupby(rows, itemgetter("conv_id")))
+        while some := list(islice(summaries, 1000)):
+            yield pa.RecordBatch.from_pylist(some, fields)
+
+    return in_order.mapInArrow(summarise, _CHAT_SUMMARY)
+
+
+def _digest_parts(conv_id: int | None, parts: Iterator[dict]) -> dict:
+    """A digest is sequential, so the parts of a conversation stream through it one at a time."""
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    totals = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for part in parts:
+        turns.update("".join(f"{t['role']}\n{t['text']}\n" for t in part["turns"]).encode())
+        loss.update(part["loss_text"].encode())
+        totals["n_turns"] += len(part["turns"])
+        totals["loss_chars"] += len(part["loss_text"])
+        totals["formatted_chars"] += part["size"]
+    return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of one document in five."""
+    docs, labels = _texts(spark, folder), read_table(spark, folder, "labels")
+    model = fit_quality_model(docs, labels.where(~is_held_out()))
+    return score_quality(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest among all embeddings, for each one whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, its share of content lines, and whether the rules keep it."""
+    docs = _texts(spark, folder)
+    rules = QualityRules(fit_line_model(docs, read_table(spark, folder, "labels")))
+    return rules.judge(docs).drop("text", "line_is_content")
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when windows of 13 words from earlier documents are cut out."""
     return remove_repeated_passages(_texts(spark, folder), window=13).select(
