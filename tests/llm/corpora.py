@@ -41,7 +41,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (7, prose(5, 120)),
         (None, f"{prose(6, 70)} {passage}"),
         (None, None),
-        (-8, "naïve 日本語 😀 no break \x00 \x1c\x85  <|endoftext|> it's  " * 12),
+        (-8, "naïve 日本語 😀 no\u00a0break \x00 \x1c\x85\u2028 <|endoftext|> it's  " * 12),
         (9, "a" * 3000),
         (10, "spam " * 900),
         (11, prose(6, 70)),

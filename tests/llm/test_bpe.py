@@ -23,7 +23,7 @@ def expected_ids(vocabulary):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
-@given(text=st.text(st.characters(max_codepoint=0x7FF) | st.sampled_from(" \n'sa1　😀")))
+@given(text=st.text(st.characters(max_codepoint=0x7FF) | st.sampled_from(" \n'sa1\u3000😀")))
 def test_words_merge_as_in_the_library(vocabulary, expected_ids, text):
     words = vocabulary.splitter().findall(text)
     ids = [token for word in words for token in vocabulary.encode_word(word.encode())]

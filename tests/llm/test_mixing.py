@@ -40,7 +40,7 @@ def assert_meets_targets(rows):
 
 
 def test_odd_rows_and_sources(spark):
-    names = [None, "", "Z", "a", "￿", "😀"]
+    names = [None, "", "Z", "a", "\uffff", "😀"]
     docs = [(*doc, names[n % 6]) for n, doc in enumerate(corpora.odd_documents())]
     docs += [(20, None, "wordless"), *[(21, "two words", "same")] * 30]
     given = corpora.with_clashing_columns(spark.createDataFrame(docs, SCHEMA), "size", "doc")
