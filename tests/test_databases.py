@@ -9,11 +9,11 @@ from tests.support import ask_duckdb, assert_same_table, bag
 from tideline.jobs.words import snapshot_word_counts, upsert_word_counts
 from tideline.plans.recording import Recording
 from tideline.plans.words import WORD_COUNTS_UPSERT_SQL
-from tideline.sinks.jdbc import Database, JdbcUpsert
+from tideline.sinks.jdbc import Database, JdbcSnapshot, JdbcUpsert
 from tideline.sources.schemas import STORED_WORDS
 from tideline.sources.tables import static_table
 
-LONG_WORD = "w" * 560
+LONG_WORD = "w" * 50_000
 
 
 @pytest.fixture
@@ -59,12 +59,33 @@ def test_a_failed_transaction_leaves_the_table_as_it_was(spark, database):
 
 def test_replays_and_retried_tasks_change_nothing(spark, database):
     sink = JdbcUpsert(spark, database, "totals", keys=["词", "order"])
-    rows = static_table(spark, [("a", 1, 5), ("a", 2, 6)], "`词` STRING, order INT, count BIGINT")
+    listed = [("a", 1, 5), ("a", 2, 6), (LONG_WORD, 1, 7), (LONG_WORD + "x", 1, 8)]
+    rows = static_table(spark, listed, "`词` STRING, order INT, count BIGINT")
     sink.write(rows.union(rows), 0)
     sink.write(rows, 0)
     assert bag(sink.read()) == bag(rows)
 
 
+def test_an_existing_table_is_matched_on_its_own_key(spark, database):
+    columns = '"word" VARCHAR(40) PRIMARY KEY, "count" BIGINT'
+    database.execute(spark, f"CREATE TABLE own ({columns})", "INSERT INTO own VALUES ('a', 1)")
+    sink = JdbcUpsert(spark, database, "own", "word")
+    rows = static_table(spark, [("a", 5), ("b", 6)], STORED_WORDS)
+    sink.write(rows.union(rows), 0)
+    assert bag(sink.read()) == bag(rows)
+
+
+def test_few_connections_do_not_narrow_the_work_before_them(spark, database):
+    rows = spark.range(8, numPartitions=8).selectExpr("id", "spark_partition_id() AS task")
+    for sink in JdbcUpsert(spark, database, "a", "id"), JdbcSnapshot(spark, database, "b"):
+        group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        sink.write(rows, 0)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        assert 8 in [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+
+
 @pytest.mark.parametrize(
     ("url", "expected"),
     [
@@ -75,7 +96,9 @@ def test_replays_and_retried_tasks_change_nothing(spark, database):
         ),
         (
             "jdbc:postgresql://db.example/words",
-            'INSERT INTO totals ("word", "count") SELECT DISTINCT s."word", s."count" FROM fresh s'
+            'INSERT INTO totals ("word", "count") SELECT s."word", s."count" FROM fresh s'
+            ' WHERE NOT EXISTS (SELECT 1 FROM fresh t WHERE t."key_digest" = s."key_digest"'
+            ' AND t."copy_id" < s."copy_id")'
             ' ON CONFLICT ("word") DO UPDATE SET "count" = EXCLUDED."count"',
         ),
     ],

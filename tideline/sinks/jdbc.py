@@ -9,16 +9,21 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
 
-from tideline.functions.columns import Keys, key_names, quoted
+from tideline.functions.columns import Keys, column, key_names, quoted
 from tideline.sinks.base import BatchSink
 
 # SQL states for "no such table": ODBC and MySQL, PostgreSQL, Derby (table and schema), DB2.
 _NO_SUCH_TABLE = {"42S02", "42P01", "42X05", "42Y07", "42704"}
 
-# The longest text that MySQL can index in a four-byte character set.
-TEXT_WIDTH = 768
+# Databases cannot index text of any length, so a digest of the key is indexed in its place.
+KEY_DIGEST = "key_digest"
+# Tells apart the copies of a row that a task stages twice, when it is retried after its commit.
+_COPY_ID = "copy_id"
+_NEW_ID = "reflect('java.util.UUID', 'randomUUID')"
+# Where Spark notes that a text column has a bounded type, such as varchar(255).
+_WIDTH = "__CHAR_VARCHAR_TYPE_STRING"
 
 # Without a binary collation MySQL takes "The" and "the" for the same key.
 _MYSQL_TABLE_OPTIONS = "CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"
@@ -47,6 +52,10 @@ class Database:
             self.url, table, properties=dict(self.properties)
         )
 
+    def per_connection(self, rows: DataFrame) -> DataFrame:
+        """Deal rows to the connections. ``write`` alone would also compute them in so few tasks."""
+        return rows.repartition(self.connections)
+
     def write(self, rows: DataFrame, table: str, mode: str, **options: Any) -> None:
         """Write from the executors, in batches. Spark creates a table that is missing."""
         if self.is_mysql:
@@ -79,18 +88,19 @@ class Database:
     def upsert_statements(
         self, target: str, source: str, keys: Sequence[str], columns: Sequence[str]
     ) -> list[str]:
-        """SQL that inserts the rows of ``source``, or replaces those that have their keys.
-
-        ``source`` may hold a row twice, as it does when a task is retried after its commit.
-        """
+        """SQL that inserts the staged rows of ``source``, or replaces those with their keys."""
         values = [self.quote(name) for name in columns if name not in keys]
         keys, columns = [self.quote(name) for name in keys], [self.quote(name) for name in columns]
-        insert = f"INSERT INTO {target} ({', '.join(columns)})"
-        new_rows = f"{', '.join(f's.{name}' for name in columns)} FROM {source} s"
+        digest, copy = self.quote(KEY_DIGEST), self.quote(_COPY_ID)
+        insert = (
+            f"INSERT INTO {target} ({', '.join(columns)})"
+            f" SELECT {', '.join(f's.{name}' for name in columns)} FROM {source} s"
+        )
         if self.is_mysql:
             update = ", ".join(f"{name} = s.{name}" for name in values)
-            return [f"{insert} SELECT {new_rows} ON DUPLICATE KEY UPDATE {update}"]
-        insert = f"{insert} SELECT DISTINCT {new_rows}"
+            return [f"{insert} ON DUPLICATE KEY UPDATE {update}"]
+        earlier_copy = f"t.{digest} = s.{digest} AND t.{copy} < s.{copy}"
+        insert += f" WHERE NOT EXISTS (SELECT 1 FROM {source} t WHERE {earlier_copy})"
         if self.url.startswith("jdbc:postgresql:"):
             update = ", ".join(f"{name} = EXCLUDED.{name}" for name in values)
             return [f"{insert} ON CONFLICT ({', '.join(keys)}) DO UPDATE SET {update}"]
@@ -121,7 +131,8 @@ class JdbcSnapshot(BatchSink):
         self.truncate = truncate
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.database.write(batch, self.table, "overwrite", truncate=self.truncate)
+        rows = self.database.per_connection(batch)
+        self.database.write(rows, self.table, "overwrite", truncate=self.truncate)
 
     def read(self, **partitioning: Any) -> DataFrame:
         return self.database.read(self.spark, self.table, **partitioning)
@@ -132,22 +143,17 @@ class JdbcUpsert(BatchSink):
 
     Executors fill the table ``<table>_staging`` in parallel and one transaction merges it in, so
     readers see all of a batch or none, and a replay changes nothing.
+
+    A table that this sink creates takes text of any length, and is unique by ``key_digest``. One
+    that exists without that column is matched on ``keys`` themselves, within its own types.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        database: Database,
-        table: str,
-        keys: Keys,
-        text_width: int = TEXT_WIDTH,
-    ):
+    def __init__(self, spark: SparkSession, database: Database, table: str, keys: Keys):
         self.spark = spark
         self.database = database
         self.table = table
         self.staging = f"{table}_staging"
         self.keys = key_names(keys)
-        self.text_width = text_width
 
     def load(self, rows: DataFrame) -> None:
         """Create the table with its initial contents. Does nothing to a table that has rows."""
@@ -159,30 +165,46 @@ class JdbcUpsert(BatchSink):
         self._create_if_missing(batch)
         self._merge(batch)
 
-    def read(self, **partitioning: Any) -> DataFrame:
-        return self.database.read(self.spark, self.table, **partitioning)
+    def read(self) -> DataFrame:
+        """The rows, read in sixteen ranges of their digests where the table has those."""
+        rows = self.database.read(self.spark, self.table)
+        if KEY_DIGEST not in rows.columns:
+            return rows
+        ranges = [f"{self.database.quote(KEY_DIGEST)} LIKE '{digit:x}%'" for digit in range(16)]
+        url, properties = self.database.url, dict(self.database.properties)
+        rows = self.spark.read.jdbc(url, self.table, predicates=ranges, properties=properties)
+        return rows.drop(KEY_DIGEST)
 
     def _merge(self, rows: DataFrame) -> None:
-        self._store(rows, self.staging, "overwrite")
-        self._index_keys(self.staging, "INDEX")
-        upsert = self.database.upsert_statements(self.table, self.staging, self.keys, rows.columns)
+        target = self.database.read(self.spark, self.table).schema
+        staged = self.database.per_connection(self._with_digest(rows))
+        staged = staged.withColumn(_COPY_ID, F.expr(_NEW_ID))
+        widths = {f.name: f.metadata[_WIDTH] for f in target if _WIDTH in f.metadata}
+        widths = {name: kind for name, kind in widths.items() if name in rows.columns}
+        self._store(staged, self.staging, "overwrite", widths | {_COPY_ID: "VARCHAR(36)"})
+        self._index_digests(self.staging, "INDEX")
+        keys = [KEY_DIGEST] if KEY_DIGEST in target.names else self.keys
+        columns = list(dict.fromkeys([*rows.columns, *keys]))
+        upsert = self.database.upsert_statements(self.table, self.staging, keys, columns)
         self.database.execute(self.spark, *upsert)
 
     def _create_if_missing(self, rows: DataFrame) -> None:
         if not self.database.has_table(self.spark, self.table):
-            self._store(rows.limit(0), self.table, "errorifexists")
-            self._index_keys(self.table, "UNIQUE INDEX")
-
-    def _index_keys(self, table: str, kind: str) -> None:
-        name, keys = f"{table.rpartition('.')[2]}_key", map(self.database.quote, self.keys)
-        self.database.execute(self.spark, f"CREATE {kind} {name} ON {table} ({', '.join(keys)})")
-
-    def _store(self, rows: DataFrame, table: str, mode: str) -> None:
-        # Spark would choose large-object types for text, which cannot be compared or indexed.
-        text_types = ", ".join(
-            f"{quoted(column.name)} VARCHAR({self.text_width})"
-            for column in rows.schema
-            if isinstance(column.dataType, StringType)
-        )
-        options = {"createTableColumnTypes": text_types} if text_types else {}
-        self.database.write(rows, table, mode, **options)
+            self._store(self._with_digest(rows).limit(0), self.table, "errorifexists", {})
+            self._index_digests(self.table, "UNIQUE INDEX")
+
+    def _with_digest(self, rows: DataFrame) -> DataFrame:
+        # As text, an instant would depend on the session's time zone.
+        instants = {name for name, kind in rows.dtypes if kind == "timestamp"}
+        parts = [F.unix_micros(column(k)) if k in instants else column(k) for k in self.keys]
+        key = F.to_json(F.array(*(part.cast("string") for part in parts)))
+        return rows.withColumn(KEY_DIGEST, F.sha2(key, 256))
+
+    def _index_digests(self, table: str, kind: str) -> None:
+        name, digest = f"{table.rpartition('.')[2]}_key", self.database.quote(KEY_DIGEST)
+        self.database.execute(self.spark, f"CREATE {kind} {name} ON {table} ({digest})")
+
+    def _store(self, rows: DataFrame, table: str, mode: str, types: Mapping[str, str]) -> None:
+        declared = {**types, KEY_DIGEST: "VARCHAR(64)"}.items()
+        column_types = ", ".join(f"{quoted(name)} {kind}" for name, kind in declared)
+        self.database.write(rows, table, mode, createTableColumnTypes=column_types)
