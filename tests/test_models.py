@@ -130,6 +130,12 @@ def test_a_nowcast_is_exact_for_a_steady_feed(spark):
     assert [row.predicted_total for row in found] == pytest.approx([20] * 20)
 
 
+def test_a_feed_younger_than_one_slide_gets_a_nowcast(spark):
+    young = feed(spark, [(1, 0.5, "north", 0.5), (1, 1, "north", 1)])
+    found = nowcast_window_totals(young, scratch_folder(spark)).collect()
+    assert [(row.count_so_far, row.predicted_total) for row in found] == [(2, 2)] * 5
+
+
 def test_a_nowcast_starts_from_the_true_counts(spark, data_dir):
     sql = f"WITH {WINDOWED} SELECT window_start, count(*) FROM windowed GROUP BY ALL"
     counts = dict(tuples(ask_duckdb(data_dir, sql)))

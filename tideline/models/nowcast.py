@@ -20,10 +20,10 @@ from tideline.storage import Location, materialize
 
 
 def arrival_triangle(records: DataFrame, windows: Windows, since: int, now: int) -> DataFrame:
-    """``(window_start, window_end, age, arrived_at_age, records)`` as known at ``now``.
+    """``(window_start, window_end, age, arrived_at_age, records, is_whole)`` as known at ``now``.
 
     Takes records ``(received_at, timestamp)``. Windows that start before the recording does, at
-    ``since``, are left out, as only their stragglers were seen. Both times are in microseconds.
+    ``since``, are not whole, as their early records were never seen. Times are in microseconds.
     """
     slide = micros(windows.slide)
     slides_ago = floor_div(now - clock_micros("received_at"), slide)
@@ -31,9 +31,10 @@ def arrival_triangle(records: DataFrame, windows: Windows, since: int, now: int)
     total = F.count("*").alias("records")
     counts = window_aggregate(known, "timestamp", "slides_ago", windows, total)
     age = floor_div(now - F.unix_micros("window_end"), slide)
-    started = counts.where(F.unix_micros("window_start").between(since, now))
+    started = counts.where(F.unix_micros("window_start") <= now)
+    is_whole = (F.unix_micros("window_start") >= since).alias("is_whole")
     ages = age.alias("age"), (age - F.col("slides_ago")).alias("arrived_at_age")
-    return materialize(started.select("window_start", "window_end", *ages, "records"))
+    return materialize(started.select("window_start", "window_end", *ages, "records", is_whole))
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class CompletenessCurve:
 
     @classmethod
     def fit(cls, triangle: DataFrame, windows: Windows, horizon: str) -> CompletenessCurve:
-        """Learn from the windows that ended at least ``horizon`` ago.
+        """Learn from the whole windows that ended at least ``horizon`` ago.
 
         Without any, all records are taken to arrive at once.
         """
@@ -57,7 +58,8 @@ class CompletenessCurve:
             / F.sum("records")
             for age in ages
         ]
-        [curve] = triangle.where(F.col("age") >= settled).agg(F.array(*shares)).first()
+        examples = triangle.where(F.col("is_whole") & (F.col("age") >= settled))
+        [curve] = examples.agg(F.array(*shares)).first()
         return cls({age: 1.0 if s is None else s for age, s in zip(ages, curve)}, settled)
 
     def predict(self, triangle: DataFrame) -> DataFrame:
