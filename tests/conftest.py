@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Inbox, start_test_session
+from tests.support import Inbox, TextInbox, start_test_session
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +53,12 @@ def new_inbox(spark, tmp_path):
     return lambda: Inbox(spark, tmp_path / f"inbox-{next(numbers)}")
 
 
+@pytest.fixture
+def new_text_inbox(spark, tmp_path):
+    numbers = itertools.count()
+    return lambda **options: TextInbox(spark, tmp_path / f"text-{next(numbers)}", **options)
+
+
 @pytest.fixture
 def inbox(new_inbox) -> Inbox:
     return new_inbox()

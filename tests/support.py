@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import itertools
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
@@ -80,6 +81,22 @@ class Inbox:
         draft.rename(self.folder / f"{delivery}.parquet")
 
 
+class TextInbox:
+    """A watched folder of plain text files, which are dated in the order in which they are sent."""
+
+    def __init__(self, spark: SparkSession, folder: Path, **options: str):
+        folder.mkdir()
+        self.folder = folder
+        self.stream = read_feed(spark, str(folder), "text", **options)
+        self._deliveries = itertools.count(1)
+
+    def send(self, *values: str) -> None:
+        delivery, draft = next(self._deliveries), self.folder / "_draft"
+        draft.write_text("".join(f"{value}\n" for value in values))
+        os.utime(draft, (delivery, delivery))
+        draft.rename(self.folder / f"{delivery}.txt")
+
+
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     """Rows, or some of their columns, as a multiset of tuples with times in UTC."""
     if isinstance(rows, DataFrame):

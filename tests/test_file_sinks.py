@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.support import bag
 from tideline.functions.times import to_instant
-from tideline.jobs.exports import compact_export, export_person_records, export_reversed_words
+from tideline.jobs.exports import (
+    archive_timed_records,
+    compact_export,
+    export_person_records,
+    export_reversed_words,
+)
 from tideline.jobs.words import serve_word_counts, snapshot_word_counts
 from tideline.sinks.base import BatchSink, FanOut
 from tideline.sinks.batch_log import BatchLog
@@ -20,6 +25,7 @@ from tideline.streaming.runner import StreamJob
 
 DIFFICULT_TEXTS = [None, "", " ", " a\t", "null", "\\N", '"', '""', 'a"b', "a\\", '\\"', "a,b"]
 DIFFICULT_TEXTS += ["#a", "a\nb", "a\r\nb", "\r", "\n", "﻿a", "é\U0001f600", "x" * 9999]
+DIFFICULT_TEXTS += ['"\0"', "\0", 'a\0"', '"\0\0"', '"""', '",\0']
 
 
 class Broken(BatchSink):
@@ -35,6 +41,16 @@ def test_a_replayed_batch_replaces_its_own_rows_in_the_log(spark, output):
     assert bag(log.read(), "batch_id", "id") == bag([(0, 0), (1, 7)])
 
 
+def test_old_batches_of_a_log_are_merged(spark, output, monkeypatch):
+    monkeypatch.setattr("tideline.sinks.batch_log.BATCHES_PER_GROUP", 4)
+    log = BatchLog(spark, output, "id BIGINT")
+    for batch_id in [*range(9), 8, 9]:
+        log.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert bag(log.read(), "batch_id", "id") == bag((n, n) for n in range(10))
+    assert len(log.read().inputFiles()) == 4
+    assert log.batch_ids() == [4, 5, 6, 7, 8, 9]
+
+
 def test_a_failed_write_does_not_show_in_the_log(spark, output):
     log = BatchLog(spark, output, "id BIGINT")
     with pytest.raises(PySparkException):
@@ -56,6 +72,14 @@ def test_files_read_back_exactly(inbox, output, checkpoint, format):
     assert bag(job.result()) == bag(expected)
 
 
+def test_an_orc_archive_keeps_times_before_1970(inbox, output, checkpoint):
+    times = [datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(1582, 10, 10)]
+    inbox.send(*(f"{time},ana,f" for time in times))
+    job = archive_timed_records(inbox.stream, output, checkpoint)
+    job.run()
+    assert bag(job.result(), "timestamp", "event_date") == bag((t, t.date()) for t in times)
+
+
 def test_json_lines_carry_the_field_names_unescaped(inbox, output, checkpoint):
     inbox.send("tide")
     export_reversed_words(inbox.stream, output, checkpoint).run()

@@ -13,11 +13,17 @@ from tideline.jobs.feeds import left_records, right_records
 from tideline.jobs.lookups import log_records_with_ages
 from tideline.operators.joins import interval_join, join_fanout, join_streams
 from tideline.operators.lookups import enrich, fits_broadcast
-from tideline.operators.skew import RIGHT_LANE, find_hot_keys, spread, summarise_keys, tagged_keys
+from tideline.operators.skew import (
+    RIGHT_LANE,
+    as_lanes,
+    find_hot_keys,
+    measure_loads,
+    spread,
+    tagged_keys,
+)
 from tideline.sinks.batch_log import BatchLog
 from tideline.sources.schemas import PEOPLE
 from tideline.sources.tables import static_table
-from tideline.streaming.choices import hot_keys_at_start
 from tideline.streaming.runner import StreamJob, write_stream
 from tideline.streaming.settings import applied
 
@@ -161,17 +167,18 @@ def test_copies_that_make_a_third_of_the_rows_are_spread_at_no_cost_to_other_key
 def test_a_key_that_is_hot_on_both_sides_gets_a_grid_of_lanes(spark):
     rows = spark.range(10_000).selectExpr("'hot' AS key")
     assert find_hot_keys(rows, "key") == {"hot": 16}
-    assert summarise_keys(tagged_keys([rows, rows], "key")) == {0: {"hot": 4}, 1: {"hot": 4}}
+    loads = measure_loads(tagged_keys([rows, rows], "key"), inputs=2)
+    assert as_lanes(loads, 0) == as_lanes(loads, 1) == {"hot": 4}
 
 
-def test_hot_keys_stay_fixed_so_that_stored_rows_are_found(new_inbox, output, checkpoint):
+def test_a_key_keeps_its_lanes_when_another_turns_hot(new_inbox, output, checkpoint):
     left, right = new_inbox(), new_inbox()
-    left.send(*[f"ana,f,{at(0)}"] * 40)
+    left.send(*[f"ana,f,{at(0)}"] * 80)
     joins.join_feeds(left.stream, right.stream, output, checkpoint).run()
     left.send(*[f"bo,m,{at(0)}"] * 400)
     right.send(f"ana,30,{at(0)}")
     restarted = joins.join_feeds(left.stream, right.stream, output, checkpoint)
 
-    assert emitted(restarted, "name") == Counter({("ana",): 40})
-    hot_left, hot_right = hot_keys_at_start([left.stream, right.stream], "name", checkpoint)
-    assert (list(hot_left), hot_right) == (["ana"], {})
+    assert emitted(restarted, "name") == Counter({("ana",): 80})
+    assert list(restarted.balancer.hot_keys(0)) == ["ana", "bo"]
+    assert restarted.balancer.hot_keys(1) == {}

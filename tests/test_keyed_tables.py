@@ -1,17 +1,21 @@
 """Stored tables that take upserts."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag
-from tideline.jobs.lookups import update_ages
-from tideline.jobs.names import continue_name_counts
+from tests.support import at, bag, plan_of
+from tideline.jobs.lookups import count_current_ages, track_age_history, update_ages
+from tideline.jobs.monitoring import alert_on_silent_feeders
+from tideline.jobs.names import continue_name_counts, track_latest_sightings
 from tideline.jobs.windows import repair_name_windows, upsert_name_windows
 from tideline.jobs.words import upsert_word_counts
 from tideline.sinks.batch_log import BatchLog, ForeignOutput
 from tideline.sinks.keyed_table import KeyedTable, latest
 from tideline.sources.schemas import FEED, PEOPLE, STORED_WORDS
 from tideline.sources.tables import static_table
+from tideline.streaming.runner import run_together
 
 
 def words(spark, counts):
@@ -53,6 +57,18 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, output):
     assert table.read().count() == 20_001
 
 
+def test_after_many_batches_a_small_read_opens_only_what_it_touches(spark, output):
+    table = KeyedTable(spark, output, STORED_WORDS, "word", F.sum)
+    table.load(spark.range(50_000).selectExpr("string(id) AS word", "1L AS count"))
+    one = spark.range(1, numPartitions=1).selectExpr("'7' AS word", "1L AS count")
+    for batch_id in range(100):
+        table.write(one, batch_id)
+    wanted = table.read(only=one)
+    assert bag(wanted) == bag([("7", 101)])
+    assert re.search(r"PartitionFilters: .*key_bucket#\d+ = \d+", plan_of(wanted))
+    assert len([file for file in wanted.inputFiles() if "/folds/" not in file]) == 5
+
+
 def test_a_stream_that_starts_over_does_not_overwrite_earlier_output(spark, output):
     log = BatchLog(spark, f"{output}/log", STORED_WORDS)
     log.store(words(spark, {"a": 1}), 1)
@@ -111,3 +127,55 @@ def test_an_older_age_never_replaces_a_newer_one(spark, inbox, output, checkpoin
     assert bag(job.result(), "name", "age", "as_of") == bag(
         [("ana", 29, at(5)), ("cy", 7, at(0)), *untouched]
     )
+
+
+@pytest.mark.parametrize("order", [[1, 3, 2], [3, 2, 1]])
+def test_ties_between_text_lines_do_not_depend_on_their_order(
+    spark, new_text_inbox, output, checkpoint, order
+):
+    ages, sightings, nobody = new_text_inbox(), new_text_inbox(), static_table(spark, [], PEOPLE)
+    ages.send(*(f"ana,{n},{at(0)}" for n in order))
+    sightings.send(*(f"{at(0)},ana,{n}" for n in order))
+    newest = update_ages(ages.stream, nobody, f"{output}/a", f"{checkpoint}/a")
+    latest_seen = track_latest_sightings(sightings.stream, f"{output}/b", f"{checkpoint}/b")
+    run_together(newest, latest_seen)
+    assert (newest.result().first().age, latest_seen.result().first().sex) == (3, "3")
+
+
+def test_a_late_report_splits_and_merges_versions(inbox, output, checkpoint):
+    job = track_age_history(inbox.stream, output, checkpoint)
+    steps = [
+        ([(30, 0), (30, 20)], [(30, at(0), None)]),
+        ([(31, 10)], [(30, at(0), at(10)), (31, at(10), at(20)), (30, at(20), None)]),
+        ([(30, 10)], [(30, at(0), None)]),
+    ]
+    for reports, history in steps:
+        inbox.send(*(f"ana,{age},{at(minute)}" for age, minute in reports))
+        job.run()
+        assert bag(job.result(), "age", "valid_from", "valid_to") == bag(history)
+
+
+def test_an_age_without_names_leaves_the_counts(inbox, output, checkpoint):
+    job = count_current_ages(inbox.stream, output, checkpoint)
+    for delivery in [(f"ana,30,{at(1)}", f"bo,31,{at(1)}"), (f"ana,31,{at(2)}", f"bo,9,{at(0)}")]:
+        inbox.send(*delivery)
+        job.run()
+    assert bag(job.result()) == bag([(1, 30, 0, 1), (1, 31, 0, 1), (2, 30, 1, 0), (2, 31, 1, 2)])
+    assert bag(job.sink.counts.read()) == bag([(31, 2)])
+
+
+def test_only_changed_alerts_are_written(inbox, output, checkpoint):
+    job = alert_on_silent_feeders(inbox.stream, output, checkpoint)
+    steps = [
+        ("north", 0, []),
+        ("north", 20, [("north", at(0), at(20), 1)]),
+        ("south", 40, [("north", at(20), None, 1)]),
+        ("north", 45, [("north", at(20), None, -1), ("north", at(20), at(45), 1)]),
+        ("north", 10, [("north", at(0), at(20), -1)]),
+    ]
+    changes = job.sink.alerts.counts.changes
+    for feeder, minute, written in steps:
+        inbox.send("line", feeder=feeder, when=at(minute))
+        job.run()
+        assert bag(changes.read(changes.batch_ids()[-1:]).drop("table_version")) == bag(written)
+    assert bag(job.result()) == bag([("north", at(20), at(45))])

@@ -40,4 +40,4 @@ def results(spark, data_dir, request):
 def test_query_equals_its_sql(results, data_dir, name):
     module = inspect.getmodule(QUERIES[name])
     sql = getattr(module, name.upper().removesuffix("_SQL") + "_SQL")
-    assert_same_table(results[name].result(), ask_duckdb(data_dir, sql))
+    assert_same_table(results[name].result().drop("started_at"), ask_duckdb(data_dir, sql))

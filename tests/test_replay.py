@@ -10,14 +10,7 @@ from tideline.jobs.ingest import log_person_records
 from tideline.sources.tables import static_table
 from tideline.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tideline.streaming.replay import Replay
-from tideline.streaming.settings import (
-    STATE_ON_DISK,
-    STATE_ON_HEAP,
-    STATE_STORE,
-    applied,
-    default_settings,
-    settings_for_input,
-)
+from tideline.streaming.settings import STATE_ON_DISK, STATE_STORE, applied, default_settings
 
 LINES = "line_id BIGINT, delivery INT, value STRING"
 
@@ -56,13 +49,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch_folder(spark)
 
 
-def test_state_goes_on_the_heap_only_for_input_known_to_be_small(spark, checkpoint):
-    assert default_settings(spark, checkpoint, live=True)[STATE_STORE] == STATE_ON_DISK
-    assert settings_for_input(spark, 2**10)[STATE_STORE] == STATE_ON_HEAP
-    assert STATE_STORE not in settings_for_input(spark, 2**40)
+@pytest.mark.parametrize("live", [False, True])
+def test_state_goes_on_disk(spark, checkpoint, live):
+    assert default_settings(spark, checkpoint, live)[STATE_STORE] == STATE_ON_DISK
 
 
 def test_the_sessions_own_state_store_is_respected(spark, checkpoint):
     with applied(spark, {STATE_STORE: "com.example.Provider"}):
         assert STATE_STORE not in default_settings(spark, checkpoint, live=True)
-        assert STATE_STORE not in settings_for_input(spark, 2**10)

@@ -83,6 +83,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "database":
             command.add_argument("--database", metavar="JDBC_URL")
             command.add_argument("--database-properties", metavar="JSON_FILE", type=Path)
+        elif name == "producer":
+            command.add_argument("--producer", metavar="JSON_FILE", type=Path)
         elif dataclasses.is_dataclass(parameter.default):
             for field, value in vars(parameter.default).items():
                 _add_option(command, field, type(value), value)
@@ -96,6 +98,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--every", help="the time between live batches, such as '2 seconds'")
         command.add_argument("--input-format", default="parquet", help="or text, json, orc")
         command.add_argument("--batch-bytes", type=int, help="the most input that a batch takes")
+        command.add_argument("--max-file-age", help="forget and ignore older files, such as '7d'")
         command.add_argument("--result", help="a new folder for a plain copy of the result")
     elif "output" not in parameters:
         command.add_argument("--output", required=True, help="a new folder for the result")
@@ -144,6 +147,8 @@ def _argument(spark: SparkSession, args: argparse.Namespace, parameter: inspect.
     if value is not None and parameter.name == "database":
         file = args.database_properties
         return Database(value, json.loads(file.read_text()) if file else {})
+    if value is not None and parameter.name == "producer":
+        return json.loads(value.read_text())
     return value
 
 
@@ -153,7 +158,8 @@ def _open_input(spark: SparkSession, args: argparse.Namespace, name: str) -> Dat
         schema = args.schema or schema
     if name in TABLES or not _is_streaming(args.job):
         return static_table(spark, path, schema)
-    options = {"maxBytesPerTrigger": str(args.batch_bytes)} if args.batch_bytes else {}
+    options = {"maxBytesPerTrigger": args.batch_bytes, "maxFileAge": args.max_file_age}
+    options = {option: str(value) for option, value in options.items() if value}
     if schema == schemas.FEED:
         return read_feed(spark, path, args.input_format, **options)
     return read_stream(spark, path, schema, args.input_format, **options)

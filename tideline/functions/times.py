@@ -46,6 +46,11 @@ def to_instant(clock: Column | str) -> Column:
     return F.timestamp_seconds((column(clock) - F.expr(_EPOCH)).cast("decimal(18, 6)"))
 
 
+def as_instant(epoch_micros: int | None) -> Column:
+    """A ``timestamp`` constant, which may be null."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
+
+
 def clock_micros(clock: Column | str) -> Column:
     """Microseconds from the epoch to a ``timestamp_ntz`` in UTC."""
     return F.unix_micros(to_instant(clock))
@@ -66,5 +71,10 @@ def period_index(instant: Column | str, length: str) -> Column:
     return floor_div(F.unix_micros(column(instant)), micros(length))
 
 
+def period_start(instant: Column | str, length: str) -> Column:
+    """The start of the period of ``length`` that holds ``instant``."""
+    return F.timestamp_micros(period_index(instant, length) * micros(length))
+
+
 def _interval(microseconds: int) -> Column:
     return F.expr(f"INTERVAL '{microseconds / 1e6:f}' SECOND")

@@ -44,8 +44,8 @@ def export_records_with_ages(
 ) -> StreamJob:
     """Append time,name,sex records with their listed ages to files that read back unchanged."""
     records = timed_records(lines).select("line_id", "timestamp", "name", "sex")
-    rows = with_ages(records, people, "left", checkpoint).select(*records.columns, "age")
-    return StreamJob(rows, FileSink.of(rows, output, format), checkpoint)
+    rows, balancer = with_ages(records, people, "left", checkpoint)
+    return StreamJob(rows, FileSink.of(rows, output, format), checkpoint, balancer=balancer)
 
 
 def export_person_records(lines: DataFrame, output: str, checkpoint: str) -> StreamJob:

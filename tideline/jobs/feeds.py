@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.windows import ALLOWED_DELAY
 from tideline.operators.counts import with_event_time
-from tideline.operators.lookups import enrich
+from tideline.operators.lookups import enrich, fits_broadcast
 from tideline.operators.records import parse_records
 from tideline.sources.schemas import LAYOUTS
-from tideline.streaming.choices import hot_keys_at_start
+from tideline.streaming.balance import BalancedJoin
 
 # How late a record of the left and of the right feed may be.
 LEFT_DELAY = "2 minutes"
@@ -32,21 +34,38 @@ def watermarked_records(lines: DataFrame, delay: str = ALLOWED_DELAY) -> DataFra
     return with_event_time(timed_records(lines), "timestamp", delay)
 
 
-def left_records(lines: DataFrame) -> DataFrame:
+def left_records(lines: DataFrame, report: bool = True) -> DataFrame:
     """Sightings that wait for an answer: ``name, sex, timestamp1``."""
-    return _records(lines, "left_lines")
+    return _records(lines, "left_lines", report)
 
 
-def right_records(lines: DataFrame) -> DataFrame:
+def right_records(lines: DataFrame, report: bool = True) -> DataFrame:
     """Answers that report an age: ``name, age, timestamp2``."""
-    return _records(lines, "right_lines")
+    return _records(lines, "right_lines", report)
+
+
+def with_ages(
+    records: DataFrame,
+    people: DataFrame,
+    how: str,
+    checkpoint: str,
+    then: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, BalancedJoin | None]:
+    """Join a stream with ``people`` on the name, ``then`` go on with the result.
+
+    Also gives the balancer for the job, which it needs if the table is too large to broadcast.
+    """
+
+    def finish(joined: DataFrame) -> DataFrame:
+        return then(joined) if then else joined.select(*records.columns, "age")
 
+    def shuffled(lanes: BalancedJoin) -> DataFrame:
+        return finish(enrich(records, people, "name", how, lanes.hot_keys()))
 
-def with_ages(records: DataFrame, people: DataFrame, how: str, checkpoint: str) -> DataFrame:
-    """Join a stream with ``people`` on the name, salting hot names if the table is large."""
-    return enrich(
-        records, people, "name", how, lambda: hot_keys_at_start([records], "name", checkpoint)[0]
-    )
+    if fits_broadcast(people):
+        return finish(records.join(F.broadcast(people), "name", how)), None
+    join = BalancedJoin([records], "name", checkpoint, shuffled)
+    return join.stream, join
 
 
 def in_newest_delivery(lines: DataFrame) -> Column:
@@ -54,6 +73,7 @@ def in_newest_delivery(lines: DataFrame) -> Column:
     return F.col("delivery") == lines.agg(F.max("delivery")).first()[0]
 
 
-def _records(lines: DataFrame, feed: str) -> DataFrame:
-    report_as = feed if lines.isStreaming else None
+def _records(lines: DataFrame, feed: str, report: bool = True) -> DataFrame:
+    """A stream can ``report`` the malformed lines of each feed once."""
+    report_as = feed if report and lines.isStreaming else None
     return parse_records(lines, LAYOUTS[feed], on_error="drop", report_as=report_as)

@@ -1,18 +1,20 @@
 """Joining two streams.
 
 Under watermarks the slower stream decides: a record at or behind the smaller of the two
-watermarks is dropped. Keys that crowd either input at the first start are salted.
+watermarks is dropped. Keys that crowd either input are salted as they turn up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import Keys, key_names
+from tideline.functions.times import micros, period_start, to_clock
 from tideline.functions.windows import WINDOW_SIZE
 from tideline.jobs.feeds import LEFT_DELAY, RIGHT_DELAY, left_records, right_records
 from tideline.operators.joins import (
@@ -20,18 +22,22 @@ from tideline.operators.joins import (
     COPY,
     interval_join,
     join_fanout,
-    join_streams,
     settle_matches,
 )
 from tideline.operators.lookups import enrich
+from tideline.operators.messages import to_messages
 from tideline.operators.ordered import asof_join
-from tideline.sinks.base import BatchSink, PerBatch
+from tideline.operators.skew import RIGHT_LANE
+from tideline.sinks.base import BatchSink, FanOut, PerBatch
 from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink
-from tideline.sources.state import read_join_state
-from tideline.streaming.choices import hot_keys_at_start
+from tideline.sinks.topics import Producer, open_topic
+from tideline.sources.state import has_state, read_join_state
+from tideline.sources.tables import as_struct, empty_table
+from tideline.streaming.balance import BalancedHistoryJoin, BalancedIntervalJoin
 from tideline.streaming.event_times import with_lasting_event_time
 from tideline.streaming.runner import StreamJob
+from tideline.streaming.watermarks import PeriodSummaries, SideTable, results_of, with_inputs
 
 Sides = tuple[DataFrame, DataFrame]
 
@@ -59,9 +65,8 @@ def join_feeds(left: DataFrame, right: DataFrame, output: str, checkpoint: str)
 
     Nothing is dropped and nothing leaves the state; ``measure_join`` tells what that will cost.
     """
-    sides = _sides(left, right)
-    pairs = join_streams(*sides, "name", *hot_keys_at_start(sides, "name", checkpoint))
-    return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
+    join = BalancedHistoryJoin(_sides(left, right), "name", checkpoint, RECORD_TIMES)
+    return StreamJob(join.stream, BatchLog.of(join.stream, output), checkpoint, balancer=join)
 
 
 def join_timely_feeds(
@@ -71,10 +76,9 @@ def join_timely_feeds(
 
     A record that is kept never expires, and pairs with partners however distant in time.
     """
-    sides = _sides(left, right)
-    hot_keys = hot_keys_at_start(sides, "name", checkpoint)
-    pairs = join_streams(*_watermarked(sides, RECORD_TIMES, delays, checkpoint), "name", *hot_keys)
-    return StreamJob(pairs, BatchLog.of(pairs, output), checkpoint)
+    timely = partial(_watermarked, times=RECORD_TIMES, delays=delays, checkpoint=checkpoint)
+    join = BalancedHistoryJoin(_sides(left, right), "name", checkpoint, RECORD_TIMES, timely)
+    return StreamJob(join.stream, BatchLog.of(join.stream, output), checkpoint, balancer=join)
 
 
 def log_answers(
@@ -90,13 +94,68 @@ def log_answers(
     A left join also logs an unanswered record, once no answer can come any more, and a full join
     a right record that answered nothing. An inner join logs only the pairs.
     """
-    matches = _answers(_sides(left, right), how, timing, checkpoint)
-    return StreamJob(matches, _settled_log(matches, output), checkpoint)
+    join = _answers(_sides(left, right), how, timing, checkpoint)
+    return StreamJob(join.stream, _settled_log(join.stream, output), checkpoint, balancer=join)
+
+
+def audit_answers(
+    left: DataFrame,
+    right: DataFrame,
+    output: str,
+    checkpoint: str,
+    how: str = "left",
+    timing: Timing = Timing(),
+) -> StreamJob:
+    """Run log_answers, and store beside its rows the records that it drops as late.
+
+    The rows go to ``<output>/answers`` and the dropped records to ``<output>/late``.
+    """
+
+    def side(records: DataFrame, name: str, time_col: str) -> DataFrame:
+        time = F.col(time_col).alias("event_time")
+        return records.select(F.lit(name).alias("side"), "line_id", "delivery", "name", time)
+
+    def dropped(records: DataFrame, watermark: Column) -> DataFrame:
+        return records.withColumn("watermark", watermark).where("event_time <= watermark")
+
+    lefts = side(left_records(left, report=False), "left", "timestamp1")
+    records = lefts.union(side(right_records(right, report=False), "right", "timestamp2"))
+    join = _answers(_sides(left, right), how, timing, checkpoint)
+    answers = PerBatch(results_of, _settled_log(join.stream, f"{output}/answers"))
+    tables = FanOut(answers, SideTable(records, dropped, f"{output}/late", checkpoint))
+    join.then(lambda matches: with_inputs(matches, records))
+    return StreamJob(join.stream, tables, checkpoint, balancer=join)
+
+
+def publish_unanswered_alerts(
+    left: DataFrame,
+    right: DataFrame,
+    output: str,
+    checkpoint: str,
+    brokers: str | None = None,
+    topic: str = "unanswered_alerts",
+    producer: Producer = None,
+    timing: Timing = Timing(),
+) -> StreamJob:
+    """Publish name,time,count for the left records that no answer can reach any more."""
+
+    def alerts(matches: DataFrame) -> DataFrame:
+        overdue = matches.where("timestamp2 IS NULL").groupBy("name", "timestamp1").count()
+        to_second = to_clock(period_start("timestamp1", "1 second")).cast("string")
+        time = F.format_string("%s.%06d", to_second, F.pmod(F.unix_micros("timestamp1"), 10**6))
+        return to_messages(overdue, ["name", time, "count"])
+
+    join = _answers(_sides(left, right), "left", timing, checkpoint)
+    target = open_topic(left.sparkSession, brokers, topic, output, producer)
+    return StreamJob(join.stream, _Settled(PerBatch(alerts, target)), checkpoint, balancer=join)
 
 
 def list_waiting_records(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Show the left records that log_answers still holds, since an answer may yet come."""
-    return read_join_state(spark, checkpoint, LEFT_RECORD, "left").distinct()
+    if not has_state(spark, checkpoint):
+        return empty_table(spark, LEFT_RECORD)
+    first_copies = read_join_state(spark, checkpoint, "left").where(F.col(RIGHT_LANE) == 0)
+    return first_copies.select(*as_struct(LEFT_RECORD).names)
 
 
 def find_age_conflicts(
@@ -108,17 +167,19 @@ def find_age_conflicts(
     timing: Timing = Timing(),
 ) -> StreamJob:
     """Store the answers whose age differs from one that the lookup table lists for the name."""
-    sides = _sides(left, right)
-    pairs = _answers(sides, "inner", timing, checkpoint)
     listed = people.select("name", F.col("age").alias("listed_age")).dropna().distinct()
-    hot_left, hot_right = hot_keys_at_start(sides, "name", checkpoint)
-    conflicts = (
-        enrich(pairs, listed, "name", hot_keys={**hot_right, **hot_left})
-        .withColumnRenamed("age", "reported_age")
-        .where(F.col("reported_age") != F.col("listed_age"))
-        .select("left_id", "right_id", "name", "sex", "reported_age", "listed_age")
-    )
-    return StreamJob(conflicts, FileSink.of(conflicts, output), checkpoint)
+    join = _answers(_sides(left, right), "inner", timing, checkpoint)
+
+    def conflicts(pairs: DataFrame) -> DataFrame:
+        return (
+            enrich(pairs, listed, "name", hot_keys={**join.hot_keys(1), **join.hot_keys(0)})
+            .withColumnRenamed("age", "reported_age")
+            .where(F.col("reported_age") != F.col("listed_age"))
+            .select("left_id", "right_id", "name", "sex", "reported_age", "listed_age")
+        )
+
+    join.then(conflicts)
+    return StreamJob(join.stream, FileSink.of(join.stream, output), checkpoint, balancer=join)
 
 
 def summarise_answers(
@@ -130,26 +191,28 @@ def summarise_answers(
     timing: Timing = Timing(),
 ) -> StreamJob:
     """Store for each finished period its pairs, its unanswered records and the mean wait."""
-    matches = _answers(_sides(left, right), "left", timing, checkpoint)
-    wait = (F.unix_micros("timestamp2") - F.unix_micros("timestamp1")).cast("double")
-    waits = matches.select(
-        "left_id", "timestamp1", wait.isNotNull().cast("bigint").alias("pairs"), wait.alias("wait")
-    )
-    window = F.window("timestamp1", period)
-    totals = F.sum("pairs").alias("pairs"), F.sum("wait").alias("wait")
-    if COPY in matches.columns:
-        # Only all copies of a left record together can tell whether it went unanswered.
-        waits = waits.groupBy(window, "left_id").agg(*totals)
-        window = F.window("window", period)
-    unanswered = F.count_if(F.col("pairs") == 0).alias("unanswered")
-    periods = waits.groupBy(window).agg(*totals, unanswered)
-    periods = periods.select(
-        F.col("window.start").alias("window_start"),
-        "pairs",
-        "unanswered",
-        (F.try_divide("wait", "pairs") / 1e6).alias("mean_wait_seconds"),
+
+    def subtotals(matches: DataFrame) -> DataFrame:
+        wait = (F.unix_micros("timestamp2") - F.unix_micros("timestamp1")).cast("double")
+        return matches.groupBy(period_start("timestamp1", period).alias("window_start")).agg(
+            F.count(wait).alias("pairs"),
+            F.count_if(wait.isNull()).alias("unanswered"),
+            F.sum(wait).alias("wait"),
+        )
+
+    def totals(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("window_start").agg(
+            F.sum("pairs").alias("pairs"),
+            F.sum("unanswered").alias("unanswered"),
+            (F.try_divide(F.sum("wait"), F.sum("pairs")) / 1e6).alias("mean_wait_seconds"),
+        )
+
+    join = _answers(_sides(left, right), "left", timing, checkpoint)
+    parts, last_answer = subtotals(join.stream), micros(timing.within)
+    periods = PeriodSummaries(
+        parts, "window_start", period, totals, output, checkpoint, wait_micros=last_answer + 1
     )
-    return StreamJob(periods, FileSink.of(periods, output), checkpoint)
+    return StreamJob(join.stream, _Settled(PerBatch(subtotals, periods)), checkpoint, balancer=join)
 
 
 def match_clicks_to_purchases(
@@ -176,8 +239,8 @@ def match_clicks_to_purchases(
         of_type(events, "click", click_time),
         of_type(events if purchases is None else purchases, "purchase", purchase_time),
     )
-    matches = _answers(sides, "left", timing, checkpoint, keys, ("click_ts", "purchase_ts"))
-    return StreamJob(matches, _settled_log(matches, output), checkpoint)
+    join = _answers(sides, "left", timing, checkpoint, keys, ("click_ts", "purchase_ts"))
+    return StreamJob(join.stream, _settled_log(join.stream, output), checkpoint, balancer=join)
 
 
 def measure_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -242,21 +305,36 @@ def _answers(
     checkpoint: str,
     keys: Keys = "name",
     times: tuple[str, str] = RECORD_TIMES,
-) -> DataFrame:
+) -> BalancedIntervalJoin:
     """The interval join of two streams, which may still have to be settled."""
-    hot_left, hot_right = hot_keys_at_start(sides, keys, checkpoint)
-    return interval_join(
-        *_watermarked(sides, times, timing, checkpoint),
-        keys,
-        *times,
-        upper=timing.within,
-        how=how,
-        hot_left=hot_left,
-        hot_right=hot_right,
-        settle_later=True,
-    )
+
+    def join(balanced: BalancedIntervalJoin) -> DataFrame:
+        return interval_join(
+            *_watermarked(sides, times, timing, checkpoint),
+            keys,
+            *times,
+            upper=timing.within,
+            how=how,
+            hot_left=balanced.lanes(0),
+            hot_right=balanced.lanes(1),
+            settle_later=True,
+        )
+
+    return BalancedIntervalJoin(sides, keys, checkpoint, join)
 
 
 def _settled_log(matches: DataFrame, output: str) -> BatchSink:
-    log = BatchLog.of(matches.drop(COPY), output)
-    return PerBatch(settle_matches, log, cache=COPY in matches.columns)
+    return _Settled(BatchLog.of(matches.drop(COPY), output))
+
+
+class _Settled(BatchSink):
+    """Settles an interval join's batches, which have copies only while some key is hot."""
+
+    def __init__(self, sink: BatchSink):
+        self.sink = sink
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        PerBatch(settle_matches, self.sink, cache=COPY in batch.columns).write(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.sink.read()

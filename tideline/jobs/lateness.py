@@ -3,102 +3,113 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.times import clock_micros
 from tideline.functions.windows import ALLOWED_DELAY, Windows
-from tideline.jobs.feeds import LEFT_DELAY, RIGHT_DELAY, left_records, right_records, timed_records
+from tideline.jobs.feeds import timed_records
+from tideline.jobs.windows import NAME_WINDOWS, count_name_windows
 from tideline.operators.lateness import loss_by_delay
+from tideline.operators.records import FAULT, check_lines
 from tideline.operators.sketches import approx_quantiles
+from tideline.sinks.base import FanOut, PerBatch
 from tideline.sinks.batch_log import BatchLog
+from tideline.sources.schemas import LAYOUTS
+from tideline.sources.state import read_aggregate_state
 from tideline.streaming.runner import StreamJob
-from tideline.streaming.watermarks import WithWatermark
-
-BATCH_PROGRESS = (
-    "records BIGINT, max_time TIMESTAMP_LTZ, watermark TIMESTAMP_LTZ,"
-    " late_records BIGINT, dropped_records BIGINT"
-)
-LATE_FOR_WINDOWS = (
-    "line_id BIGINT, delivery INT, timestamp TIMESTAMP_LTZ, name STRING, missed_windows INT"
-)
-LATE_FOR_JOINS = (
-    "side STRING, line_id BIGINT, delivery INT, name STRING,"
-    " event_time TIMESTAMP_LTZ, watermark TIMESTAMP_LTZ"
-)
-
-
-def log_watermark_progress(
-    lines: DataFrame,
-    output: str,
-    checkpoint: str,
-    windows: Windows = Windows(),
-    delay: str = ALLOWED_DELAY,
-) -> StreamJob:
-    """Log for each batch its watermark, its input and how much of it a windowed count misses.
-
-    A late record misses at least one of its windows, a dropped record all of them.
-    """
-
-    def progress(records: DataFrame, watermark: Column) -> DataFrame:
-        missed = windows.missed("timestamp", watermark)
-        return records.agg(
-            F.count("*").alias("records"),
-            F.max("timestamp").alias("max_time"),
-            watermark.alias("watermark"),
-            F.count_if(missed > 0).alias("late_records"),
-            F.count_if(missed == windows.holding("timestamp")).alias("dropped_records"),
-        )
+from tideline.streaming.watermarks import SideTable, results_of, with_inputs
 
-    log = BatchLog(lines.sparkSession, output, BATCH_PROGRESS)
-    sink = WithWatermark({"timestamp": delay}, progress, log, checkpoint)
-    return StreamJob(timed_records(lines).select("timestamp"), sink, checkpoint)
+BATCH_FIGURES = "delivery INT, line_count BIGINT, malformed BIGINT, missed BIGINT"
 
 
-def capture_late_records(
+def audit_name_windows(
     lines: DataFrame,
     output: str,
     checkpoint: str,
+    mode: str = "append",
     windows: Windows = Windows(),
     delay: str = ALLOWED_DELAY,
 ) -> StreamJob:
-    """Store the records that a windowed count ignores wholly or in part, as they arrive."""
-
-    def late(records: DataFrame, watermark: Column) -> DataFrame:
-        missed = windows.missed("timestamp", watermark)
-        return records.withColumn("missed_windows", missed).where(F.col("missed_windows") > 0)
-
-    records = timed_records(lines).select("line_id", "delivery", "timestamp", "name")
-    log = BatchLog(lines.sparkSession, output, LATE_FOR_WINDOWS)
-    sink = WithWatermark({"timestamp": delay}, late, log, checkpoint)
-    return StreamJob(records, sink, checkpoint)
+    """Run count_name_windows, and store beside its counts every line that they leave out.
 
+    Inside ``output``, ``windows`` has the counts, ``malformed`` the lines that are no records and
+    ``late`` the records that miss at least one of their windows. ``progress`` has a row for each
+    batch, where a dropped record is one that missed all its windows.
+    """
+    is_record = F.col(FAULT).isNull()
+
+    def missed(watermark: Column) -> Column:
+        return F.when(is_record, windows.missed("timestamp", watermark))
+
+    def malformed(checked: DataFrame, watermark: Column) -> DataFrame:
+        return checked.where(~is_record).select("line_id", "delivery", "value", FAULT)
+
+    def late(checked: DataFrame, watermark: Column) -> DataFrame:
+        misses = missed(watermark).alias("missed_windows")
+        records = checked.select("line_id", "delivery", "timestamp", "name", misses)
+        return records.where("missed_windows > 0")
+
+    def progress(checked: DataFrame, watermark: Column) -> DataFrame:
+        return checked.agg(
+            F.max("delivery").alias("delivery"),
+            F.count("*").alias("line_count"),
+            F.count(FAULT).alias("malformed"),
+            F.count_if(is_record).alias("records"),
+            F.max(F.when(is_record, F.col("timestamp"))).alias("max_time"),
+            watermark.alias("watermark"),
+            F.coalesce(F.sum(missed(watermark)), F.lit(0)).alias("missed"),
+            F.count_if(missed(watermark) > 0).alias("late_records"),
+            F.count_if(missed(watermark) == windows.holding("timestamp")).alias("dropped_records"),
+        )
 
-def capture_late_join_records(
-    left: DataFrame,
-    right: DataFrame,
-    output: str,
-    checkpoint: str,
-    left_delay: str = LEFT_DELAY,
-    right_delay: str = RIGHT_DELAY,
-) -> StreamJob:
-    """Store the records of either feed that the watermarked joins drop, as they arrive."""
+    count = count_name_windows(lines, f"{output}/windows", checkpoint, mode, windows, delay)
+    checked = check_lines(lines.select("line_id", "delivery", "value"), LAYOUTS["timed_lines"])
+    checked = checked.withColumn("value", F.when(~is_record, F.col("value"))).drop("sex")
+    side_tables = [
+        SideTable(checked, select, f"{output}/{select.__name__}", checkpoint)
+        for select in (malformed, late, progress)
+    ]
+    tables = FanOut(PerBatch(results_of, count.sink), *side_tables)
+    return StreamJob(with_inputs(count.stream, checked), tables, checkpoint, mode, count.every)
 
-    def side(records: DataFrame, name: str, time_col: str) -> DataFrame:
-        return records.select(F.lit(name).alias("side"), "line_id", "delivery", "name", time_col)
 
-    def dropped(records: DataFrame, watermark: Column) -> DataFrame:
-        times = {"event_time": F.coalesce("timestamp1", "timestamp2"), "watermark": watermark}
-        timed = records.withColumns(times).drop("timestamp1", "timestamp2")
-        return timed.where(F.col("event_time") <= F.col("watermark"))
+def balance_window_ledger(spark: SparkSession, audit: str, checkpoint: str) -> DataFrame:
+    """Account for all lines so far after each batch of an audit_name_windows in append mode.
 
-    both = side(left_records(left), "left", "timestamp1").unionByName(
-        side(right_records(right), "right", "timestamp2"), allowMissingColumns=True
+    ``audit`` is that job's output. Every window of a record is missed, closed or still open. Open
+    windows are read from the checkpoint, which must retain every batch; see Spark's setting
+    ``spark.sql.streaming.minBatchesToRetain``.
+    """
+    progress = BatchLog(spark, f"{audit}/progress", BATCH_FIGURES)
+    # The windows that a batch's records close leave the state with the batch after it.
+    emitted = BatchLog(spark, f"{audit}/windows", NAME_WINDOWS).read()
+    closing = emitted.select((F.col("batch_id") - 1).alias("batch_id"), "count")
+    held = [
+        read_aggregate_state(spark, checkpoint, batch_id).select(F.lit(batch_id), "count")
+        for batch_id in progress.batch_ids()
+    ]
+
+    def totals(counts: DataFrame, kind: str) -> DataFrame:
+        sums = F.count("*").alias(f"{kind}_rows"), F.sum("count").alias(f"{kind}_count")
+        return counts.groupBy("batch_id").agg(*sums)
+
+    batches = (
+        progress.read()
+        .where("line_count > 0")
+        .join(totals(closing, "closed"), "batch_id", "left")
+        .join(totals(reduce(DataFrame.union, held, closing.limit(0)), "held"), "batch_id", "left")
+        .fillna(0, ["closed_rows", "closed_count", "held_rows", "held_count"])
     )
-    delays = {"timestamp1": left_delay, "timestamp2": right_delay}
-    log = BatchLog(left.sparkSession, output, LATE_FOR_JOINS)
-    return StreamJob(both, WithWatermark(delays, dropped, log, checkpoint), checkpoint)
+    still_open = {f"open_{n}": F.col(f"held_{n}") - F.col(f"closed_{n}") for n in ("rows", "count")}
+    # One row per batch is all that this window sees.
+    running = [
+        F.sum(name).over(Window.orderBy("batch_id")).alias(name)
+        for name in ("line_count", "malformed", "missed", "closed_rows", "closed_count")
+    ]
+    return batches.withColumns(still_open).select("delivery", *running, *still_open)
 
 
 def compare_delays(

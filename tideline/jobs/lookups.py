@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from tideline.functions.windows import ALLOWED_DELAY, Windows
 from tideline.jobs.feeds import person_records, right_records, watermarked_records, with_ages
 from tideline.operators.counts import count_by, window_aggregate
-from tideline.operators.lookups import audit_lookup
+from tideline.operators.lookups import audit_lookup, enrich
+from tideline.operators.skew import find_hot_keys
 from tideline.sinks.base import BatchSink, PerBatch
 from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink
+from tideline.sinks.history_table import HistoryTable
 from tideline.sinks.keyed_table import KeyedTable
 from tideline.sinks.lookup_table import LookupTable
 from tideline.storage import cached
 from tideline.streaming.runner import StreamJob
 
 ENRICHED_RECORDS = "line_id BIGINT, name STRING, sex STRING, age INT"
+AGE_COUNTS = "age INT, count BIGINT"
+AGE_COUNT_CHANGES = "delivery INT, age INT, previous_count BIGINT, count BIGINT"
 
 
 def audit_people(people: DataFrame) -> DataFrame:
@@ -34,8 +38,8 @@ def log_records_with_ages(
 ) -> StreamJob:
     """Log name,sex records with their listed ages; a left join keeps unknown names too."""
     records = person_records(lines).select("line_id", "name", "sex")
-    rows = with_ages(records, people, how, checkpoint).select(*records.columns, "age")
-    return StreamJob(rows, BatchLog.of(rows, output), checkpoint, "update")
+    rows, balancer = with_ages(records, people, how, checkpoint)
+    return StreamJob(rows, BatchLog.of(rows, output), checkpoint, "update", balancer=balancer)
 
 
 def count_by_sex_and_age(
@@ -63,11 +67,14 @@ def count_age_windows(
     delay: str = ALLOWED_DELAY,
 ) -> StreamJob:
     """Count records per listed age in sliding windows, and append each closed window to files."""
+
+    def count(joined: DataFrame) -> DataFrame:
+        total = F.sum(F.coalesce("listings", F.lit(1))).alias("count")
+        return window_aggregate(joined, "timestamp", "age", windows, total)
+
     records = watermarked_records(lines, delay).select("line_id", "timestamp", "name")
-    joined = with_ages(records, _listings(people), "left", checkpoint)
-    total = F.sum(F.coalesce("listings", F.lit(1))).alias("count")
-    counts = window_aggregate(joined, "timestamp", "age", windows, total)
-    return StreamJob(counts, FileSink.of(counts, output), checkpoint)
+    counts, balancer = with_ages(records, _listings(people), "left", checkpoint, then=count)
+    return StreamJob(counts, FileSink.of(counts, output), checkpoint, balancer=balancer)
 
 
 def count_unknown_names(
@@ -105,11 +112,34 @@ def count_events_by_segment(
 
 
 def update_ages(lines: DataFrame, people: DataFrame, output: str, checkpoint: str) -> StreamJob:
-    """Keep a copy of the lookup table in which a name's newest reported age replaces its rows."""
+    """Keep a copy of the lookup table in which a name's newest reported age replaces its rows.
+
+    Of reports with the same time, the greatest line id wins, and without ids the greatest age.
+    """
     reports = _age_reports(lines)
     return StreamJob(reports, _age_table(people, reports, output), checkpoint)
 
 
+def track_age_history(lines: DataFrame, output: str, checkpoint: str) -> StreamJob:
+    """Keep each name's reported ages with the time from and to which each held.
+
+    Nothing is dropped as late, so a report can split, shift, replace or merge earlier versions.
+    """
+    reports = _age_reports(lines)
+    history = HistoryTable(reports, output, "name", "as_of", "age", tie_break="line_id")
+    return StreamJob(reports, history, checkpoint)
+
+
+def count_current_ages(lines: DataFrame, output: str, checkpoint: str) -> StreamJob:
+    """Count names by their newest reported age, and log how each batch moved the counts.
+
+    A newer report takes a name away from its old age. The counts are in ``<output>/counts``, which
+    has no row for an age without names, and the log is ``<output>/changes``.
+    """
+    reports = right_records(lines).select("delivery", "name", "timestamp2", "line_id", "age")
+    return StreamJob(reports, _CurrentAgeCounts(reports, output), checkpoint)
+
+
 def enrich_from_updated_ages(
     lines: DataFrame, right: DataFrame, people: DataFrame, output: str, checkpoint: str
 ) -> StreamJob:
@@ -135,15 +165,52 @@ class _EnrichThenUpdate(BatchSink):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             records = batch.where(~F.col("is_report")).select("line_id", "name", "sex")
-            ages = self.ages.read(before_batch=batch_id).select("name", "age")
-            rows = records.join(ages, "name", "left").select(*self.enriched.schema.names)
-            self.enriched.write(rows, batch_id)
+            ages = self.ages.read(batch_id, only=records.select("name")).select("name", "age")
+            with cached(ages):
+                rows = enrich(records, ages, "name", "left", lambda: find_hot_keys(records, "name"))
+                self.enriched.write(rows.select(*self.enriched.schema.names), batch_id)
             self.ages.write(batch.where("is_report"), batch_id)
 
     def read(self) -> DataFrame:
         return self.enriched.read()
 
 
+class _CurrentAgeCounts(BatchSink):
+    def __init__(self, reports: DataFrame, path: str):
+        spark = reports.sparkSession
+        self.newest = KeyedTable.of(self._newest(reports), f"{path}/newest", "name", merge=F.max)
+        has_names = F.col("count") > 0
+        self.counts = KeyedTable(spark, f"{path}/counts", AGE_COUNTS, "age", keep=has_names)
+        self.changes = BatchLog(spark, f"{path}/changes", AGE_COUNT_CHANGES)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(self._newest(batch)) as offered:
+            delivery = F.lit(batch.agg(F.max("delivery")).first()[0]).cast("int")
+            shifts = self._shifts(offered, self.newest.read(batch_id, only=offered.select("name")))
+            before = F.coalesce("count", F.lit(0))
+            changes = shifts.join(self.counts.read(batch_id), "age", "left")
+            changes = changes.select(delivery, "age", before, before + F.col("shift"))
+            self.changes.write(changes.toDF(*self.changes.schema.names), batch_id)
+            self.newest.write(offered, batch_id)
+        self.counts.write(self.changes.read([batch_id]), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.changes.read()
+
+    @staticmethod
+    def _newest(reports: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("timestamp2", "line_id", "age")).alias("report")
+        return reports.groupBy("name").agg(newest)
+
+    @staticmethod
+    def _shifts(offered: DataFrame, stored: DataFrame) -> DataFrame:
+        """``(age, shift)``: how many more names have each age once newer reports replace older."""
+        both = offered.join(stored.toDF("name", "old"), "name", "left")
+        steps = F.stack(F.lit(2), "report.age", F.lit(1), "old.age", F.lit(-1)).alias("age", "step")
+        moves = both.where("old IS NULL OR report > old").select(steps).dropna()
+        return moves.groupBy("age").agg(F.sum("step").alias("shift")).where("shift != 0")
+
+
 def _listings(people: DataFrame) -> DataFrame:
     """How often each name is listed with each age, so that repeats need not be joined."""
     return people.groupBy("name", "age").agg(F.count("*").alias("listings"))

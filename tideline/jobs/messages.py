@@ -13,7 +13,7 @@ from tideline.operators.messages import audit_order, from_messages, to_messages
 from tideline.operators.words import word_count
 from tideline.sinks.base import PerBatch
 from tideline.sinks.keyed_table import KeyedTable
-from tideline.sinks.topics import Topic, open_topic
+from tideline.sinks.topics import Producer, Topic, open_topic
 from tideline.streaming.runner import StreamJob
 
 
@@ -23,17 +23,22 @@ def publish_word_counts(
     checkpoint: str,
     brokers: str | None = None,
     topic: str = "word_counts",
+    producer: Producer = None,
 ) -> StreamJob:
     """Publish word,count for every running word count that a batch changes, at least once."""
-    target = open_topic(lines.sparkSession, brokers, topic, output)
+    target = open_topic(lines.sparkSession, brokers, topic, output, producer)
     return StreamJob(to_messages(word_count(lines)), target, checkpoint, "update")
 
 
 def publish_line_counts(
-    lines: DataFrame, output: str, brokers: str | None = None, topic: str = "line_counts"
+    lines: DataFrame,
+    output: str,
+    brokers: str | None = None,
+    topic: str = "line_counts",
+    producer: Producer = None,
 ) -> Topic:
     """Count the identical whole lines of a table, and publish line,count for each."""
-    target = open_topic(lines.sparkSession, brokers, topic, output)
+    target = open_topic(lines.sparkSession, brokers, topic, output, producer)
     target.publish(to_messages(count_by(lines, "value")))
     return target
 

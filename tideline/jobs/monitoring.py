@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.times import to_instant
+from tideline.functions.times import as_instant, micros, to_instant
 from tideline.operators.counts import count_by
 from tideline.operators.records import FAULT, check_lines
 from tideline.operators.sessions import silences
 from tideline.sinks.base import BatchSink
-from tideline.sinks.files import FileSnapshot
+from tideline.sinks.derived_table import DerivedTable
+from tideline.sinks.keyed_table import KeyedTable
 from tideline.sinks.session_table import SessionTable
 from tideline.sources.schemas import LAYOUTS
+from tideline.storage import cached
 from tideline.streaming.runner import StreamJob
 
 SILENCE_ALERTS = "feeder STRING, silent_from TIMESTAMP_LTZ, resumed_at TIMESTAMP_LTZ"
@@ -39,21 +41,37 @@ def alert_on_silent_feeders(
     activity in ``<output>/activity``, so a line that comes out of order can also withdraw one.
     """
     signs_of_life = lines.select("feeder", to_instant("received_at").alias("received_at"))
-    activity = SessionTable(signs_of_life, f"{output}/activity", "feeder", "received_at", gap)
-    alerts = FileSnapshot(lines.sparkSession, f"{output}/alerts", SILENCE_ALERTS, "parquet")
-    return StreamJob(signs_of_life, _SilenceAlerts(activity, alerts), checkpoint)
+    return StreamJob(signs_of_life, _SilenceAlerts(signs_of_life, output, gap), checkpoint)
 
 
 class _SilenceAlerts(BatchSink):
-    def __init__(self, activity: SessionTable, alerts: FileSnapshot):
-        self.activity = activity
-        self.alerts = alerts
+    """Revises only the alerts that reach into the time which a batch can have changed."""
+
+    def __init__(self, signs: DataFrame, path: str, gap: str):
+        spark = signs.sparkSession
+        self.gap = gap
+        self.activity = SessionTable(signs, f"{path}/activity", "feeder", "received_at", gap)
+        self.clock = KeyedTable(spark, f"{path}/clock", "now BIGINT", keys=[], merge=F.max)
+        self.alerts = DerivedTable(spark, f"{path}/alerts", SILENCE_ALERTS)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.activity.write(batch, batch_id)
+        with cached(batch):
+            self.activity.write(batch, batch_id)
+            times = self.clock.read(batch_id).union(batch.select(F.unix_micros("received_at")))
+            since, now = times.agg(F.min("now") - micros(self.gap), F.max("now")).first()
+        one_row = batch.sparkSession.range(1, numPartitions=1)
+        self.clock.write(one_row.select(F.lit(now).cast("bigint").alias("now")), batch_id)
+
+        since, now = as_instant(since), as_instant(now)
+        old = self.alerts.read(batch_id)
+        old = old.where(F.isnull("resumed_at") | (F.col("resumed_at") >= since))
+        # An alert from before that time stands in for the spell that ended there.
+        ended = old.where(F.col("silent_from") < since)
+        spells = self.activity.read().where(F.col("last_time") >= since).drop("records")
+        spells = spells.union(ended.select("feeder", "silent_from", "silent_from"))
         # Lines without a feeder tell how late it is, but are nobody's silence.
-        pauses = silences(self.activity.read(), "feeder", self.activity.gap)
-        self.alerts.write(pauses.where(F.col("feeder").isNotNull()), batch_id)
+        new = silences(spells.where(F.col("feeder").isNotNull()), "feeder", self.gap, now)
+        self.alerts.replace(old, new, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

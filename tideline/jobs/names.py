@@ -63,6 +63,7 @@ def track_latest_sightings(lines: DataFrame, output: str, checkpoint: str) -> St
     """Keep one row per name: first and last sighting, latest sex and number of records.
 
     Latest goes by event time and then by line id, so a late record never overwrites a newer one.
+    Between text lines, which have no id, a tie goes to the greatest sex.
     """
     current = (
         timed_records(lines)
@@ -70,7 +71,7 @@ def track_latest_sightings(lines: DataFrame, output: str, checkpoint: str) -> St
         .agg(
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
-            F.max_by("sex", F.struct("timestamp", "line_id")).alias("sex"),
+            F.max(F.struct("timestamp", "line_id", "sex"))["sex"].alias("sex"),
             F.count("*").alias("records"),
         )
     )

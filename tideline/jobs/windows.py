@@ -6,11 +6,13 @@ Records that come later no longer count in it.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import Keys
-from tideline.functions.times import to_clock
+from tideline.functions.times import micros, to_clock
 from tideline.functions.windows import ALLOWED_DELAY, WINDOW_SIZE, Windows
 from tideline.jobs.feeds import (
     LEFT_DELAY,
@@ -32,16 +34,16 @@ from tideline.sinks.base import PerBatch
 from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.files import FileSink, FileSnapshot
 from tideline.sinks.keyed_table import KeyedTable
-from tideline.sinks.topics import open_topic
-from tideline.sources.state import read_aggregate_state
+from tideline.sinks.topics import Producer, open_topic
+from tideline.sources.state import has_state, read_aggregate_state
+from tideline.sources.tables import empty_table
 from tideline.storage import materialize
 from tideline.streaming.event_times import with_lasting_event_time
 from tideline.streaming.runner import EVERY_TWO_SECONDS, StreamJob
+from tideline.streaming.watermarks import PeriodSummaries
 
 WINDOW_AND_NAME = ["window_start", "window_end", "name"]
-NAME_WINDOW_STATE = (
-    "window STRUCT<start: TIMESTAMP_LTZ, end: TIMESTAMP_LTZ>, name STRING, count BIGINT"
-)
+NAME_WINDOWS = "window_start TIMESTAMP_LTZ, window_end TIMESTAMP_LTZ, name STRING, count BIGINT"
 WINDOW_RANKING = "window_start TIMESTAMP_LTZ, rank INT, name STRING, count BIGINT"
 
 
@@ -81,7 +83,9 @@ def count_name_windows(
 
 def list_open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Show the counts so far of the windows that a count of names has not yet closed."""
-    state = read_aggregate_state(spark, checkpoint, NAME_WINDOW_STATE)
+    if not has_state(spark, checkpoint):
+        return empty_table(spark, NAME_WINDOWS)
+    state = read_aggregate_state(spark, checkpoint)
     return state.select("window.*", "name", "count").toDF(*WINDOW_AND_NAME, "count")
 
 
@@ -149,8 +153,12 @@ def roll_up_name_windows(
     delay: str = ALLOWED_DELAY,
 ) -> StreamJob:
     """Count names in tumbling windows, and append each closed hour's total and busiest window."""
-    hours = roll_up_windows(watermarked_records(lines, delay), "timestamp", "name", size, period)
-    return StreamJob(hours, FileSink.of(hours, output), checkpoint)
+    if micros(period) % micros(size):
+        raise ValueError(f"windows of {size} do not fit into a period of {period}")
+    counts = _name_window_counts(watermarked_records(lines, delay), Windows(size, size))
+    roll_up = partial(roll_up_windows, keys="name", period=period)
+    hours = PeriodSummaries(counts, "window_start", period, roll_up, output, checkpoint)
+    return StreamJob(counts, hours, checkpoint)
 
 
 def rank_names_per_window(
@@ -179,6 +187,7 @@ def publish_burst_alerts(
     checkpoint: str,
     brokers: str | None = None,
     topic: str = "burst_alerts",
+    producer: Producer = None,
     threshold: int = 10,
     windows: Windows = Windows(),
     delay: str = ALLOWED_DELAY,
@@ -187,7 +196,8 @@ def publish_burst_alerts(
     counts = _name_window_counts(watermarked_records(lines, delay), windows)
     bursts = counts.where(F.col("count") >= threshold)
     alerts = to_messages(bursts, [to_clock("window_start"), "name", "count"])
-    return StreamJob(alerts, open_topic(lines.sparkSession, brokers, topic, output), checkpoint)
+    target = open_topic(lines.sparkSession, brokers, topic, output, producer)
+    return StreamJob(alerts, target, checkpoint)
 
 
 def _name_window_counts(records: DataFrame, windows: Windows) -> DataFrame:

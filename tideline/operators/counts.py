@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
 from tideline.functions.columns import Keys, column, key_names
-from tideline.functions.times import parse_time, to_instant
+from tideline.functions.times import parse_time, period_start, to_instant
 from tideline.functions.windows import ALLOWED_DELAY, WINDOW_SIZE, WINDOW_SLIDE, Windows
 
 
@@ -71,22 +71,17 @@ def window_count_by_pane(
     return window_aggregate(panes, time_col, keys, windows, F.sum("count").alias("count"))
 
 
-def roll_up_windows(
-    rows: DataFrame, time_col: str, keys: Keys, size: str, period: str
-) -> DataFrame:
-    """Count rows in tumbling windows of ``size``, then sum these up per ``period``.
+def roll_up_windows(counts: DataFrame, keys: Keys, period: str) -> DataFrame:
+    """Sum up a table of tumbling ``window_count`` per ``period``.
 
-    Gives ``(period_start, *keys, count, peak_count, active_windows)``. A stream drops a row when
-    its short window has closed, and emits a period when that has.
+    Gives ``(period_start, *keys, count, peak_count, active_windows)``.
     """
-    keys = key_names(keys)
-    counts = rows.groupBy(F.window(column(time_col), size), *keys).count()
-    periods = counts.groupBy(F.window("window", period), *keys).agg(
+    start = period_start("window_start", period).alias("period_start")
+    return counts.groupBy(start, *key_names(keys)).agg(
         F.sum("count").alias("count"),
         F.max("count").alias("peak_count"),
         F.count("*").alias("active_windows"),
     )
-    return periods.select(F.col("window.start").alias("period_start"), "*").drop("window")
 
 
 def first_arrivals(rows: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:

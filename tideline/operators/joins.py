@@ -5,6 +5,7 @@ Apart from the keys, the two sides need different column names. Times are of typ
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,12 @@ RANGES_PER_SLICE = 4
 # In an unsettled join: null for a pair, else (number, of) to say which copy of a row this is.
 COPY = "_copy"
 
+# In an interval join's state, the right side's join columns have this prefix.
+TWIN = "_twin_"
+
+# Hot keys, or a function from a slice of time to a row's number of lanes in it.
+SliceLanes = HotKeys | Callable[[Column], Column]
+
 
 def join_streams(
     left: DataFrame,
@@ -51,8 +58,8 @@ def interval_join(
     lower: str = "0 seconds",
     upper: str = ANSWER_TIME,
     how: str = "left",
-    hot_left: HotKeys | None = None,
-    hot_right: HotKeys | None = None,
+    hot_left: SliceLanes | None = None,
+    hot_right: SliceLanes | None = None,
     settle_later: bool = False,
 ) -> DataFrame:
     """Pair rows with equal keys and ``left_time + lower <= right_time <= left_time + upper``.
@@ -71,30 +78,48 @@ def interval_join(
     keys, reach = key_names(on), _Reach(left_time, right_time, lower, upper)
     payload = [column(name) for name in left.columns + right.columns if name not in keys]
 
-    left, right, lanes = spread(left, right, keys, hot_left, hot_right)
-    right = right.select("*", F.posexplode(reach.right_slices()).alias("_nth_slice", "_slice"))
+    def lanes_in(time_slice: Column, hot: SliceLanes | None) -> Column:
+        return hot(time_slice) if callable(hot) else lane_count(keys, hot)
+
     # Plain equality would let Spark filter out null keys before they reach the watermark. So the
     # keys compare null-safely, and left rows without one wait in odd slots that no right row has.
     left = left.withColumn("_slot", 2 * reach.left_slice() + (~_has_key(keys)).cast("int"))
-    right = right.withColumn("_slot", 2 * F.col("_slice"))
+    right = right.withColumn("_slot", F.explode(reach.right_slices()))
+    right = right.withColumn("_slot", 2 * F.col("_slot"))
+    counts = [None if h is None else lanes_in(stored_slice(), h) for h in (hot_left, hot_right)]
+    left, right, lanes = spread(left, right, keys, *counts)
+
+    twins = {name: f"{TWIN}{name}" for name in [*keys, *lanes, "_slot"]}
+    same = all_of(column(name).eqNullSafe(column(twin)) for name, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), same & reach.holds(), how)
+    alone = F.when(F.isnull(twins["_slot"]), "left").when(F.isnull("_slot"), "right")
+    either = [F.coalesce(column(name), column(twin)).alias(name) for name, twin in twins.items()]
+    joined = joined.select(*either, *payload, alone.alias("_alone"))
 
     if how == "full" or (how == "left" and hot_right):
         if left.isStreaming and not settle_later:
             raise ValueError(f"this {how} join of streams needs settle_later")
-        left = left.withColumn("_left_copy", _copy(keys, hot_right, RIGHT_LANE))
-        nth_slice, slices = F.col("_nth_slice"), F.size(reach.right_slices())
-        right = right.withColumn("_right_copy", _copy(keys, hot_left, LEFT_LANE, nth_slice, slices))
-        is_alone = F.col("_left_copy").isNull() | F.col("_right_copy").isNull()
-        payload.append(F.when(is_alone, F.coalesce("_left_copy", "_right_copy")).alias(COPY))
 
-    twins = {name: f"_twin_{name}" for name in [*keys, *lanes, "_slot"]}
-    same = all_of(column(name).eqNullSafe(column(twin)) for name, twin in twins.items())
-    joined = left.join(right.withColumnsRenamed(twins), same & reach.holds(), how)
-    either_key = [F.coalesce(column(key), column(twins[key])).alias(key) for key in keys]
-    joined = joined.select(*either_key, *payload)
+        def copy(slices: Column, lane: str, hot: SliceLanes | None) -> Column:
+            """A row is in every lane of each of its slices, of which it has two at most."""
+            number = stored_slice() - slices[0] + (2 * F.col(lane) if lane in lanes else 0)
+            copies = F.aggregate(slices, F.lit(0), lambda n, each: n + lanes_in(each, hot))
+            return F.struct(number.alias("number"), copies.alias("of"))
+
+        of_left = copy(F.array(reach.left_slice()), RIGHT_LANE, hot_right)
+        of_right = copy(reach.right_slices(), LEFT_LANE, hot_left)
+        side = F.col("_alone")
+        payload.append(F.when(side == "left", of_left).when(side == "right", of_right).alias(COPY))
+
+    joined = joined.select(*map(column, keys), *payload)
     return joined if settle_later else settle_matches(joined)
 
 
+def stored_slice() -> Column:
+    """The slice of time in which an ``interval_join`` holds a row."""
+    return floor_div(F.col("_slot"), 2)
+
+
 def settle_matches(batch: DataFrame) -> DataFrame:
     """Finish an ``interval_join``: a row stayed alone only if all of its copies did.
 
@@ -154,14 +179,5 @@ class _Reach:
         return floor_div(F.coalesce(F.unix_micros(column(time)), F.lit(0)) - earlier_by, length)
 
 
-def _copy(
-    keys: list[str], hot: HotKeys | None, lane: str, nth: Column | int = 0, slices: Column | int = 1
-) -> Column:
-    """Which copy a row is, and of how many, when it is in every lane of each of its slices."""
-    lanes = lane_count(keys, hot)
-    number = lanes * nth + (F.col(lane) if hot else 0)
-    return F.struct(number.alias("number"), (lanes * slices).alias("of"))
-
-
 def _has_key(keys: list[str]) -> Column:
     return all_of(column(key).isNotNull() for key in keys)

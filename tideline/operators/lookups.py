@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tideline.functions.columns import Keys, all_of, column, key_names
-from tideline.operators.skew import HotKeys, find_hot_keys, spread
+from tideline.operators.skew import HotKeys, find_hot_keys, lane_count, spread
+from tideline.storage import materialize_bucketed
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
@@ -26,9 +27,10 @@ def enrich(
     """Add the columns of ``table`` to each row of ``stream``, once per row with the same key.
 
     An unmatched row is dropped (``"inner"``) or comes out at once with nulls (``"left"``). The
-    join keeps no state. A table measured to fit ``broadcast_limit`` is broadcast. With a larger
-    one both sides are shuffled, and the table's hot keys and the stream's ``hot_keys`` are salted.
-    These may be given as a function, which is called only in that case.
+    join keeps no state. A table measured to fit ``broadcast_limit`` is broadcast. A larger one is
+    stored once in sorted buckets, so that a batch shuffles only its own rows, and the table's hot
+    keys and the stream's ``hot_keys`` are salted. These may be given as a function, which is
+    called only in that case.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -36,18 +38,23 @@ def enrich(
     if fits_broadcast(table, broadcast_limit):
         return stream.join(F.broadcast(table), keys, how)
     hot_in_stream = hot_keys() if callable(hot_keys) else hot_keys
-
-    def shuffled(rows: DataFrame, how: str, hot_in_rows: HotKeys | None = None) -> DataFrame:
-        left, right, lanes = spread(stream, rows, keys, hot_in_stream, hot_in_rows)
-        return left.join(right.hint("merge"), keys + lanes, how).drop(*lanes)
-
     table = table.where(all_of(column(key).isNotNull() for key in keys))
     hot_in_table = find_hot_keys(table, keys)
-    if how == "inner" or not hot_in_table:
-        return shuffled(table, how, hot_in_table)
-    # Copies of a stream row must not each be padded, so the unmatched rows are found apart.
-    unmatched = shuffled(table.select(*keys).distinct(), "left_anti")
-    return shuffled(table, "inner", hot_in_table).unionByName(unmatched, allowMissingColumns=True)
+    table = table.withColumn("_found", F.lit(True))
+    left, right, lanes = spread(stream, table, keys, hot_in_stream or None, hot_in_table or None)
+    if stream.isStreaming:
+        right = materialize_bucketed(right, keys + lanes, sort=True)
+    joined = left.join(right.hint("merge"), keys + lanes, how)
+    # A row is copied only if the table has its key, so a copy that finds nothing is not padded.
+    joined = joined.where(F.col("_found").isNotNull() | (lane_count(keys, hot_in_table) == 1))
+    return joined.drop(*lanes, "_found")
+
+
+def with_keys_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key, null or not, is listed. If the list is small, they are not shuffled."""
+    keys = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
+    same = all_of(column(n.removeprefix("_wanted_")).eqNullSafe(column(n)) for n in keys.columns)
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, same, "left_semi")
 
 
 def fits_broadcast(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:

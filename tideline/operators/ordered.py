@@ -59,6 +59,41 @@ def running_max(
     )
 
 
+def preceding(
+    rows: DataFrame, keys: Keys, order: Column, slices: Column, value: str, into: str
+) -> DataFrame:
+    """Add ``into``: the ``value`` of the key's row just before this one in ``order``, or null.
+
+    Each of the ``slices`` starts from one extra row with the last value before it.
+    """
+    keys = key_names(keys)
+    sliced = rows.withColumns({"_slice": slices, "_order": order, "_real": F.lit(True)})
+    last = sliced.groupBy(*keys, "_slice").agg(F.max_by(value, "_order").alias(value))
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    carried = last.withColumns({value: F.lag(value).over(by_slice), "_real": F.lit(False)})
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_real", "_order")
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumn(into, F.lag(value).over(in_slice))
+        .where("_real")
+        .drop("_slice", "_order", "_real")
+    )
+
+
+def versions(
+    reports: DataFrame, key: str, time_col: str, value: str, slice_length: str = "1 minute"
+) -> DataFrame:
+    """``(key, value, valid_from, valid_to)`` for each run of equal values in time.
+
+    A key has at most one report for each time, and no value is null. Its last version has no end.
+    """
+    order, slices = F.unix_micros(time_col), period_index(time_col, slice_length)
+    compared = preceding(reports.select(key, value, time_col), key, order, slices, value, "_before")
+    changes = compared.where(~column(value).eqNullSafe(F.col("_before"))).drop("_before")
+    bounded = preceding(changes, key, -order, -slices, time_col, "valid_to")
+    return bounded.withColumnRenamed(time_col, "valid_from")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

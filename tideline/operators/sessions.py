@@ -37,13 +37,11 @@ def merge_spans(spans: DataFrame, key: str, gap: str) -> DataFrame:
     )
 
 
-def silences(sessions: DataFrame, key: str, gap: str) -> DataFrame:
+def silences(sessions: DataFrame, key: str, gap: str, now: Column) -> DataFrame:
     """``(key, silent_from, resumed_at)`` for the time after each session.
 
-    A key's last session gives a row, with null ``resumed_at``, once any key has been active more
-    than ``gap`` after it.
+    A key's last session gives a row, with null ``resumed_at``, once ``now`` is over ``gap`` later.
     """
-    now = sessions.agg(F.max("last_time")).scalar()
     resumed_at = F.lead("first_time").over(Window.partitionBy(key).orderBy("first_time"))
     pauses = sessions.select(
         key, F.col("last_time").alias("silent_from"), resumed_at.alias("resumed_at")

@@ -16,20 +16,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.columns import Keys, column, key_names
+from tideline.functions.columns import Keys, all_of, column, key_names
 from tideline.operators.sketches import HeavyHitters
 from tideline.storage import is_single_machine
 
-# The number of lanes by key. Keys are given as text, the columns of one joined by commas.
+# The number of lanes by key. Keys are given as text; see ``key_text``.
 HotKeys = Mapping[str, int]
+# By key, how many lanes its rows would fill in each input. At least 1.
+Loads = dict[str, list[float]]
 
 # A lane takes a quarter of an even partition's share. A handful of rows proves no key hot.
 LANES_PER_PARTITION = 4
 MIN_ROWS_PER_LANE = 32
 
-# Keys with a smaller share keep their one lane, so that an input has at most 256 hot keys.
-_FREQUENT = HeavyHitters(share=1 / 256)
-
 # The columns that ``spread`` adds for the keys that are hot on the left and on the right.
 LEFT_LANE = "_left_lane"
 RIGHT_LANE = "_right_lane"
@@ -37,81 +36,102 @@ RIGHT_LANE = "_right_lane"
 
 def find_hot_keys(table: DataFrame, keys: Keys) -> HotKeys:
     """The keys that would crowd a shuffle partition, found in one pass with a bounded sketch."""
-    return summarise_keys(tagged_keys([table], keys)).get(0, {})
+    return as_lanes(measure_loads(tagged_keys([table], keys), inputs=1), 0)
 
 
 def tagged_keys(inputs: Sequence[DataFrame], keys: Keys) -> DataFrame:
     """``(input, key)`` for every row of ``inputs``, which are numbered from 0."""
     tagged = [
-        rows.select(F.lit(number).alias("input"), _key_text(keys).alias("key"))
+        rows.select(F.lit(number).alias("input"), key_text(keys).alias("key"))
         for number, rows in enumerate(inputs)
     ]
     return reduce(DataFrame.union, tagged)
 
 
-def summarise_keys(tagged: DataFrame) -> dict[int, HotKeys]:
-    """The hot keys of each input in a table of ``tagged_keys``, with lanes by their share.
+def measure_loads(tagged: DataFrame, inputs: int) -> Loads:
+    """The keys that overfill a lane in a table of ``tagged_keys``: fewer than there are lanes."""
+    all_lanes = LANES_PER_PARTITION * _useful_partitions(tagged.sparkSession)
+    sketch, loads = HeavyHitters(share=1 / all_lanes), defaultdict(lambda: [1.0] * inputs)
+    frequent = sketch.report(sketch.summarise(tagged, "key", "input"), "input")
+    for number, key, count, total in frequent.collect():
+        if (load := count / max(MIN_ROWS_PER_LANE, total / all_lanes)) > 1:
+            loads[key][number] = load
+    return dict(loads)
+
+
+def as_lanes(loads: Loads, side: int) -> HotKeys:
+    """The lanes that each key gets in one input.
 
     The lanes of a key that is hot on both sides form a grid. They are scaled down until its cells
     are as many as the hotter side needs, which keeps the copies to about their square root.
     """
-    all_lanes = LANES_PER_PARTITION * _useful_partitions(tagged.sparkSession)
-    frequent = _FREQUENT.report(_FREQUENT.summarise(tagged, "key", "input"), "input")
-    needed: dict[str, dict[int, float]] = defaultdict(dict)
-    for number, key, count, total in frequent.collect():
-        if (lanes := count / max(MIN_ROWS_PER_LANE, total / all_lanes)) > 1:
-            needed[key][number] = lanes
-    hot: dict[int, dict[str, int]] = defaultdict(dict)
-    for key, by_input in needed.items():
-        shrink = math.sqrt(math.prod(by_input.values()) / max(by_input.values()))
-        for number, lanes in by_input.items():
-            hot[number][key] = math.ceil(lanes / shrink)
-    return dict(hot)
+    return {
+        key: math.ceil(load[side] / math.sqrt(math.prod(load) / max(load)))
+        for key, load in loads.items()
+    }
 
 
 def spread(
     left: DataFrame,
     right: DataFrame,
     keys: Keys,
-    hot_left: HotKeys | None,
-    hot_right: HotKeys | None = None,
+    hot_left: HotKeys | Column | None,
+    hot_right: HotKeys | Column | None = None,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Add lane columns to both sides, and name them; every pair meets in exactly one lane.
 
     Keys that are hot on one side copy rows of the other, which an outer join would pad once each.
+    In place of its hot keys, a side may give a column with each row's number of lanes.
     """
     # Rows choose their own lane before they are copied, so that all copies of a row share it.
-    if hot_left:
+    if hot_left is not None:
         left = into_one_lane(left, keys, hot_left, LEFT_LANE)
-    if hot_right:
+    if hot_right is not None:
         right = into_one_lane(right, keys, hot_right, RIGHT_LANE)
         left = into_all_lanes(left, keys, hot_right, RIGHT_LANE)
-    if hot_left:
+    if hot_left is not None:
         right = into_all_lanes(right, keys, hot_left, LEFT_LANE)
     return left, right, [lane for lane in (LEFT_LANE, RIGHT_LANE) if lane in left.columns]
 
 
-def into_one_lane(rows: DataFrame, keys: Keys, hot: HotKeys, lane: str) -> DataFrame:
+def into_one_lane(rows: DataFrame, keys: Keys, hot: HotKeys | Column, lane: str) -> DataFrame:
     """Give each row one of its key's lanes, by a hash, so that a retried task chooses alike.
 
     The row's partition goes into the hash too, which spreads even a mass of identical rows.
     """
     hashable = [column(c) for c, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
     choice = F.hash(F.spark_partition_id(), *hashable)
-    return rows.withColumn(lane, F.pmod(choice, lane_count(keys, hot)))
+    # A stateful join's keys must not become nullable when the lanes change.
+    return rows.withColumn(lane, F.coalesce(F.pmod(choice, lane_count(keys, hot)), F.lit(0)))
 
 
-def into_all_lanes(rows: DataFrame, keys: Keys, hot: HotKeys, lane: str) -> DataFrame:
+def into_all_lanes(rows: DataFrame, keys: Keys, hot: HotKeys | Column, lane: str) -> DataFrame:
     """Copy each row into every lane of its key."""
     return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), lane_count(keys, hot) - 1)))
 
 
-def lane_count(keys: Keys, hot: HotKeys | None) -> Column:
+def lane_count(keys: Keys, hot: HotKeys | Column | None) -> Column:
     """The number of lanes that a row's key has."""
-    if not hot:
-        return F.lit(1)
-    lanes = F.create_map(*(F.lit(item) for entry in hot.items() for item in entry))
-    return F.coalesce(F.try_element_at(lanes, _key_text(keys)), F.lit(1))
+    return hot if isinstance(hot, Column) else by_key(keys, hot or {}, F.lit(1))
+
+
+def by_key(keys: Keys, numbers: Mapping[str, int], otherwise: Column | None = None) -> Column:
+    """The number that is listed for a row's key. Other keys cost one look into a hash set."""
+    if not numbers:
+        return F.lit(otherwise)
+    text, having = key_text(keys), defaultdict(list)
+    for key, number in numbers.items():
+        having[number].append(key)
+    listed = [F.when(text.isin(some), number) for number, some in having.items()]
+    return F.coalesce(F.when(text.isin(*numbers), F.coalesce(*listed)), F.lit(otherwise))
+
+
+def key_text(keys: Keys) -> Column:
+    """A key as text, that of several columns as a JSON array. Null if any part is null."""
+    parts = [column(key).cast("string") for key in key_names(keys)]
+    if len(parts) == 1:
+        return parts[0]
+    return F.when(all_of(part.isNotNull() for part in parts), F.to_json(F.array(*parts)))
 
 
 def _useful_partitions(spark: SparkSession) -> int:
@@ -119,7 +139,3 @@ def _useful_partitions(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     # A cluster may yet grow.
     return min(partitions, cores) if is_single_machine(spark) else partitions
-
-
-def _key_text(keys: Keys) -> Column:
-    return F.concat_ws(",", *(column(key).cast("string") for key in key_names(keys)))

@@ -99,13 +99,15 @@ WITH {CHECKED_LINES} SELECT feed, line_id, value, reason FROM checked WHERE reas
 
 
 def timed_trigger_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each batch took in and emitted while the person feed ran live, every two seconds."""
+    """When each batch of a live run at a two-second cadence started, and what it processed."""
     with Recording(spark, data_dir).replay("person_lines") as replay:
         job = replay.play_live(replay.declare(ingest.log_batch_volumes, feed="person_lines"))
         figures = "input_lines", "malformed_lines", "emitted_records"
-        return present(job.result(), "batch_id", "first_delivery", "last_delivery", *figures)
+        deliveries = "first_delivery", "last_delivery"
+        return present(job.result(), "batch_id", "started_at", *deliveries, *figures)
 
 
+# It states all columns but ``started_at``, which differs from run to run.
 TIMED_TRIGGER_BATCHES_SQL = f"""
 WITH {CHECKED_LINES}
 SELECT row_number() OVER (ORDER BY delivery) - 1 AS batch_id, delivery AS first_delivery,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.jobs import lateness
+from tideline.jobs import joins, lateness
 from tideline.plans.recording import Recording, present
 from tideline.plans.sql_parts import JOINED, WINDOWED
 
@@ -12,7 +12,7 @@ from tideline.plans.sql_parts import JOINED, WINDOWED
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery its records, its watermark, and how many records came too late."""
     with Recording(spark, data_dir).replay("timed_lines") as replay:
-        log = replay.with_delivery(replay.run(lateness.log_watermark_progress).result())
+        log = replay.run(lateness.audit_name_windows).result().where("line_count > 0")
         losses = "late_records", "dropped_records"
         return present(log, "delivery", "records", "max_time", "watermark", *losses)
 
@@ -30,8 +30,8 @@ FROM batches LEFT JOIN misses USING (delivery) GROUP BY delivery, reached
 def late_records_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timed records that miss some of their windows, and how many."""
     with Recording(spark, data_dir).replay("timed_lines") as replay:
-        job = replay.run(lateness.capture_late_records)
-        return present(job.result().drop("batch_id"))
+        _, _, late, _ = replay.run(lateness.audit_name_windows).sink.sinks
+        return present(late.read().drop("batch_id"))
 
 
 LATE_RECORDS_SIDE_OUTPUT_SQL = f"""
@@ -44,7 +44,7 @@ FROM windowed WHERE missed GROUP BY ALL
 def join_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The left and right records that arrive at or behind the watermark of the joins."""
     with Recording(spark, data_dir).replay("left_lines", "right_lines") as replay:
-        return present(replay.run(lateness.capture_late_join_records).result().drop("batch_id"))
+        return present(replay.run(joins.audit_answers).result().drop("batch_id"))
 
 
 JOIN_LATE_RECORDS_SQL = f"""

@@ -99,10 +99,11 @@ FROM events LEFT JOIN customer ON user_id = c_custkey GROUP BY ALL
 
 
 def people_age_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup table after the right feed's newest ages have been merged into it."""
+    """The lookup table after the right feed's newest ages are merged in, the last batch twice."""
     data = Recording(spark, data_dir)
     with data.replay("right_lines") as replay:
         job = replay.run(lookups.update_ages, data.table("people"))
+        replay.repeat_last_batch(job)
         return present(job.result(), "name", "age", "as_of")
 
 
@@ -114,6 +115,45 @@ SELECT name, age, NULL FROM people ANTI JOIN rights USING (name)
 """
 
 
+def age_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name's ages with the times in which they held, after the last batch has run twice."""
+    with Recording(spark, data_dir).replay("right_lines") as replay:
+        job = replay.run(lookups.track_age_history)
+        replay.repeat_last_batch(job)
+        return present(job.result())
+
+
+AGE_HISTORY_VERSIONS_SQL = f"""
+WITH {RIGHTS},
+moments AS (SELECT name, t, last(age ORDER BY line_id) AS age FROM rights GROUP BY ALL),
+changes AS (FROM moments QUALIFY age IS DISTINCT FROM lag(age) OVER (PARTITION BY name ORDER BY t))
+SELECT name, age, t AS valid_from, lead(t) OVER (PARTITION BY name ORDER BY t) AS valid_to
+FROM changes
+"""
+
+
+def current_age_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery changed the number of names per age, after the last batch has run twice."""
+    with Recording(spark, data_dir).replay("right_lines") as replay:
+        job = replay.run(lookups.count_current_ages)
+        replay.repeat_last_batch(job)
+        return job.result().drop("batch_id")
+
+
+CURRENT_AGE_CHANGELOG_SQL = f"""
+WITH {RIGHTS},
+ages AS (
+    SELECT d.delivery, name, last(age ORDER BY t, line_id) AS age_after,
+           last(age ORDER BY t, line_id) FILTER (r.delivery < d.delivery) AS age_before
+    FROM (SELECT DISTINCT delivery FROM rights) d JOIN rights r ON r.delivery <= d.delivery
+    GROUP BY ALL)
+SELECT delivery, age, count(*) FILTER (moment = 'age_before') AS previous_count,
+       count(*) FILTER (moment = 'age_after') AS count
+FROM (UNPIVOT ages ON age_before, age_after INTO NAME moment VALUE age)
+GROUP BY ALL HAVING previous_count <> count
+"""
+
+
 def lookup_join_refreshed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person records with their ages as known before their delivery."""
     data = Recording(spark, data_dir)

@@ -8,9 +8,7 @@ from tideline.functions.times import to_clock
 from tideline.sources.schemas import TABLES
 from tideline.sources.streams import read_stream
 from tideline.sources.tables import static_table
-from tideline.storage import Location
 from tideline.streaming.replay import Replay, Trial
-from tideline.streaming.settings import Settings, settings_for_input
 
 # A backlog is taken in batches of at most this size, so that a failure loses at most one of them.
 MAX_BATCH_BYTES = 2**40
@@ -36,11 +34,11 @@ class Recording:
     def backlog(self, *names: str) -> Trial:
         """Stream tables in place, cut by size. For jobs whose result the cuts do not affect."""
         streams = [self.stream(name, maxBytesPerTrigger=str(MAX_BATCH_BYTES)) for name in names]
-        return Trial(*streams, settings=self.settings(*names))
+        return Trial(*streams)
 
     def one_batch(self, name: str) -> Trial:
         """Stream a table in place and all at once, so that none of its rows is late."""
-        return Trial(self.stream(name), settings=self.settings(name))
+        return Trial(self.stream(name))
 
     def replay(
         self, *feeds: str, where: Column | None = None, flush_each_run: bool = False
@@ -50,12 +48,7 @@ class Recording:
         if where is not None:
             lines = [feed.where(where) for feed in lines]
         recordings = [feed.select(*REPLAYED_COLUMNS) for feed in lines]
-        return Replay(*recordings, settings=self.settings(*feeds), flush_each_run=flush_each_run)
-
-    def settings(self, *names: str) -> Settings:
-        """Stream settings that suit the size of these tables."""
-        size = sum(Location(self.spark, self._path(name)).size() for name in names)
-        return settings_for_input(self.spark, size)
+        return Replay(*recordings, flush_each_run=flush_each_run)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

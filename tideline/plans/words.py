@@ -11,6 +11,7 @@ from tideline.jobs import words
 from tideline.plans.recording import Recording, present
 from tideline.plans.sql_parts import PLAIN_WORDS, TOKENS, WORDS, in_windows, split_words
 from tideline.sinks.batch_log import label_batches
+from tideline.storage import materialize
 
 
 def space_tokens_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def word_counts_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
     query = job.start(live=True)
     try:
         query.processAllAvailable()
-        return spark.sql("SELECT value, count FROM word_count")
+        return materialize(spark.sql("SELECT value, count FROM word_count"))
     finally:
         query.stop()
 

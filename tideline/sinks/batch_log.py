@@ -14,6 +14,10 @@ from tideline.storage import Location, escape_glob
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# So many consecutive batches are merged into one folder, unless they average a good file's size.
+BATCHES_PER_GROUP = 256
+SMALL_BATCH_BYTES = 128 * 2**20
+
 
 class ForeignOutput(RuntimeError):
     """An output folder holds batches that the stream's checkpoint knows nothing of."""
@@ -23,6 +27,7 @@ class BatchLog(BatchSink):
     """A Parquet table with one partition per batch, which a replay of the batch replaces.
 
     ``read`` gives the rows of all finished batches, with their batch's id in ``id_column``.
+    Old batches are merged in groups, so that a long-lived log does not have countless folders.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, id_column: str = "batch_id"):
@@ -40,6 +45,8 @@ class BatchLog(BatchSink):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.require_none_from(batch_id + 1)
         self.store(batch, batch_id)
+        if batch_id and batch_id % BATCHES_PER_GROUP == 0:
+            self._merge_group(batch_id // BATCHES_PER_GROUP - 1)
 
     def require_none_from(self, batch_id: int) -> None:
         """Refuse to go on if the log is ahead of its stream, which would then overwrite it."""
@@ -47,23 +54,28 @@ class BatchLog(BatchSink):
         if any(stored >= batch_id for stored in self._written or self.batch_ids()):
             raise ForeignOutput(f"{self.path} was written under another checkpoint")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Write a batch without looking at the others."""
-        batch.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self.folder(batch_id))
+        _write(batch, self.folder(batch_id), partition_by)
         self._written.add(batch_id)
 
     def batch_ids(self) -> list[int]:
-        """The ids of the batches that were written to the end, in order."""
-        markers = Location(self.spark, self.path).find(f"{self.id_column}=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].split("=")[1]) for marker in markers)
+        """The ids of the batches that have a finished folder of their own, in order."""
+        return self._finished(self.id_column)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        ids = self.batch_ids() if batch_ids is None else batch_ids
-        folders = [escape_glob(self.folder(batch_id)) for batch_id in ids]
+        """All batches, or some of ``batch_ids()``."""
         schema = StructType([*self.schema, StructField(self.id_column, LongType())])
-        if not folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        groups = set(self._finished("_merged/group") if batch_ids is None else ())
+        if batch_ids is None:
+            batch_ids = [n for n in self.batch_ids() if n // BATCHES_PER_GROUP not in groups]
+        folders = [escape_glob(self.folder(batch_id)) for batch_id in batch_ids]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*folders) if folders else empty_table(self.spark, schema)
+        if groups:
+            merged = [escape_glob(self._group_folder(group)) for group in groups]
+            rows = rows.union(self.spark.read.schema(schema).parquet(*merged))
+        return rows
 
     def size(self, batch_ids: Iterable[int]) -> int:
         """The bytes that these batches take."""
@@ -71,14 +83,36 @@ class BatchLog(BatchSink):
 
     def discard_own(self, before: int) -> None:
         """Remove the batches below an id that this very object wrote. All others stay."""
-        for batch_id in [written for written in self._written if written < before]:
-            Location(self.spark, self.folder(batch_id)).remove()
-            self._written.remove(batch_id)
+        self._discard([written for written in self._written if written < before])
 
     def folder(self, batch_id: int) -> str:
         """Where a batch's files lie."""
         return f"{self.path}/{self.id_column}={batch_id}"
 
+    def _group_folder(self, group: int) -> str:
+        return f"{self.path}/_merged/group={group}"
+
+    def _finished(self, name: str) -> list[int]:
+        markers = Location(self.spark, self.path).find(f"{name}=*/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].split("=")[1]) for marker in markers)
+
+    def _merge_group(self, group: int) -> None:
+        merged = set(self._finished("_merged/group"))
+        members = [n for n in self.batch_ids() if n // BATCHES_PER_GROUP == group]
+        if group not in merged and self.size(members) < len(members) * SMALL_BATCH_BYTES:
+            _write(self.read(members).hint("rebalance"), self._group_folder(group))
+        # A reader may still be at work on this group's own folders, so they go one group later.
+        self._discard([n for n in self._written if n // BATCHES_PER_GROUP in merged - {group}])
+
+    def _discard(self, own_batch_ids: list[int]) -> None:
+        for batch_id in own_batch_ids:
+            Location(self.spark, self.folder(batch_id)).remove()
+            self._written.remove(batch_id)
+
+
+def _write(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    rows.write.option(_MARK_SUCCESS, True).parquet(folder, "overwrite", list(partition_by) or None)
+
 
 def label_batches(log: DataFrame, name: str, labels: Sequence[int | None]) -> DataFrame:
     """Add to the rows of a log the column ``name``, which holds ``labels[batch_id]``."""

@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from tideline.functions.columns import column
 from tideline.sinks.base import BatchSink, Sink
@@ -24,6 +26,7 @@ _LOSSLESS_OPTIONS = {
     "csv": {
         **_MICROSECONDS,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
@@ -44,7 +47,27 @@ class FileFolder:
     def read(self) -> DataFrame:
         if not Location(self.spark, self.path).exists():
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.load(self.path, self.format, self.schema, **self._read_options())
+        reader = self.spark.read.options(**self._read_options())
+        rows = reader.load(self.path, self.format, self._stored_schema())
+        return self._as_declared(rows)
+
+    def _exact_times(self) -> dict[str, str]:
+        """ORC shifts some times before 1970, so each instant is stored in microseconds as well."""
+        instants = [field.name for field in self.schema if field.dataType == TimestampType()]
+        return {name: f"{name}_micros" for name in instants if self.format == "orc"}
+
+    def _stored_schema(self) -> StructType:
+        exact = [StructField(name, LongType()) for name in self._exact_times().values()]
+        return StructType([*self.schema, *exact])
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        times = self._exact_times().items()
+        return rows.withColumns({exact: F.unix_micros(column(name)) for name, exact in times})
+
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        for name, exact in self._exact_times().items():
+            time = F.coalesce(F.timestamp_micros(column(exact)), column(name))
+            rows = rows.withColumn(name, time)
         return rows.select(*map(column, self.schema.names))
 
     def _write_options(self) -> dict[str, str]:
@@ -83,14 +106,14 @@ class FileSink(FileFolder, Sink):
         return cls(rows.sparkSession, path, rows.schema, format, partition_by)
 
     def attach(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.format(self.format).partitionBy(*self.partition_by)
-        return writer.options(path=self.path, **self._write_options())
+        writer = self._as_stored(stream).writeStream.partitionBy(*self.partition_by)
+        return writer.format(self.format).options(path=self.path, **self._write_options())
 
     def read_stream(self) -> DataFrame:
         """The committed files as the input of another stream."""
         Location(self.spark, self.path).make_folder()
-        reader = self.spark.readStream
-        return reader.load(self.path, self.format, self.schema, **self._read_options())
+        reader = self.spark.readStream.options(**self._read_options())
+        return self._as_declared(reader.load(self.path, self.format, self._stored_schema()))
 
 
 class FileSnapshot(FileFolder, BatchSink):
@@ -109,4 +132,5 @@ class FileSnapshot(FileFolder, BatchSink):
         return cls(rows.sparkSession, path, rows.schema, format)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.save(self.path, self.format, "overwrite", **self._write_options())
+        writer = self._as_stored(batch).write.options(**self._write_options())
+        writer.save(self.path, self.format, "overwrite")

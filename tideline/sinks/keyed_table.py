@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tideline.functions.columns import Keys, all_of, column, key_names
+from tideline.functions.columns import Keys, column, key_names
+from tideline.operators.lookups import with_keys_of
 from tideline.sinks.base import BatchSink
 from tideline.sinks.batch_log import BatchLog
 from tideline.sources.tables import Schema, as_struct
@@ -21,6 +24,10 @@ _VERSION = "table_version"
 
 MIN_CHANGE_TO_FOLD = 0.1
 
+# A fold has one folder for each bucket of the first key column.
+KEY_BUCKETS = 256
+_BUCKET = "key_bucket"
+
 
 def latest(value: Column) -> Column:
     """The merge rule under which a new value replaces the stored one."""
@@ -37,6 +44,7 @@ class KeyedTable(BatchSink):
 
     Every ``fold_every`` batches the merged table is stored, and reading starts from there. This
     waits while the changes are small beside the table, which bounds the rewriting that they cause.
+    Meanwhile they are merged among themselves, so that a read never opens many folders.
     """
 
     def __init__(
@@ -56,7 +64,9 @@ class KeyedTable(BatchSink):
         self.keep = keep
         self.fold_every = fold_every
         self.changes = BatchLog(spark, f"{path}/changes", schema, _VERSION)
-        self.folds = BatchLog(spark, f"{path}/folds", schema, _VERSION)
+        self.digests = BatchLog(spark, f"{path}/digests", schema, _VERSION)
+        bucketed = StructType([*self.schema, StructField(_BUCKET, IntegerType())])
+        self.folds = BatchLog(spark, f"{path}/folds", bucketed, _VERSION)
 
     @classmethod
     def of(
@@ -83,41 +93,71 @@ class KeyedTable(BatchSink):
     def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table, or the table as a batch found it.
 
-        ``only`` has some of the key columns, and limits the merging to the keys that it lists.
+        ``only`` has some of the key columns, and limits the merging to the keys that it lists. With
+        the first of them, just those keys' buckets are read.
         """
-        fold, changes = self._parts(before_batch)
-        rows = self.changes.read(changes)
-        if fold:
-            rows = rows.unionByName(self.folds.read(fold))
-        if only is not None:
-            wanted = all_of(rows[k].eqNullSafe(only[k]) for k in self.keys if k in only.columns)
-            rows = rows.join(only, wanted, "left_semi")
-        if len(fold + changes) > 1:
-            merged = [rule(column(name)).alias(name) for name, rule in self.merge.items()]
-            rows = rows.groupBy(*map(column, self.keys)).agg(*merged)
-        return self._own_columns(rows if self.keep is None else rows.where(self.keep))
+        fold, digest, changes = self._parts(before_batch)
+        rows = self._merged(fold, digest, changes, only)
+        return rows if self.keep is None else rows.where(self.keep)
 
     def is_unused(self, before_batch: int | None = None) -> bool:
         """Whether nothing at all was written, or nothing before the given batch."""
         return not any(self._parts(before_batch))
 
-    def _parts(self, before_batch: int | None) -> tuple[list[int], list[int]]:
-        """The versions to read: the newest fold, if there is one, and the changes since."""
+    def _parts(self, before_batch: int | None) -> tuple[list[int], list[int], list[int]]:
+        """The versions to read: the newest fold, the newest digest since, and the changes since."""
         end = float("inf") if before_batch is None else _version(before_batch)
-        fold = [version for version in self.folds.batch_ids() if version < end][-1:]
-        start = max(fold, default=-1)
-        return fold, [version for version in self.changes.batch_ids() if start < version < end]
+
+        def after(log: BatchLog, earlier: list[int]) -> list[int]:
+            start = max(earlier, default=-1)
+            return [version for version in log.batch_ids() if start < version < end]
+
+        fold = after(self.folds, [])[-1:]
+        digest = after(self.digests, fold)[-1:] if fold else []
+        return fold, digest, after(self.changes, fold + digest)
+
+    def _merged(
+        self, fold: list[int], digest: list[int], changes: list[int], only: DataFrame | None = None
+    ) -> DataFrame:
+        parts = [self.changes.read(changes)]
+        if digest:
+            parts.append(self.digests.read(digest))
+        if fold:
+            parts.append(self.folds.read(fold).where(self._in_buckets_of(only)).drop(_BUCKET))
+        rows = reduce(DataFrame.unionByName, parts)
+        if only is not None and fold + digest + changes:
+            listed = [column(key) for key in self.keys if key in only.columns]
+            rows = with_keys_of(rows, only.select(*listed))
+        if len(fold + digest + changes) > 1:
+            merged = [rule(column(name)).alias(name) for name, rule in self.merge.items()]
+            rows = rows.groupBy(*map(column, self.keys)).agg(*merged)
+        return self._own_columns(rows)
+
+    def _bucket(self) -> Column:
+        first = self.schema[self.keys[0]]
+        return F.pmod(F.hash(column(first.name).cast(first.dataType)), KEY_BUCKETS)
+
+    def _in_buckets_of(self, keys: DataFrame | None) -> Column:
+        if keys is None or self.keys[0] not in keys.columns:
+            return F.lit(True)
+        return F.col(_BUCKET).isin(keys.agg(F.collect_set(self._bucket())).first()[0])
 
     def _fold(self, batch_id: int) -> None:
         """Fold the batches before this one, which the stream will never send again."""
-        fold, changes = self._parts(batch_id)
-        if self.changes.size(changes) <= MIN_CHANGE_TO_FOLD * self.folds.size(fold):
+        fold, digest, changes = self._parts(batch_id)
+        if not changes:
             return
-        self.folds.store(self.read(batch_id), changes[-1])
-        # A reader may still be at work on the previous fold, so only what precedes that goes.
-        for previous in fold:
-            self.folds.discard_own(before=previous)
-            self.changes.discard_own(before=previous + 1)
+        changed = self.changes.size(changes) + self.digests.size(digest)
+        if changed <= MIN_CHANGE_TO_FOLD * self.folds.size(fold):
+            self.digests.store(self._merged([], digest, changes), changes[-1])
+        else:
+            rows = self.read(batch_id).withColumn(_BUCKET, self._bucket())
+            self.folds.store(rows.hint("rebalance", _BUCKET), changes[-1], partition_by=[_BUCKET])
+        # A reader may still be at work on the parts just merged, so only what precedes them goes.
+        if fold:
+            self.folds.discard_own(before=fold[0])
+            self.digests.discard_own(before=max(fold + digest))
+            self.changes.discard_own(before=max(fold + digest) + 1)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*map(column, self.schema.names))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.operators.lookups import with_keys_of
 from tideline.sinks.base import BatchSink
 from tideline.sinks.batch_log import BatchLog
 from tideline.sinks.keyed_table import KeyedTable
@@ -33,10 +34,13 @@ class LookupTable(BatchSink):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.newest.write(self._newest(batch), batch_id)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The table, or the table as a batch found it."""
-        reported = self.newest.read(before_batch).select(self.key, "report.*")
-        untouched = self.initial.read().drop("batch_id").join(reported, self.key, "left_anti")
+    def read(self, before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table, or the table as a batch found it. ``only`` lists the keys that are wanted."""
+        reported = self.newest.read(before_batch, only).select(self.key, "report.*")
+        initial = self.initial.read().drop("batch_id")
+        if only is not None:
+            initial = with_keys_of(initial, only.select(self.key))
+        untouched = initial.join(reported, self.key, "left_anti")
         return untouched.unionByName(reported, allowMissingColumns=True)
 
     def _newest(self, reports: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions.times import as_instant, micros
 from tideline.operators.sessions import activity_spans, merge_spans
 from tideline.sinks.base import BatchSink
 from tideline.sinks.keyed_table import KeyedTable
@@ -14,8 +15,8 @@ from tideline.storage import cached
 class SessionTable(BatchSink):
     """Turns batches of rows like ``rows`` into ``(key, first_time, last_time, records)``.
 
-    A batch is merged with the stored sessions of its own keys. It adds the resulting sessions
-    and subtracts the ones they came from, so sessions that it does not touch are not rewritten.
+    A batch is merged with its own keys' stored sessions from its own time on. It adds the resulting
+    sessions and subtracts the ones they came from, so that it rewrites only what it changes.
     """
 
     def __init__(self, rows: DataFrame, path: str, key: str, time_col: str, gap: str):
@@ -37,6 +38,8 @@ class SessionTable(BatchSink):
             return
         with cached(self._spans(batch)) as spans:
             stored = self.sessions.read(before_batch=batch_id, only=spans.select(self.key))
+            earliest = spans.agg(F.unix_micros(F.min("first_time")) - micros(self.gap)).first()[0]
+            stored = stored.where(F.col("last_time") >= as_instant(earliest))
             merged = merge_spans(spans.unionByName(stored), self.key, self.gap)
             changes = (
                 merged.unionByName(stored.withColumn("records", -F.col("records")))

@@ -8,28 +8,31 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tideline.sinks.base import Sink
+from tideline.sinks.base import BatchSink
 from tideline.sources.tables import empty_table
 from tideline.storage import Location
 
 MESSAGE = "value STRING"
 
+# Settings of the Kafka producer, such as {"security.protocol": "SASL_SSL"}.
+Producer = Mapping[str, str] | None
 
-class Topic(Sink):
+
+class Topic(BatchSink):
     """Takes streams and tables. Delivery is at least once: a replayed batch is sent again."""
 
     @abstractmethod
     def publish(self, messages: DataFrame) -> None:
         """Send every row of a table."""
 
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.publish(batch)
 
-class KafkaTopic(Topic):
-    """A Kafka topic. Spark's Kafka connector must be on the class path.
 
-    ``producer`` holds further producer settings, such as ``{"compression.type": "zstd"}``.
-    """
+class KafkaTopic(Topic):
+    """A Kafka topic. Spark's Kafka connector must be on the class path."""
 
-    def __init__(self, brokers: str, topic: str, producer: Mapping[str, str] | None = None):
+    def __init__(self, brokers: str, topic: str, producer: Producer = None):
         settings = {"bootstrap.servers": brokers, **(producer or {})}
         self.options = {"topic": topic} | {f"kafka.{k}": value for k, value in settings.items()}
 
@@ -47,9 +50,6 @@ class FolderTopic(Topic):
         self.spark = spark
         self.path = path
 
-    def attach(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda batch, _: self.publish(batch))
-
     def publish(self, messages: DataFrame) -> None:
         messages.select("value").write.mode("append").parquet(self.path)
 
@@ -59,6 +59,10 @@ class FolderTopic(Topic):
         return self.spark.read.schema(MESSAGE).parquet(self.path)
 
 
-def open_topic(spark: SparkSession, brokers: str | None, topic: str, folder: str) -> Topic:
+def open_topic(
+    spark: SparkSession, brokers: str | None, topic: str, folder: str, producer: Producer = None
+) -> Topic:
     """The topic on ``brokers``, or without any a folder of that name inside ``folder``."""
-    return KafkaTopic(brokers, topic) if brokers else FolderTopic(spark, f"{folder}/{topic}")
+    if brokers:
+        return KafkaTopic(brokers, topic, producer)
+    return FolderTopic(spark, f"{folder}/{topic}")

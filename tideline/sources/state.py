@@ -8,26 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.sources.tables import Schema, as_struct, empty_table
 from tideline.storage import Location
 
 
-def read_aggregate_state(spark: SparkSession, checkpoint: str, schema: Schema) -> DataFrame:
-    """The declared grouping columns and running values of a stream's one aggregation."""
-    return _read_state(spark, checkpoint, schema, ["key.*", "value.*"])
+def has_state(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the stream has committed a batch. Until then there is nothing to read."""
+    if not Location(spark, checkpoint).exists():
+        raise FileNotFoundError(checkpoint)
+    return bool(Location(spark, checkpoint).find("commits/[0-9]*"))
 
 
-def read_join_state(spark: SparkSession, checkpoint: str, schema: Schema, side: str) -> DataFrame:
-    """The declared columns of the rows held on one ``side`` of a stream's one join."""
-    return _read_state(spark, checkpoint, schema, ["value.*"], joinSide=side)
+def read_aggregate_state(
+    spark: SparkSession, checkpoint: str, batch_id: int | None = None
+) -> DataFrame:
+    """The groups and running values of a stream's one aggregation, now or after a recent batch."""
+    options = {} if batch_id is None else {"batchId": batch_id}
+    return spark.read.load(checkpoint, "statestore", **options).select("key.*", "value.*")
 
 
-def _read_state(
-    spark: SparkSession, checkpoint: str, schema: Schema, parts: list[str], **options: str
-) -> DataFrame:
-    if not Location(spark, checkpoint).exists():
-        raise FileNotFoundError(checkpoint)
-    if not Location(spark, checkpoint).find("commits/[0-9]*"):
-        return empty_table(spark, schema)
-    state = spark.read.format("statestore").options(**options).load(checkpoint)
-    return state.select(*parts).select(*as_struct(schema).names)
+def read_join_state(spark: SparkSession, checkpoint: str, side: str) -> DataFrame:
+    """The rows held on one ``side`` of a stream's one join, with their ``partition_id``."""
+    state = spark.read.load(checkpoint, "statestore", joinSide=side)
+    return state.select("value.*", "partition_id")

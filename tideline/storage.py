@@ -6,12 +6,14 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tideline.functions.columns import quoted
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -60,19 +62,22 @@ class Location:
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._files.setTimes(self._path, epoch_millis, -1)
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
     def read_json(self) -> Any:
-        stream = self._files.open(self._path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self.read_text())
 
     def write_json(self, content: Any) -> None:
-        stream = self._files.create(self._path, True)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        self.write_text(json.dumps(content))
 
 
 def escape_glob(path: str) -> str:
@@ -106,6 +111,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_bucketed(
+    rows: DataFrame, keys: Sequence[str], sort: bool = False, **options: str
+) -> DataFrame:
+    """``materialize`` into buckets, so that joins on ``keys`` need not shuffle the result.
+
+    With ``sort``, each bucket is one file in the order of the keys.
+    """
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    if sort:
+        rows = rows.repartition(buckets, *map(quoted, keys))
+    writer = rows.write.bucketBy(buckets, *keys).options(path=scratch_folder(spark), **options)
+    (writer.sortBy(*keys) if sort else writer).saveAsTable(name, "parquet")
+    table = spark.table(name)
+    # Only the catalog can tell Spark of the buckets. Once it has, the entry is no longer needed,
+    # and dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for one block. What a lost executor held is computed again."""

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import reduce
 from itertools import product
 from typing import Any
@@ -20,7 +19,6 @@ from tideline.sinks.batch_log import label_batches
 from tideline.sources.streams import read_stream
 from tideline.storage import Location, scratch_folder
 from tideline.streaming.runner import StreamJob
-from tideline.streaming.settings import Settings
 
 # Enough staged files to give every core work in each batch, but no tiny ones.
 FILES_PER_CORE = 8
@@ -35,17 +33,15 @@ class Trial:
     The job's ``output`` and ``checkpoint`` are new folders inside ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, *streams: DataFrame, settings: Settings | None = None):
+    def __init__(self, *streams: DataFrame):
         self.streams = streams
-        self.settings = settings or {}
         self.folder = scratch_folder(streams[0].sparkSession)
         self.output = f"{self.folder}/output"
         self.checkpoint = f"{self.folder}/checkpoint"
 
     def declare(self, job: Callable[..., StreamJob], *tables: Any, **options: Any) -> StreamJob:
         """Declare a job on the streams and ``tables``."""
-        declared = job(*self.streams, *tables, self.output, self.checkpoint, **options)
-        return replace(declared, settings={**self.settings, **declared.settings})
+        return job(*self.streams, *tables, self.output, self.checkpoint, **options)
 
     def run(self, job: Callable[..., StreamJob], *tables: Any, **options: Any) -> StreamJob:
         """Declare a job and play all input through it."""
@@ -68,9 +64,7 @@ class Replay(Trial):
     batch, or with ``flush_each_run`` in that delivery's own run.
     """
 
-    def __init__(
-        self, *recordings: DataFrame, settings: Settings | None = None, flush_each_run: bool = False
-    ):
+    def __init__(self, *recordings: DataFrame, flush_each_run: bool = False):
         self.flush_each_run = flush_each_run
         self._spark = recordings[0].sparkSession
         self._work = Location(self._spark, scratch_folder(self._spark))
@@ -80,7 +74,7 @@ class Replay(Trial):
             watched = self._inbox / f"feed={number}"
             watched.make_folder()
             streams.append(read_stream(self._spark, watched.path, recording.schema))
-        super().__init__(*streams, settings=settings)
+        super().__init__(*streams)
         self.checkpoint = f"{self._work.path}/checkpoint"
         self.waiting = self._stage(recordings)
         self._newest: int | None = None
@@ -93,13 +87,6 @@ class Replay(Trial):
     def __exit__(self, *error: object) -> None:
         self._work.remove()
 
-    def declare(self, job: Callable[..., StreamJob], *tables: Any, **options: Any) -> StreamJob:
-        """Declare a job. Meanwhile it sees all deliveries, in case it looks for hot keys."""
-        self._move(self.waiting, self._staged, self._inbox)
-        declared = super().declare(job, *tables, **options)
-        self._move(self.waiting, self._inbox, self._staged)
-        return declared
-
     def play(self, job: StreamJob) -> StreamJob:
         """Run the job once per delivery, each run resuming from the checkpoint of the last."""
         self.step(job)
@@ -128,7 +115,10 @@ class Replay(Trial):
     def land(self, deliveries: int = 1) -> None:
         """Let the next deliveries arrive, as far as any are waiting."""
         arriving, self.waiting = self.waiting[:deliveries], self.waiting[deliveries:]
-        self._move(arriving, self._staged, self._inbox)
+        for delivery, number in product(arriving, range(len(self.streams))):
+            folder = f"feed={number}/part={delivery}"
+            if (staged := self._staged / folder).exists():
+                staged.move_to(self._inbox / folder)
         self._newest = max(arriving, default=self._newest)
 
     def land_rest(self) -> None:
@@ -164,11 +154,5 @@ class Replay(Trial):
         writer.parquet(self._staged.path)
         return sorted({int(path.rpartition("=")[2]) for path in self._staged.find("*/part=*")})
 
-    def _move(self, deliveries: Sequence[int], source: Location, target: Location) -> None:
-        for delivery, number in product(deliveries, range(len(self.streams))):
-            folder = f"feed={number}/part={delivery}"
-            if (found := source / folder).exists():
-                found.move_to(target / folder)
-
     def _commit(self, batch_id: int) -> Location:
         return Location(self._spark, f"{self.checkpoint}/commits/{batch_id}")

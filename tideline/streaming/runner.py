@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from collections import deque
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +21,15 @@ BACK_TO_BACK = "0 seconds"
 EVERY_TWO_SECONDS = "2 seconds"
 
 REPORTS_KEPT = 1000
+SECONDS_BETWEEN_BALANCE_CHECKS = 30
+
+
+class Balancer(Protocol):
+    """Plans a stream anew when its keys have become too uneven for the plan that it has."""
+
+    def is_outgrown(self) -> bool: ...
+
+    def rebalance(self) -> DataFrame: ...
 
 
 def write_stream(
@@ -51,7 +63,8 @@ def write_stream(
 class StreamJob:
     """A stream with its sink and checkpoint, which can be run any number of times.
 
-    ``every`` is its cadence when it runs live. The other fields are as for ``write_stream``.
+    ``every`` is its cadence when it runs live. A ``balancer`` supplies the stream at each start.
+    The other fields are as for ``write_stream``.
     """
 
     stream: DataFrame
@@ -60,9 +73,12 @@ class StreamJob:
     mode: str = "append"
     every: str = BACK_TO_BACK
     settings: Settings = field(default_factory=dict)
+    balancer: Balancer | None = None
 
     def start(self, live: bool = False, flush: bool = True) -> StreamingQuery:
         """Start the job and return. It runs for good if ``live``, else until input is used up."""
+        if self.balancer:
+            self.stream = self.balancer.rebalance()
         send_reminder(self.stream.sparkSession, self.checkpoint)
         every = self.every if live else None
         return write_stream(
@@ -70,25 +86,40 @@ class StreamJob:
         )
 
     def run(self, live: bool = False, flush: bool = True) -> list[BatchReport]:
-        """Start the job and follow it to its end."""
+        """Start the job and follow it to its end. A live job restarts itself to rebalance."""
+        if live and self.balancer:
+            return list(deque(self._balanced_batches(flush), maxlen=REPORTS_KEPT))
         return self.follow(self.start(live, flush))
 
     def follow(self, query: StreamingQuery) -> list[BatchReport]:
         """Wait for the started job to end, logging each batch, and return the latest reports."""
-        reports: deque[BatchReport] = deque(maxlen=REPORTS_KEPT)
+        return list(deque(self._batches(query), maxlen=REPORTS_KEPT))
+
+    def result(self) -> DataFrame:
+        """What the job has stored so far."""
+        return self.sink.read()
+
+    def _batches(self, query: StreamingQuery) -> Iterator[BatchReport]:
         try:
             for report in batches_until_end(query):
                 report.log()
-                reports.append(report)
                 note_reached(self.stream.sparkSession, self.checkpoint, report.reached)
+                yield report
         finally:
             if query.isActive:
                 query.stop()
-        return list(reports)
 
-    def result(self) -> DataFrame:
-        """What the job has stored so far."""
-        return self.sink.read()
+    def _balanced_batches(self, flush: bool) -> Iterator[BatchReport]:
+        outgrown = True
+        while outgrown:
+            query, outgrown, next_check = self.start(True, flush), False, 0.0
+            with closing(self._batches(query)) as reports:
+                for report in reports:
+                    yield report
+                    if query.isActive and time.monotonic() >= next_check:
+                        if outgrown := self.balancer.is_outgrown() and query.isActive:
+                            query.stop()
+                        next_check = time.monotonic() + SECONDS_BETWEEN_BALANCE_CHECKS
 
 
 def run_together(*jobs: StreamJob) -> None:

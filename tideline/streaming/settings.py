@@ -19,14 +19,9 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_ON_DISK = f"{_STREAMING}.state.RocksDBStateStoreProvider"
-STATE_ON_HEAP = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
 
 _ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 
-# On the heap, state takes some tens of times the compressed size of its input. This leaves room.
-STATE_BYTES_PER_INPUT_BYTE = 250
-INPUT_BYTES_PER_STATE_STORE = 64 * 2**20
-
 _KEEPS_STATE = re.compile("Aggregate|Distinct|Deduplicate|WithState")
 
 _session_settings = threading.RLock()
@@ -39,7 +34,11 @@ def default_settings(spark: SparkSession, checkpoint: str, live: bool) -> Settin
         # Change logs make commits quick and restarts slow, which suits a stream that stays up.
         f"{_ROCKSDB}.changelogCheckpointing.enabled": str(live),
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A lookup table that is stored in order is then not sorted again for each batch.
+        "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     }
+    if is_single_machine(spark):
+        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     if Location(spark, checkpoint).scheme == "file":
         # A mounted file system renames atomically, and Hadoop already keeps checksums there.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -53,6 +52,7 @@ def watermark_settings(stream: DataFrame, flush: bool) -> Settings:
 
     Spark otherwise waits one more batch, as it must where one stateful operator feeds another.
     Such a stream always flushes, and its idle batch takes up the wait whenever input pauses.
+    Tideline's own jobs have one stateful operator at most.
     """
     chained = _stateful_depth(stream._jdf.queryExecution().analyzed()) > 1
     return {
@@ -61,23 +61,6 @@ def watermark_settings(stream: DataFrame, flush: bool) -> Settings:
     }
 
 
-def settings_for_input(spark: SparkSession, input_bytes: int) -> Settings:
-    """Faster settings for a stream whose whole input is known to have this size.
-
-    There are no more state stores than cores or the input calls for, and they stay on the heap
-    only if a single executor could hold them all.
-    """
-    if input_bytes * STATE_BYTES_PER_INPUT_BYTE <= _executor_heap_bytes(spark):
-        state = {STATE_STORE: STATE_ON_HEAP}
-    else:
-        # Counting its rows would make RocksDB read before every write.
-        state = {f"{_ROCKSDB}.trackTotalNumberOfRows": "false"}
-    enough = max(spark.sparkContext.defaultParallelism, input_bytes // INPUT_BYTES_PER_STATE_STORE)
-    with _session_settings:
-        partitions = min(enough, int(spark.conf.get(SHUFFLE_PARTITIONS)))
-    return {SHUFFLE_PARTITIONS: str(partitions), **_not_set(spark, state)}
-
-
 @contextmanager
 def applied(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Change the session's settings for one block. A stream started in it keeps them."""
@@ -105,12 +88,6 @@ def _stateful_depth(plan: Any) -> int:
     return keeps_state + max(map(_stateful_depth, streams), default=0)
 
 
-def _executor_heap_bytes(spark: SparkSession) -> int:
-    if is_single_machine(spark):
-        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return spark._jsc.sc().executorMemory() * 2**20
-
-
 def _not_set(spark: SparkSession, settings: Settings) -> Settings:
     with _session_settings:
         return {k: value for k, value in settings.items() if spark.conf.get(k, None) is None}

@@ -1,59 +1,110 @@
-"""The watermark as a value that a batch can compute with.
-
-Spark's stateful operators drop late rows without showing them. To capture those rows, a second
-job on the same input works out the same watermark and applies it in the open.
-"""
+"""Sinks that act on the watermark which Spark applied to each batch of their own stream."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.times import micros
+from tideline.functions.columns import column
+from tideline.functions.times import as_instant, micros
 from tideline.sinks.base import BatchSink
+from tideline.sinks.batch_log import BatchLog
 from tideline.storage import Location, cached
 
 
-class WithWatermark(BatchSink):
-    """Passes ``transform(batch, watermark)`` to ``sink``.
+def batch_watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> int | None:
+    """The watermark of a recent batch in microseconds, from Spark's offset log. Null at first."""
+    _, metadata, *_ = Location(spark, f"{checkpoint}/offsets/{batch_id}").read_text().splitlines()
+    return 1000 * json.loads(metadata)["batchWatermarkMs"] or None
+
+
+def with_inputs(results: DataFrame, inputs: DataFrame) -> DataFrame:
+    """One stream of both, so that a sink sees a batch's input beside what the batch made of it.
+
+    A stateful operator drops late rows without showing them. This lets its own job store them.
+    """
+    results = results.select(F.struct(*map(column, results.columns)).alias("result"))
+    inputs = inputs.select(F.struct(*map(column, inputs.columns)).alias("input"))
+    return results.unionByName(inputs, allowMissingColumns=True)
+
+
+def results_of(batch: DataFrame) -> DataFrame:
+    return batch.where("result IS NOT NULL").select("result.*")
+
+
+def inputs_of(batch: DataFrame) -> DataFrame:
+    return batch.where("input IS NOT NULL").select("input.*")
+
+
+class SideTable(BatchSink):
+    """Logs ``select(inputs, watermark)`` for each batch of a stream ``with_inputs``."""
+
+    def __init__(
+        self,
+        inputs: DataFrame,
+        select: Callable[[DataFrame, Column], DataFrame],
+        path: str,
+        checkpoint: str,
+    ):
+        self.select = select
+        self.log = BatchLog.of(select(inputs, as_instant(None)), path)
+        self.checkpoint = checkpoint
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        watermark = batch_watermark(batch.sparkSession, self.checkpoint, batch_id)
+        self.log.write(self.select(inputs_of(batch), as_instant(watermark)), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.log.read()
+
+
+class PeriodSummaries(BatchSink):
+    """Holds rows like ``rows`` until their period is finished, then logs its summary once.
 
-    ``delays`` gives the allowed delay of each time column. The watermark is the smallest of
-    their greatest values in earlier batches less their delays, cut to milliseconds, and null
-    until each has had a value. The greatest values are kept per batch beside the checkpoint, so
-    that a replayed batch gets the watermark it had before.
+    A period is finished when the watermark is ``wait`` past its end. This takes the place of a
+    second aggregation in the stream, with which Spark would drop late rows one batch too late.
     """
 
     def __init__(
         self,
-        delays: Mapping[str, str],
-        transform: Callable[[DataFrame, Column], DataFrame],
-        sink: BatchSink,
+        rows: DataFrame,
+        time_col: str,
+        period: str,
+        summarise: Callable[[DataFrame], DataFrame],
+        path: str,
         checkpoint: str,
+        wait_micros: int = 0,
     ):
-        self.delays = delays
-        self.transform = transform
-        self.sink = sink
-        self.folder = f"{checkpoint}/watermarks"
+        self.time_col = time_col
+        self.period = micros(period)
+        self.summarise = summarise
+        self.checkpoint = checkpoint
+        self.wait = wait_micros
+        self.held = BatchLog.of(rows, f"{path}/held")
+        self.finished = BatchLog.of(summarise(rows), f"{path}/finished")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # Only the latest batch is ever replayed, so two files that take turns are enough.
-        folder = Location(batch.sparkSession, self.folder)
-        reached = (folder / f"{(batch_id - 1) % 2}.json").read_json() if batch_id else {}
-        with cached(batch):
-            self.sink.write(self.transform(batch, self._watermark(reached)), batch_id)
-            greatest = [
-                F.greatest(F.unix_micros(F.max(time)), F.lit(reached.get(time))).alias(time)
-                for time in self.delays
-            ]
-            (folder / f"{batch_id % 2}.json").write_json(batch.agg(*greatest).first().asDict())
+        self.held.require_none_from(batch_id + 1)
+        until = self._finished_until(batch_id)
+        if batch_id == 0 or until == self._finished_until(batch_id - 1):
+            self.held.store(batch, batch_id)
+            return
+        # A batch that finishes periods takes over all that is still held.
+        first = max((done for done in self.finished.batch_ids() if done < batch_id), default=0)
+        rows = batch.unionByName(self.held.read(range(first, batch_id)).drop("batch_id"))
+        with cached(rows):
+            rows.count()
+            is_finished = column(self.time_col) < as_instant(until)
+            self.held.store(rows.where(~is_finished), batch_id)
+            self.finished.store(self.summarise(rows.where(is_finished)), batch_id)
+        self.held.discard_own(before=first)
 
     def read(self) -> DataFrame:
-        return self.sink.read()
+        return self.finished.read().drop("batch_id")
 
-    def _watermark(self, reached: Mapping[str, int | None]) -> Column:
-        if any(reached.get(time) is None for time in self.delays):
-            return F.lit(None).cast("timestamp_ltz")
-        slowest = min(reached[time] - micros(delay) for time, delay in self.delays.items())
-        return F.timestamp_millis(F.lit(slowest // 1000))
+    def _finished_until(self, batch_id: int) -> int | None:
+        watermark = batch_watermark(self.held.spark, self.checkpoint, batch_id)
+        return watermark and (watermark - self.wait) // self.period * self.period
