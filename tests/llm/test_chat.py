@@ -42,7 +42,8 @@ def test_ids_and_mask(spark, vocabulary):
     for with_marker in (False, True):
         (row,) = ChatFormat(vocabulary, ("bot",), with_marker).format(turns).collect()
         assert row.formatted == "<turn>user<text>Hi</turn><turn>bot<text>Yes</turn>"
-        assert row.input_ids == [opening, user, role_end, hi, closing, opening, bot, role_end, yes, closing]
+        assert row.input_ids[:5] == [opening, user, role_end, hi, closing]
+        assert row.input_ids[5:] == [opening, bot, role_end, yes, closing]
         assert row.loss_mask == [False] * 8 + [True, with_marker]
 
 
@@ -71,6 +72,7 @@ def test_empty_table(spark):
 
 
 def test_recorded_conversations(spark, recorded_dir):
-    rows = [row.values() for row in pq.read_table(f"{recorded_dir}/conversations.parquet").to_pylist()]
+    table = pq.read_table(f"{recorded_dir}/conversations.parquet")
+    rows = [row.values() for row in table.to_pylist()]
     turns = queries.read_table(spark, recorded_dir, "conversations")
     assert bag(queries.chat_round_trip(turns).collect()) == bag(expected_digests(rows))

@@ -38,9 +38,11 @@ def test_from_odd_documents_to_token_ids(spark, tmp_path, vocabulary):
     rows = bpe.decode(run_on(spark, tmp_path, docs), vocabulary).collect()
     texts = [(row.doc_id, row.decoded.decode()) for row in rows if row.source != "a"]
     redacted = f'{prose(2, 97)} token = "[REDACTED]"'
-    assert corpora.bag(texts) == corpora.bag([(1, original), (None, nameless), *[(3, redacted)] * 3])
+    expected = [(1, original), (None, nameless), *[(3, redacted)] * 3]
+    assert corpora.bag(texts) == corpora.bag(expected)
     assert [row.source for row in rows].count("a") == 1
-    assert all((row.n_chars, row.n_tokens) == (len(row.decoded.decode()), len(row.token_ids)) for row in rows)
+    assert all(row.n_chars == len(row.decoded.decode()) for row in rows)
+    assert all(row.n_tokens == len(row.token_ids) for row in rows)
     assert all(row.kept == row.size == "mine" for row in rows)
     corpora.assert_clashing_columns_survive(rows)
 

@@ -39,14 +39,16 @@ def test_odd_rows_and_ties(spark):
     rows = [(0, [1.0, 0.0])] * 2 + [(3, [2.0, 1.0]), (2, [2.0, 5.0]), (None, [9.0, 9.0])]
     rows += [(4, [-1.0, 0.0])] * 2 + list(enumerate(unusable, 10))
     given = corpora.with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "shard", "score")
-    found = PermutationIndex.build(given, shard_size=1).search(given.where("vec_id NOT IN (2, 3, 4)"))
+    asking = given.where("vec_id NOT IN (2, 3, 4)")
+    found = PermutationIndex.build(given, shard_size=1).search(asking)
     assert sorted(found.collect()) == [(0, 1, 2, 2), (0, 2, 3, 2), (0, 3, 4, -1), (0, 4, 4, -1)]
 
 
 def test_among_very_many_equal_vectors_the_smallest_ids_win(spark):
     rows = [(n, [1.0, 2.0] if n % 3 else [-1.0, float(n)]) for n in range(3000)]
     given = spark.createDataFrame(rows, SCHEMA)
-    found = PermutationIndex.build(given).search(spark.createDataFrame([(1, [1.0, 0.0])], SCHEMA), 3)
+    asking = spark.createDataFrame([(1, [1.0, 0.0])], SCHEMA)
+    found = PermutationIndex.build(given).search(asking, k=3)
     assert [row.vec_id for row in sorted(found.collect())] == [2, 4, 5]
 
 

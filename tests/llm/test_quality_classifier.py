@@ -29,7 +29,8 @@ def test_compiled_rules_recover_a_conjunction_from_noisy_labels(spark):
 
 
 def test_odd_rows(spark):
-    good, bad = [(n, prose(n, 90)) for n in range(100, 130)], [(n, "$$ " * n) for n in range(30, 60)]
+    good = [(n, prose(n, 90)) for n in range(100, 130)]
+    bad = [(n, "$$ " * n) for n in range(30, 60)]
     docs = [*corpora.odd_documents(), *good, *bad]
     marks = [(n, 1) for n, _ in good] + [(n, 0) for n, _ in bad] + [(None, 1), (1, 0), (4, None)]
     given = corpora.with_clashing_columns(frame(spark, docs), "score", "statistics", "quality")

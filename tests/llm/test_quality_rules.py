@@ -27,7 +27,8 @@ def assert_counts_match(rows, docs):
 
 
 def test_odd_rows(spark, unlabelled_rules):
-    docs = [*corpora.odd_documents(), (20, "a\n\n \na\na \n \na\r\na"), (21, "a b"), (22, "c a b c")]
+    edges = [(20, "a\n\n \na\na \n \na\r\na"), (21, "a b"), (22, "c a b c")]
+    docs = corpora.odd_documents() + edges
     given = corpora.with_clashing_columns(frame(spark, docs, 1), "kept", "N_WORDS")
     rows = unlabelled_rules.judge(given).collect()
     assert_counts_match(rows, docs)

@@ -136,7 +136,9 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(
+    column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The numbers and the bounds in a binary column without nulls."""
     column = column.cast(pa.large_binary())
     if isinstance(column, pa.ChunkedArray):

@@ -5,7 +5,7 @@ bag uses the units up to the element's weight in it. Each point falls on one slo
 which keeps its earliest. Two bags agree on a slot just if that point is from a unit that both use,
 so with the chance ``sum(min) / sum(max)``.
 
-The units are never visited one by one. A range of them is a single process, which is split in halves
+The units are never visited one by one. A range of them is a single process, which is halved
 only while its next point comes early enough to matter, so a weight costs its logarithm.
 """
 
@@ -115,7 +115,9 @@ def _halves(bags: Bags, whole: _Processes) -> _Processes:
     return _Processes(entry, low, width, time + delay * (side != np.repeat(heir, 2)))
 
 
-def _record_points(bags: Bags, units: _Processes, horizon: np.ndarray, earliest: np.ndarray) -> None:
+def _record_points(
+    bags: Bags, units: _Processes, horizon: np.ndarray, earliest: np.ndarray
+) -> None:
     """Run single units past the horizon, drawing twice as many points in each step."""
     size, flat = earliest.shape[1], earliest.reshape(-1)
     bag, seeds = bags.owner[units.entry], _seeds(bags, units.entry, units.low, units.width)

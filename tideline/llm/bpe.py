@@ -145,8 +145,9 @@ def _encode_distinct(
 
 
 def _reassemble(block: dict, answers: pa.Table, buckets: int, name: str) -> Iterator[dict]:
-    parcels = answers.sort_by("bucket")["ids"].to_pylist()
-    marked = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, parcels)), np.int32)
+    packed = answers.sort_by("bucket")["ids"].to_pylist()
+    parcels = map(zstandard.ZstdDecompressor().decompress, packed)
+    marked = np.frombuffer(b"".join(parcels), np.int32)
     starts, ends = arrays.true_runs(marked != _IDS_END)
     as_sent = arrays.to_lists(marked[marked != _IDS_END], arrays.bounds_of(ends - starts))
     ids_of_word = as_sent.take(np.argsort(_words_by_bucket(block["words"], buckets)[1]))

@@ -52,7 +52,7 @@ class ChatFormat:
     turns_per_row: int = 1024
 
     def format(self, turns: DataFrame) -> DataFrame:
-        """``(conv_id, part, input_ids, loss_mask, formatted)`` from ``(conv_id, turn, role, text)``.
+        """``(conv_id, part, input_ids, loss_mask, formatted)`` for ``(conv_id, turn, role, text)``.
 
         Turns are ordered by number, null last, then by role and text, and repeated rows all count.
         A null role or text is empty, rows without a ``conv_id`` form one conversation, and other
@@ -84,7 +84,8 @@ class ChatFormat:
     def _gather(self, turns: DataFrame) -> DataFrame:
         turn, most = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)), self.turns_per_row
         said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-        turns = turns.select("conv_id", turn.alias("turn"), *said, F.floor(turn / most).alias("range"))
+        turn_range = F.floor(turn / most).alias("range")
+        turns = turns.select("conv_id", turn.alias("turn"), *said, turn_range)
         in_order = Window.partitionBy("conv_id", "range").orderBy("turn", "role", "text")
         turns = turns.withColumn("overflow", F.floor((F.row_number().over(in_order) - 1) / most))
         listed = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
@@ -128,7 +129,8 @@ def _assemble(
 
     lists = arrays.to_lists(ids, bounds)
     rendered = join_token_bytes(lists, tokens).cast(pa.string())
-    return pa.StructArray.from_arrays([lists, mask, rendered], ["input_ids", "loss_mask", "formatted"])
+    names = ["input_ids", "loss_mask", "formatted"]
+    return pa.StructArray.from_arrays([lists, mask, rendered], names)
 
 
 def _parse(lists: pa.Array, masks: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -137,7 +139,8 @@ def _parse(lists: pa.Array, masks: pa.Array, tokens: pa.Array) -> pa.Array:
     openings, role_ends, closings = (np.flatnonzero(ids == first_marker + n) for n in range(3))
 
     def texts(positions: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        joined = join_token_bytes(arrays.to_lists(ids[positions], arrays.bounds_of(lengths)), tokens)
+        segments = arrays.to_lists(ids[positions], arrays.bounds_of(lengths))
+        joined = join_token_bytes(segments, tokens)
         return pa.array([unescape(text.decode()) for text in joined.to_pylist()], pa.string())
 
     def between(left: np.ndarray, right: np.ndarray) -> pa.Array:

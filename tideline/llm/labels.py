@@ -19,8 +19,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     Labels other than 0 and 1, and those without an id, are ignored.
     """
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    chosen = F.broadcast(bounded_sample(usable.select("doc_id", F.col("quality").cast("int")), size))
-    return docs.select("doc_id", "text").join(chosen, "doc_id")
+    chosen = bounded_sample(usable.select("doc_id", F.col("quality").cast("int")), size)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def at_most(rows: DataFrame, size: int) -> DataFrame:

@@ -40,7 +40,7 @@ def spliced_pages(labelled: Sequence[tuple[str, bool]], seed: int = 0) -> list[P
     """A page for each ``(text, is_good)``, and a fixed number of wholly made-up ones."""
     rng = random.Random(seed)
     made_up = [_made_up_text(rng, good=number % 3 > 0) for number in range(_PLAIN_PAGES)]
-    bodies = [_excerpt(rng, _lines(text, good), _MOST_LINES) for text, good in [*labelled, *made_up]]
+    bodies = [_excerpt(rng, _lines(*example), _MOST_LINES) for example in [*labelled, *made_up]]
 
     def margin() -> Page:
         draw = rng.random()

@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tideline.llm import arrays
@@ -24,6 +24,7 @@ from tideline.llm.blocks import pack, unpack
 from tideline.llm.frames import bounded_sample, store
 
 _QUERIES_PER_BLOCK = 512
+_TASKS_PER_CORE = 100
 _VECTORS_PER_PRODUCT = 1024
 
 
@@ -69,20 +70,24 @@ class PermutationIndex:
         There is no fixed number of candidates. Each shard reranks twice as many, in the footrule's
         order, until that no longer changes its best or nothing is left.
         """
-        asked = store(_usable(queries).where(F.size("embedding") == self.pivots.shape[1]).distinct())
+        fitting = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
+        asked = store(fitting.distinct())
         n_blocks = max(math.ceil(asked.count() / _QUERIES_PER_BLOCK), 1)
         asked = asked.withColumns({"block": _lot(n_blocks), "query": F.xxhash64("embedding")})
         # Searching costs far more than the size of its input suggests, so tasks are not merged.
-        tasks = min(n_blocks * self.n_shards, 100 * queries.sparkSession.sparkContext.defaultParallelism)
-        shards, asked = (
-            rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))))
-            .repartition(tasks, "shard", "block")
-            .groupBy("shard", "block")
-            for rows, name, count in [(self.shards, "block", n_blocks), (asked, "shard", self.n_shards)]
-        )
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        tasks = min(n_blocks * self.n_shards, _TASKS_PER_CORE * cores)
+
+        def to_every(rows: DataFrame, name: str, count: int) -> GroupedData:
+            numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+            cells = rows.withColumn(name, numbers).repartition(tasks, "shard", "block")
+            return cells.groupBy("shard", "block")
+
+        shards = to_every(self.shards, "block", n_blocks)
+        cells = shards.cogroup(to_every(asked, "shard", self.n_shards))
         search = partial(_search_shard, pivots=self.pivots, depth=self.depth, k=k)
         schema = "query_id long, query long, vec_id long, score double"
-        found = shards.cogroup(asked).applyInArrow(lambda shard, block: search(shard, block), schema)
+        found = cells.applyInArrow(lambda shard, block: search(shard, block), schema)
         best_first = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(best_first))
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -120,8 +125,8 @@ def _post(rows: pa.Table, pivots: np.ndarray, depth: int) -> pa.Table:
     postings = np.argsort(nearest, kind="stable").astype(np.int32)
     bounds = arrays.bounds_of(np.bincount(nearest, minlength=len(pivots)))
     row, position = (arrays.to_lists(values, bounds) for values in np.divmod(postings, depth))
-    files = pa.table({"row": row, "position": position})
-    return pa.table({"shard": rows["shard"][:1], "vectors": [pack(vectors)], "files": [pack(files)]})
+    files = pack(pa.table({"row": row, "position": position}))
+    return pa.table({"shard": rows["shard"][:1], "vectors": [pack(vectors)], "files": [files]})
 
 
 def _search_shard(
@@ -135,7 +140,7 @@ def _search_shard(
         orders = _nearest_pivots(wanted, pivots, depth)
         for number, own_id in enumerate(queries["vec_id"].to_numpy()):
             closeness = 1 - _footrules(files.take(orders[number]), len(ids)) / (depth * (depth + 1))
-            # The footrule speaks only of the angle, and the inner product grows with the length too.
+            # The footrule speaks only of the angle, but the inner product grows with length too.
             order = np.argsort(-(np.sqrt(closeness) + 0.01) * lengths, kind="stable")
             best, products = _rerank(vectors, wanted[number], order[ids[order] != own_id], k)
             asked.append(np.full(len(best), number))

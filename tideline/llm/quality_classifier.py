@@ -27,7 +27,9 @@ STATISTICS = {
 }
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> RuleEnsemble:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, sample_size: int = 20_000
+) -> RuleEnsemble:
     """Learn ``labels.quality`` from the texts of at most ``sample_size`` documents.
 
     Only their statistics are collected. Null labels are ignored, and without any label every
@@ -58,5 +60,6 @@ def _measure(texts: Texts) -> dict:
     lines = Lines(texts)
     total = lines.totals() | {"lines": np.diff(lines.bounds), "texts": 1}
     return {
-        name: total[part] / np.maximum(total[whole], 1) for name, (part, whole) in STATISTICS.items()
+        name: total[part] / np.maximum(total[whole], 1)
+        for name, (part, whole) in STATISTICS.items()
     }

@@ -40,7 +40,7 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterned ones."""
+    """Each document's secrets as ``kind:start:end``, and a summary of those that patterns find."""
     docs = _texts(spark, folder)
 
     def of_kinds(*kinds: str) -> Column:
@@ -102,11 +102,10 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the trained text that their ids read back as."""
+    """Format conversations, and digest the turns and the trained text that read back from them."""
     chat = ChatFormat(Vocabulary.load())
-    parts = chat.read_back(chat.format(turns)).select(
-        F.col("conv_id").cast("long"), "part", "turns", "loss_text", F.length("formatted").alias("size")
-    )
+    parts = chat.read_back(chat.format(turns)).withColumn("size", F.length("formatted"))
+    parts = parts.select(F.col("conv_id").cast("long"), "part", "turns", "loss_text", "size")
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     fields = arrow_schema(_CHAT_SUMMARY)
 

@@ -45,9 +45,10 @@ _NAMES = (
 _ASSIGNMENTS = ['{0} = "{1}"', "{0} = '{1}'", "{0}={1}", "{0}: {1}", '"{0}": "{1}",', "{0} = {1}"]
 _USES = ["Authorization: Bearer {1}", "Basic {1}", "postgres://<word>:{1}@<word>.example/<word>"]
 _LOOK_ALIKES = (
-    "<word>.<digit:2-2>@mail<digit:1-1>.example.com <digit:1-3>.<digit:1-3>.<digit:1-3>.<digit:1-3> "
-    "(<digit:3-3>) 555-<digit:4-4> <digit:4-4>-<digit:2-2>-<digit:2-2> <digit:1-16> <WORD><sign:1-3> "
-    "https://www.<word>.example/<word>/<word>-<digit:1-5>.html v<digit:1-1>.<digit:1-2>.<digit:1-2> "
+    "<word>.<digit:2-2>@mail<digit:1-1>.example.com <digit:1-16> <WORD><sign:1-3> "
+    "<digit:1-3>.<digit:1-3>.<digit:1-3>.<digit:1-3> v<digit:1-1>.<digit:1-2>.<digit:1-2> "
+    "(<digit:3-3>) 555-<digit:4-4> <digit:4-4>-<digit:2-2>-<digit:2-2> "
+    "https://www.<word>.example/<word>/<word>-<digit:1-5>.html "
     "<word><Word><Word><Word> <Word><Word><digit:1-2> <WORD>_<WORD> <word>_<word>(<word>) <WORD>!! "
     "<hex:8-8>-<hex:4-4>-<hex:4-4>-<hex:4-4>-<hex:12-12> /<word>/<word><digit:1-1>/<word>.py "
     "<word><word><word><word> <WORD><WORD><WORD> <word><sign:3-3> <word>,<word> <WORD>-<WORD>"
@@ -69,7 +70,7 @@ _HARMLESS_LINES = [
     "the {0} <word> <word>",
 ]
 # Stands in where a corpus has too few lines of its own.
-_PLAIN_LINE = "The service reads its settings once, when it starts, and reports anything unexpected."
+_PLAIN_LINE = "The service reads its settings when it starts, and reports anything unexpected."
 _MARK = "\0"
 
 

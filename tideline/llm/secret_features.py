@@ -9,7 +9,9 @@ from tideline.llm.texts import Texts
 
 # Words that announce a credential, that announce a harmless value, and that vendors' keys begin
 # with. Only their first eight letters count, in any case.
-SECRET_CUES = "password passwd pwd pass secret token key apikey credential auth bearer basic".split()
+SECRET_CUES = (
+    "password passwd pwd pass secret token key apikey credential auth bearer basic"
+).split()
 HARMLESS_CUES = "commit sha checksum id uuid version http https www redacted".split()
 VENDOR_PREFIXES = "ghp gho glpat sk xoxb xoxp hf npm live".split()
 
@@ -22,8 +24,9 @@ def _byte_class(value: int) -> int:
     character = chr(value)
     if not character.isascii():
         return _LOWER | _FOREIGN
-    kind = _LOWER * character.islower() + _UPPER * character.isupper() + _DIGIT * character.isdigit()
-    return kind + _NOT_HEX * (character.isalpha() and character.lower() > "f")
+    if character.isalpha():
+        return (_LOWER if character.islower() else _UPPER) + _NOT_HEX * (character.lower() > "f")
+    return _DIGIT * character.isdigit()
 
 
 _BYTE_CLASSES = np.array([_byte_class(value) for value in range(256)], np.uint8)
@@ -45,19 +48,21 @@ class Tokens:
         return len(self.starts)
 
     def features(self) -> list[np.ndarray]:
-        """One array for each template. A *string* is a run of tokens that a key could consist of."""
+        """One array for each template. A *string* is a run of tokens that could be one key."""
         lengths, place = self.ends - self.starts, arrays.ranges(0, np.diff(self.chains))
         classes, switches = np.bitwise_or.reduceat(self._classes, self.starts), self._switches()
         word = self._word_numbers(classes, lengths)
         glued = self.starts == np.roll(self.ends, 1)
-        shape, spelling = _shapes(classes, lengths, switches), 4 * word + 2 * glued + np.roll(glued, -1)
+        shape = _shapes(classes, lengths, switches)
+        spelling = 4 * word + 2 * glued + np.roll(glued, -1)
 
         joins = (classes != 0) | np.isin(word, list(b"+/_.-"), kind="table")
         opens = ~(glued & joins & np.roll(joins, 1))
         heads, string = np.flatnonzero(opens), np.cumsum(opens) - 1
         bounds = np.append(heads, len(self))
         string_classes = np.bitwise_or.reduceat(classes, heads)
-        string_shape = _shapes(string_classes, *(arrays.sums(n, bounds) for n in (lengths, switches)))
+        string_lengths = arrays.sums(lengths, bounds)
+        string_shape = _shapes(string_classes, string_lengths, arrays.sums(switches, bounds))
         outline = ((string_classes & 7).astype(np.int64) * 8 + string_shape % 8)[string]
         context = _cue_contexts(word, place, heads)[string]
 

@@ -86,7 +86,8 @@ def fit_secret_tagger(
     empty corpus gives a tagger that has seen only the planted values.
     """
     short = docs.select(column(text)).where(F.octet_length(column(text)) <= longest_sampled)
-    lines = [line for (body,) in bounded_sample(short, sample_size).collect() for line in body.split("\n")]
+    sample = bounded_sample(short, sample_size).collect()
+    lines = [line for (body,) in sample for line in body.split("\n")]
     suspect = [re.compile(rule.pattern) for rule in RULES.values()]
     clean = [line for line in lines if not any(pattern.search(line) for pattern in suspect)]
     return fit_on_marked_texts(planted_files(clean))
@@ -139,7 +140,8 @@ def _list_secrets(texts: Texts, tagger: ChainModel) -> dict:
     origins = texts.starts[texts.text_at(starts)]
     origin, start, end = (at - np.searchsorted(continuations, at) for at in (origins, starts, ends))
     kinds = pa.array([span.kind for span in findings], pa.string())
-    spans = pa.StructArray.from_arrays([kinds, start - origin, end - origin], ["kind", "start", "end"])
+    fields = [kinds, start - origin, end - origin]
+    spans = pa.StructArray.from_arrays(fields, ["kind", "start", "end"])
     return {"secrets": arrays.to_lists(spans, np.searchsorted(starts, texts.bounds))}
 
 

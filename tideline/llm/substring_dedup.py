@@ -116,7 +116,7 @@ def _compact(segments: DataFrame, k: int) -> DataFrame:
 
 
 def _list_nodes(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Each node of each segment. Its ``passage`` stands for the edges by which it comes and goes."""
+    """Each node of each segment. Its ``passage`` stands for the edges that lead in and out."""
     for batch in batches:
         for first, texts in in_portions(batch["words"]):
             words = Words(texts)

@@ -193,9 +193,10 @@ def _divide_by_window(pieces: DataFrame, length: int, work: Workspace) -> DataFr
             for first, texts in in_portions(batch["piece"]):
                 starts = arrays.ranges(texts.starts, texts.ends - texts.starts - length + 1)
                 piece = texts.text_at(starts)
+                contents = arrays.slices(texts.data, starts, starts + length)
                 yield pa.record_batch(
                     {
-                        "window": arrays.digests(arrays.slices(texts.data, starts, starts + length)),
+                        "window": arrays.digests(contents),
                         "digest": arrays.digests(texts.column.to_pylist()).take(piece),
                         "offset": starts - texts.starts[piece],
                         "copies": batch["copies"].take(first + piece),

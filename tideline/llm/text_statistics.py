@@ -13,7 +13,7 @@ _REPEAT_WINDOW = 3
 
 
 class Lines:
-    """The lines that have a word. ``bounds`` divides them by text, ``word_bounds`` the words by line.
+    """The lines with a word. ``bounds`` divides them by text, ``word_bounds`` the words by line.
 
     ``counts`` has, for each line:
 
@@ -35,7 +35,8 @@ class Lines:
 
         capitals, spellings = texts.between("A", "Z"), arrays.span_hashes(texts.data, starts, ends)
         duplicate = np.ones(len(starts), np.int64)
-        duplicate[np.unique(_within(spellings, arrays.owners(self.bounds)), return_index=True)[1]] = 0
+        _, firsts = np.unique(_within(spellings, arrays.owners(self.bounds)), return_index=True)
+        duplicate[firsts] = 0
         word_bytes = arrays.sums(words.ends - words.starts, self.word_bounds)
         self.counts = {
             "words": np.diff(self.word_bounds),

@@ -52,7 +52,7 @@ class Vocabulary:
         return regex.compile(self.pattern)
 
     def encode_word(self, word: bytes) -> list[int]:
-        """Merge the adjacent pair with the lowest rank, leftmost first, for as long as there is one.
+        """Merge the adjacent pair with the lowest rank, leftmost first, until there is none.
 
         A heap of the pairs keeps the time near linear, also for a word of megabytes.
         """
