@@ -68,7 +68,7 @@ class TestEitherSchedule:
 
     def test_the_side_table_has_just_what_the_join_dropped(self, play, restarts):
         answers, late = play(joins.audit_answers, [LEFT, RIGHT], restarts).sink.sinks
-        assert bag(answers.read(), "name") == bag([("a",), ("b",), ("b",), ("b",)])
+        assert bag(answers.read(), "name") == bag(zip("abbbc"))
         assert bag(late.read(), "side", "event_time", "watermark") == bag(
             [("left", at(2), at(28)), ("right", at(2), at(28))]
         )
