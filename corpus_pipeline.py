@@ -2,10 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. Its result is written as Parquet to ``spark.checkpoint.dir`` and read again for the next.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py /corpus /tokens
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from tideline.llm.quality_rules import QualityRules, fit_line_model
 from tideline.llm.queries import read_table
 from tideline.llm.secret_scan import fit_secret_tagger, redact_secrets
 from tideline.llm.vocabulary import Vocabulary
+from tideline.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = work.store(stage(spark, docs, sf_dir))
         return store(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
