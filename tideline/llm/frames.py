@@ -13,9 +13,11 @@ from tideline.functions.columns import column
 from tideline.llm.texts import Texts, in_portions
 from tideline.sources.tables import Schema, as_struct
 from tideline.storage import Location, scratch_folder
+from tideline.streaming.settings import applied
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 << 20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
@@ -110,10 +112,14 @@ def spread_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the table outlives any executor."""
+    """Compute ``rows`` once into the shared folder, where the table outlives any executor.
+
+    The shuffle files that led to it are released at once, not whenever Spark collects its garbage.
+    """
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark)
-    rows.write.parquet(folder, compression="zstd")
+    with applied(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
