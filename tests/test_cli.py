@@ -9,6 +9,7 @@ from tests.support import at, bag, write_table
 from tideline import catalog
 from tideline.cli import INPUTS, build_parser, main
 from tideline.sinks.jdbc import Database
+from tideline.sinks.topics import KafkaTopic
 
 
 def run(spark, command, **options):
@@ -59,7 +60,7 @@ def test_a_database_is_given_by_url_and_a_file(spark, inbox, tmp_path, output, c
     inbox.send("ebb ebb")
     command = f"upsert-word-counts --database {url} --database-properties {properties}"
     run(spark, command, input=inbox.folder, output=output, checkpoint=checkpoint)
-    assert bag(Database(url).read(spark, "word_count")) == bag([("ebb", 2)])
+    assert bag(Database(url).read(spark, "word_count"), "word", "count") == bag([("ebb", 2)])
 
 
 def test_a_batch_job_and_its_named_query_agree(spark, awkward_dir, tmp_path):
@@ -67,3 +68,25 @@ def test_a_batch_job_and_its_named_query_agree(spark, awkward_dir, tmp_path):
     run(spark, "query lookup_table_audit", input=awkward_dir, output=tmp_path / "query")
     by_job, by_query = (bag(spark.read.parquet(str(tmp_path / n))) for n in ("job", "query"))
     assert by_job and by_job == by_query
+
+
+@pytest.mark.parametrize(
+    ("command", "feeds"),
+    [
+        ("publish-word-counts", ["input"]),
+        ("publish-burst-alerts", ["input"]),
+        ("publish-line-counts", ["input"]),
+        ("publish-unanswered-alerts", ["left", "right"]),
+    ],
+)
+def test_producer_settings_reach_the_topic(spark, inbox, tmp_path, monkeypatch, command, feeds):
+    used = []
+    monkeypatch.delattr(KafkaTopic, "attach")
+    monkeypatch.setattr(KafkaTopic, "publish", lambda it, rows: used.append((it, rows.count())))
+    (tmp_path / "producer.json").write_text('{"security.protocol": "SASL_SSL"}')
+    inbox.send("tide")
+    places = dict.fromkeys(feeds, inbox.folder) | {"output": tmp_path / "output"}
+    if command != "publish-line-counts":
+        places["checkpoint"] = tmp_path / "checkpoint"
+    run(spark, command, brokers="broker.example", producer=tmp_path / "producer.json", **places)
+    assert used[0][0].options["kafka.security.protocol"] == "SASL_SSL"

@@ -6,14 +6,16 @@ from itertools import pairwise
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import at, bag, emitted
+from tideline.jobs.feeds import watermarked_records
 from tideline.jobs.ingest import log_person_records, log_timed_records
 from tideline.jobs.names import count_names
 from tideline.jobs.windows import count_name_windows, roll_up_name_windows
 from tideline.sinks.files import FileSink
 from tideline.streaming.progress import finished_batches
-from tideline.streaming.runner import write_stream
+from tideline.streaming.runner import StreamJob, write_stream
 
 PEOPLE = ["ana,f", "bo,m", "ana,f"]
 
@@ -100,10 +102,21 @@ def test_a_new_watermark_applies_without_an_idle_batch(inbox, output, checkpoint
 
 
 def test_rows_are_not_lost_between_two_stateful_operators(inbox, output, checkpoint):
-    job = roll_up_name_windows(inbox.stream, output, checkpoint)
+    tens = watermarked_records(inbox.stream).groupBy(F.window("timestamp", "10 minutes")).count()
+    hours = tens.groupBy(F.window("window", "1 hour")).agg(F.sum("count").alias("count"))
+    job = StreamJob(hours, FileSink.of(hours, output), checkpoint)
     for minutes in [(0, 1, 15, 35), (5, 31, 70)]:
         inbox.send(*timed(minutes))
         reports = job.run(flush=False)
+    assert bag(job.result(), "count") == bag([(5,)])
+    assert reports[-1].state_rows == 1
+
+
+def test_closed_windows_wait_across_runs_for_their_hour(inbox, output, checkpoint):
+    for minutes in [(0, 1, 15, 35), (5, 31, 70)]:
+        inbox.send(*timed(minutes))
+        job = roll_up_name_windows(inbox.stream, output, checkpoint)
+        reports = job.run()
     assert bag(job.result()) == bag([(at(0), "ana", 5, 2, 3)])
     assert reports[-1].state_rows == 1
 

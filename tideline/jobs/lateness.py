@@ -89,7 +89,7 @@ def balance_window_ledger(spark: SparkSession, audit: str, checkpoint: str) -> D
     closing = emitted.select((F.col("batch_id") - 1).alias("batch_id"), "count")
     held = [
         read_aggregate_state(spark, checkpoint, batch_id).select(F.lit(batch_id), "count")
-        for batch_id in progress.batch_ids()
+        for batch_id in range(max(progress.batch_ids(), default=-1) + 1)
     ]
 
     def totals(counts: DataFrame, kind: str) -> DataFrame:

@@ -39,7 +39,8 @@ class LiveTable(BatchSink):
         self._publish(self.results.batch_ids()[-1:])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.results.write(batch, batch_id)
+        self.results.require_none_from(batch_id + 1)
+        self.results.store(batch, batch_id)
         self._publish([batch_id])
         self.results.discard_own(before=batch_id - self.kept)
 
