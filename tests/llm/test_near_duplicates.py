@@ -37,11 +37,14 @@ def test_agreement_of_signatures_estimates_weighted_jaccard(texts):
     assert np.mean(first == second) == pytest.approx(expected, abs=0.012)
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark):
+@pytest.mark.parametrize("links_per_block", [1, 10_000])
+def test_components_of_a_long_chain_and_a_large_star(spark, monkeypatch, links_per_block):
+    monkeypatch.setattr("tideline.llm.components.LINKS_PER_BLOCK", links_per_block)
     chain = random.Random(0).sample(range(16), 16)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 999))]
     with Workspace(spark) as work:
-        labels = connected_components(spark.createDataFrame(links, "node long, other long"), work)
+        scattered = spark.createDataFrame(links, "node long, other long").repartition(8)
+        labels = connected_components(scattered, work)
         expected = [*((n, 0) for n in range(1, 16)), *((n, 100) for n in range(101, 1000))]
         assert bag(labels.collect()) == bag(expected)
 

@@ -19,7 +19,13 @@ from pyspark.sql.types import StructField, StructType
 
 from tideline.functions.columns import column
 from tideline.llm import arrays
-from tideline.llm.frames import Columns, arrow_schema, bound_arrow_batches, shuffle_partitions
+from tideline.llm.frames import (
+    Columns,
+    arrow_schema,
+    bound_arrow_batches,
+    gather,
+    shuffle_partitions,
+)
 from tideline.sources.tables import as_struct
 from tideline.storage import scratch_folder
 
@@ -70,7 +76,7 @@ class Blocks:
         fields = arrow_schema(schema)
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _gather(batches, limit):
+            for rows in gather(batches, limit):
                 block = describe(rows.select(names)) | {"carried": pack(rows.drop_columns(names))}
                 yield pa.RecordBatch.from_pylist([block], fields)
 
@@ -149,18 +155,6 @@ class Spans:
         return arrays.to_lists(spans, self.bounds)
 
 
-def _gather(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= limit:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _bucketed(blocks: DataFrame) -> DataFrame:
     spark, name = blocks.sparkSession, f"blocks_{uuid.uuid4().hex}"
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))

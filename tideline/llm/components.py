@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.frames import Workspace, spread_join
+from tideline.llm.frames import Batches, Workspace, gather, spread_join
+
+LINKS_PER_BLOCK = 1 << 20
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``(node, label)`` for a table of links ``(node, other)``.
 
-    The label is the smallest node of the component, which has no row of its own. The number of
-    steps grows with the logarithm of a component's size, and each step's result is stored.
+    The label is the smallest node of the component, which has no row of its own. Each block of
+    links is first contracted on its own, so the steps only have to join what spans several blocks.
+    Their number grows with the logarithm of a component's size, and each one's result is stored.
     """
-    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("label")
-    edges = work.store(links.select(*ends))
+    links = work.store(links.select("node", "other"))
+    blocks = links.coalesce(links.count() // LINKS_PER_BLOCK + 1)
+    edges = work.store(blocks.mapInArrow(_contract, "node long, label long"))
     while not _are_stars(edges):
         edges = work.store(_large_star(edges))
         edges = work.store(_small_star(edges))
     return edges
 
 
+def _contract(batches: Batches) -> Batches:
+    """Replace each block of links by stars that connect the same nodes."""
+    for links in gather(batches, 16 * LINKS_PER_BLOCK):
+        nodes, ends = np.unique(np.stack(links.columns), return_inverse=True)
+        root = np.arange(len(nodes))
+        while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        stars = pa.record_batch({"node": nodes, "label": nodes[root]})
+        yield stars.filter(nodes != nodes[root])
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("label").alias("smallest"))
 

@@ -18,6 +18,7 @@ from tideline.streaming.settings import applied
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LEAST_ROWS_PER_LANE = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
@@ -37,6 +38,19 @@ def arrow_schema(schema: Schema) -> pa.Schema:
     return to_arrow_schema(as_struct(schema))
 
 
+def gather(batches: Batches, limit: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables that exceed ``limit`` bytes by one batch at most."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {existing.lower() for existing in rows.columns}
@@ -84,19 +98,28 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
 
 
-def spread_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def spread_join(
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left join in which keys that are frequent in ``many`` are split over tasks.
 
     A key gets a lane for each even share of a shuffle partition that it fills. Fewer keys than
-    partitions can have several lanes, which bounds the broadcast list of them. ``many`` is read
-    twice, so it should be a stored table.
+    partitions can have several lanes, which bounds the broadcast list of them. The keys are
+    measured first, so ``many`` should be a stored table, or ``keys_from`` one with the same keys.
     """
-    partitions, total = shuffle_partitions(many.sparkSession), many.count()
+    keys = (many if keys_from is None else keys_from).select(key)
+    partitions, total = shuffle_partitions(many.sparkSession), keys.count()
+    if total <= LEAST_ROWS_PER_LANE:
+        return many.join(one, key, how)
     # A hundred rows for each partition are enough to tell which keys overfill one.
-    share = min(1.0, 100 * partitions / max(total, 1))
-    even = max(share * total / partitions, 100)
+    share = min(1.0, 100 * partitions / total)
+    even = share * max(total / partitions, LEAST_ROWS_PER_LANE)
     lanes, lane = unused_name(many, "lanes"), unused_name(many, "lane")
-    sizes = many.select(key).sample(share, seed=0).groupBy(key).count()
+    sizes = keys.sample(share, seed=0).groupBy(key).count()
     hot = sizes.where(F.col("count") > even).select(key, F.ceil(F.col("count") / even).alias(lanes))
     hot_rows = hot.collect()
     if not hot_rows:

@@ -136,8 +136,9 @@ class NearDuplicates:
         return ranked.select("bucket", "node", "total", "reach")
 
     def _verified(self, pairs: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-        one_text = work.store(spread_join(work.store(pairs.distinct()), texts, "node"))
-        both = spread_join(one_text, texts.toDF("other", "other_text"), "other")
+        pairs = work.store(pairs.distinct())
+        one_text = spread_join(pairs, texts, "node")
+        both = spread_join(one_text, texts.toDF("other", "other_text"), "other", keys_from=pairs)
         check = partial(_keep_similar, shingle_words=self.shingle_words, threshold=self.threshold)
         return both.mapInArrow(check, "node long, other long")
 
