@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm import corpora
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import bag
+from tests.support import plan_of
 from tideline.llm import queries
 from tideline.llm.mixing import Mix, cyclic_weights
 
@@ -67,6 +68,12 @@ def test_better_documents_are_taken_more_often(spark):
     assert 6 < taken.count(1) / taken.count(0) < 12 and taken.count(2) + taken.count(3) < 3
 
 
+def test_a_plan_without_texts_does_not_shuffle_them(spark, recorded_dir):
+    docs = queries.read_table(spark, recorded_dir, "documents").select("doc_id", "text", "source")
+    plan = plan_of(Mix(cyclic_weights(docs)).plan(docs).drop("text"))
+    assert "carried_0" in plan and "carried_1" not in plan
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert Mix(cyclic_weights(docs)).plan(docs).collect() == []

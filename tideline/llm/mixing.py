@@ -51,17 +51,19 @@ class Mix:
         most half a document. Every row gives one row, also if it is repeated or has no id. A null
         text has size 0. The result depends on the rows and the seed, not on their order.
         """
-        own = [F.col("doc")[name].alias(name) for name in docs.drop(*_ADDED).columns]
-        return self._decide(docs).select(*own, *_ADDED)
+        own = docs.drop(*_ADDED).columns
+        return self._decide(docs, own).select(*_stand_ins(own), *_ADDED).toDF(*own, *_ADDED)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row unchanged, as many times as it is taken."""
-        return self._decide(docs).select(F.inline(F.array_repeat("doc", F.col("copies"))))
+        each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
+        repeated = self._decide(docs, docs.columns).withColumn("copy", each_copy)
+        return repeated.select(*_stand_ins(docs.columns)).toDF(*docs.columns)
 
-    def _decide(self, docs: DataFrame) -> DataFrame:
-        keyed = self._with_keys(docs)
+    def _decide(self, docs: DataFrame, carried: list[str]) -> DataFrame:
+        keyed = self._with_keys(docs, carried)
         with Workspace(docs.sparkSession) as work:
-            keys = work.store(keyed.drop("doc"))
+            keys = work.store(keyed.select("source", "size", "key"))
             band = _band(keys.count()).alias("band")
             bands = work.store(keys.groupBy("source", band).agg(F.sum("size").alias("size")))
             sources = bands.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -77,20 +79,21 @@ class Mix:
         placed = placed.withColumn("copies", copies.cast("int"))
         return placed.withColumn("taken", F.col("copies") * F.col("size"))
 
-    def _with_keys(self, docs: DataFrame) -> DataFrame:
+    def _with_keys(self, docs: DataFrame, carried: list[str]) -> DataFrame:
         measures = text_function(docs.sparkSession, _measure, "size long, letters double", "text")
         lot = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id", "text"), 12)
         measured = docs.select(
-            F.struct(*map(column, docs.columns)).alias("doc"),
+            *(column(name).alias(alias) for name, alias in zip(carried, _stand_ins(carried))),
+            (column(self.quality) if self.quality else F.lit(None)).alias("quality"),
             _source_key().alias("source"),
             ((lot + 0.5) / 2.0**52).alias("uniform"),
             measures.alias("measures"),
         )
-        given = F.col("doc")[self.quality] if self.quality else F.col("measures.letters")
+        given = F.col("quality" if self.quality else "measures.letters")
         known = F.greatest(F.nanvl(given.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
         quality = F.least(known, F.lit(_MOST_QUALITY))
         key = (-F.log("uniform") / quality).alias("key")
-        return measured.select("doc", "source", "measures.size", key)
+        return measured.select(*_stand_ins(carried), "source", "measures.size", key)
 
     def _targets(self, sources: DataFrame, work: Workspace) -> DataFrame:
         """Raise the words per unit of weight until the sources below their cap take up the excess."""
@@ -124,6 +127,11 @@ def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> Dat
     return ordered.join(ranges, "range").select("source", F.lit(list(cycle))[turn].alias("weight"))
 
 
+def _stand_ins(names: list[str]) -> list[str]:
+    """Names under which the caller's columns clash with nothing, and can still be pruned."""
+    return [f"carried_{number}" for number in range(len(names))]
+
+
 def _source_key() -> Column:
     """The source inside a struct, where null equals null."""
     return F.struct(F.col("source").alias("name"))
