@@ -104,9 +104,9 @@ def _lot(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count))
 
 
-def _matrix(rows: pa.Table, length: int) -> np.ndarray:
+def _matrix(rows: pa.Table, length: int, dtype: type | None = np.float64) -> np.ndarray:
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return values.astype(np.float64).reshape(-1, length)
+    return np.asarray(values, dtype).reshape(-1, length)
 
 
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
@@ -134,14 +134,15 @@ def _search_shard(
 ) -> pa.Table:
     asked, found, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
     if len(shard) and len(queries):
-        rows, files = (unpack(shard[name][0].as_py()) for name in ("vectors", "files"))
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows, pivots.shape[1])
-        lengths, wanted = np.linalg.norm(vectors, axis=1), _matrix(queries, pivots.shape[1])
+        rows, lists = (unpack(shard[name][0].as_py()) for name in ("vectors", "files"))
+        files = [(row.values.to_numpy(), at.values.to_numpy()) for row, at in zip(*lists.columns)]
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows, pivots.shape[1], dtype=None)
+        lengths = np.linalg.norm(vectors / np.abs(vectors).max(), axis=1).astype(np.float32)
+        wanted = _matrix(queries, pivots.shape[1])
         orders = _nearest_pivots(wanted, pivots, depth)
         for number, own_id in enumerate(queries["vec_id"].to_numpy()):
-            closeness = 1 - _footrules(files.take(orders[number]), len(ids)) / (depth * (depth + 1))
-            # The footrule speaks only of the angle, but the inner product grows with length too.
-            order = np.argsort(-(np.sqrt(closeness) + 0.01) * lengths, kind="stable")
+            footrules = _footrules([files[pivot] for pivot in orders[number]], len(ids))
+            order = _most_promising_first(footrules, depth, lengths)
             best, products = _rerank(vectors, wanted[number], order[ids[order] != own_id], k)
             asked.append(np.full(len(best), number))
             found.append(ids[best])
@@ -151,15 +152,23 @@ def _search_shard(
     return pa.table(columns, ["query_id", "query", "vec_id", "score"])
 
 
-def _footrules(files: pa.Table, size: int) -> np.ndarray:
+def _footrules(files: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
     """Each row's distance from a query, given the files of the query's pivots in the query's order.
 
     A pivot that an order lacks counts as standing just behind its end.
     """
-    depth, (rows, positions) = len(files), (lists.combine_chunks() for lists in files.columns)
-    in_query = np.repeat(np.arange(depth), rows.value_lengths().to_numpy())
-    saved = 2 * (depth - np.maximum(positions.flatten().to_numpy(), in_query))
-    return depth * (depth + 1) - np.bincount(rows.flatten().to_numpy(), saved, size)
+    depth = len(files)
+    rows = np.concatenate([posted for posted, _ in files])
+    later = np.concatenate([np.maximum(positions, n) for n, (_, positions) in enumerate(files)])
+    return depth * (depth + 1) - 2 * np.bincount(rows, depth - later, size)
+
+
+def _most_promising_first(footrules: np.ndarray, depth: int, lengths: np.ndarray) -> np.ndarray:
+    """Order rows by the footrule, which speaks of their angle, and by their length."""
+    closeness = 1 - footrules.astype(np.float32) / (depth * (depth + 1))
+    promise = (np.sqrt(closeness) + 0.01) * lengths
+    # The leading bits of a positive float sort as it does, and sixteen of them sort in linear time.
+    return np.argsort(~(promise.view(np.uint32) >> 15).astype(np.uint16), kind="stable")
 
 
 def _rerank(
@@ -169,7 +178,7 @@ def _rerank(
     best, scores, seen = order[:0], np.zeros(0), 0
     while len(wave := order[seen : max(2 * seen, 16 * k)]):
         rows = np.concatenate([best, wave])
-        products = np.concatenate([scores, np.einsum("ij,j->i", vectors[wave], query)])
+        products = np.concatenate([scores, np.einsum("ij,j->i", vectors.take(wave, 0), query)])
         contenders = np.flatnonzero(products >= (scores[-1] if len(scores) == k else -np.inf))
         top = contenders[np.lexsort((rows[contenders], -products[contenders]))[:k]]
         if (top < len(best)).all():
