@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.brute_force import words_of
@@ -34,7 +33,8 @@ def assert_meets_targets(rows):
     for name, target in expected_targets(sizes).items():
         own = by_source[name]
         epochs = own[0].target // sizes[name] if sizes[name] else 0
-        assert all((row.source_size, row.target) == (sizes[name], pytest.approx(target)) for row in own)
+        assert all(row.source_size == sizes[name] for row in own)
+        assert all(row.target == pytest.approx(target) for row in own)
         assert {row.copies for row in own} <= {epochs, min(epochs + 1, 3)}
         assert all(row.taken == row.copies * row.size for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
@@ -47,7 +47,8 @@ def test_odd_rows_and_sources(spark):
     given = corpora.with_clashing_columns(spark.createDataFrame(docs, SCHEMA), "size", "doc")
     mix = Mix(cyclic_weights(given))
     rows = mix.plan(given).collect()
-    assert bag((row.doc_id, row.size) for row in rows) == bag((d[0], len(words_of(d[1]))) for d in docs)
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text, _ in docs]
+    assert bag((row.doc_id, row.size) for row in rows) == bag(sizes)
     assert_meets_targets(rows)
     corpora.assert_clashing_columns_survive(rows)
 
@@ -58,10 +59,8 @@ def test_odd_rows_and_sources(spark):
 
 
 def test_better_documents_are_taken_more_often(spark):
-    quality = F.expr("array(1, 9, NULL, double('NaN'))[int(id % 4)]").alias("quality")
-    docs = spark.range(8000).select(
-        F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.lit("a").alias("source"), quality
-    )
+    quality = "array(1, 9, NULL, double('NaN'))[int(id % 4)] AS quality"
+    docs = spark.range(8000).selectExpr("id AS doc_id", "'word' AS text", "'a' AS source", quality)
     mixed = Mix(cyclic_weights(docs), share=0.05, quality="quality").apply(docs)
     taken = [row.doc_id % 4 for row in mixed.collect()]
     assert len(taken) == 400
@@ -81,6 +80,7 @@ def test_empty_table(spark):
 
 def test_query(spark, recorded_dir):
     rows = queries.source_mix(spark, recorded_dir).collect()
-    sizes = [(doc_id, len(words_of(text))) for doc_id, text in corpora.recorded_documents(recorded_dir)]
+    docs = corpora.recorded_documents(recorded_dir)
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text in docs]
     assert bag((row.doc_id, row.size) for row in rows) == bag(sizes)
     assert_meets_targets(rows)

@@ -7,7 +7,6 @@ its row in the block, which holds even if its id is null or repeated.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -19,15 +18,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tideline.functions.columns import column
 from tideline.llm import arrays
-from tideline.llm.frames import (
-    Columns,
-    arrow_schema,
-    bound_arrow_batches,
-    gather,
-    shuffle_partitions,
-)
+from tideline.llm.frames import Columns, arrow_schema, bound_arrow_batches, gather
 from tideline.sources.tables import as_struct
-from tideline.storage import scratch_folder
+from tideline.storage import materialize_bucketed
 
 BLOCK_BYTES = 7 << 20
 SPANS = "array<struct<start: long, end: long>>"
@@ -85,7 +78,8 @@ class Blocks:
             *(column(name).alias(f"carried_{n}") for n, name in enumerate(carried.names)),
         )
         blocks = rows.mapInArrow(to_blocks, schema)
-        return cls(_bucketed(blocks.withColumn("block", F.monotonically_increasing_id())), carried)
+        numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+        return cls(materialize_bucketed(numbered, ["block"], compression="none"), carried)
 
     def total_size(self) -> int:
         return self.table.agg(F.sum("size")).first()[0] or 0
@@ -155,18 +149,6 @@ class Spans:
         return arrays.to_lists(spans, self.bounds)
 
 
-def _bucketed(blocks: DataFrame) -> DataFrame:
-    spark, name = blocks.sparkSession, f"blocks_{uuid.uuid4().hex}"
-    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    writer = blocks.write.bucketBy(min(shuffle_partitions(spark), most), "block")
-    writer.saveAsTable(name, "parquet", path=scratch_folder(spark), compression="none")
-    table = spark.table(name)
-    # Only the catalog can tell Spark of the buckets. Once it has, the entry is no longer needed,
-    # and dropping an external table leaves its files.
-    spark.sql(f"DROP TABLE {name}")
-    return table
-
-
 def _visit_block(stored: pa.Table, received: pa.Table, visit: Visit, fields: pa.Schema) -> pa.Table:
     (block,) = stored.to_pylist()
     batches = [pa.record_batch(columns, schema=fields) for columns in visit(block, received)]

@@ -47,7 +47,8 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest."""
-    above = spread_join(edges, _smallest_neighbours(edges).toDF("label", "smallest"), "label", "left")
+    smallest = _smallest_neighbours(edges).toDF("label", "smallest")
+    above = spread_join(edges, smallest, "label", "left")
     return above.select("node", F.coalesce("smallest", "label").alias("label")).distinct()
 
 

@@ -32,7 +32,7 @@ class Mix:
 
     ``weights`` has a ``source`` and a ``weight`` in each row. Null is a source like any other, and
     one without a positive weight gives nothing. The sources share ``share`` times the corpus's
-    words. None gives more than ``most_epochs`` times its own; the others share the excess by weight.
+    words. None gives more than ``most_epochs`` times its own; the rest share the excess by weight.
 
     ``quality`` names a column of sampling weights, which are clipped to 0.001 to 1000 and count as
     the least if null or NaN. By default a text weighs its share of small letters.
@@ -96,7 +96,7 @@ class Mix:
         return measured.select(*_stand_ins(carried), "source", "measures.size", key)
 
     def _targets(self, sources: DataFrame, work: Workspace) -> DataFrame:
-        """Raise the words per unit of weight until the sources below their cap take up the excess."""
+        """Raise the words per unit of weight until the uncapped sources take up the excess."""
         weights = self.weights.where("weight > 0").groupBy(_source_key().alias("source"))
         weights = weights.agg(F.sum("weight").cast("double").alias("weight"))
         sources = work.store(sources.join(weights, "source", "left").fillna({"weight": 0.0}))
@@ -117,7 +117,7 @@ class Mix:
 
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
-    """``(source, weight)`` with the weights dealt in turn to the sources by code point, null last."""
+    """``(source, weight)``, with weights dealt in turn to the sources by code point, null last."""
     ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
     ordered = store(ordered.withColumn("range", F.spark_partition_id()))
     sizes = ordered.groupBy("range").agg(F.count("*").alias("size"))
@@ -151,8 +151,9 @@ def _band(documents: int) -> Column:
 
 def _measure(texts: Texts) -> dict:
     filled = ~texts.blanks()
-    letters = texts.between("a", "z") | (texts.data >= 0x80)
-    characters, letters = (np.add.reduceat(m, texts.starts, dtype=np.int32) for m in (filled, letters))
+    is_letter = texts.between("a", "z") | (texts.data >= 0x80)
+    characters = np.add.reduceat(filled, texts.starts, dtype=np.int32)
+    letters = np.add.reduceat(is_letter, texts.starts, dtype=np.int32)
     return {
         "size": arrays.counts(filled & ~np.roll(filled, 1), texts.bounds),
         "letters": letters / np.maximum(characters, 1),

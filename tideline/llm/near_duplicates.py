@@ -37,7 +37,7 @@ class NearDuplicates:
     """Finds classes among documents that have a ``doc_id`` and a ``text``.
 
     Two texts are linked if the weighted Jaccard similarity of their shingles is ``threshold`` or
-    more. The default bands miss one such pair in 1.6 million at 0.8, and fewer above it. A text with
+    more. The default bands miss one such pair in 1.6 million at 0.8, and fewer above. A text with
     fewer words than a shingle is linked only to texts with the same words, so null, empty and blank
     texts form one class. Buckets above ``crowded`` members are divided; that changes only the cost.
     """
@@ -61,24 +61,30 @@ class NearDuplicates:
             return store(joined.select("doc_id", "class_id", "class_size"))
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
-        """One unchanged row of each class: that with the smallest id, null last, ties by content."""
+        """One unchanged row of each class: the smallest id, null last, with ties by content."""
         with Workspace(docs.sparkSession) as work:
             first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
             firsts = self._label(docs, work)[1].groupBy("label").agg(first)
-            keepers = store(firsts.select(F.struct("first.doc_id", "first.digest").alias("identity")))
+            identity = F.struct("first.doc_id", "first.digest").alias("identity")
+            keepers = store(firsts.select(identity))
         rows = docs.select(_identity(), F.struct(*map(column, docs.columns)).alias("doc"))
-        by_content = Window.partitionBy("identity").orderBy(F.to_json(F.col("doc").dropFields("text")))
+        content = F.to_json(F.col("doc").dropFields("text"))
+        by_content = Window.partitionBy("identity").orderBy(content)
         kept = rows.join(keepers, "identity", "left_semi")
         return kept.withColumn("n", F.row_number().over(by_content)).where("n = 1").select("doc.*")
 
     def _label(self, docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-        """``(doc_id, digest)`` of all rows, and ``(digest, doc_id, copies, label)`` of all texts."""
+        """``(doc_id, digest)`` of all rows, and ``(digest, doc_id, copies, label)`` of nodes."""
         shape = {"bands": self.bands, "band_size": self.band_size}
         compute = partial(_sketch, shingle_words=self.shingle_words, **shape)
         sketch = text_function(docs.sparkSession, compute, "total long, bands array<long>", "text")
         rows = work.store(docs.select(_identity(), sketch.alias("s")).select("identity.*", "s.*"))
-        nodes = rows.groupBy("digest", "total", "bands")
-        nodes = nodes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        nodes = rows.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("total").alias("total"),
+            F.first("bands").alias("bands"),
+        )
         nodes = work.store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         posted = nodes.select("node", "total", F.explode("bands").alias("bucket"))
@@ -89,7 +95,8 @@ class NearDuplicates:
         spokes = work.store(_with_hubs(members))
         to_hub = spokes.where(self._may_match("total", "other_total")).select("node", "other")
         labels = connected_components(self._verified(to_hub, texts, work), work)
-        further = self._unsettled_pairs(spokes.select("bucket", "node", "total"), labels, texts, work)
+        others = spokes.select("bucket", "node", "total")
+        further = self._unsettled_pairs(others, labels, texts, work)
         labels = connected_components(self._verified(further, texts, work).union(labels), work)
         labelled = _with_labels(nodes, labels).select("digest", "doc_id", "copies", "label")
         return rows.select("doc_id", "digest"), work.store(labelled)
@@ -111,12 +118,13 @@ class NearDuplicates:
         return pairs.union(self._pairs_across_classes(_mixed_buckets(prefixes, labels, work)))
 
     def _pairs_across_classes(self, mixed: DataFrame) -> DataFrame:
-        """Pairs in a bucket that could join two classes. Its main class is never paired with itself."""
+        """Pairs that could join two classes. A bucket's main class never meets itself."""
         names = ("node", "total", "reach", "label")
         outsiders = mixed.where("label != main_label")
         outsiders = outsiders.select("bucket", *(F.col(n).alias(f"other_{n}") for n in names))
-        pairs = spread_join(mixed, outsiders, "bucket").where(self._may_match("reach", "other_reach"))
+        pairs = spread_join(mixed, outsiders, "bucket")
         pairs = pairs.where("label = main_label OR label < other_label")
+        pairs = pairs.where(self._may_match("reach", "other_reach"))
         return pairs.select("node", F.col("other_node").alias("other"))
 
     def _rarest_shingles(self, texts: DataFrame, work: Workspace) -> DataFrame:
@@ -170,7 +178,7 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     """The members other than the hub, which is the one with most company over all its buckets."""
     company = members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
     hubs = company.groupBy("bucket").agg(F.max(F.struct("company", "node", "total")).alias("hub"))
-    hubs = hubs.select("bucket", F.col("hub.node").alias("other"), F.col("hub.total").alias("other_total"))
+    hubs = hubs.select("bucket", "hub.node", "hub.total").toDF("bucket", "other", "other_total")
     return spread_join(members.drop("size"), hubs, "bucket").where("node != other")
 
 
