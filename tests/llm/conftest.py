@@ -7,7 +7,7 @@ from tideline.llm.vocabulary import Vocabulary
 def small_units_of_work(monkeypatch):
     """Make small inputs fill many blocks and lanes, as large ones do."""
     monkeypatch.setattr("tideline.llm.blocks.BLOCK_BYTES", 1)
-    monkeypatch.setattr("tideline.llm.frames.LEAST_ROWS_PER_LANE", 200)
+    monkeypatch.setattr("tideline.llm.frames.SMALL_TABLE_ROWS", 200)
 
 
 @pytest.fixture(scope="session")

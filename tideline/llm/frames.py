@@ -18,7 +18,8 @@ from tideline.streaming.settings import applied
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 << 20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-LEAST_ROWS_PER_LANE = 10_000
+# One task handles so many rows in no time, whatever their keys.
+SMALL_TABLE_ROWS = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
@@ -113,11 +114,11 @@ def spread_join(
     """
     keys = (many if keys_from is None else keys_from).select(key)
     partitions, total = shuffle_partitions(many.sparkSession), keys.count()
-    if total <= LEAST_ROWS_PER_LANE:
+    if total <= SMALL_TABLE_ROWS:
         return many.join(one, key, how)
     # A hundred rows for each partition are enough to tell which keys overfill one.
     share = min(1.0, 100 * partitions / total)
-    even = share * max(total / partitions, LEAST_ROWS_PER_LANE)
+    even = max(share * total / partitions, 100)
     lanes, lane = unused_name(many, "lanes"), unused_name(many, "lane")
     sizes = keys.sample(share, seed=0).groupBy(key).count()
     hot = sizes.where(F.col("count") > even).select(key, F.ceil(F.col("count") / even).alias(lanes))
