@@ -25,11 +25,18 @@ def expected_ids(vocabulary):
 
 @given(text=st.text(st.characters(max_codepoint=0x7FF) | st.sampled_from(" \n'sa1\u3000😀")))
 def test_words_merge_as_in_the_library(vocabulary, expected_ids, text):
-    words = vocabulary.splitter().findall(text)
+    words = vocabulary.splitter()(text)
     ids = [token for word in words for token in vocabulary.encode_word(word.encode())]
     assert ids == expected_ids(text)
 
 
+def test_every_character_is_split_as_in_the_library(vocabulary, expected_ids):
+    # An apostrophe starts a new word after a letter or digit, but joins a symbol.
+    text = "".join(f"{chr(code)}'s" for code in range(0x40000) if not 0xD800 <= code < 0xE000)
+    words = map(str.encode, vocabulary.splitter()(text))
+    assert [token for word in words for token in vocabulary.encode_word(word)] == expected_ids(text)
+
+
 def test_odd_rows_round_trip(spark, vocabulary, expected_ids):
     docs = [*corpora.odd_documents(), (12, "ab" * 20_000), (13, " " * 5000 + "x")]
     given = corpora.with_clashing_columns(frame(spark, docs), "token_ids", "decoded")

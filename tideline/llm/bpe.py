@@ -12,13 +12,12 @@ Decoding joins the ids with the broadcast table of token bytes, and needs no shu
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +45,7 @@ def encode(
     Every input row gives one row, whatever its id. A null or empty text has no tokens. Strings that
     look like special tokens are ordinary text, and invalid UTF-8 reads as U+FFFD.
     """
-    explode = partial(_explode_words, splitter=vocabulary.splitter())
+    explode = partial(_explode_words, split=vocabulary.splitter())
     blocks = Blocks.store(docs, {"text": column(text).cast("binary")}, [text, ids], explode, _BLOCK)
     partitions = shuffle_partitions(docs.sparkSession)
     buckets = max(blocks.total_size() // WORDS_PER_BUCKET, 4 * partitions)
@@ -84,10 +83,10 @@ def join_token_bytes(lists: pa.Array, token_table: pa.Array) -> pa.Array:
     return pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), None)
 
 
-def _explode_words(inputs: pa.Table, splitter: regex.Pattern) -> dict:
+def _explode_words(inputs: pa.Table, split: Callable[[str], list[str]]) -> dict:
     texts = (text.as_py().decode(errors="replace") for text in inputs["text"].fill_null(b""))
-    split = [pa.array(splitter.findall(text), pa.string()) for text in texts]
-    exploded = pa.concat_arrays(split).dictionary_encode()
+    by_text = [pa.array(split(text), pa.string()) for text in texts]
+    exploded = pa.concat_arrays(by_text).dictionary_encode()
     words, positions = exploded.dictionary.cast(pa.binary()), exploded.indices.to_numpy()
     # Small numbers for frequent words, stored one byte plane at a time, compress to half the size.
     by_frequency = np.argsort(-np.bincount(positions), kind="stable")
@@ -96,7 +95,7 @@ def _explode_words(inputs: pa.Table, splitter: regex.Pattern) -> dict:
         "words": _pack_words(words.take(by_frequency).to_pylist()),
         "size": len(words),
         "positions": zstandard.compress(positions.view(np.uint8).reshape(-1, 4).T.tobytes(), 1),
-        "words_per_text": np.array([len(part) for part in split], "<u4").tobytes(),
+        "words_per_text": np.array([len(part) for part in by_text], "<u4").tobytes(),
     }
 
 

@@ -98,7 +98,7 @@ def _token_table(vocabulary: Vocabulary) -> pa.Array:
 
 
 def _segment_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
-    split = vocabulary.splitter().findall
+    split = vocabulary.splitter()
 
     @lru_cache(_WORDS_REMEMBERED)
     def ids_of(word: str) -> list[int]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -14,6 +16,20 @@ import regex
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that cuts a text into the words which that vocabulary was trained on.
 DEFAULT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that ``regex`` 2026.9 knows and tiktoken 0.14 takes as unassigned.
+_RECENT_CHARACTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4"
+    "\ua7dd\ua7e2\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959"
+    "\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb"
+    "\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191"
+    "\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    "\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de"
+    "\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
 # A vocabulary is sent to every executor, so its size is checked.
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -48,8 +64,19 @@ class Vocabulary:
         tokens = {rank: token for token, rank in self.ranks.items()}
         return pa.array([tokens.get(rank) for rank in range(self.size)], pa.binary())
 
-    def splitter(self) -> regex.Pattern:
-        return regex.compile(self.pattern)
+    def splitter(self) -> Callable[[str], list[str]]:
+        """A function that cuts a text into words. Recent letters are symbols, as in tiktoken."""
+        words, recent = regex.compile(self.pattern), re.compile(f"[{_RECENT_CHARACTERS}]")
+        # One range is far quicker to search than the whole list.
+        maybe_recent = re.compile(f"[{_RECENT_CHARACTERS[0]}-{_RECENT_CHARACTERS[-1]}]")
+
+        def split(text: str) -> list[str]:
+            if text.isascii() or not (maybe_recent.search(text) and recent.search(text)):
+                return words.findall(text)
+            matches = words.finditer(recent.sub("\N{REPLACEMENT CHARACTER}", text))
+            return [text[match.start() : match.end()] for match in matches]
+
+        return split
 
     def encode_word(self, word: bytes) -> list[int]:
         """Merge the adjacent pair with the lowest rank, leftmost first, until there is none.
