@@ -40,7 +40,9 @@ def assert_meets_targets(rows):
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
-def test_odd_rows_and_sources(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_odd_rows_and_sources(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tideline.llm.mixing.MAX_BROADCAST_BYTES", broadcast_bytes)
     names = [None, "", "Z", "a", "\uffff", "😀"]
     docs = [(*doc, names[n % 6]) for n, doc in enumerate(corpora.odd_documents())]
     docs += [(20, None, "wordless"), *[(21, "two words", "same")] * 30]
@@ -67,10 +69,16 @@ def test_better_documents_are_taken_more_often(spark):
     assert 6 < taken.count(1) / taken.count(0) < 12 and taken.count(2) + taken.count(3) < 3
 
 
-def test_a_plan_without_texts_does_not_shuffle_them(spark, recorded_dir):
-    docs = queries.read_table(spark, recorded_dir, "documents").select("doc_id", "text", "source")
-    plan = plan_of(Mix(cyclic_weights(docs)).plan(docs).drop("text"))
-    assert "carried_0" in plan and "carried_1" not in plan
+def test_documents_are_not_shuffled(spark, recorded_dir):
+    docs = queries.read_table(spark, recorded_dir, "documents")
+    plan = plan_of(Mix(cyclic_weights(docs)).apply(docs))
+    assert "BroadcastHashJoin" in plan and "partitioning(" not in plan
+
+
+def test_a_cut_divides_a_mass_of_identical_rows(spark):
+    docs = spark.range(9000).selectExpr("1L AS doc_id", "'two words' AS text", "'a' AS source")
+    planned = Mix(cyclic_weights(docs), share=1.375).plan(docs)
+    assert dict(planned.groupBy("copies").count().collect()) == {2: 3375, 1: 5625}
 
 
 def test_empty_table(spark):

@@ -4,8 +4,9 @@ A source first gives as many whole epochs as its target holds. For the rest, eac
 exponential key divided by its quality weight, and documents are taken by rising key until their
 words fill the target. That is weighted sampling without replacement.
 
-No source is sorted in one task. Keys fall into ordered *bands*, and a document's prefix sum is the
-total of the earlier bands plus its running sum within its own.
+No source is sorted in one task. Keys fall into ordered *bands*, and a key's prefix sum is the total
+of the earlier bands plus its running sum within its own. That gives each source a *cut*, the key
+at which its target fills. Documents are then compared with the cut where they lie.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from tideline.llm.texts import Texts
 
 _ADDED = ["size", "source_size", "target", "copies", "taken"]
 _LEAST_QUALITY, _MOST_QUALITY = 1e-3, 1e3
+# The cuts are broadcast up to this size, counting a source's name and its numbers.
+MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_CUT = 128
 
 
 @dataclass(frozen=True)
@@ -67,16 +71,19 @@ class Mix:
             band = _band(keys.count()).alias("band")
             bands = work.store(keys.groupBy("source", band).agg(F.sum("size").alias("size")))
             sources = bands.groupBy("source").agg(F.sum("size").alias("source_size"))
-            earlier = _sum_before(Window.partitionBy("source").orderBy("band")).alias("earlier")
-            bands = bands.select("source", "band", earlier)
-            bands = store(bands.join(self._targets(sources, work), "source"))
-
-        epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-        remainder = F.col("target") - epochs * F.col("source_size")
-        before = F.col("earlier") + _sum_before(Window.partitionBy("source", "band").orderBy("key"))
-        copies = epochs + (before + F.col("size") / 2 < remainder).cast("int")
-        placed = keyed.select("*", band).join(bands, ["source", "band"])
-        placed = placed.withColumn("copies", copies.cast("int"))
+            cuts = store(_cuts(keys.select("*", band), bands, self._targets(sources, work)))
+            size, splits_ties = _describe_cuts(cuts)
+            if size <= MAX_BROADCAST_BYTES:
+                placed = keyed.join(F.broadcast(cuts), "source")
+            else:
+                # Joining on the band as well spreads a large source over many tasks.
+                by_band = store(bands.select("source", "band").join(cuts, "source"))
+                placed = keyed.select("*", band).join(by_band, ["source", "band"])
+
+        placed = _number_ties(placed) if splits_ties else placed.withColumn("number", F.lit(0))
+        at_cut = (F.col("key") == F.col("cut")) & (F.col("number") < F.col("ties_taken"))
+        extra = F.when((F.col("key") < F.col("cut")) | at_cut, 1).otherwise(0)
+        placed = placed.withColumn("copies", (F.col("epochs") + extra).cast("int"))
         return placed.withColumn("taken", F.col("copies") * F.col("size"))
 
     def _with_keys(self, docs: DataFrame, carried: list[str]) -> DataFrame:
@@ -118,13 +125,68 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """``(source, weight)``, with weights dealt in turn to the sources by code point, null last."""
-    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    ordered = store(ordered.withColumn("range", F.spark_partition_id()))
-    sizes = ordered.groupBy("range").agg(F.count("*").alias("size"))
-    ranges = sizes.select("range", _sum_before(Window.orderBy("range")).alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("range").orderBy(F.asc_nulls_last("source")))
-    turn = ((F.col("earlier") + within - 1) % len(cycle)).cast("int")
-    return ordered.join(ranges, "range").select("source", F.lit(list(cycle))[turn].alias("weight"))
+    by_name = F.asc_nulls_last("source")
+    numbered = _numbered(docs.select("source").distinct().orderBy(by_name), [], by_name)
+    turn = (F.col("number") % len(cycle)).cast("int")
+    return numbered.select("source", F.lit(list(cycle))[turn].alias("weight"))
+
+
+def _cuts(keys: DataFrame, bands: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to each source's target its whole ``epochs``, and the ``cut`` that fills the rest.
+
+    Of the ``ties`` rows that have the cut as their key, ``ties_taken`` are taken. The cut is null
+    if the epochs leave nothing to fill. Only the band that holds it has to be sorted.
+    """
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+    targets = targets.withColumn("epochs", epochs)
+    wanted = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("wanted")
+    last_band = _last_reached(bands.join(targets.select("source", wanted), "source"), "band")
+    in_band = keys.join(last_band.drop("size"), ["source", "band"])
+    totals = F.sum("size").alias("size"), F.count("*").alias("ties")
+    last = _last_reached(in_band.groupBy("source", "wanted", "key").agg(*totals), "key")
+
+    # A document is taken if more than half of it is still wanted.
+    fitting = F.ceil(F.try_divide(F.col("wanted") * F.col("ties"), "size") - 0.5)
+    taken = F.least("ties", fitting).alias("ties_taken")
+    cuts = last.select("source", F.col("key").alias("cut"), "ties", taken)
+    return targets.join(cuts, "source", "left")
+
+
+def _last_reached(rows: DataFrame, order: str) -> DataFrame:
+    """Each source's last row before which words are still ``wanted``, with how many those are."""
+    wanted = F.col("wanted") - _sum_before(Window.partitionBy("source").orderBy(order))
+    reached = rows.withColumn("wanted", wanted).where("wanted > 0")
+    last = F.max_by(F.struct(*rows.drop("source").columns), order).alias("last")
+    return reached.groupBy("source").agg(last).select("source", "last.*")
+
+
+def _splits_ties() -> Column:
+    return F.col("ties_taken").between(1, F.col("ties") - 1)
+
+
+def _describe_cuts(cuts: DataFrame) -> tuple[int, bool]:
+    """Their size in bytes, and whether any falls among rows that repeat both id and text."""
+    name = F.coalesce(F.col("source.name").cast("string"), F.lit(""))
+    summary = F.sum(F.octet_length(name) + _BYTES_PER_CUT), F.bool_or(_splits_ties())
+    size, splits_ties = cuts.agg(*summary).first()
+    return size or 0, bool(splits_ties)
+
+
+def _number_ties(placed: DataFrame) -> DataFrame:
+    """Number the rows that a cut has to tell apart. All others have the number 0."""
+    is_tie = (_splits_ties() & (F.col("key") == F.col("cut"))).eqNullSafe(True)
+    ties = _numbered(placed.where(is_tie), ["source"], F.col("key"))
+    return placed.where(~is_tie).withColumn("number", F.lit(0)).unionByName(ties)
+
+
+def _numbered(rows: DataFrame, groups: list[str], order: Column) -> DataFrame:
+    """Add a ``number`` from 0 within each group: by partition, and by ``order`` within one."""
+    rows, keys = store(rows.withColumn("range", F.spark_partition_id())), [*groups, "range"]
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    earlier = _sum_before(Window.partitionBy(*groups).orderBy("range")).alias("earlier")
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy(*keys).orderBy(order)) - 1
+    placed = rows.join(sizes.select(*keys, earlier), keys)
+    return placed.withColumn("number", number).drop("range", "earlier")
 
 
 def _stand_ins(names: list[str]) -> list[str]:
