@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import corpora
 from tideline.llm import queries
-from tideline.llm.permutation_index import PermutationIndex
+from tideline.llm.permutation_index import PermutationIndex, count_query_blocks
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -58,6 +58,13 @@ def test_tables_without_a_candidate(spark, rows):
     assert PermutationIndex.build(given).search(given).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("n_queries", "shards", "blocks"), [(0, 1, 1), (1024, 1, 2), (8192, 4, 4), (1 << 20, 1280, 64)]
+)
+def test_the_index_is_copied_no_more_than_memory_and_cores_ask(n_queries, shards, blocks):
+    assert count_query_blocks(n_queries, shards, cores=8) == blocks
+
+
 def test_query(spark, recorded_dir):
     table = pq.read_table(f"{recorded_dir}/embeddings.parquet").sort_by("vec_id")
     rows = queries.nearest_neighbours(spark, recorded_dir).collect()

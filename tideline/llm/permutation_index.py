@@ -23,8 +23,8 @@ from tideline.llm import arrays
 from tideline.llm.blocks import pack, unpack
 from tideline.llm.frames import bounded_sample, store
 
-_QUERIES_PER_BLOCK = 512
-_TASKS_PER_CORE = 100
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 512, 16_384
+_LEAST_TASKS_PER_CORE, _MOST_TASKS_PER_CORE = 2, 100
 _VECTORS_PER_PRODUCT = 1024
 
 
@@ -72,11 +72,11 @@ class PermutationIndex:
         """
         fitting = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
         asked = store(fitting.distinct())
-        n_blocks = max(math.ceil(asked.count() / _QUERIES_PER_BLOCK), 1)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_blocks = count_query_blocks(asked.count(), self.n_shards, cores)
         asked = asked.withColumns({"block": _lot(n_blocks), "query": F.xxhash64("embedding")})
         # Searching costs far more than the size of its input suggests, so tasks are not merged.
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        tasks = min(n_blocks * self.n_shards, _TASKS_PER_CORE * cores)
+        tasks = min(n_blocks * self.n_shards, _MOST_TASKS_PER_CORE * cores)
 
         def to_every(rows: DataFrame, name: str, count: int) -> GroupedData:
             numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
@@ -93,6 +93,12 @@ class PermutationIndex:
         return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def count_query_blocks(queries: int, shards: int, cores: int) -> int:
+    """Each block costs a copy of the whole index, so blocks are large unless cores would idle."""
+    to_fill_cores = min(_LEAST_TASKS_PER_CORE * cores / shards, queries / _SMALLEST_BLOCK)
+    return math.ceil(max(queries / _LARGEST_BLOCK, to_fill_cores, 1))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     nonzero = F.exists("embedding", lambda value: value != 0)
