@@ -10,7 +10,13 @@ from tideline.jobs.ingest import log_person_records
 from tideline.sources.tables import static_table
 from tideline.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tideline.streaming.replay import Replay
-from tideline.streaming.settings import STATE_ON_DISK, STATE_STORE, applied, default_settings
+from tideline.streaming.settings import (
+    JOIN_STATE_FORMAT,
+    STATE_ON_DISK,
+    STATE_STORE,
+    applied,
+    default_settings,
+)
 
 LINES = "line_id BIGINT, delivery INT, value STRING"
 
@@ -56,4 +62,5 @@ def test_state_goes_on_disk(spark, checkpoint, live):
 
 def test_the_sessions_own_state_store_is_respected(spark, checkpoint):
     with applied(spark, {STATE_STORE: "com.example.Provider"}):
-        assert STATE_STORE not in default_settings(spark, checkpoint, live=True)
+        defaults = default_settings(spark, checkpoint, live=True)
+        assert STATE_STORE not in defaults and JOIN_STATE_FORMAT not in defaults

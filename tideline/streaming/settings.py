@@ -16,6 +16,7 @@ Settings = Mapping[str, str]
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+JOIN_STATE_FORMAT = "spark.sql.streaming.join.stateFormatVersion"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_ON_DISK = f"{_STREAMING}.state.RocksDBStateStoreProvider"
@@ -37,6 +38,9 @@ def default_settings(spark: SparkSession, checkpoint: str, live: bool) -> Settin
         # A lookup table that is stored in order is then not sorted again for each batch.
         "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     }
+    if spark.conf.get(STATE_STORE, None) in (None, STATE_ON_DISK):
+        # A join then opens and commits one store for each partition, not four. It needs RocksDB.
+        settings[JOIN_STATE_FORMAT] = "3"
     if is_single_machine(spark):
         settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     if Location(spark, checkpoint).scheme == "file":
