@@ -52,6 +52,54 @@ def test_among_very_many_equal_vectors_the_smallest_ids_win(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [2, 4, 5]
 
 
+@pytest.mark.parametrize("noise", [0, 1e-4])
+def test_neighbours_are_found_behind_a_crowd_of_copies(spark, noise):
+    rng, ids = np.random.default_rng(0), np.arange(6000)
+    vectors = rng.normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    # The crowd is near enough to every query to be tried early, but is not among its best.
+    crowd = (ids % 3 == 1) & (ids % 20 != 0)
+    vectors[crowd] = np.eye(64)[0] + rng.normal(0, noise, (crowd.sum(), 64))
+    vectors[::20, 0] = 0.25
+    rows = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(vectors)}))
+    found = PermutationIndex.build(rows).search(rows.where("vec_id % 20 = 0"))
+    assert recall(found.collect(), vectors) > 0.98
+
+
+def test_a_short_neighbour_is_found_behind_a_crowd_of_long_near_copies(spark):
+    rng, axes = np.random.default_rng(0), np.eye(16)
+    longest = rng.normal(0, 100, (100, 16))
+    longest[:, 0] = rng.uniform(0.25, 0.5, 100)
+    crowd = 10 * axes[1] + rng.normal(0, 1e-3, (1000, 16))
+    rows = list(enumerate(np.vstack([axes[0], axes[0], longest, crowd]).tolist()))
+    given = spark.createDataFrame(rows, SCHEMA)
+    found = PermutationIndex.build(given, pivots=64).search(given.where("vec_id = 0"))
+    assert min(found.collect()) == (0, 1, 1, 1)
+
+
+def test_copies_give_one_pivot(spark):
+    rows = [(n, [1.0, 0.0] if n % 100 else [-1.0, float(n)]) for n in range(1000)]
+    index = PermutationIndex.build(spark.createDataFrame(rows, SCHEMA), pivots=8)
+    assert len(np.unique(index.pivots, axis=0)) == 8
+
+
+def test_a_neighbour_is_found_behind_many_vectors_with_one_score(spark):
+    tied = np.random.default_rng(0).normal(size=(1000, 16))
+    tied[:, 0] = 0.125
+    rows = list(enumerate(tied[np.argsort(-np.linalg.norm(tied, axis=1))].tolist()))
+    short = [0.25] + [0.0] * 15
+    given = spark.createDataFrame([*rows, (1000, short)], SCHEMA)
+    found = PermutationIndex.build(given).search(spark.createDataFrame([(0, short)], SCHEMA), k=3)
+    assert [row.vec_id for row in sorted(found.collect())] == [1000, 1, 2]
+
+
+def test_copies_of_tied_vectors_are_merged_by_id_without_the_query(spark):
+    rows = [(0, [1.0, 0.0])] * 9 + [(n, [1.0, float(n % 2)]) for n in (1, 2, 2, 3, 4, 5, 6)]
+    given = spark.createDataFrame(rows, SCHEMA)
+    found = PermutationIndex.build(given).search(given.where("vec_id = 0"), k=5)
+    assert [row.vec_id for row in sorted(found.collect())] == [1, 2, 2, 3, 4]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_tables_without_a_candidate(spark, rows):
     given = spark.createDataFrame(rows, SCHEMA)

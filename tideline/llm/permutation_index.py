@@ -5,12 +5,14 @@ of their inverted files (Amato and Savino, 2008). A query reads the files of its
 ranks the vectors by Spearman's footrule between the two orders, and reranks them exactly.
 
 The index is divided into shards by a hash of the id rather than by pivot, so a crowd of similar
-vectors makes no shard larger than another.
+vectors makes no shard larger than another. Within a shard, equal vectors are one entry with all
+their ids, so that copies do not stand in the way of other candidates.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +28,7 @@ from tideline.llm.frames import bounded_sample, store
 _SMALLEST_BLOCK, _LARGEST_BLOCK = 512, 16_384
 _LEAST_TASKS_PER_CORE, _MOST_TASKS_PER_CORE = 2, 100
 _VECTORS_PER_PRODUCT = 1024
+_CELL_PLANES = 32
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class PermutationIndex:
     def build(
         cls, vectors: DataFrame, pivots: int = 1024, depth: int = 64, shard_size: int = 16_384
     ) -> PermutationIndex:
-        """Index every row ``(vec_id, embedding)``. The pivots are a sample of ``pivots`` of them.
+        """Index every row ``(vec_id, embedding)``. The pivots are ``pivots`` distinct vectors.
 
         Rows take no part if their id is null, or if their vector is null, zero, has a null or
         non-finite component, or is not of the most frequent length. Other columns are ignored.
@@ -49,7 +52,8 @@ class PermutationIndex:
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = _usable(vectors).where(F.size("embedding") == length)
-        sample = _matrix(bounded_sample(usable, pivots).toArrow(), length)
+        distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
+        sample = _matrix(bounded_sample(distinct.select(usable.columns), pivots).toArrow(), length)
         sample = sample / np.abs(sample).max(axis=1, keepdims=True)
         directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
 
@@ -67,8 +71,9 @@ class PermutationIndex:
         the smaller id. Rows with the query's own id are no candidates, while other repeated rows
         each are one. A repeated query is answered once, and one that could not be indexed is not.
 
-        There is no fixed number of candidates. Each shard reranks twice as many, in the footrule's
-        order, until that no longer changes its best or nothing is left.
+        There is no fixed number of candidates. Each shard reranks twice as many distinct vectors,
+        in the footrule's order, until none of the new ones reaches its ``k`` best or none is left.
+        Near copies are each scored, but a crowd of them counts as one vector towards that number.
         """
         fitting = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
         asked = store(fitting.distinct())
@@ -124,9 +129,21 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.n
     return np.concatenate(orders)
 
 
+def _collapse(rows: pa.Table, length: int) -> pa.Table:
+    """Each distinct vector with the sorted ids of its rows, in the order of their smallest ids."""
+    rows = rows.sort_by("vec_id")
+    _, first, kind = np.unique(
+        _matrix(rows, length), return_index=True, return_inverse=True, axis=0
+    )
+    members = np.argsort(first[kind], kind="stable")
+    bounds = arrays.equal_runs(kind[members])
+    ids = arrays.to_lists(rows["vec_id"].to_numpy()[members], bounds)
+    return pa.table({"vec_ids": ids, "embedding": rows["embedding"].take(members[bounds[:-1]])})
+
+
 def _post(rows: pa.Table, pivots: np.ndarray, depth: int) -> pa.Table:
-    """A shard: its vectors by id, and for each pivot the rows that have it and at what position."""
-    vectors = rows.select(["vec_id", "embedding"]).sort_by("vec_id")
+    """A shard: its distinct vectors, and for each pivot those that have it and at what position."""
+    vectors = _collapse(rows, pivots.shape[1])
     nearest = _nearest_pivots(_matrix(vectors, pivots.shape[1]), pivots, depth).ravel()
     postings = np.argsort(nearest, kind="stable").astype(np.int32)
     bounds = arrays.bounds_of(np.bincount(nearest, minlength=len(pivots)))
@@ -142,16 +159,23 @@ def _search_shard(
     if len(shard) and len(queries):
         rows, lists = (unpack(shard[name][0].as_py()) for name in ("vectors", "files"))
         files = [(row.values.to_numpy(), at.values.to_numpy()) for row, at in zip(*lists.columns)]
-        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows, pivots.shape[1], dtype=None)
+        members = rows["vec_ids"].combine_chunks()
+        ids, bounds = members.values.to_numpy(), members.offsets.to_numpy()
+        least_id, greatest_id = ids[bounds[:-1]], ids[bounds[1:] - 1]
+        vectors = _matrix(rows, pivots.shape[1], dtype=None)
         lengths = np.linalg.norm(vectors / np.abs(vectors).max(), axis=1).astype(np.float32)
+        weights = _crowd_weights(vectors)
         wanted = _matrix(queries, pivots.shape[1])
         orders = _nearest_pivots(wanted, pivots, depth)
         for number, own_id in enumerate(queries["vec_id"].to_numpy()):
-            footrules = _footrules([files[pivot] for pivot in orders[number]], len(ids))
+            footrules = _footrules([files[pivot] for pivot in orders[number]], len(vectors))
             order = _most_promising_first(footrules, depth, lengths)
-            best, products = _rerank(vectors, wanted[number], order[ids[order] != own_id], k)
-            asked.append(np.full(len(best), number))
-            found.append(ids[best])
+            has_other_id = (least_id != own_id) | (greatest_id != own_id)
+            order = order[has_other_id[order]]
+            best, products = _rerank(vectors, wanted[number], _waves(order, weights, 16 * k), k)
+            best_ids, products = _expand(best, products, ids, bounds, own_id, k)
+            asked.append(np.full(len(best_ids), number))
+            found.append(best_ids)
             scores.append(products)
     query_id, query = queries.select(["vec_id", "query"]).take(np.concatenate(asked)).columns
     columns = [query_id, query, np.concatenate(found), np.concatenate(scores)]
@@ -177,17 +201,49 @@ def _most_promising_first(footrules: np.ndarray, depth: int, lengths: np.ndarray
     return np.argsort(~(promise.view(np.uint32) >> 15).astype(np.uint16), kind="stable")
 
 
+def _crowd_weights(vectors: np.ndarray) -> np.ndarray:
+    """Vectors on the same sides of some random planes, as near copies are, share a weight of one.
+
+    The planes are not taken from the pivots, most of which may lie within one crowd.
+    """
+    normals = np.random.default_rng(0).normal(size=(vectors.shape[1], _CELL_PLANES))
+    cells = (vectors @ normals > 0) @ (1 << np.arange(_CELL_PLANES))
+    _, cell, sizes = np.unique(cells, return_inverse=True, return_counts=True)
+    return 1 / sizes[cell]
+
+
+def _waves(order: np.ndarray, weights: np.ndarray, first_weight: int) -> Iterator[np.ndarray]:
+    """All of ``order``, in stretches that each double the weight, which no one crowd can do."""
+    totals, goal, seen = np.cumsum(weights[order]), first_weight, 0
+    while len(wave := order[seen : np.searchsorted(totals, goal, side="right")]):
+        yield wave
+        goal, seen = 2 * goal, seen + len(wave)
+
+
 def _rerank(
-    vectors: np.ndarray, query: np.ndarray, order: np.ndarray, k: int
+    vectors: np.ndarray, query: np.ndarray, waves: Iterator[np.ndarray], k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best rows and their scores, from ever larger waves until one adds nothing."""
-    best, scores, seen = order[:0], np.zeros(0), 0
-    while len(wave := order[seen : max(2 * seen, 16 * k)]):
-        rows = np.concatenate([best, wave])
-        products = np.concatenate([scores, np.einsum("ij,j->i", vectors.take(wave, 0), query)])
-        contenders = np.flatnonzero(products >= (scores[-1] if len(scores) == k else -np.inf))
-        top = contenders[np.lexsort((rows[contenders], -products[contenders]))[:k]]
-        if (top < len(best)).all():
+    """The ``k`` best vectors with any that tie, and their scores, once a wave adds nothing."""
+    best, scores, bar = np.zeros(0, np.int64), np.zeros(0), -np.inf
+    for wave in waves:
+        products = np.einsum("ij,j->i", vectors.take(wave, 0), query)
+        contenders = np.flatnonzero(products >= bar)
+        if not len(contenders):
             break
-        best, scores, seen = rows[top], products[top], seen + len(wave)
+        best, scores = np.append(best, wave[contenders]), np.append(scores, products[contenders])
+        if len(best) >= k:
+            bar = np.partition(scores, -k)[-k]
+            best, scores = best[scores >= bar], scores[scores >= bar]
     return best, scores
+
+
+def _expand(
+    best: np.ndarray, scores: np.ndarray, ids: np.ndarray, bounds: np.ndarray, own_id: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and scores of the ``k`` best rows that hold these vectors, other than ``own_id``."""
+    enough = k + np.count_nonzero(ids == own_id)
+    counts = np.minimum(bounds[best + 1] - bounds[best], enough, dtype=np.int64)
+    found, scores = ids[arrays.ranges(bounds[best], counts)], np.repeat(scores, counts)
+    ranked = np.lexsort((found, -scores))
+    top = ranked[found[ranked] != own_id][:k]
+    return found[top], scores[top]
