@@ -102,7 +102,7 @@ def base_statistics(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-def patterned_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def patterned_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of what the fixed patterns find, by start and then by kind."""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
@@ -111,7 +111,7 @@ def patterned_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

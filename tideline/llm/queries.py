@@ -50,7 +50,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(texts, ",")
 
-    return scan_secrets(docs, fit_secret_tagger(docs)).select(
+    return scan_secrets(docs, fit_secret_tagger(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),

@@ -50,22 +50,27 @@ RULES = {
 
 
 class _Finding(NamedTuple):
-    """A secret, at byte positions in a batch of texts."""
+    """A secret, at byte positions in a batch of texts. Its match begins ``lead`` bytes earlier."""
 
     start: int
     end: int
     kind: str
+    lead: int = 0
 
 
-def scan_secrets(docs: DataFrame, tagger: ChainModel, text: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, tagger: ChainModel, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add or replace ``secrets``, a list of ``(kind, start, end)`` in code points, end exclusive.
 
     The kinds are those of ``RULES``, and ``tagged`` for what only the tagger finds. A span covers
-    the secret value, not the name that it is assigned to. Spans are ordered by start, then by kind,
-    and those of different kinds may overlap. Every row gives one row; a null text has no secrets.
+    the secret value, or with ``whole_matches`` all that its pattern matched, so that an assignment
+    starts at its name. Spans are ordered by start, then by kind, and those of different kinds may
+    overlap. Every row gives one row; a null text has no secrets.
     """
     schema = "secrets array<struct<kind: string, start: long, end: long>>"
-    return with_text_columns(docs, partial(_list_secrets, tagger=tagger), schema, text)
+    list_secrets = partial(_list_secrets, tagger=tagger, whole_matches=whole_matches)
+    return with_text_columns(docs, list_secrets, schema, text)
 
 
 def redact_secrets(
@@ -111,7 +116,7 @@ def _matches(texts: Texts) -> Iterator[_Finding]:
             for match in pattern.finditer(texts.data, texts.starts[row], texts.ends[row]):
                 start, end = match.span(rule.group)
                 if end - start >= rule.least:
-                    yield _Finding(start, end, kind)
+                    yield _Finding(start, end, kind, lead=start - match.start())
 
 
 def _tagged(texts: Texts, tagger: ChainModel) -> Iterator[_Finding]:
@@ -122,10 +127,12 @@ def _tagged(texts: Texts, tagger: ChainModel) -> Iterator[_Finding]:
             yield _Finding(int(tokens.starts[first]), int(tokens.ends[end - 1]), TAGGED)
 
 
-def _findings(texts: Texts, tagger: ChainModel) -> list[_Finding]:
+def _findings(texts: Texts, tagger: ChainModel, whole_matches: bool = False) -> list[_Finding]:
     matches = list(_matches(texts))
     matched = arrays.covered(*_extents(matches), len(texts.data))
     added = [span for span in _tagged(texts, tagger) if not matched[span.start : span.end].all()]
+    if whole_matches:
+        matches = [_Finding(span.start - span.lead, span.end, span.kind) for span in matches]
     return sorted(matches + added, key=lambda span: span.start)
 
 
@@ -134,8 +141,9 @@ def _extents(findings: list[_Finding]) -> np.ndarray:
     return np.array([(span.start, span.end) for span in findings], np.int64).reshape(-1, 2).T
 
 
-def _list_secrets(texts: Texts, tagger: ChainModel) -> dict:
-    findings, continuations = _findings(texts, tagger), np.flatnonzero(texts.continuations())
+def _list_secrets(texts: Texts, tagger: ChainModel, whole_matches: bool) -> dict:
+    findings = _findings(texts, tagger, whole_matches)
+    continuations = np.flatnonzero(texts.continuations())
     starts, ends = _extents(findings)
     origins = texts.starts[texts.text_at(starts)]
     origin, start, end = (at - np.searchsorted(continuations, at) for at in (origins, starts, ends))
