window_count_ledger: stop reading windows back

Symptom: The ledger read every stored window again only to count and sum them, and loaded the state of idle batches that it never reports.
Evidence: On 1.5 million lines, 1,975,651 of the 8,739,611 rows read were stored windows, and one of five state scans was thrown away.
Fix: The audit stores the number and sum of each batch's windows in its progress row (emitted_rows, emitted_count); the ledger adds these up with the state of batches that had lines, and reads windows only where totals are missing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1271 -> 1282 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 13.45 -> 7.59 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5661 -> 5366 s, shuffle 8.47 -> 8.47 GB, spill 2.74 -> 2.74 GB, read 79.17 -> 44.08 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 919 -> 919 MB; with hot keys, at 1 GB of input CPU 1385 -> 1246 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 13.45 -> 7.59 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -20,9 +20,12 @@ from tideline.sinks.batch_log import BatchLog
 from tideline.sources.schemas import LAYOUTS
 from tideline.sources.state import read_aggregate_state
 from tideline.streaming.runner import StreamJob
-from tideline.streaming.watermarks import SideTable, results_of, with_inputs
+from tideline.streaming.watermarks import BatchTotals, SideTable, results_of, with_inputs
 
-BATCH_FIGURES = "delivery INT, line_count BIGINT, malformed BIGINT, missed BIGINT"
+BATCH_FIGURES = (
+    "delivery INT, line_count BIGINT, malformed BIGINT, missed BIGINT, "
+    "emitted_rows BIGINT, emitted_count BIGINT"
+)
 
 
 def audit_name_windows(
@@ -37,43 +40,48 @@ def audit_name_windows(
 
     Inside ``output``, ``windows`` has the counts, ``malformed`` the lines that are no records and
     ``late`` the records that miss at least one of their windows. ``progress`` has a row for each
-    batch, where a dropped record is one that missed all its windows.
+    batch, where a dropped record is one that missed all its windows, and ``emitted_rows`` and
+    ``emitted_count`` are the number and the sum of the counts that the batch stored.
     """
     is_record = F.col(FAULT).isNull()
 
-    def missed(watermark: Column) -> Column:
-        return F.when(is_record, windows.missed("timestamp", watermark))
-
     def malformed(checked: DataFrame, watermark: Column) -> DataFrame:
         return checked.where(~is_record).select("line_id", "delivery", "value", FAULT)
 
     def late(checked: DataFrame, watermark: Column) -> DataFrame:
-        misses = missed(watermark).alias("missed_windows")
+        misses = F.when(is_record, windows.missed("timestamp", watermark)).alias("missed_windows")
         records = checked.select("line_id", "delivery", "timestamp", "name", misses)
         return records.where("missed_windows > 0")
 
-    def progress(checked: DataFrame, watermark: Column) -> DataFrame:
-        return checked.agg(
-            F.max("delivery").alias("delivery"),
-            F.count("*").alias("line_count"),
-            F.count(FAULT).alias("malformed"),
-            F.count_if(is_record).alias("records"),
-            F.max(F.when(is_record, F.col("timestamp"))).alias("max_time"),
+    def totals(watermark: Column) -> list[Column]:
+        # Both are null on every row of the batch that is not a record.
+        time = F.when(F.col(f"input.{FAULT}").isNull(), F.col("input.timestamp"))
+        missed = F.when(time.isNotNull(), windows.missed(time, watermark))
+        return [
+            F.max("input.delivery").alias("delivery"),
+            F.count("input").alias("line_count"),
+            F.count(f"input.{FAULT}").alias("malformed"),
+            F.count(time).alias("records"),
+            F.max(time).alias("max_time"),
             watermark.alias("watermark"),
-            F.coalesce(F.sum(missed(watermark)), F.lit(0)).alias("missed"),
-            F.count_if(missed(watermark) > 0).alias("late_records"),
-            F.count_if(missed(watermark) == windows.holding("timestamp")).alias("dropped_records"),
-        )
+            F.coalesce(F.sum(missed), F.lit(0)).alias("missed"),
+            F.count_if(missed > 0).alias("late_records"),
+            F.count_if(missed == windows.holding(time)).alias("dropped_records"),
+            F.count("result").alias("emitted_rows"),
+            F.coalesce(F.sum("result.count"), F.lit(0)).alias("emitted_count"),
+        ]
 
     count = count_name_windows(lines, f"{output}/windows", checkpoint, mode, windows, delay)
     checked = check_lines(lines.select("line_id", "delivery", "value"), LAYOUTS["timed_lines"])
     checked = checked.withColumn("value", F.when(~is_record, F.col("value"))).drop("sex")
     side_tables = [
         SideTable(checked, select, f"{output}/{select.__name__}", checkpoint)
-        for select in (malformed, late, progress)
+        for select in (malformed, late)
     ]
-    tables = FanOut(PerBatch(results_of, count.sink), *side_tables)
-    return StreamJob(with_inputs(count.stream, checked), tables, checkpoint, mode, count.every)
+    stream = with_inputs(count.stream, checked)
+    progress = BatchTotals(stream, totals, f"{output}/progress", checkpoint)
+    tables = FanOut(PerBatch(results_of, count.sink), *side_tables, progress)
+    return StreamJob(stream, tables, checkpoint, mode, count.every)
 
 
 def balance_window_ledger(spark: SparkSession, audit: str, checkpoint: str) -> DataFrame:
@@ -83,33 +91,45 @@ def balance_window_ledger(spark: SparkSession, audit: str, checkpoint: str) -> D
     windows are read from the checkpoint, which must retain every batch; see Spark's setting
     ``spark.sql.streaming.minBatchesToRetain``.
     """
-    progress = BatchLog(spark, f"{audit}/progress", BATCH_FIGURES)
-    # The windows that a batch's records close leave the state with the batch after it.
-    emitted = BatchLog(spark, f"{audit}/windows", NAME_WINDOWS).read()
-    closing = emitted.select((F.col("batch_id") - 1).alias("batch_id"), "count")
-    held = [
+    progress = BatchLog(spark, f"{audit}/progress", BATCH_FIGURES).read()
+    windows = BatchLog(spark, f"{audit}/windows", NAME_WINDOWS)
+    batches = {batch.batch_id: batch for batch in progress.collect()}
+    # Stored windows are read only where progress lacks their totals: after a failure between the
+    # two writes, or in a log that was begun without these columns.
+    totalled = {batch_id for batch_id, batch in batches.items() if batch.emitted_rows is not None}
+    lacks_totals = F.col("batch_id").isin({*batches, *windows.batch_ids()} - totalled)
+    emitted = windows.read().where(lacks_totals).select("batch_id", "count")
+    states = [
         read_aggregate_state(spark, checkpoint, batch_id).select(F.lit(batch_id), "count")
-        for batch_id in range(max(progress.batch_ids(), default=-1) + 1)
+        for batch_id, batch in batches.items()
+        if batch.line_count
     ]
+    held = reduce(DataFrame.union, states, emitted.limit(0))
 
-    def totals(counts: DataFrame, kind: str) -> DataFrame:
-        sums = F.count("*").alias(f"{kind}_rows"), F.sum("count").alias(f"{kind}_count")
-        return counts.groupBy("batch_id").agg(*sums)
+    figures = progress
+    for kind, counts in (("emitted", emitted), ("held", held)):
+        shares = F.lit(1).alias(f"{kind}_rows"), F.col("count").alias(f"{kind}_count")
+        figures = figures.unionByName(counts.select("batch_id", *shares), allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in figures.drop("batch_id", "delivery").columns]
+    per_batch = figures.groupBy("batch_id").agg(F.max("delivery").alias("delivery"), *sums)
 
-    batches = (
-        progress.read()
-        .where("line_count > 0")
-        .join(totals(closing, "closed"), "batch_id", "left")
-        .join(totals(reduce(DataFrame.union, held, closing.limit(0)), "held"), "batch_id", "left")
-        .fillna(0, ["closed_rows", "closed_count", "held_rows", "held_count"])
-    )
-    still_open = {f"open_{n}": F.col(f"held_{n}") - F.col(f"closed_{n}") for n in ("rows", "count")}
     # One row per batch is all that this window sees.
+    in_order = Window.orderBy("batch_id")
+    # The windows that a batch's records close leave the state with the batch after it.
+    next_batch = in_order.rangeBetween(1, 1)
+    closed = {f"closed_{n}": F.sum(f"emitted_{n}").over(next_batch) for n in ("rows", "count")}
+    still_open = {f"open_{n}": F.col(f"held_{n}") - F.col(f"closed_{n}") for n in ("rows", "count")}
     running = [
-        F.sum(name).over(Window.orderBy("batch_id")).alias(name)
-        for name in ("line_count", "malformed", "missed", "closed_rows", "closed_count")
+        F.sum(name).over(in_order).alias(name)
+        for name in ("line_count", "malformed", "missed", *closed)
     ]
-    return batches.withColumns(still_open).select("delivery", *running, *still_open)
+    return (
+        per_batch.withColumns(closed)
+        .where("line_count > 0")
+        .fillna(0, [*closed, "held_rows", "held_count"])
+        .withColumns(still_open)
+        .select("delivery", *running, *still_open)
+    )
 
 
 def compare_delays(

@@ -61,6 +61,28 @@ class SideTable(BatchSink):
         return self.log.read()
 
 
+class BatchTotals(BatchSink):
+    """Logs one row of the aggregates ``totals(watermark)`` for each batch of ``stream``."""
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        totals: Callable[[Column], list[Column]],
+        path: str,
+        checkpoint: str,
+    ):
+        self.totals = totals
+        self.log = BatchLog.of(stream.agg(*totals(as_instant(None))), path)
+        self.checkpoint = checkpoint
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        watermark = batch_watermark(batch.sparkSession, self.checkpoint, batch_id)
+        self.log.write(batch.agg(*self.totals(as_instant(watermark))), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.log.read()
+
+
 class PeriodSummaries(BatchSink):
     """Holds rows like ``rows`` until their period is finished, then logs its summary once.
 
