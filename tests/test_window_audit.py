@@ -5,9 +5,11 @@ All lines are made up for the tests, the corrupted ones included.
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import START, at, bag, plan_of, write_table
 from tests.test_file_sinks import Broken
+from tideline.functions.times import parse_time
 from tideline.jobs.lateness import audit_name_windows, balance_window_ledger
 from tideline.sinks.batch_log import BatchLog
 from tideline.sources.schemas import FEED
@@ -51,6 +53,20 @@ def audit(trial, feed):
     return job
 
 
+def passes_over_next_batch(job) -> int:
+    """Run one batch, and count the Spark jobs that had a task for every partition of the state."""
+    spark = job.stream.sparkSession
+    query = job.start(flush=False)
+    query.awaitTermination()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return sum(
+        any(tracker.getStageInfo(stage).numTasks >= partitions for stage in action.stageIds)
+        for action in map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    )
+
+
 def test_every_odd_line_is_stored_and_counted(audit):
     _, malformed, late, progress = audit.sink.sinks
     assert bag(malformed.read(), "line_id", "fault") == bag(
@@ -83,7 +99,7 @@ def test_the_ledger_reads_no_stored_window_and_no_state_of_an_idle_batch(spark,
 def test_the_ledger_reads_the_windows_of_batches_without_totals(spark, audit, output):
     counts, _, _, progress = audit.sink.sinks
     for name, rows in (("windows", counts.read()), ("progress", progress.read())):
-        for batch_id in progress.log.batch_ids():
+        for (batch_id,) in sorted(bag(progress.read(), "batch_id")):
             lacking = ["emitted_rows", "emitted_count"] if batch_id < 3 else []
             batch = rows.where(rows.batch_id == batch_id).drop("batch_id", *lacking)
             BatchLog.of(batch, f"{output}/{name}").write(batch, batch_id)
@@ -102,3 +118,37 @@ def test_a_failure_between_writes_changes_no_figure(spark, inbox, output, checkp
     assert bag(balance_window_ledger(spark, output, checkpoint)) == bag(LEDGER[:1])
     job.run()
     assert bag(balance_window_ledger(spark, output, checkpoint)) == bag(LEDGER[:2])
+
+
+def test_progress_costs_no_pass_over_the_batch(inbox, output, checkpoint):
+    job = audit_name_windows(inbox.stream, output, checkpoint)
+    inbox.send(f"{at(1)},a,f", f"{at(30)},b,f")
+    job.run(flush=False)
+    inbox.send(f"{at(2)},a,f", None)
+    # One each for the counts, the malformed lines and the late records.
+    assert passes_over_next_batch(job) == 3
+
+
+@pytest.mark.parametrize(("mode", "counted"), [("update", 10), ("complete", 15)])
+def test_progress_in_the_other_modes(inbox, output, checkpoint, mode, counted):
+    job = audit_name_windows(inbox.stream, output, checkpoint, mode)
+    for lines in ([], [f"{at(1)},a,f", f"{at(30)},b,f"], [f"{at(2)},a,f", None]):
+        inbox.send(*lines)
+        job.run(flush=False)
+    counts, _, _, progress = job.sink.sinks
+    assert bag(counts.read().agg(F.sum("count"))) == bag([(counted,)])
+    assert bag(progress.read(), "delivery", "line_count", "records", "max_time") == bag(
+        [(2, 2, 2, at(30)), (3, 2, 1, at(2))]
+    )
+
+
+def test_progress_keeps_rare_times_exact(spark, inbox, output, checkpoint):
+    # A year that Python lacks, a day that Java's old calendar lacks, and the end of summer time.
+    times = ["0000-01-01 00:00:00", "1582-10-10 12:00:00", "2024-11-03 04:45:00.000001"]
+    job = audit_name_windows(inbox.stream, output, checkpoint)
+    for time in times:
+        inbox.send(f"{time},a,f")
+        job.run(flush=False)
+    stored = job.result().orderBy("batch_id").select(F.unix_micros("max_time")).collect()
+    sent = spark.range(1).select(*(F.unix_micros(parse_time(F.lit(time))) for time in times))
+    assert [micros for (micros,) in stored] == list(sent.first())

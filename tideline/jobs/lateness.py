watermark_progress: total a batch as it is written

Symptom: Besides its three writes, the window audit went over each cached batch once to see whether it was empty and once more for the progress row.
Evidence: On 1.5 million lines in five batches, those two passes were 10 of 25 cache scans and 10 of 16 exchanges, each with a task for every state partition.
Fix: The progress figures are observed during the write of the counts and also tell whether the batch was empty; an empty batch now leaves an empty folder among the counts, as in count_name_windows, which the ledger passes over.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 909 -> 1054 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 10.61 -> 4.90 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3466 -> 4250 s, shuffle 3.27 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 63.59 -> 29.38 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1031 -> 1047 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 10.61 -> 4.90 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -15,12 +15,18 @@ from tideline.jobs.windows import NAME_WINDOWS, count_name_windows
 from tideline.operators.lateness import loss_by_delay
 from tideline.operators.records import FAULT, check_lines
 from tideline.operators.sketches import approx_quantiles
-from tideline.sinks.base import FanOut, PerBatch
+from tideline.sinks.base import PerBatch
 from tideline.sinks.batch_log import BatchLog
 from tideline.sources.schemas import LAYOUTS
 from tideline.sources.state import read_aggregate_state
 from tideline.streaming.runner import StreamJob
-from tideline.streaming.watermarks import BatchTotals, SideTable, results_of, with_inputs
+from tideline.streaming.watermarks import (
+    BatchTotals,
+    SideTable,
+    TotalledFanOut,
+    results_of,
+    with_inputs,
+)
 
 BATCH_FIGURES = (
     "delivery INT, line_count BIGINT, malformed BIGINT, missed BIGINT, "
@@ -53,23 +59,28 @@ def audit_name_windows(
         records = checked.select("line_id", "delivery", "timestamp", "name", misses)
         return records.where("missed_windows > 0")
 
-    def totals(watermark: Column) -> list[Column]:
-        # Both are null on every row of the batch that is not a record.
+    def with_lateness(batch: DataFrame, watermark: Column) -> DataFrame:
+        # All three are null on every row of the batch that is not a record.
         time = F.when(F.col(f"input.{FAULT}").isNull(), F.col("input.timestamp"))
         missed = F.when(time.isNotNull(), windows.missed(time, watermark))
-        return [
-            F.max("input.delivery").alias("delivery"),
-            F.count("input").alias("line_count"),
-            F.count(f"input.{FAULT}").alias("malformed"),
-            F.count(time).alias("records"),
-            F.max(time).alias("max_time"),
-            watermark.alias("watermark"),
-            F.coalesce(F.sum(missed), F.lit(0)).alias("missed"),
-            F.count_if(missed > 0).alias("late_records"),
-            F.count_if(missed == windows.holding(time)).alias("dropped_records"),
-            F.count("result").alias("emitted_rows"),
-            F.coalesce(F.sum("result.count"), F.lit(0)).alias("emitted_count"),
-        ]
+        dropped = missed == windows.holding(time)
+        return batch.withColumns(
+            {"time": time, "missed": missed, "dropped": dropped, "watermark": watermark}
+        )
+
+    totals = {
+        "delivery": F.max("input.delivery"),
+        "line_count": F.count("input"),
+        "malformed": F.count(f"input.{FAULT}"),
+        "records": F.count("time"),
+        "max_time": F.max("time"),
+        "watermark": F.max("watermark"),
+        "missed": F.coalesce(F.sum("missed"), F.lit(0)),
+        "late_records": F.count_if(F.col("missed") > 0),
+        "dropped_records": F.count_if("dropped"),
+        "emitted_rows": F.count("result"),
+        "emitted_count": F.coalesce(F.sum("result.count"), F.lit(0)),
+    }
 
     count = count_name_windows(lines, f"{output}/windows", checkpoint, mode, windows, delay)
     checked = check_lines(lines.select("line_id", "delivery", "value"), LAYOUTS["timed_lines"])
@@ -79,8 +90,8 @@ def audit_name_windows(
         for select in (malformed, late)
     ]
     stream = with_inputs(count.stream, checked)
-    progress = BatchTotals(stream, totals, f"{output}/progress", checkpoint)
-    tables = FanOut(PerBatch(results_of, count.sink), *side_tables, progress)
+    progress = BatchTotals(stream, with_lateness, totals, f"{output}/progress", checkpoint)
+    tables = TotalledFanOut(PerBatch(results_of, count.sink), side_tables, progress)
     return StreamJob(stream, tables, checkpoint, mode, count.every)
 
 
@@ -93,16 +104,16 @@ def balance_window_ledger(spark: SparkSession, audit: str, checkpoint: str) -> D
     """
     progress = BatchLog(spark, f"{audit}/progress", BATCH_FIGURES).read()
     windows = BatchLog(spark, f"{audit}/windows", NAME_WINDOWS)
-    batches = {batch.batch_id: batch for batch in progress.collect()}
-    # Stored windows are read only where progress lacks their totals: after a failure between the
-    # two writes, or in a log that was begun without these columns.
-    totalled = {batch_id for batch_id, batch in batches.items() if batch.emitted_rows is not None}
-    lacks_totals = F.col("batch_id").isin({*batches, *windows.batch_ids()} - totalled)
-    emitted = windows.read().where(lacks_totals).select("batch_id", "count")
+    batches = progress.collect()
+    newest = max((batch.batch_id for batch in batches), default=-1)
+    # Stored windows are read only where progress lacks their totals: in a log that was begun
+    # without these columns, or after a failure between the two writes.
+    untotalled = [batch.batch_id for batch in batches if batch.emitted_rows is None]
+    untotalled += [batch_id for batch_id in windows.batch_ids() if batch_id > newest]
+    emitted = windows.read().where(F.col("batch_id").isin(untotalled)).select("batch_id", "count")
     states = [
         read_aggregate_state(spark, checkpoint, batch_id).select(F.lit(batch_id), "count")
-        for batch_id, batch in batches.items()
-        if batch.line_count
+        for batch_id in sorted(batch.batch_id for batch in batches if batch.line_count)
     ]
     held = reduce(DataFrame.union, states, emitted.limit(0))
 

@@ -74,8 +74,11 @@ class FanOut(BatchSink):
             # Counting fills the cache in one parallel pass; isEmpty would probe bit by bit.
             if self.skip_empty and batch.count() == 0:
                 return
-            for sink in self.sinks:
-                sink.write(batch, batch_id)
+            self._write_all(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.sinks[-1].read()
+
+    def _write_all(self, batch: DataFrame, batch_id: int) -> None:
+        for sink in self.sinks:
+            sink.write(batch, batch_id)

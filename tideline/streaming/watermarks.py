@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import column
 from tideline.functions.times import as_instant, micros
-from tideline.sinks.base import BatchSink
+from tideline.sinks.base import BatchSink, FanOut
 from tideline.sinks.batch_log import BatchLog
 from tideline.storage import Location, cached
 
+Observed = dict[str, int | None]
+
 
 def batch_watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> int | None:
     """The watermark of a recent batch in microseconds, from Spark's offset log. Null at first."""
@@ -61,26 +63,74 @@ class SideTable(BatchSink):
         return self.log.read()
 
 
-class BatchTotals(BatchSink):
-    """Logs one row of the aggregates ``totals(watermark)`` for each batch of ``stream``."""
+class BatchTotals:
+    """A log with one row for each batch of ``stream``: the aggregates ``totals``, by name.
+
+    ``extend(batch, watermark)`` adds the columns that they need. Long expressions belong there,
+    since every task sends those of the totals back with its result.
+    """
 
     def __init__(
         self,
         stream: DataFrame,
-        totals: Callable[[Column], list[Column]],
+        extend: Callable[[DataFrame, Column], DataFrame],
+        totals: Mapping[str, Column],
         path: str,
         checkpoint: str,
     ):
+        row = extend(stream, as_instant(None)).agg(*totals.values()).toDF(*totals)
+        self.extend = extend
         self.totals = totals
-        self.log = BatchLog.of(stream.agg(*totals(as_instant(None))), path)
+        self.log = BatchLog.of(row, path)
         self.checkpoint = checkpoint
+        # Times pass through Python as microseconds, which no zone or calendar can shift.
+        self._times = {name for name, kind in row.dtypes if kind == "timestamp"}
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def observe_write(self, sink: BatchSink, batch: DataFrame, batch_id: int) -> Observed | None:
+        """Write a batch to ``sink`` and return its totals, or None if it was empty.
+
+        The sink must store the whole batch in one action.
+        """
         watermark = batch_watermark(batch.sparkSession, self.checkpoint, batch_id)
-        self.log.write(batch.agg(*self.totals(as_instant(watermark))), batch_id)
+        metrics = [
+            (F.unix_micros(total) if name in self._times else total).alias(name)
+            for name, total in {"_rows": F.count("*"), **self.totals}.items()
+        ]
+        observation = Observation()
+        extended = self.extend(batch, as_instant(watermark))
+        sink.write(extended.observe(observation, *metrics), batch_id)
+        observed = observation.get
+        return observed if observed.pop("_rows") else None
+
+    def store(self, spark: SparkSession, observed: Observed, batch_id: int) -> None:
+        """Log what ``observe_write`` returned."""
+        values = {
+            name: as_instant(value) if name in self._times else F.lit(value)
+            for name, value in observed.items()
+        }
+        row = spark.range(1, numPartitions=1).withColumns(values)
+        self.log.write(row.to(self.log.schema), batch_id)
+
+
+class TotalledFanOut(FanOut):
+    """Writes each batch to ``main`` and the side tables, then logs its totals. Reads as that log.
+
+    The totals are taken during the write to ``main``, and an empty batch goes no further.
+    """
 
-    def read(self) -> DataFrame:
-        return self.log.read()
+    def __init__(self, main: BatchSink, side_tables: Sequence[SideTable], totals: BatchTotals):
+        super().__init__(main, *side_tables, totals.log, skip_empty=False)
+        self.main = main
+        self.side_tables = side_tables
+        self.totals = totals
+
+    def _write_all(self, batch: DataFrame, batch_id: int) -> None:
+        observed = self.totals.observe_write(self.main, batch, batch_id)
+        if observed is None:
+            return
+        for table in self.side_tables:
+            table.write(batch, batch_id)
+        self.totals.store(batch.sparkSession, observed, batch_id)
 
 
 class PeriodSummaries(BatchSink):
