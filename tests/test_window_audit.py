@@ -129,6 +129,31 @@ def test_progress_costs_no_pass_over_the_batch(inbox, output, checkpoint):
     assert passes_over_next_batch(job) == 3
 
 
+@pytest.mark.parametrize(
+    ("line", "faults", "late_times"),
+    [
+        # Behind the watermark, but all its windows are still open.
+        (f"{at(28)},a,f", [], []),
+        (f"{at(27)},a,f", [], [at(27)]),
+        (None, ["null_line"], []),
+        (f"{at(2)},a", ["missing_field"], []),
+    ],
+)
+def test_a_side_table_reads_only_batches_with_rows_for_it(
+    inbox, output, checkpoint, line, faults, late_times
+):
+    job = audit_name_windows(inbox.stream, output, checkpoint)
+    _, malformed, late, _ = job.sink.sinks
+    inbox.send(f"{at(31)},b,f")
+    job.run(flush=False)
+    inbox.send(line)
+    passes = passes_over_next_batch(job)
+    assert bag(malformed.read(), "fault") == bag(zip(faults))
+    assert bag(late.read(), "timestamp") == bag(zip(late_times))
+    assert malformed.log.batch_ids() == late.log.batch_ids() == [0, 1]
+    assert passes == 1 + len(faults) + len(late_times)
+
+
 @pytest.mark.parametrize(("mode", "counted"), [("update", 10), ("complete", 15)])
 def test_progress_in_the_other_modes(inbox, output, checkpoint, mode, counted):
     job = audit_name_windows(inbox.stream, output, checkpoint, mode)

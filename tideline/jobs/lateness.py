late_records_side_output: skip empty side scans

Symptom: The tables of late records and of malformed lines each scanned every cached batch, with a task per state partition, even when it held nothing for them.
Evidence: On 1.5 million lines in five batches, three of their ten scans stored no row; on a feed without late or malformed lines none would.
Fix: A side table reads the batch only if the batch's totals count a row for it, and otherwise logs the batch as empty without a scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1050 -> 965 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 10.61 -> 4.91 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3480 -> 3933 s, shuffle 3.27 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 63.63 -> 29.42 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 976 -> 1019 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 10.61 -> 4.91 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -85,10 +85,10 @@ def audit_name_windows(
     count = count_name_windows(lines, f"{output}/windows", checkpoint, mode, windows, delay)
     checked = check_lines(lines.select("line_id", "delivery", "value"), LAYOUTS["timed_lines"])
     checked = checked.withColumn("value", F.when(~is_record, F.col("value"))).drop("sex")
-    side_tables = [
-        SideTable(checked, select, f"{output}/{select.__name__}", checkpoint)
-        for select in (malformed, late)
-    ]
+    side_tables = {
+        "malformed": SideTable(checked, malformed, f"{output}/malformed", checkpoint),
+        "late_records": SideTable(checked, late, f"{output}/late", checkpoint),
+    }
     stream = with_inputs(count.stream, checked)
     progress = BatchTotals(stream, with_lateness, totals, f"{output}/progress", checkpoint)
     tables = TotalledFanOut(PerBatch(results_of, count.sink), side_tables, progress)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -116,10 +116,11 @@ class TotalledFanOut(FanOut):
     """Writes each batch to ``main`` and the side tables, then logs its totals. Reads as that log.
 
     The totals are taken during the write to ``main``, and an empty batch goes no further.
+    ``side_tables`` has each table under the name of the total that counts its rows.
     """
 
-    def __init__(self, main: BatchSink, side_tables: Sequence[SideTable], totals: BatchTotals):
-        super().__init__(main, *side_tables, totals.log, skip_empty=False)
+    def __init__(self, main: BatchSink, side_tables: Mapping[str, SideTable], totals: BatchTotals):
+        super().__init__(main, *side_tables.values(), totals.log, skip_empty=False)
         self.main = main
         self.side_tables = side_tables
         self.totals = totals
@@ -128,8 +129,9 @@ class TotalledFanOut(FanOut):
         observed = self.totals.observe_write(self.main, batch, batch_id)
         if observed is None:
             return
-        for table in self.side_tables:
-            table.write(batch, batch_id)
+        for total, table in self.side_tables.items():
+            # A table that gets no rows need not read the batch, but its log still records it.
+            table.write(batch if observed[total] else batch.limit(0), batch_id)
         self.totals.store(batch.sparkSession, observed, batch_id)
 
 
